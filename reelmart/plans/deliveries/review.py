@@ -1,0 +1,63 @@
+"""Looking a delivery over before it is merged."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from reelmart.functions.fields import NULL_FIELD, decode_field, well_formed
+from reelmart.operators.rows import one_row_each, record
+from reelmart.operators.versions import latest
+from reelmart.plans.quality.rules import value_rules
+from reelmart.schema import Table
+from reelmart.sources.extracts import line_fields
+
+
+def faulty_fields(lines: DataFrame, table: Table) -> DataFrame:
+    """Every field that breaks a rule, in the lines that have the table's number of fields."""
+    verdicts = []
+    for position, field in enumerate(table.fields):
+        raw = F.get("fields", position)
+        rule = _first_broken_rule(raw, table, field)
+        verdicts.append(record(column_name=field.name, rule=rule, raw_value=raw))
+    return (
+        lines.select("line_id", line_fields("line").alias("fields"))
+        .where(F.size("fields") == len(table.fields))
+        .select("line_id", one_row_each(*verdicts))
+        .where(F.isnotnull("rule"))
+    )
+
+
+def differences(sent: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """For each key, whether its latest sent row is `new`, `same`, `changed` or `not_sent`."""
+    keys = list(table.primary_key)
+    compared = [name for name in table.columns if name not in keys]
+    newest = latest(sent, keys, ["last_update", "line_id"])
+    sides = newest.select(*keys, "line_id", F.struct(*compared).alias("sent")).join(
+        stored.select(*keys, F.struct(*compared).alias("stored")), keys, "full"
+    )
+    on_both_sides = F.isnotnull("sent") & F.isnotnull("stored")
+    differing = [
+        F.when(on_both_sides & ~F.equal_null(f"sent.{name}", f"stored.{name}"), name)
+        for name in compared
+    ]
+    status = (
+        F.when(F.isnull("stored"), "new")
+        .when(F.isnull("sent"), "not_sent")
+        .when(F.size("changed_columns") == 0, "same")
+        .otherwise("changed")
+    )
+    sides = sides.withColumn("changed_columns", F.array_compact(F.array(*differing)))
+    return sides.select(*keys, status.alias("status"), "changed_columns", "line_id")
+
+
+def _first_broken_rule(raw: Column, table: Table, field: T.StructField) -> Column:
+    value = decode_field(raw, field.dataType)
+    unread = F.lit("type")
+    if isinstance(field.dataType, T.NumericType):
+        unread = F.when(well_formed(raw, field.dataType), "width").otherwise(unread)
+    broken = F.when(raw == NULL_FIELD, None if field.nullable else "not_null")
+    broken = broken.when(value.isNull(), unread)
+    for rule in value_rules(table):
+        if rule.column == field.name:
+            broken = broken.when(rule.is_broken_by(value), rule.name)
+    return broken

@@ -1,0 +1,85 @@
+"""A stored table that takes upserts and deletes at a cost that follows their number.
+
+Changes that are spread over all customers or copies would touch every file of a table. So they are
+appended to a small companion table, reads lay them over the settled rows, and every few batches
+they are folded in.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelmart.operators.joins import without_keys
+from reelmart.operators.versions import latest
+from reelmart.sources.versioned import Revision, VersionedFolder
+
+REMOVED = "removed"
+_VERSION = "changed_in_version"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """One row per key, in `folder`. A `part`, if given, must depend on the key alone."""
+
+    folder: VersionedFolder
+    name: str
+    keys: Sequence[str]
+    part: Column | None = None
+    fold_every: int = 16
+
+    @property
+    def _changes(self) -> str:
+        return f"{self.name}_changes"
+
+    def create_if_absent(self, rows: DataFrame) -> None:
+        """Store the starting rows, unless an earlier run did."""
+        if self.name not in self.folder:
+            with self.folder.revise() as revision:
+                revision.replace(self.name, rows, self.part)
+
+    def read(
+        self,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        parts: Iterable[str] | None = None,
+    ) -> DataFrame:
+        """The current rows.
+
+        `narrow` picks rows by their key columns before anything is shuffled, and `parts` names
+        the parts outside which it would pick nothing.
+        """
+        if self._changes not in self.folder:
+            return narrow(self.folder.read(self.name, parts))
+        changes = narrow(self.folder.read(self._changes))
+        current = latest(changes, self.keys, [_VERSION]).where(~F.col(REMOVED))
+        current = current.drop(REMOVED, _VERSION)
+        if self.name not in self.folder:
+            return current
+        settled = narrow(self.folder.read(self.name, parts))
+        return without_keys(settled, changes.select(*self.keys)).unionByName(current)
+
+    def upsert(self, revision: Revision, rows: DataFrame) -> None:
+        """Insert or replace rows, one per key. Those with a true `removed` column are deleted."""
+        if REMOVED not in rows.columns:
+            rows = rows.withColumn(REMOVED, F.lit(False))
+        rows = rows.withColumn(_VERSION, F.lit(revision.version))
+        if self._pending_batches() < self.fold_every:
+            revision.append(self._changes, rows)
+        else:
+            self._fold_changes(revision)
+            revision.replace(self._changes, rows)
+
+    def is_started(self) -> bool:
+        return self.name in self.folder or self._changes in self.folder
+
+    def _pending_batches(self) -> int:
+        return len(self.folder.locations(self._changes)) if self._changes in self.folder else 0
+
+    def _fold_changes(self, revision: Revision) -> None:
+        if self.part is None:
+            revision.replace(self.name, self.read())
+            return
+        touched = self.folder.read(self._changes).select(self.part).distinct()
+        parts = [part for (part,) in touched.collect()]
+        revision.replace_parts(self.name, self.read(parts=parts), self.part, parts)

@@ -10,15 +10,15 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 from types import UnionType
 
-from reelmart import plans
+import reelmart
 from reelmart.session import create_session
 
 
 def all_jobs() -> dict[str, Callable]:
-    """The public functions of every `jobs` module, by name."""
-    areas = [area.name for area in pkgutil.iter_modules(plans.__path__) if area.ispkg]
-    packages = [*(f"reelmart.plans.{area}" for area in areas), "reelmart.streaming"]
-    modules = [importlib.import_module(f"{package}.jobs") for package in packages]
+    """The public functions of every `jobs` module and of the listings, by name."""
+    names = [found.name for found in pkgutil.walk_packages(reelmart.__path__, "reelmart.")]
+    wanted = [name for name in names if name.endswith(".jobs") or ".listings." in name]
+    modules = map(importlib.import_module, wanted)
     return {
         name: job
         for module in modules

@@ -12,9 +12,18 @@ def money(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0)).cast(MONEY)
 
 
+def summable(amount: Column | str) -> Column:
+    """An amount in a type of at least eight digits.
+
+    Spark gives a sum ten digits more than its input. So this is the narrowest type whose sum holds
+    all that `MONEY` does, and also the widest that Spark still adds up as 64-bit integers.
+    """
+    return F.coalesce(amount, F.lit(None).cast("decimal(8,2)"))
+
+
 def total(amount: Column | str) -> Column:
     """Aggregate: the exact sum of money, 0.00 over nothing."""
-    return money(F.sum(amount))
+    return money(F.sum(summable(amount)))
 
 
 def floor_div(value: Column, divisor: int) -> Column:

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.rows import without_layout
+
 # A million narrow rows take some tens of megabytes on every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -29,7 +31,7 @@ def only_keys(keys: DataFrame, at_most: int) -> Callable[[DataFrame], DataFrame]
     Few keys are broadcast, so that the table is scanned but not shuffled. Beyond that it is an
     ordinary shuffled join.
     """
-    wanted = F.broadcast(keys) if at_most <= MAX_BROADCAST_ROWS else _reshuffled(keys.distinct())
+    wanted = F.broadcast(keys) if at_most <= MAX_BROADCAST_ROWS else without_layout(keys.distinct())
     return lambda rows: rows.join(wanted, keys.columns, "left_semi").select(*rows.columns)
 
 
@@ -48,9 +50,4 @@ def join_totals(
     Adaptive execution splits a crowded key only if both sides of the join come straight from a
     shuffle, and an aggregate that is already partitioned by the key would not be shuffled again.
     """
-    return rows.join(_reshuffled(totals), list(keys), how)
-
-
-def _reshuffled(rows: DataFrame) -> DataFrame:
-    """The same rows from a generator, which makes Spark forget how they are partitioned."""
-    return rows.select(F.inline(F.array(F.struct("*"))))
+    return rows.join(without_layout(totals), list(keys), how)

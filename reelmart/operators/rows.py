@@ -38,14 +38,13 @@ def with_placeholder(rows: DataFrame, **values: object) -> DataFrame:
     return union_all([rows, literal_rows(rows.sparkSession, [values])])
 
 
-def repeated(rows: DataFrame, times: Column, chunk: int = 10_000) -> DataFrame:
-    """Each row `times` times. A large number is dealt out in chunks to many tasks."""
-    chunks = rows.where(times > 0).withColumn(
-        "to_go", F.explode(F.sequence(times, F.lit(1), F.lit(-chunk)))
-    )
+def repeated(rows: DataFrame, times: Column, number: str, chunk: int = 10_000) -> DataFrame:
+    """Each row `times` times, with a `number` from 1. Many copies are dealt out to many tasks."""
+    starts = F.explode(F.sequence(F.lit(1), times, F.lit(chunk)))
+    chunks = rows.where(times > 0).withColumn("chunk_start", starts)
+    numbers = F.sequence("chunk_start", F.least(F.col("chunk_start") + chunk - 1, times))
     spread = chunks.repartition(*chunks.columns)
-    copies = F.array_repeat(F.lit(0), F.least("to_go", F.lit(chunk)).cast("int"))
-    return spread.select("*", F.explode(copies)).select(*rows.columns)
+    return spread.select(*rows.columns, F.explode(numbers).alias(number))
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -57,6 +56,11 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", one_row_each(record(**columns)))
 
 
+def without_layout(rows: DataFrame) -> DataFrame:
+    """The same rows, from a generator, so that Spark forgets their partitioning and order."""
+    return rows.select(one_row_each(F.struct("*")))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions in a block. Their lineage stays, so lost ones are rebuilt."""

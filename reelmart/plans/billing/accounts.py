@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions import dates
-from reelmart.functions.numbers import money, total
+from reelmart.functions.numbers import money, summable, total
 from reelmart.operators.ordered import Groups, sum_before
 from reelmart.operators.rows import union_all
 from reelmart.plans.billing.charges import amount_due, late_fee, priced_rentals, returned_overdue
@@ -28,11 +28,11 @@ def ledger(tables: Tables) -> DataFrame:
     rentals = priced_rentals(tables).select(
         "customer_id",
         F.col("rental_date").alias("booked"),
-        F.col("rental_rate").cast("decimal(8,2)").alias("fee"),
+        summable("rental_rate").alias("fee"),
         returned_overdue().cast("decimal(19,0)").alias("overdue"),
     )
     payments = tables["payment"].select(
-        "customer_id", F.col("payment_date").alias("booked"), F.col("amount").alias("paid")
+        "customer_id", F.col("payment_date").alias("booked"), summable("amount").alias("paid")
     )
     return union_all([rentals, payments])
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import micros, time_slot
 from reelmart.operators.joins import join_totals
 from reelmart.operators.rows import record
+from reelmart.plans.stock.loans import rented_copies
 from reelmart.sources.folders import materialize
 from reelmart.sources.tables import Tables
 
@@ -32,8 +33,7 @@ def films_rented_together(tables: Tables, within: timedelta) -> DataFrame:
     """Each pair of films that several customers took together, and its share of their renters."""
     at = F.unix_micros("rental_date")
     slots = materialize(
-        tables["rental"]
-        .join(tables["inventory"].select("inventory_id", "film_id"), "inventory_id")
+        rented_copies(tables)
         .withColumn("slot", time_slot("rental_date", within))
         .groupBy(*_SLOT, "film_id")
         .agg(record(first=F.min(at), last=F.max(at)).alias("times"))

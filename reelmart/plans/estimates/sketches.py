@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import MICROS_PER_SECOND, micros_between, month_label, utc_month
 from reelmart.functions.numbers import floor_div
 from reelmart.plans.billing.charges import priced_rentals
+from reelmart.plans.stock.loans import rented_copies
 from reelmart.sources.tables import Tables
 
 # 2^14 registers give a standard error of 0.8% in about 8 kB.
@@ -18,11 +19,6 @@ QUANTILE_ACCURACY = 10_000
 QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
 
-def rented_copies(tables: Tables) -> DataFrame:
-    """The rentals whose copy exists, with its `film_id` and `store_id`."""
-    return tables["rental"].join(tables["inventory"].drop("last_update"), "inventory_id")
-
-
 def renter_summaries(tables: Tables) -> DataFrame:
     """Per store and month, the number of rentals and a HyperLogLog sketch of the `renters`."""
     return (

@@ -111,7 +111,7 @@ def _judged_payments(payments: DataFrame, first_day: date, last_day: date) -> Da
     is_first = F.row_number().over(Window.partitionBy(key).orderBy(PAYMENT.columns)) == 1
     versions = valid.join(shared, key, "left_semi").groupBy(PAYMENT.columns).count()
     versions = versions.withColumn("loads", is_first)
-    surplus = repeated(versions, F.col("count") - F.col("loads").cast("long"))
+    surplus = repeated(versions, F.col("count") - F.col("loads").cast("long"), "copy")
     return union_all(
         [
             payments.where(F.isnotnull("reason")),

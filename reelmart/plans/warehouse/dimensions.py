@@ -3,7 +3,7 @@
 Every lookup is an outer one: a row whose id leads nowhere stays, with nulls.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import whole_number
@@ -40,7 +40,7 @@ def dim_customer(tables: Tables) -> DataFrame:
     """Every customer with a cleaned address: a named district, and zip and phone as numbers."""
     addresses = located_addresses(tables).withColumns(
         {
-            "district": F.coalesce(empty_as_null("district"), F.lit(NO_DISTRICT)),
+            "district": named_district(),
             "zip": whole_number("postal_code"),
             "phone": whole_number("phone"),
         }
@@ -81,6 +81,11 @@ def dim_films(tables: Tables) -> DataFrame:
     )
 
 
+def named_district() -> Column:
+    """An address's district, or a placeholder where it is empty. Blank text is kept."""
+    return F.coalesce(empty_as_null("district"), F.lit(NO_DISTRICT))
+
+
 def actor_names(tables: Tables, unknown_name: str = UNKNOWN_ACTOR_NAME) -> DataFrame:
     """Every `actor_id` with its name in title case as `actor`, including the unknown actor."""
     known = tables["actor"].select("actor_id", title_case(full_name()).alias("actor"))

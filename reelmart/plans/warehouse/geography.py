@@ -12,10 +12,14 @@ STORE_ROWS = 2
 STAFF_ROWS = 2
 
 
-def city_country(tables: Tables) -> DataFrame:
-    """Every `city_id` with the names of the city and, if it is found, its country."""
-    cities = tables["city"].select("city_id", "city", "country_id")
-    return look_up(cities, "country_id", tables["country"].select("country_id", "country"))
+def with_city_and_country(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Replace `city_id` by the names of the city and its country, null where not found.
+
+    Both tables are joined to the rows directly. Spark knows their sizes and broadcasts them, which
+    it would not do for a join of the two with each other.
+    """
+    cities, countries = (tables[name].drop("last_update") for name in ("city", "country"))
+    return look_up(look_up(rows, "city_id", cities), "country_id", countries)
 
 
 def located_addresses(tables: Tables, used_by: DataFrame | None = None) -> DataFrame:
@@ -27,7 +31,7 @@ def located_addresses(tables: Tables, used_by: DataFrame | None = None) -> DataF
     addresses = tables["address"].drop("last_update")
     if used_by is not None:
         addresses = addresses.join(used_by.select("address_id"), "address_id", "left_semi")
-    return look_up(addresses, "city_id", city_country(tables))
+    return with_city_and_country(addresses, tables)
 
 
 def address_roles(tables: Tables, store_rows: int, staff_rows: int) -> DataFrame:

@@ -63,11 +63,8 @@ def merge_customers(warehouse: VersionedFolder, tables: Tables, lines: DataFrame
 def merge_payments(warehouse: VersionedFolder, tables: Tables, lines: DataFrame) -> DataFrame:
     """Insert late payments and replace corrected ones, rewriting only the months they lie in."""
     name, month = "fact_payment", F.col("payment_month")
-    if name not in warehouse:
-        distinct = ChainMap({"payment": tables["payment"].distinct()}, tables)
-        with warehouse.revise() as revision:
-            revision.replace(name, _monthly_fact(distinct), month)
-
+    distinct = ChainMap({"payment": tables["payment"].distinct()}, tables)
+    warehouse.create_if_absent(name, _monthly_fact(distinct), month)
     with cached(parse_delivery(lines, PAYMENT)) as parsed, warehouse.revise() as revision:
         sent = sound_rows(parsed)
         months = count_by(sent, utc_month_label("payment_date"))

@@ -39,6 +39,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def first_match(spark: SparkSession, pattern: str) -> str:
     """The first path that matches a glob pattern."""
     file_system, location = _locate(spark, pattern)

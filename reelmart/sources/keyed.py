@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelmart.operators.joins import without_keys
 from reelmart.operators.versions import latest
@@ -33,11 +34,8 @@ class KeyedTable:
     def _changes(self) -> str:
         return f"{self.name}_changes"
 
-    def create_if_absent(self, rows: DataFrame) -> None:
-        """Store the starting rows, unless an earlier run did."""
-        if self.name not in self.folder:
-            with self.folder.revise() as revision:
-                revision.replace(self.name, rows, self.part)
+    def create_if_absent(self, start: DataFrame | T.StructType) -> None:
+        self.folder.create_if_absent(self.name, start, self.part)
 
     def read(
         self,
@@ -49,15 +47,13 @@ class KeyedTable:
         `narrow` picks rows by their key columns before anything is shuffled, and `parts` names
         the parts outside which it would pick nothing.
         """
+        settled = narrow(self.folder.read(self.name, parts))
         if self._changes not in self.folder:
-            return narrow(self.folder.read(self.name, parts))
+            return settled
         changes = narrow(self.folder.read(self._changes))
         current = latest(changes, self.keys, [_VERSION]).where(~F.col(REMOVED))
-        current = current.drop(REMOVED, _VERSION)
-        if self.name not in self.folder:
-            return current
-        settled = narrow(self.folder.read(self.name, parts))
-        return without_keys(settled, changes.select(*self.keys)).unionByName(current)
+        unchanged = without_keys(settled, changes.select(*self.keys))
+        return unchanged.unionByName(current.drop(REMOVED, _VERSION))
 
     def upsert(self, revision: Revision, rows: DataFrame) -> None:
         """Insert or replace rows, one per key. Those with a true `removed` column are deleted."""
@@ -70,8 +66,16 @@ class KeyedTable:
             self._fold_changes(revision)
             revision.replace(self._changes, rows)
 
-    def is_started(self) -> bool:
-        return self.name in self.folder or self._changes in self.folder
+    def difference(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """The least that `upsert` needs to turn the rows `before` into the rows `after`."""
+        keys = list(self.keys)
+        whole = F.struct(*before.columns)
+        sides = before.select(*keys, whole.alias("before")).join(
+            after.select(*keys, whole.alias("after")), keys, "full"
+        )
+        changed = sides.where(~F.equal_null("before", "after"))
+        row, removed = F.coalesce("after", "before"), F.isnull("after")
+        return changed.select(row.alias("row"), removed.alias(REMOVED)).select("row.*", REMOVED)
 
     def _pending_batches(self) -> int:
         return len(self.folder.locations(self._changes)) if self._changes in self.folder else 0

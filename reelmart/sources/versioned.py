@@ -94,6 +94,18 @@ class VersionedFolder:
             writes = [partial(revision.replace, name, rows) for name, rows in tables.items()]
             run_together(self.spark, writes)
 
+    def create_if_absent(
+        self, name: str, start: DataFrame | T.StructType, part: Column | None = None
+    ) -> None:
+        """Start a table with rows, or empty with a schema, unless an earlier run did."""
+        if name in self:
+            return
+        with self.revise() as revision:
+            if isinstance(start, T.StructType):
+                revision.clear(name, start)
+            else:
+                revision.replace(name, start, part)
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return its stored rows."""
         self.replace(**{name: rows})
@@ -135,8 +147,11 @@ class Revision:
     def notes(self) -> dict:
         return self.contents["notes"]
 
+    def clear(self, name: str, schema: T.StructType) -> None:
+        self.contents["tables"][name] = {"schema": schema.jsonValue(), "parts": {}}
+
     def replace(self, name: str, rows: DataFrame, part: Column | None = None) -> None:
-        self.contents["tables"].pop(name, None)
+        self.clear(name, rows.schema)
         self.append(name, rows, part)
 
     def replace_parts(self, name: str, rows: DataFrame, part: Column, parts: Iterable[str]) -> None:
@@ -169,8 +184,9 @@ class Revision:
         return f"{self._root}/{folder}"
 
     def _parts(self, name: str, rows: DataFrame) -> dict[str, list[str]]:
-        entry = {"schema": rows.schema.jsonValue(), "parts": {}}
-        return self.contents["tables"].setdefault(name, entry)["parts"]
+        if name not in self.contents["tables"]:
+            self.clear(name, rows.schema)
+        return self.contents["tables"][name]["parts"]
 
     def _new_folder(self, name: str) -> str:
         return f"{name}/v{self.version}-{uuid.uuid4().hex[:8]}"

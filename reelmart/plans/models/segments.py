@@ -24,10 +24,9 @@ def segment_customers(tables: Tables, segments: int, seed: int) -> DataFrame:
         F.log1p("rentals"),
         F.log1p(F.greatest("spent", F.lit(0))),
     ]
-    size, means, spreads = profiles.select(
-        F.count("*"), F.array(*map(F.avg, measures)), F.array(*map(F.stddev_pop, measures))
-    ).first()
-    if not size:
+    statistics = [F.array(*map(aggregate, measures)) for aggregate in (F.avg, F.stddev_pop)]
+    means, spreads = profiles.select(*statistics).first()
+    if not any(spreads):
         return profiles.withColumn("segment", F.lit(0))
 
     scaled = [

@@ -18,7 +18,7 @@ _CALLS = {
     ),
     "film_in_stock": "shelves JOIN LATERAL film_in_stock(film_id, store_id)",
     "film_not_in_stock": "shelves JOIN LATERAL film_not_in_stock(film_id, store_id)",
-    "customer_balance": "customer WHERE customer_balance(customer_id, :effective) > 0",
+    "customer_balance": "customer_balance(:effective) WHERE balance > 0",
     "rewards_report": "rewards_report(:min_purchases, :min_amount, :as_of)",
 }
 

@@ -6,7 +6,7 @@ join, and no row leaves the JVM.
 
 from pyspark.sql import SparkSession
 
-from reelmart.functions.dates import MICROS_PER_DAY, utc_month
+from reelmart.functions.dates import MICROS_PER_DAY
 from reelmart.functions.text import full_name
 from reelmart.plans.billing import accounts, rewards
 from reelmart.plans.billing.charges import LATE_FEE_PER_DAY
@@ -31,11 +31,6 @@ VIEWS = {
 SUPPORTING_VIEWS = {
     "copy_out": lambda tables: copies_out(tables["rental"]),
     "ledger": accounts.ledger,
-    "monthly_spending": lambda tables: (
-        tables["payment"]
-        .groupBy("customer_id", utc_month("payment_date").alias("month"))
-        .agg(*rewards.spending())
-    ),
 }
 
 FUNCTIONS = {
@@ -58,20 +53,35 @@ FUNCTIONS = {
                WHERE film_id = wanted_film AND store_id = wanted_store
     """,
     "customer_balance": f"""
-        (wanted_customer BIGINT, effective TIMESTAMP) RETURNS DECIMAL(18, 2)
-        RETURN SELECT zeroifnull(sum(fee)) - zeroifnull(sum(paid))
-                      + zeroifnull(sum(overdue)) DIV {MICROS_PER_DAY} * {LATE_FEE_PER_DAY}
-               FROM ledger
-               WHERE customer_id = wanted_customer AND booked <= effective
+        (effective TIMESTAMP, wanted_customer BIGINT DEFAULT NULL)
+        RETURNS TABLE (customer_id BIGINT, rental_fees DECIMAL(18, 2), late_fees DECIMAL(18, 2),
+                       paid DECIMAL(18, 2), balance DECIMAL(18, 2))
+        RETURN SELECT customer_id, zeroifnull(fee) AS fees,
+                      zeroifnull(overdue) DIV {MICROS_PER_DAY} * {LATE_FEE_PER_DAY} AS late_fees,
+                      zeroifnull(paid) AS received, fees + late_fees - received
+               FROM customer LEFT JOIN (
+                   SELECT customer_id, sum(fee) AS fee, sum(overdue) AS overdue, sum(paid) AS paid
+                   FROM ledger WHERE booked <= effective GROUP BY customer_id
+               ) USING (customer_id)
+               WHERE wanted_customer IS NULL OR customer_id = wanted_customer
+    """,
+    "utc_month_start": f"""
+        (in_month DATE, months_back INT) RETURNS TIMESTAMP
+        RETURN timestamp_micros(
+            unix_date(trunc(add_months(in_month, -months_back), 'month')) * {MICROS_PER_DAY})
     """,
     "rewards_report": f"""
         (min_purchases INT, min_amount DECIMAL(18, 2), as_of DATE DEFAULT current_date())
         RETURNS TABLE
-        RETURN SELECT customer.* FROM customer JOIN monthly_spending USING (customer_id)
-               WHERE month = trunc(add_months(as_of, -{rewards.MONTHS_BACK}), 'month')
-                 AND if(min_purchases = 0 OR min_amount = 0,
-                        raise_error('a rewards threshold must not be zero'),
-                        payments > min_purchases AND total_amount > min_amount)
+        RETURN SELECT * FROM customer SEMI JOIN (
+            SELECT customer_id FROM payment
+            WHERE if(min_purchases = 0 OR min_amount = 0,
+                     raise_error('a rewards threshold must not be zero'),
+                     payment_date >= utc_month_start(as_of, {rewards.MONTHS_BACK})
+                     AND payment_date < utc_month_start(as_of, {rewards.MONTHS_BACK - 1}))
+            GROUP BY customer_id
+            HAVING count(*) > min_purchases AND sum(amount) > min_amount
+        ) USING (customer_id)
     """,
 }
 

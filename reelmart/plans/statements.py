@@ -20,7 +20,7 @@ def statement_for(job: Callable) -> str | None:
 
 def _expand(file: Path) -> str:
     def subquery(include: re.Match) -> str:
-        [included] = Path(__file__).parent.rglob(f"{include[1]}.sql")
+        [included] = Path(__file__).parents[1].rglob(f"{include[1]}.sql")
         return f"(\n{_expand(included)})"
 
     return _INCLUDE.sub(subquery, file.read_text(encoding="utf-8"))

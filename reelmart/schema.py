@@ -26,12 +26,17 @@ class Clock(Enum):
 
 @dataclass(frozen=True)
 class Table:
-    """A source table. Its fields stand in extract order; one that is not nullable is required."""
+    """A source table, with its fields in extract order.
+
+    A field that is not nullable must have a value everywhere. Those in `required_to_load` may be
+    null in an extract, and the warehouse copes with that, but a stored source table refuses it.
+    """
 
     name: str
     fields: tuple[T.StructField, ...]
     primary_key: tuple[str, ...]
     also_unique: tuple[tuple[str, ...], ...] = ()
+    required_to_load: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
 
     @property
@@ -44,7 +49,12 @@ class Table:
 
     @property
     def required(self) -> list[str]:
-        return [column.name for column in self.fields if not column.nullable]
+        """The columns in which a stored row must have a value."""
+        return [
+            column.name
+            for column in self.fields
+            if not column.nullable or column.name in self.required_to_load
+        ]
 
     @property
     def unique_keys(self) -> list[tuple[str, ...]]:
@@ -86,8 +96,9 @@ COUNTRY = Table(
 )
 CITY = Table(
     "city",
-    (required("city_id", ID), required("city", TEXT), required("country_id", ID), LAST_UPDATE),
+    (required("city_id", ID), required("city", TEXT), optional("country_id", ID), LAST_UPDATE),
     primary_key=("city_id",),
+    required_to_load=("country_id",),
 )
 LANGUAGE = Table(
     "language",
@@ -103,12 +114,13 @@ STORE = Table(
     "store",
     (
         required("store_id", ID),
-        required("manager_staff_id", ID),
-        required("address_id", ID),
+        optional("manager_staff_id", ID),
+        optional("address_id", ID),
         LAST_UPDATE,
     ),
     primary_key=("store_id",),
     also_unique=(("manager_staff_id",),),
+    required_to_load=("manager_staff_id", "address_id"),
 )
 STAFF = Table(
     "staff",

@@ -16,6 +16,7 @@ from reelmart.operators.joins import without_keys
 from reelmart.operators.versions import latest
 from reelmart.sources.versioned import Revision, VersionedFolder
 
+FOLD_EVERY = 16
 REMOVED = "removed"
 _VERSION = "changed_in_version"
 
@@ -28,7 +29,6 @@ class KeyedTable:
     name: str
     keys: Sequence[str]
     part: Column | None = None
-    fold_every: int = 16
 
     @property
     def _changes(self) -> str:
@@ -60,7 +60,7 @@ class KeyedTable:
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         rows = rows.withColumn(_VERSION, F.lit(revision.version))
-        if self._pending_batches() < self.fold_every:
+        if self._pending_batches() < FOLD_EVERY:
             revision.append(self._changes, rows)
         else:
             self._fold_changes(revision)

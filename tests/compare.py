@@ -1,7 +1,9 @@
 """Comparing DataFrames with rows and with SQL statements, whatever the order of rows."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 
 import duckdb
@@ -27,6 +29,12 @@ def assert_same_rows(frame: DataFrame, expected: DataFrame | Iterable[tuple]) ->
     assert len(found) == len(wanted)
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")

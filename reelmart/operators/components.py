@@ -6,12 +6,16 @@ way. Each pass removes a steady share of the nodes, so even a long chain needs f
 aggregates and joins are used; a node's neighbours never have to meet in one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.rows import one_row_each, record
 from reelmart.sources.folders import materialize
 
+# The first passes go by id instead. That ends a star around its least node in one pass, where a
+# hash would only halve it, but it does little for a chain of rising ids.
+PASSES_BY_ID = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for every node that an edge (`a`, `b`) ties to another node.
@@ -21,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     remaining = materialize(_simple(edges))
     while not remaining.isEmpty():
-        passes.append(materialize(_leaders(remaining, seed=len(passes))))
+        passes.append(materialize(_leaders(remaining, len(passes))))
         remaining = materialize(_simple(_contracted(remaining, passes[-1])))
 
     components = remaining.toDF("node", "component")
@@ -37,12 +41,16 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ends.where(F.col("a") != F.col("b")).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    a_first = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
-    leader = F.when(a_first, F.col("a")).otherwise(F.col("b"))
+def _leaders(edges: DataFrame, pass_number: int) -> DataFrame:
+    """Every node's `leader`: the one that comes first among itself and its neighbours."""
+
+    def rank(node: str) -> Column:
+        by_id = pass_number < PASSES_BY_ID
+        return F.col(node) if by_id else F.xxhash64(F.lit(pass_number), node)
+
+    leader = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(one_row_each(*[record(node=F.col(end), leader=leader) for end in "ab"]))
-    least = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
-    return offers.groupBy("node").agg(least.alias("leader"))
+    return offers.groupBy("node").agg(F.min_by("leader", rank("leader")).alias("leader"))
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -16,13 +16,17 @@ def look_up(rows: DataFrame, key: str, attributes: DataFrame) -> DataFrame:
     return rows.join(attributes, key, "left").drop(key)
 
 
+def may_broadcast(row_count: int) -> bool:
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     """Mark narrow rows for broadcast if their counted bound allows it.
 
     This is for results of joins, whose size Spark overestimates. It would shuffle the other side
     before it finds out.
     """
-    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if may_broadcast(at_most) else rows
 
 
 def only_keys(keys: DataFrame, at_most: int) -> Callable[[DataFrame], DataFrame]:
@@ -31,7 +35,7 @@ def only_keys(keys: DataFrame, at_most: int) -> Callable[[DataFrame], DataFrame]
     Few keys are broadcast, so that the table is scanned but not shuffled. Beyond that it is an
     ordinary shuffled join.
     """
-    wanted = F.broadcast(keys) if at_most <= MAX_BROADCAST_ROWS else without_layout(keys.distinct())
+    wanted = F.broadcast(keys) if may_broadcast(at_most) else without_layout(keys.distinct())
     return lambda rows: rows.join(wanted, keys.columns, "left_semi").select(*rows.columns)
 
 

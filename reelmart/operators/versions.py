@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import broadcast_if_few
-
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in `order`, where null is lowest.
@@ -17,9 +15,3 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     newest_first = Window.partitionBy(*keys).orderBy(*[F.desc(name) for name in order])
     ranked = rows.withColumn("age", F.row_number().over(newest_first))
     return ranked.where(F.col("age") == 1).drop("age")
-
-
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], at_most: int) -> DataFrame:
-    """The stored rows with `at_most` incoming ones, one per key, inserted or put in their place."""
-    kept = stored.join(broadcast_if_few(incoming.select(*keys), at_most), list(keys), "left_anti")
-    return kept.unionByName(incoming).select(*stored.columns)

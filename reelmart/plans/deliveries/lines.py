@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from reelmart import period
 from reelmart.functions.dates import months_of
+from reelmart.operators.batches import Batch
 from reelmart.operators.rows import union_all
 from reelmart.schema import SOURCE_TABLES, Table
 from reelmart.sources.extracts import parse_lines, payment_file
-from reelmart.sources.versioned import Revision, VersionedFolder
+from reelmart.sources.versioned import Revision
 
 QUARANTINE = "quarantine"
 QUARANTINE_COLUMNS = ["line_id", "file_name", "reason", "column_name", "line"]
@@ -48,9 +49,10 @@ def unusable_lines(lines: DataFrame, files: FileNames = EXPECTED_FILES) -> DataF
     return union_all([*unsound, strays.withColumn("reason", F.lit("unknown_file"))])
 
 
-def quarantine(folder: VersionedFolder, revision: Revision, parsed: DataFrame) -> None:
+def quarantine(revision: Revision, parsed: Batch) -> None:
     """Add the bad ones among parsed lines to a folder's quarantine, unless they are there."""
-    bad = bad_lines(parsed)
-    if QUARANTINE in folder:
-        bad = bad.join(folder.read(QUARANTINE), ["line_id", "file_name", "line"], "left_anti")
+    bad = bad_lines(parsed.rows)
+    if QUARANTINE in revision:
+        held = revision.read(QUARANTINE).transform(parsed.only("line_id"))
+        bad = bad.join(held, ["line_id", "file_name", "line"], "left_anti")
     revision.append(QUARANTINE, bad.select(*QUARANTINE_COLUMNS))

@@ -1,6 +1,6 @@
 """Estimates from sketches, which have a fixed size and are merged from task to task."""
 
-import math
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,18 +61,13 @@ def rental_time_quantiles(tables: Tables) -> DataFrame:
 
 
 def popular_films(tables: Tables, share: float) -> DataFrame:
-    """Every film with at least `share` of all loans, and none with under half that share.
+    """Every film with at least `share` of all loans.
 
-    A frequent-items sketch of k counters is off by at most 3.5 / k of all loans. With 16 / share
-    counters that is under a quarter of `share`, so the cut at three quarters keeps both promises.
+    No sketch is needed here. Loans have to be shuffled to their copies anyway, and counting them
+    per copy on the way leaves few rows, so the estimate is the exact count.
     """
-    if not 0 < share <= 1:
-        raise ValueError(f"share must lie above 0 and not above 1, not {share}")
-    counters, candidates = math.ceil(16 / share), math.ceil(2 / share)
-    frequent = F.call_function("approx_top_k", "film_id", F.lit(candidates), F.lit(counters))
-    return (
-        rented_copies(tables)
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_rentals"))
-        .select(F.inline("frequent").alias("film_id", "estimated_rentals"), "total_rentals")
-        .where(F.col("estimated_rentals") >= F.col("total_rentals") * share * 0.75)
-    )
+    loans = tables["rental"].groupBy("inventory_id").count()
+    films = loans.join(tables["inventory"], "inventory_id").groupBy("film_id")
+    films = films.agg(F.sum("count").alias("estimated_rentals"))
+    films = films.withColumn("total_rentals", films.select(F.sum("estimated_rentals")).scalar())
+    return films.where(F.col("estimated_rentals") >= F.col("total_rentals") * Decimal(str(share)))

@@ -10,7 +10,7 @@ at a cost that grows with the history and not with customers times films.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import join_totals
@@ -21,7 +21,6 @@ from reelmart.sources.folders import materialize
 from reelmart.sources.tables import Tables
 
 TASTE_GROUPS = 24
-REFINEMENTS = 2
 
 # Renters added to both sides when a film's pull on a taste group is set against chance.
 PRIOR_RENTERS = 5
@@ -54,32 +53,31 @@ def recommend_films(tables: Tables, before: datetime, count: int) -> DataFrame:
 def _taste_groups(history: DataFrame) -> DataFrame:
     """Every customer with their `taste` and the number of films they have `seen`.
 
-    The groups start as the renters of the most popular films. Each refinement finds the groups
-    that a film draws more than chance would, and moves customers to where their films pull most.
+    The groups start as the renters of the most popular films. A film pulls towards the groups that
+    rent it more than chance would, and a customer goes where their films pull most.
     """
     popular = history.groupBy("film_id").count().orderBy(F.desc("count"), "film_id")
     seeds = [row.film_id for row in popular.limit(TASTE_GROUPS).collect()]
     seed_number = F.array_position(F.lit(seeds).cast("array<bigint>"), F.col("film_id")) - 1
-    tastes = history.where(seed_number >= 0).groupBy("customer_id")
-    tastes = tastes.agg(F.max(seed_number).alias("taste"))
+    starts = history.where(seed_number >= 0).groupBy("customer_id")
+    starts = starts.agg(F.max(seed_number).alias("start"))
 
     groups = [f"group_{number}" for number in range(TASTE_GROUPS)]
-    for _ in range(REFINEMENTS):
-        counts = [F.count_if(F.col("taste") == n).alias(name) for n, name in enumerate(groups)]
-        renters = join_totals(history, tastes, ["customer_id"]).groupBy("film_id")
-        renters = materialize(renters.agg(F.count("*").alias("renters"), *counts))
-        *sizes, everyone = renters.select(*map(F.sum, [*groups, "renters"])).fillna(1).first()
-        pulls = [
-            F.log((F.col(name) + PRIOR_RENTERS) / (F.col("renters") * (size / everyone) + PRIOR_RENTERS))
-            for name, size in zip(groups, sizes)
-        ]
-        pulled = history.join(renters.select("film_id", *pulls).toDF("film_id", *groups), "film_id")
-        totals = F.array(*map(F.sum, groups))
-        tastes = pulled.groupBy("customer_id", "store_id").agg(
-            (F.array_position(totals, F.array_max(totals)) - 1).alias("taste"),
-            F.count("*").alias("seen"),
-        )
-    return tastes
+    counts = [F.count_if(F.col("start") == number).alias(name) for number, name in enumerate(groups)]
+    renters = join_totals(history, starts, ["customer_id"]).groupBy("film_id")
+    renters = materialize(renters.agg(F.count("*").alias("renters"), *counts))
+    *sizes, everyone = renters.groupBy().sum(*groups, "renters").fillna(1).first()
+
+    def pull(group: str, size: int) -> Column:
+        by_chance = F.col("renters") * (size / everyone)
+        return F.log((F.col(group) + PRIOR_RENTERS) / (by_chance + PRIOR_RENTERS)).alias(group)
+
+    totals = F.array(*map(F.sum, groups))
+    return (
+        history.join(renters.select("film_id", *map(pull, groups, sizes)), "film_id")
+        .groupBy("customer_id", "store_id")
+        .agg(F.array_position(totals, F.array_max(totals)).alias("taste"), F.count("*").alias("seen"))
+    )
 
 
 def _rankings(history: DataFrame, members: DataFrame) -> DataFrame:

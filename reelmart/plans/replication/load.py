@@ -1,7 +1,6 @@
 """Bulk-loading typed source tables, with payments in monthly ranges."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from reelmart.functions.dates import month_label, on_days, utc_date, utc_month_l
 from reelmart.functions.numbers import total
 from reelmart.operators.rows import literal_rows, repeated, union_all
 from reelmart.schema import PAYMENT, SOURCE_TABLES, Table
-from reelmart.session import run_together
+from reelmart.session import for_each_table
 from reelmart.sources.extracts import extract_line
 from reelmart.sources.folders import materialize
 from reelmart.sources.tables import Tables, require_columns
@@ -26,18 +25,18 @@ def load_tables(tables: Tables, target: VersionedFolder, first_day: date, last_d
     A row is refused if it lacks a required value. A payment is also refused if it lies outside the
     given days or repeats a key. A refused row is kept as its extract line, ready to be mended.
     """
-    judged = {name: _judged(tables[name], table) for name, table in SOURCE_TABLES.items()}
-    judged[PAYMENT.name] = _judged_payments(judged[PAYMENT.name], first_day, last_day)
 
-    def load(name: str) -> None:
-        month = utc_month_label("payment_date") if name == PAYMENT.name else None
-        revision.replace(name, judged[name].where(F.isnull("reason")).drop("reason"), month)
-
-    def set_aside() -> None:
-        revision.replace(REJECTED, union_all(_refused(name, rows) for name, rows in judged.items()))
+    def load(name: str) -> DataFrame:
+        judged, month = _judged(tables[name], SOURCE_TABLES[name]), None
+        if name == PAYMENT.name:
+            judged = _judged_payments(judged, first_day, last_day)
+            month = utc_month_label("payment_date")
+        revision.replace(name, judged.where(F.isnull("reason")).drop("reason"), month)
+        return _refused(name, judged)
 
     with target.revise() as revision:
-        run_together(target.spark, [set_aside, *[partial(load, name) for name in reversed(judged)]])
+        refused = for_each_table(target.spark, SOURCE_TABLES, load)
+        revision.replace(REJECTED, union_all(refused.values()))
 
 
 def load_totals(tables: Tables, target: VersionedFolder) -> DataFrame:

@@ -3,7 +3,6 @@
 import logging
 import time
 from collections.abc import Callable
-from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,8 +12,9 @@ from pyspark.sql import functions as F
 from reelmart.operators.rows import control_totals, union_all
 from reelmart.plans.warehouse import dimensions, facts
 from reelmart.plans.warehouse.calendar import CALENDAR, Calendar
-from reelmart.session import run_together
-from reelmart.sources.published import read_csv, read_header, write_csv
+from reelmart.session import for_each_table
+from reelmart.sources.folders import materialize
+from reelmart.sources.published import read_csv, write_csv
 from reelmart.sources.tables import LazyTables, Tables
 from reelmart.sources.versioned import Revision, VersionedFolder
 
@@ -37,19 +37,21 @@ def star_tables(spark: SparkSession, sources: Tables, calendar: Calendar = CALEN
     return LazyTables(builders, lambda name: builders[name](sources))
 
 
+def land(spark: SparkSession, extracts: Tables) -> Tables:
+    """Decode every extract once, into Parquet, so that a bad line stops a build before it writes."""
+    return for_each_table(spark, extracts, lambda name: materialize(extracts[name]))
+
+
 def publish_star(star: Tables, warehouse: VersionedFolder) -> DataFrame:
     """Publish the tables as CSV, all or none, and return control totals read from the files."""
 
-    def write(name: str) -> None:
-        write_csv(revision, name, star[name])
-
     def measure(name: str) -> DataFrame:
         written = read_csv(warehouse, name, star[name].schema)
-        header = F.lit(read_header(warehouse, name)).alias("header")
+        header = F.lit(",".join(written.columns)).alias("header")
         return written.select(F.lit(name).alias("table_name"), header, *control_totals(written))
 
     with warehouse.revise() as revision:
-        run_together(warehouse.spark, [partial(write, name) for name in star])
+        for_each_table(warehouse.spark, star, lambda name: write_csv(revision, name, star[name]))
     return union_all(map(measure, star))
 
 

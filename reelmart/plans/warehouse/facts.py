@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from reelmart.operators.batches import Batch
 from reelmart.operators.joins import only_keys
 from reelmart.sources.tables import Tables
 
@@ -41,8 +42,15 @@ def fact_payment(tables: Tables) -> DataFrame:
     return tables["payment"].join(rented, "rental_id", "left").select(*PAYMENT_COLUMNS)
 
 
-def tables_for_payments(tables: Tables, payments: DataFrame, at_most: int) -> Tables:
-    """A batch of `at_most` payments with just the rentals and copies that it leads to."""
-    rentals = tables["rental"].transform(only_keys(payments.select("rental_id"), at_most))
-    copies = tables["inventory"].transform(only_keys(rentals.select("inventory_id"), at_most))
-    return {"payment": payments, "rental": rentals, "inventory": copies}
+def with_rented_copy(payments: DataFrame, batch: Batch, tables: Tables) -> DataFrame:
+    """Some of a batch's payments with `inventory_id`, `film_id` and `store_id`, null if not found.
+
+    Rentals and copies are cut down to what the batch leads to, so a small batch shuffles neither.
+    """
+    rentals = tables["rental"].select("rental_id", "inventory_id")
+    copies = tables["inventory"].drop("last_update")
+    if batch.is_small:
+        rentals = rentals.transform(batch.only("rental_id"))
+        copies = copies.transform(only_keys(rentals.select("inventory_id"), batch.size))
+    with_copy = payments.join(batch.small(rentals), "rental_id", "left")
+    return with_copy.join(batch.small(copies), "inventory_id", "left")

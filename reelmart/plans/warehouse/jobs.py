@@ -11,7 +11,7 @@ from reelmart.sources.versioned import VersionedFolder, output_folder
 
 def build_warehouse(spark: SparkSession, extract_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn a folder of extracts into the seven published CSV tables, and report their totals."""
-    star = build.star_tables(spark, ExtractFolder(spark, extract_dir).tables())
+    star = build.star_tables(spark, build.land(spark, ExtractFolder(spark, extract_dir).tables()))
     return build.publish_star(star, output_folder(spark, out_dir, "warehouse"))
 
 

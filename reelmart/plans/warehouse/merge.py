@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import utc_month_label
-from reelmart.operators.joins import only_keys
-from reelmart.operators.rows import cached, count_by
-from reelmart.operators.versions import latest, upsert
+from reelmart.operators.batches import measured
+from reelmart.operators.versions import latest
 from reelmart.plans.deliveries.lines import parse_delivery, quarantine
 from reelmart.plans.warehouse.dimensions import dim_customer
-from reelmart.plans.warehouse.facts import fact_payment, fact_rental, tables_for_payments
+from reelmart.plans.warehouse.facts import (
+    PAYMENT_COLUMNS,
+    fact_payment,
+    fact_rental,
+    with_rented_copy,
+)
 from reelmart.schema import CUSTOMER, PAYMENT, RENTAL
 from reelmart.sources.extracts import sound_rows
 from reelmart.sources.keyed import KeyedTable
@@ -29,53 +33,48 @@ def merge_rentals(warehouse: VersionedFolder, tables: Tables, lines: DataFrame)
     The stored fact keeps each row's `last_update`, so that a stale line in a later delivery cannot
     undo this one.
     """
-    fact = KeyedTable(warehouse, "fact_rental", RENTAL.primary_key)
-    fact.create_if_absent(fact_rental(tables, "last_update"))
-    with cached(parse_delivery(lines, RENTAL)) as parsed, warehouse.revise() as revision:
-        size = parsed.count()
-        sent = sound_rows(parsed)
-        stored = fact.read(only_keys(sent.select("rental_id"), size))
+    start = fact_rental(tables, "last_update")
+    fact = KeyedTable.open(warehouse, "fact_rental", RENTAL.primary_key, start)
+    with measured(parse_delivery(lines, RENTAL)) as batch, warehouse.revise() as revision:
+        stored = fact.find(batch.only("rental_id"))
+        stored = stored.select("rental_id", F.col("last_update").alias("stored_update"))
         winners = (
-            latest(sent, RENTAL.primary_key, ["last_update", "line_id"])
-            .join(stored.select("rental_id", F.col("last_update").alias("stored")), "rental_id", "left")
-            .where(F.isnull("stored") | (F.col("last_update") > F.col("stored")))
+            latest(sound_rows(batch.rows), RENTAL.primary_key, ["last_update", "line_id"])
+            .join(batch.small(stored), "rental_id", "left")
+            .where(F.isnull("stored_update") | (F.col("last_update") > F.col("stored_update")))
         )
-        copies = tables["inventory"].transform(only_keys(sent.select("inventory_id"), size))
+        copies = batch.small(tables["inventory"].transform(batch.only("inventory_id")))
         fact.upsert(revision, fact_rental({"rental": winners, "inventory": copies}, "last_update"))
-        quarantine(warehouse, revision, parsed)
+        quarantine(revision, batch)
     return fact.read().drop("last_update")
 
 
 def merge_customers(warehouse: VersionedFolder, tables: Tables, lines: DataFrame) -> DataFrame:
     """Insert or replace each delivered customer, looking up their address afresh."""
-    dimension = KeyedTable(warehouse, "dim_customer", CUSTOMER.primary_key)
-    dimension.create_if_absent(dim_customer(tables))
-    with cached(parse_delivery(lines, CUSTOMER)) as parsed, warehouse.revise() as revision:
-        sent = sound_rows(parsed)
-        winners = latest(sent, CUSTOMER.primary_key, ["last_update", "line_id"])
-        homes = tables["address"].transform(only_keys(sent.select("address_id"), parsed.count()))
+    key = CUSTOMER.primary_key
+    dimension = KeyedTable.open(warehouse, "dim_customer", key, dim_customer(tables))
+    with measured(parse_delivery(lines, CUSTOMER)) as batch, warehouse.revise() as revision:
+        winners = latest(sound_rows(batch.rows), key, ["last_update", "line_id"])
+        homes = tables["address"].transform(batch.only("address_id"))
         changed = dim_customer(ChainMap({"customer": winners, "address": homes}, tables))
         dimension.upsert(revision, changed)
-        quarantine(warehouse, revision, parsed)
+        quarantine(revision, batch)
     return dimension.read()
 
 
 def merge_payments(warehouse: VersionedFolder, tables: Tables, lines: DataFrame) -> DataFrame:
     """Insert late payments and replace corrected ones, rewriting only the months they lie in."""
-    name, month = "fact_payment", F.col("payment_month")
-    distinct = ChainMap({"payment": tables["payment"].distinct()}, tables)
-    warehouse.create_if_absent(name, _monthly_fact(distinct), month)
-    with cached(parse_delivery(lines, PAYMENT)) as parsed, warehouse.revise() as revision:
-        sent = sound_rows(parsed)
-        months = count_by(sent, utc_month_label("payment_date"))
-        size = sum(months.values())
-        winners = latest(sent, PAYMENT.primary_key, ["line_id"])
-        changed = _monthly_fact({**tables_for_payments(tables, sent, size), "payment": winners})
-        merged = upsert(warehouse.read(name, months), changed, PAYMENT.primary_key, size)
-        revision.replace_parts(name, merged, month, months)
-        quarantine(warehouse, revision, parsed)
-    return warehouse.read(name)
-
+    name, key, month = "fact_payment", list(PAYMENT.primary_key), utc_month_label("payment_date")
+    columns, part = [*PAYMENT_COLUMNS, month.alias("payment_month")], F.col("payment_month")
+    start = fact_payment(ChainMap({"payment": tables["payment"].distinct()}, tables))
+    warehouse.create_if_absent(name, start.select(columns), part)
 
-def _monthly_fact(tables: Tables) -> DataFrame:
-    return fact_payment(tables).withColumn("payment_month", utc_month_label("payment_date"))
+    parsed, sound_month = parse_delivery(lines, PAYMENT), F.when(F.isnull("reason"), month)
+    with measured(parsed, sound_month) as batch, warehouse.revise() as revision:
+        sent = sound_rows(batch.rows)
+        winners = with_rented_copy(latest(sent, key, ["line_id"]), batch, tables)
+        replaced = batch.small(sent.select(key).distinct())
+        kept = warehouse.read(name, batch.months).join(replaced, key, "left_anti")
+        revision.replace_parts(name, winners.select(columns).unionByName(kept), part, batch.months)
+        quarantine(revision, batch)
+    return warehouse.read(name)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,3 +38,12 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def for_each_table(
+    spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]
+) -> dict[str, Result]:
+    """Run an action for several tables at once. The last start first, as facts are listed last."""
+    names = list(names)
+    results = run_together(spark, [partial(action, name) for name in reversed(names)])
+    return dict(zip(names, reversed(results)))

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from reelmart.functions.dates import utc_date
 from reelmart.functions.fields import NULL_FIELD, decode_field, encode_field
-from reelmart.operators.rows import computed_once, named
+from reelmart.operators.rows import computed_once, named, one_row_each, record
 from reelmart.schema import PAYMENT, SOURCE_TABLES, Table
 from reelmart.sources import folders
 from reelmart.sources.tables import LazyTables, Tables
@@ -52,16 +52,7 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     `reason` is null for a sound line. Otherwise it is `field_count`, or it is `missing_value` or
     `bad_value` and `column_name` names the leftmost faulty field.
     """
-    raw = {name: F.get("fields", position) for position, name in enumerate(table.columns)}
-    values = {field.name: decode_field(raw[field.name], field.dataType) for field in table.fields}
-    typed = lines.withColumn("fields", line_fields("line")).withColumns(values)
-
-    fault = F.when(F.size("fields") != len(table.fields), _fault(F.lit("field_count"), None))
-    for field in table.fields:
-        is_null_field = raw[field.name] == NULL_FIELD
-        unread = F.isnull(field.name) & ~is_null_field if field.nullable else F.isnull(field.name)
-        reason = F.when(is_null_field, "missing_value").otherwise("bad_value")
-        fault = fault.when(unread, _fault(reason, field.name))
+    typed, fault = _decoded(lines, table)
     return computed_once(typed, fault=fault).select(*lines.columns, *table.columns, "fault.*")
 
 
@@ -79,10 +70,8 @@ def write_extract(rows: DataFrame, table_name: str, folder: str) -> None:
     file = F.date_format(utc_date("payment_date"), _PAYMENT_FILE_FORMAT).alias("file")
     months = f"{folder}/_payment_months"
     rows.select(line, file).write.partitionBy("file").text(months)
-    for child in folders.children(rows.sparkSession, months):
-        if child.startswith("file="):
-            target = f"{folder}/{child.removeprefix('file=')}"
-            folders.rename(rows.sparkSession, f"{months}/{child}", target)
+    for name in folders.partition_values(rows.sparkSession, months, "file"):
+        folders.rename(rows.sparkSession, f"{months}/file={name}", f"{folder}/{name}")
 
 
 class ExtractFolder:
@@ -120,14 +109,12 @@ class ExtractFolder:
 
     def read(self, table: Table) -> DataFrame:
         """A table with its declared schema. An unsound line fails the job that reads it."""
-        complaint = F.concat(
-            F.lit("unreadable line in "),
-            "file_path",
-            F.lit(": "),
-            F.concat_ws(" in ", "reason", "column_name"),
-        )
-        sound = F.when(F.isnull("reason"), True).otherwise(F.raise_error(complaint))
-        return parse_lines(self.lines(table.name), table).where(sound).select(*table.columns)
+        typed, fault = _decoded(self.lines(table.name), table)
+        what = F.concat_ws(" in ", fault["reason"], fault["column_name"])
+        complaint = F.format_string("unreadable line in %s: %s", "file_path", what)
+        row = F.when(fault.isNull(), F.struct(*table.columns)).otherwise(F.raise_error(complaint))
+        # Coming from a generator, the check cannot be overtaken by a filter that drops the line.
+        return typed.select(one_row_each(row))
 
     def tables(self) -> Tables:
         """All fifteen source tables. Fails at once if an extract is missing."""
@@ -136,5 +123,19 @@ class ExtractFolder:
         return LazyTables(SOURCE_TABLES, lambda name: self.read(SOURCE_TABLES[name]))
 
 
-def _fault(reason: Column, column_name: str | None) -> Column:
-    return F.struct(reason.alias("reason"), F.lit(column_name).cast("string").alias("column_name"))
+def _decoded(lines: DataFrame, table: Table) -> tuple[DataFrame, Column]:
+    """The lines with typed columns, and an expression for what is wrong with one, if anything."""
+    values, faulty = {}, []
+    for position, field in enumerate(table.fields):
+        raw = F.get("fields", position)
+        values[field.name] = decode_field(raw, field.dataType)
+        unread = F.isnull(field.name)
+        faulty.append(F.when(unread & (raw != NULL_FIELD) if field.nullable else unread, position))
+    typed = lines.withColumn("fields", line_fields("line")).withColumns(values)
+
+    first = F.col("first_faulty")
+    reason = F.when(F.get("fields", first) == NULL_FIELD, "missing_value").otherwise("bad_value")
+    fault = F.when(
+        F.size("fields") != len(table.fields), record(reason="field_count", column_name=None)
+    ).when(first.isNotNull(), record(reason=reason, column_name=F.get(F.lit(table.columns), first)))
+    return typed.withColumn("first_faulty", F.coalesce(*faulty)), fault

@@ -39,6 +39,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values for which a write with `partitionBy(column)` has made subfolders."""
+    prefix = f"{column}="
+    return [name.removeprefix(prefix) for name in children(spark, folder) if name.startswith(prefix)]
+
+
 def create_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

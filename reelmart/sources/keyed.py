@@ -6,15 +6,16 @@ they are folded in.
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelmart.operators.joins import without_keys
+from reelmart.operators.rows import count_by, union_all
 from reelmart.operators.versions import latest
-from reelmart.sources.versioned import Revision, VersionedFolder
+from reelmart.sources.versioned import Revision, Version, VersionedFolder
 
 FOLD_EVERY = 16
 REMOVED = "removed"
@@ -25,65 +26,73 @@ _VERSION = "changed_in_version"
 class KeyedTable:
     """One row per key, in `folder`. A `part`, if given, must depend on the key alone."""
 
-    folder: VersionedFolder
+    folder: Version
     name: str
     keys: Sequence[str]
     part: Column | None = None
 
+    @classmethod
+    def open(
+        cls,
+        folder: VersionedFolder,
+        name: str,
+        keys: Sequence[str],
+        start: DataFrame | T.StructType,
+        part: Column | None = None,
+    ) -> "KeyedTable":
+        """The table, begun with the rows or the bare schema `start` if it is not there yet."""
+        folder.create_if_absent(name, start, part)
+        return cls(folder, name, keys, part)
+
     @property
     def _changes(self) -> str:
         return f"{self.name}_changes"
 
-    def create_if_absent(self, start: DataFrame | T.StructType) -> None:
-        self.folder.create_if_absent(self.name, start, self.part)
+    def as_in(self, revision: Revision) -> "KeyedTable":
+        """The table with the writes of a revision that is not committed yet."""
+        return replace(self, folder=revision)
+
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The current rows. Given `parts`, other parts give only their recently changed rows."""
+        settled = self.folder.read(self.name, parts)
+        if self._changes not in self.folder:
+            return settled
+        changes = self.folder.read(self._changes)
+        return without_keys(settled, changes.select(*self.keys)).unionByName(self._net(changes))
 
-    def read(
-        self,
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        parts: Iterable[str] | None = None,
+    def find(
+        self, narrow: Callable[[DataFrame], DataFrame], parts: Iterable[str] | None = None
     ) -> DataFrame:
-        """The current rows.
+        """The current rows that `narrow` picks by key columns, before anything is shuffled.
 
-        `narrow` picks rows by their key columns before anything is shuffled, and `parts` names
-        the parts outside which it would pick nothing.
+        `parts` names the parts outside which it would pick nothing.
         """
-        settled = narrow(self.folder.read(self.name, parts))
+        settled = self.folder.read(self.name, parts)
         if self._changes not in self.folder:
-            return settled
-        changes = narrow(self.folder.read(self._changes))
-        current = latest(changes, self.keys, [_VERSION]).where(~F.col(REMOVED))
-        unchanged = without_keys(settled, changes.select(*self.keys))
-        return unchanged.unionByName(current.drop(REMOVED, _VERSION))
+            return narrow(settled)
+        return self._net(narrow(union_all([settled, self.folder.read(self._changes)])))
+
+    def upsert(self, revision: Revision, rows: DataFrame) -> DataFrame:
+        """Insert or replace rows, one per key, and return them as written.
 
-    def upsert(self, revision: Revision, rows: DataFrame) -> None:
-        """Insert or replace rows, one per key. Those with a true `removed` column are deleted."""
+        Rows with a true `removed` column are deleted.
+        """
+        if self._changes in self.folder and len(self.folder.locations(self._changes)) >= FOLD_EVERY:
+            self._fold_changes(revision)
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        rows = rows.withColumn(_VERSION, F.lit(revision.version))
-        if self._pending_batches() < FOLD_EVERY:
-            revision.append(self._changes, rows)
-        else:
-            self._fold_changes(revision)
-            revision.replace(self._changes, rows)
-
-    def difference(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        """The least that `upsert` needs to turn the rows `before` into the rows `after`."""
-        keys = list(self.keys)
-        whole = F.struct(*before.columns)
-        sides = before.select(*keys, whole.alias("before")).join(
-            after.select(*keys, whole.alias("after")), keys, "full"
-        )
-        changed = sides.where(~F.equal_null("before", "after"))
-        row, removed = F.coalesce("after", "before"), F.isnull("after")
-        return changed.select(row.alias("row"), removed.alias(REMOVED)).select("row.*", REMOVED)
-
-    def _pending_batches(self) -> int:
-        return len(self.folder.locations(self._changes)) if self._changes in self.folder else 0
+        revision.append(self._changes, rows.withColumn(_VERSION, F.lit(revision.version)))
+        return revision.read(self._changes).where(F.col(_VERSION) == revision.version).drop(_VERSION)
+
+    def _net(self, versions: DataFrame) -> DataFrame:
+        current = latest(versions, self.keys, [_VERSION])
+        return current.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED, _VERSION)
 
     def _fold_changes(self, revision: Revision) -> None:
+        changes = self.folder.read(self._changes)
         if self.part is None:
             revision.replace(self.name, self.read())
-            return
-        touched = self.folder.read(self._changes).select(self.part).distinct()
-        parts = [part for (part,) in touched.collect()]
-        revision.replace_parts(self.name, self.read(parts=parts), self.part, parts)
+        else:
+            touched = list(count_by(changes, self.part))
+            revision.replace_parts(self.name, self.read(touched), self.part, touched)
+        revision.clear(self._changes, changes.schema)

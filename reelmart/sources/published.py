@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from reelmart.functions.dates import utc_text
 from reelmart.operators.rows import named
+from reelmart.schema import TEXT, optional
 from reelmart.sources import folders
 from reelmart.sources.versioned import Revision, VersionedFolder
 
@@ -25,40 +26,38 @@ _DIALECT = {
 
 def write_csv(revision: Revision, name: str, rows: DataFrame) -> None:
     """Write a table as a folder of CSV files that replaces the older one with the revision."""
-    text = rows.select(*[_to_text(field).alias(field.name) for field in rows.schema])
+    text = rows.withColumns({field.name: _to_text(field) for field in _converted(rows.schema)})
     text.write.options(**_DIALECT, emptyValue="").csv(revision.replace_files(name))
 
 
 def read_csv(folder: VersionedFolder, name: str, schema: T.StructType) -> DataFrame:
     """A published table with its declared types. Another header or a broken record is an error."""
-    header = read_header(folder, name)
+    header = _read_header(folder, name)
     if header != ",".join(schema.names):
         raise ValueError(f"{name} has the columns {header}, not {','.join(schema.names)}")
-    as_written = T.StructType([T.StructField(field.name, _text_type(field)) for field in schema])
-    reader = folder.spark.read.schema(as_written).options(**_DIALECT)
+    converted = _converted(schema)
+    as_written = [optional(field.name, TEXT) if field in converted else field for field in schema]
+    reader = folder.spark.read.schema(T.StructType(as_written)).options(**_DIALECT)
     text = reader.csv(folder.locations(name), multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return text.select(*[_from_text(field).alias(field.name) for field in schema])
+    return text.withColumns({field.name: _from_text(field) for field in converted})
 
 
-def read_header(folder: VersionedFolder, name: str) -> str | None:
+def _read_header(folder: VersionedFolder, name: str) -> str | None:
     """The header line of a published table's first file."""
     [location] = folder.locations(name)
     first_file = folders.first_match(folder.spark, f"{location}/part-*")
     return folders.read_first_line(folder.spark, first_file)
 
 
-def _text_type(field: T.StructField) -> T.DataType:
-    converted = isinstance(field.dataType, T.ArrayType | T.TimestampType)
-    return T.StringType() if converted else field.dataType
+def _converted(schema: T.StructType) -> list[T.StructField]:
+    """The fields that Spark's CSV source can't write, or would write in the session's time zone."""
+    return [field for field in schema if isinstance(field.dataType, T.ArrayType | T.TimestampType)]
 
 
 def _to_text(field: T.StructField) -> Column:
-    match field.dataType:
-        case T.ArrayType():
-            return F.to_json(named(field.name))
-        case T.TimestampType():
-            return utc_text(named(field.name))
-    return named(field.name)
+    if isinstance(field.dataType, T.ArrayType):
+        return F.to_json(named(field.name))
+    return utc_text(named(field.name))
 
 
 def _from_text(field: T.StructField) -> Column:

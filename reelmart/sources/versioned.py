@@ -35,34 +35,29 @@ class NotPublishedError(LookupError):
     """A table was asked for before any version of it was complete."""
 
 
-class VersionedFolder:
-    """The current version of the tables under `root`."""
+class Version:
+    """The tables under `root` as one version has them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: int, contents: dict):
         self.spark = spark
-        self.root = root.rstrip("/")
-        files = folders.children(spark, f"{self.root}/_versions")
-        numbers = [int(name.removesuffix(".json")) for name in files if name.endswith(".json")]
-        self.version = max(numbers, default=0)
-        self._contents = {"tables": {}, "notes": {}}
-        if self.version:
-            text = folders.read_first_line(spark, self._version_file(self.version))
-            self._contents = json.loads(text)
+        self.root = root
+        self.version = version
+        self.contents = contents
 
     def __contains__(self, name: str) -> bool:
-        return name in self._contents["tables"]
+        return name in self.contents["tables"]
 
     @property
     def notes(self) -> dict:
-        """Small facts that were saved with the tables, such as the last batch applied."""
-        return self._contents["notes"]
+        """Small facts that are saved with the tables, such as the last batch applied."""
+        return self.contents["notes"]
 
     def parts(self, name: str) -> list[str]:
         """The parts, such as months, into which a table is divided."""
         return sorted(self._entry(name)["parts"])
 
     def locations(self, name: str, parts: Iterable[str] | None = None) -> list[str]:
-        """The folders that hold a table now, or only those of the given parts."""
+        """The folders that hold a table, or only those of the given parts."""
         stored = self._entry(name)["parts"]
         chosen = stored if parts is None else sorted(stored.keys() & set(parts))
         return [f"{self.root}/{folder}" for part in chosen for folder in stored[part]]
@@ -72,81 +67,25 @@ class VersionedFolder:
         schema = T.StructType.fromJson(self._entry(name)["schema"])
         locations = self.locations(name, parts)
         if not locations:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            no_rows = self.spark.range(0).limit(0)
+            return no_rows.select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*")
         return self.spark.read.schema(schema).parquet(*locations)
 
     def tables(self) -> Tables:
-        return LazyTables(self._contents["tables"], self.read)
-
-    @contextmanager
-    def revise(self) -> Iterator["Revision"]:
-        """Collect writes, and make them the current version if the block ends without error."""
-        revision = Revision(self, copy.deepcopy(self._contents))
-        yield revision
-        text = json.dumps(revision.contents)
-        folders.create_file(self.spark, self._version_file(revision.version), text)
-        self.version, self._contents = revision.version, revision.contents
-
-    def replace(self, **tables: DataFrame) -> None:
-        """Make the given rows the next version of their tables."""
-        with self.revise() as revision:
-            writes = [partial(revision.replace, name, rows) for name, rows in tables.items()]
-            run_together(self.spark, writes)
-
-    def create_if_absent(
-        self, name: str, start: DataFrame | T.StructType, part: Column | None = None
-    ) -> None:
-        """Start a table with rows, or empty with a schema, unless an earlier run did."""
-        if name in self:
-            return
-        with self.revise() as revision:
-            if isinstance(start, T.StructType):
-                revision.clear(name, start)
-            else:
-                revision.replace(name, start, part)
-
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace one table and return its stored rows."""
-        self.replace(**{name: rows})
-        return self.read(name)
-
-    def unused_folders(self) -> list[str]:
-        """Folders left by older versions and failed writes that no current table needs."""
-        unused = []
-        for name in self._contents["tables"]:
-            in_use = self.locations(name)
-            for child in folders.children(self.spark, f"{self.root}/{name}"):
-                folder = f"{self.root}/{name}/{child}"
-                if not any(location.startswith(folder) for location in in_use):
-                    unused.append(folder)
-        return unused
+        return LazyTables(self.contents["tables"], self.read)
 
     def _entry(self, name: str) -> dict:
         if name not in self:
             raise NotPublishedError(f"{self.root} holds no complete version of {name}")
-        return self._contents["tables"][name]
-
-    def _version_file(self, version: int) -> str:
-        return f"{self.root}/_versions/{version:08d}.json"
+        return self.contents["tables"][name]
 
 
-class Revision:
-    """The next version of a `VersionedFolder`, while it is being written.
+class Revision(Version):
+    """The next version while it is being written. Reading it shows the writes made so far.
 
     A `part` is a text expression with few, plain values, such as a row's month.
     """
 
-    def __init__(self, current: VersionedFolder, contents: dict):
-        self._spark = current.spark
-        self._root = current.root
-        self.version = current.version + 1
-        self.contents = contents
-
-    @property
-    def notes(self) -> dict:
-        return self.contents["notes"]
-
     def clear(self, name: str, schema: T.StructType) -> None:
         self.contents["tables"][name] = {"schema": schema.jsonValue(), "parts": {}}
 
@@ -157,41 +96,89 @@ class Revision:
     def replace_parts(self, name: str, rows: DataFrame, part: Column, parts: Iterable[str]) -> None:
         """Put `rows` in place of the given parts, leaving the files of all others untouched."""
         for replaced in parts:
-            self._parts(name, rows).pop(replaced, None)
+            self._entry(name)["parts"].pop(replaced, None)
         self.append(name, rows, part)
 
     def append(self, name: str, rows: DataFrame, part: Column | None = None) -> None:
-        folder = self._new_folder(name)
-        path = f"{self._root}/{folder}"
+        if name not in self:
+            self.clear(name, rows.schema)
+        stored, folder = self._entry(name)["parts"], self._new_folder(name)
+        path = f"{self.root}/{folder}"
         if part is None:
             rows.write.parquet(path)
-            written = {_UNDIVIDED: folder}
-        else:
-            rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(path)
-            written = {
-                child.removeprefix(f"{_PART}="): f"{folder}/{child}"
-                for child in folders.children(self._spark, path)
-                if child.startswith(f"{_PART}=")
-            }
-        stored = self._parts(name, rows)
-        for value, location in written.items():
-            stored.setdefault(value, []).append(location)
+            stored.setdefault(_UNDIVIDED, []).append(folder)
+            return
+        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(path)
+        for value in folders.partition_values(self.spark, path, _PART):
+            stored.setdefault(value, []).append(f"{folder}/{_PART}={value}")
 
     def replace_files(self, name: str) -> str:
         """The path at which to write the next version of something that is not Parquet."""
         folder = self._new_folder(name)
         self.contents["tables"][name] = {"parts": {_UNDIVIDED: [folder]}}
-        return f"{self._root}/{folder}"
-
-    def _parts(self, name: str, rows: DataFrame) -> dict[str, list[str]]:
-        if name not in self.contents["tables"]:
-            self.clear(name, rows.schema)
-        return self.contents["tables"][name]["parts"]
+        return f"{self.root}/{folder}"
 
     def _new_folder(self, name: str) -> str:
         return f"{name}/v{self.version}-{uuid.uuid4().hex[:8]}"
 
 
+class VersionedFolder(Version):
+    """The current version of the tables under `root`, and the way to the next."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root.rstrip("/"), 0, {"tables": {}, "notes": {}})
+        files = folders.children(spark, f"{self.root}/_versions")
+        numbers = [int(name.removesuffix(".json")) for name in files if name.endswith(".json")]
+        if numbers:
+            self.version = max(numbers)
+            self.contents = json.loads(folders.read_first_line(spark, self._file(self.version)))
+
+    @contextmanager
+    def revise(self) -> Iterator[Revision]:
+        """Collect writes, and make them the current version if the block ends without error."""
+        revision = Revision(self.spark, self.root, self.version + 1, copy.deepcopy(self.contents))
+        yield revision
+        folders.create_file(self.spark, self._file(revision.version), json.dumps(revision.contents))
+        self.version, self.contents = revision.version, revision.contents
+
+    def replace(self, /, **tables: DataFrame) -> None:
+        """Make the given rows the next version of their tables."""
+        with self.revise() as revision:
+            writes = [partial(revision.replace, name, rows) for name, rows in tables.items()]
+            run_together(self.spark, writes)
+
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace one table and return its stored rows."""
+        self.replace(**{name: rows})
+        return self.read(name)
+
+    def create_if_absent(
+        self, name: str, start: DataFrame | T.StructType, part: Column | None = None
+    ) -> None:
+        """Start a table with rows, or empty with a schema, unless an earlier run did."""
+        if name in self:
+            return
+        with self.revise() as revision:
+            if isinstance(start, T.StructType):
+                revision.clear(name, start)
+            else:
+                revision.replace(name, start, part)
+
+    def unused_folders(self) -> list[str]:
+        """Folders left by older versions and failed writes that no current table needs."""
+        unused = []
+        for name in self.contents["tables"]:
+            in_use = self.locations(name)
+            for child in folders.children(self.spark, f"{self.root}/{name}"):
+                folder = f"{self.root}/{name}/{child}"
+                if not any(location.startswith(folder) for location in in_use):
+                    unused.append(folder)
+        return unused
+
+    def _file(self, version: int) -> str:
+        return f"{self.root}/_versions/{version:08d}.json"
+
+
 def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> VersionedFolder:
     """A job's output: `out_dir`, or without one a new folder in the cluster's shared folder."""
     return VersionedFolder(spark, out_dir or folders.new_shared_folder(spark, label))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import only_keys
+from reelmart.operators.batches import Batch
 from reelmart.operators.rows import without_layout
 from reelmart.plans.maintenance.requests import of_kind
 from reelmart.plans.maintenance.updates import apply_changes, net_changes
@@ -24,16 +24,16 @@ class CustomerReplicaFeed(TableFeed):
 
     def __init__(self, folder: VersionedFolder, customers: DataFrame):
         super().__init__(folder)
-        self.replica = KeyedTable(folder, "customer", CUSTOMER.primary_key)
-        self.replica.create_if_absent(customers)
+        self.replica = KeyedTable.open(folder, "customer", CUSTOMER.primary_key, customers)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Spark 4.1 fails to cache a batch that still carries the sort order of its aggregation.
         return without_layout(net_changes(of_kind(stream, "update"), CUSTOMER))
 
-    def apply(self, batch: DataFrame, size: int, revision: Revision) -> None:
-        edited = self.replica.read(only_keys(batch.select("customer_id"), size))
-        self.replica.upsert(revision, apply_changes(edited, batch, CUSTOMER, F.col("last_changed")))
+    def apply(self, batch: Batch, revision: Revision) -> None:
+        edited = self.replica.find(batch.only("customer_id"))
+        updated = apply_changes(edited, batch.rows, CUSTOMER, stamp=F.col("last_changed"))
+        self.replica.upsert(revision, updated)
 
     def result(self) -> DataFrame:
         return self.replica.read()

@@ -7,10 +7,10 @@ it. The others aggregate in Spark's state store, with one row of state per row o
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmart.operators.rows import cached
+from reelmart.operators.batches import Batch, measured
 from reelmart.sources import folders
 from reelmart.sources.tables import FILE_SCHEMAS
 from reelmart.sources.versioned import Revision, VersionedFolder
@@ -44,9 +44,13 @@ class TableFeed(ABC):
         """The streaming steps whose output makes up the batches."""
         return stream
 
+    def month(self) -> Column | None:
+        """The stored month that a row of a batch bears on, if the tables are divided by month."""
+        return None
+
     @abstractmethod
-    def apply(self, batch: DataFrame, size: int, revision: Revision) -> None:
-        """Write what a cached batch of `size` rows changes. Reads see the tables before it."""
+    def apply(self, batch: Batch, revision: Revision) -> None:
+        """Write what a batch changes. `folder` shows the tables as they were before it."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -70,10 +74,9 @@ class TableFeed(ABC):
         return self.result()
 
     def _commit(self, rows: DataFrame, number: int) -> None:
-        with cached(rows) as batch:
-            # Even a replayed batch is read in full: that is when Spark saves aggregation state.
-            size = batch.count()
-            if size and number > self.folder.notes.get(LAST_BATCH, -1):
+        # Even a replayed batch is measured: reading it in full is what saves aggregation state.
+        with measured(rows, self.month()) as batch:
+            if batch.size and number > self.folder.notes.get(LAST_BATCH, -1):
                 with self.folder.revise() as revision:
-                    self.apply(batch, size, revision)
+                    self.apply(batch, revision)
                     revision.notes[LAST_BATCH] = number

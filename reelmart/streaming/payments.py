@@ -1,16 +1,20 @@
 """Tables that follow the stream of payments."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelmart.functions.dates import month_label, utc_date, utc_month, utc_month_label
-from reelmart.operators.joins import broadcast_if_few, only_keys
-from reelmart.operators.rows import count_by
+from reelmart.operators.batches import Batch
 from reelmart.plans.billing.rewards import Thresholds, spending
 from reelmart.plans.deliveries.lines import parse_delivery, quarantine
-from reelmart.plans.revenue.sales import sales_by, sales_totals
-from reelmart.plans.warehouse.facts import fact_payment, tables_for_payments
+from reelmart.plans.revenue.sales import sales_totals
+from reelmart.plans.warehouse.facts import PAYMENT_COLUMNS, fact_payment, with_rented_copy
 from reelmart.schema import PAYMENT, TEXT
+from reelmart.session import run_together
 from reelmart.sources.extracts import sound_rows
 from reelmart.sources.keyed import REMOVED, KeyedTable
 from reelmart.sources.tables import Tables
@@ -21,72 +25,87 @@ from reelmart.streaming.feed import TableFeed
 MAX_APPENDS_PER_MONTH = 64
 
 
-class PaymentLanding(TableFeed):
+class MonthlyFeed(TableFeed):
+    """A feed whose table is divided by the month of `payment_date`."""
+
+    def __init__(self, folder: VersionedFolder, name: str, schema: T.StructType):
+        super().__init__(folder)
+        self.name = name
+        folder.create_if_absent(name, schema)
+
+    def month(self) -> Column:
+        return utc_month_label("payment_date")
+
+    def result(self) -> DataFrame:
+        return self.folder.read(self.name)
+
+    def unseen(self, payments: DataFrame, batch: Batch, keys: Sequence[str]) -> DataFrame:
+        """A batch's distinct payments whose keys are not stored. Stored rows are only scanned."""
+        seen = self.folder.read(self.name, batch.months).select(*keys).transform(batch.only(*keys))
+        return payments.distinct().join(batch.small(seen), list(keys), "left_anti")
+
+    def add(self, rows: DataFrame, batch: Batch, revision: Revision) -> None:
+        """Append rows to their months, rewriting the months that lie in too many pieces."""
+        pieces = {month: self.folder.locations(self.name, [month]) for month in batch.months}
+        scattered = [month for month in pieces if len(pieces[month]) >= MAX_APPENDS_PER_MONTH]
+        rows = self.folder.read(self.name, scattered).unionByName(rows)
+        revision.replace_parts(self.name, rows, self.month(), scattered)
+
+
+class PaymentLanding(MonthlyFeed):
     """Lands raw payment lines in a typed monthly table, each distinct row exactly once."""
 
     def __init__(self, folder: VersionedFolder):
-        super().__init__(folder)
-        folder.create_if_absent("payment", PAYMENT.schema.add("payment_month", TEXT))
+        super().__init__(folder, "payment", PAYMENT.schema.add("payment_month", TEXT))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_delivery(stream, PAYMENT)
 
-    def apply(self, batch: DataFrame, size: int, revision: Revision) -> None:
-        month = utc_month_label("payment_date").alias("payment_month")
-        payments = sound_rows(batch).select(*PAYMENT.columns, month)
-        months = _months(payments)
-        stored = self.folder.read("payment", months)
-        unseen = _unseen(payments, stored, PAYMENT.columns, size)
-        _append_to_months(self.folder, revision, "payment", unseen, months)
-        quarantine(self.folder, revision, batch)
-
-    def result(self) -> DataFrame:
-        return self.folder.read("payment")
+    def apply(self, batch: Batch, revision: Revision) -> None:
+        unseen = self.unseen(sound_rows(batch.rows).select(PAYMENT.columns), batch, PAYMENT.columns)
+        writes = [
+            partial(self.add, unseen.withColumn("payment_month", self.month()), batch, revision),
+            partial(quarantine, revision, batch),
+        ]
+        run_together(self.folder.spark, writes)
 
 
-class PaymentFactFeed(TableFeed):
+class PaymentFactFeed(MonthlyFeed):
     """Adds each payment to the payment fact once, with the copy and film that it paid for."""
 
     def __init__(self, folder: VersionedFolder, tables: Tables):
-        super().__init__(folder)
+        super().__init__(folder, "fact_payment", fact_payment(tables).schema)
         self.tables = tables
-        folder.create_if_absent("fact_payment", fact_payment(tables).schema)
 
-    def apply(self, batch: DataFrame, size: int, revision: Revision) -> None:
-        months = _months(batch)
-        stored = self.folder.read("fact_payment", months)
-        unseen = _unseen(batch, stored, list(PAYMENT.primary_key), size)
-        facts = fact_payment({**tables_for_payments(self.tables, batch, size), "payment": unseen})
-        _append_to_months(self.folder, revision, "fact_payment", facts, months)
-
-    def result(self) -> DataFrame:
-        return self.folder.read("fact_payment")
+    def apply(self, batch: Batch, revision: Revision) -> None:
+        unseen = self.unseen(batch.rows, batch, PAYMENT.primary_key)
+        facts = with_rented_copy(unseen, batch, self.tables).select(PAYMENT_COLUMNS)
+        self.add(facts, batch, revision)
 
 
-class StoreRevenueFeed(TableFeed):
+class StoreRevenueFeed(MonthlyFeed):
     """Keeps revenue per store and day. A late payment corrects the totals of its own month."""
 
+    _SCHEMA = "store_id bigint, fdate date, payments bigint, total_sales decimal(18,2)"
+
     def __init__(self, folder: VersionedFolder, tables: Tables):
-        super().__init__(folder)
+        super().__init__(folder, "store_revenue", T.StructType.fromDDL(self._SCHEMA))
         self.tables = tables
-        folder.create_if_absent("store_revenue", self._daily_sales(tables).schema)
 
-    def apply(self, batch: DataFrame, size: int, revision: Revision) -> None:
-        months = _months(batch)
+    def apply(self, batch: Batch, revision: Revision) -> None:
+        arrived = with_rented_copy(batch.rows, batch, self.tables).select(
+            "store_id",
+            utc_date("payment_date").alias("fdate"),
+            F.lit(1).alias("payments"),
+            F.col("amount").alias("total_sales"),
+        )
         totals = (
-            self._daily_sales(tables_for_payments(self.tables, batch, size))
-            .unionByName(self.folder.read("store_revenue", months))
+            self.folder.read(self.name, batch.months)
+            .unionByName(arrived.where(F.isnotnull("store_id")))
             .groupBy("store_id", "fdate")
             .agg(*sales_totals())
         )
-        revision.replace_parts("store_revenue", totals, month_label("fdate"), months)
-
-    def result(self) -> DataFrame:
-        return self.folder.read("store_revenue")
-
-    @staticmethod
-    def _daily_sales(tables: Tables) -> DataFrame:
-        return sales_by(tables, "store_id", fdate=utc_date("payment_date"))
+        revision.replace_parts(self.name, totals, month_label("fdate"), batch.months)
 
 
 class RewardsFeed(TableFeed):
@@ -99,44 +118,22 @@ class RewardsFeed(TableFeed):
         self.customers = tables["customer"].select("customer_id", "email")
         self.thresholds = thresholds
         keys = ["customer_id", "payment_month"]
-        self.rewards = KeyedTable(folder, "reward", keys, F.col("payment_month"))
-        all_totals = self.prepare(tables["payment"])
-        self.rewards.create_if_absent(self._with_email(self.customers, all_totals).schema)
+        schema = self._with_email(self.prepare(tables["payment"])).schema
+        self.rewards = KeyedTable.open(folder, "reward", keys, schema, F.col("payment_month"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # The count never falls, so a customer who has not passed it was never listed.
         monthly = stream.groupBy("customer_id", utc_month("payment_date").alias("month"))
         return monthly.agg(*spending()).where(self.thresholds.pays_often())
 
-    def apply(self, batch: DataFrame, size: int, revision: Revision) -> None:
-        changed = self._with_email(self.customers, broadcast_if_few(batch, size))
+    def apply(self, batch: Batch, revision: Revision) -> None:
+        changed = self._with_email(batch.small(batch.rows))
         self.rewards.upsert(revision, changed.withColumn(REMOVED, ~self.thresholds.pays_much()))
 
     def result(self) -> DataFrame:
         return self.rewards.read()
 
-    @staticmethod
-    def _with_email(customers: DataFrame, totals: DataFrame) -> DataFrame:
+    def _with_email(self, totals: DataFrame) -> DataFrame:
         month = month_label("month").alias("payment_month")
-        listed = customers.join(totals, "customer_id")
+        listed = self.customers.join(totals, "customer_id")
         return listed.select("customer_id", month, "email", "payments", "total_amount")
-
-
-def _months(payments: DataFrame) -> list[str]:
-    return list(count_by(payments, utc_month_label("payment_date")))
-
-
-def _unseen(batch: DataFrame, stored: DataFrame, keys: list[str], size: int) -> DataFrame:
-    """The batch's distinct rows whose keys are not stored. Stored rows are only scanned."""
-    seen = stored.select(keys).transform(only_keys(batch.select(keys), size))
-    return batch.distinct().join(broadcast_if_few(seen, size), keys, "left_anti")
-
-
-def _append_to_months(
-    folder: VersionedFolder, revision: Revision, name: str, rows: DataFrame, months: list[str]
-) -> None:
-    scattered = [
-        month for month in months if len(folder.locations(name, [month])) >= MAX_APPENDS_PER_MONTH
-    ]
-    rows = folder.read(name, scattered).unionByName(rows)
-    revision.replace_parts(name, rows, utc_month_label("payment_date"), scattered)

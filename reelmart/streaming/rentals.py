@@ -3,15 +3,15 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelmart.functions.dates import micros, micros_between, utc_month_label
+from reelmart.operators.batches import Batch
 from reelmart.operators.intervals import merge_spans
-from reelmart.operators.joins import broadcast_if_few, join_totals, only_keys
-from reelmart.operators.rows import cached, union_all
-from reelmart.operators.versions import latest
+from reelmart.operators.joins import join_totals, only_keys
+from reelmart.operators.rows import cached, one_row_each, record, union_all
 from reelmart.plans.deliveries.lines import parse_delivery
 from reelmart.plans.stock.availability import open_rentals, stock_status
 from reelmart.schema import PAYMENT, RENTAL
@@ -31,50 +31,59 @@ class StockStatusFeed(TableFeed):
     loans name now or named before.
     """
 
-    _LOAN = ["rental_id", "inventory_id", "customer_id", "rental_date", "return_date"]
-    _PRECEDENCE = ["last_update", "line_id"]
+    _KEY = ["rental_id", "inventory_id"]
+    # The first two decide which version of a loan is the current one.
+    _DETAILS = ["last_update", "line_id", "customer_id", "rental_date", "return_date"]
 
     def __init__(self, folder: VersionedFolder, tables: Tables):
         super().__init__(folder)
         self.copies = tables["inventory"].select("inventory_id")
         # The greatest possible line id lets the starting row win a tie.
         original = tables["rental"].withColumn("line_id", F.lit(2**63 - 1))
-        self.original = original.select(*self._LOAN, *self._PRECEDENCE)
-        self.loans = KeyedTable(folder, "tracked_loan", ["rental_id", "inventory_id"])
-        self.status = KeyedTable(folder, "stock_status", ["inventory_id"])
-        self.loans.create_if_absent(open_rentals(self.original))
-        self.status.create_if_absent(stock_status(self.copies, self.loans.read()))
+        self.original = original.select(*self._KEY, *self._DETAILS)
+        status = stock_status(self.copies, original)
+        self.loans = KeyedTable.open(folder, "tracked_loan", self._KEY, open_rentals(self.original))
+        self.status = KeyedTable.open(folder, "stock_status", ["inventory_id"], status)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return sound_rows(parse_delivery(stream, RENTAL)).select(*self._LOAN, *self._PRECEDENCE)
-
-    def apply(self, batch: DataFrame, size: int, revision: Revision) -> None:
-        sent = only_keys(batch.select("rental_id"), size)
-        tracked = self.loans.read(sent)
-        versions = union_all([tracked, sent(self.original), batch])
-        with cached(latest(versions, ["rental_id"], self._PRECEDENCE)) as current:
-            moved_away = tracked.join(current, list(self.loans.keys), "left_anti")
-            changed_loans = union_all(
-                [current.withColumn(REMOVED, F.lit(False)), moved_away.withColumn(REMOVED, F.lit(True))]
-            )
-            touched = only_keys(union_all([current, tracked]).select("inventory_id"), 2 * size)
-            other_loans = self.loans.read(touched).join(
-                broadcast_if_few(current.select("rental_id"), size), "rental_id", "left_anti"
-            )
-            status = stock_status(touched(self.copies), other_loans.unionByName(current))
-            self.loans.upsert(revision, changed_loans)
-            self.status.upsert(revision, status)
+        return sound_rows(parse_delivery(stream, RENTAL)).select(*self._KEY, *self._DETAILS)
+
+    def apply(self, batch: Batch, revision: Revision) -> None:
+        changed = self.loans.upsert(revision, self._loan_changes(batch))
+        touched = only_keys(changed.select("inventory_id"), 2 * batch.size)
+        loans = self.loans.as_in(revision).find(touched)
+        self.status.upsert(revision, stock_status(touched(self.copies), loans))
 
     def result(self) -> DataFrame:
         return self.status.read()
 
+    def _loan_changes(self, batch: Batch) -> DataFrame:
+        """Each sent loan's current version, and its removal from a copy that it no longer names."""
+        sent = batch.only("rental_id")
+        tracked = self.loans.find(sent).withColumn("former_copy", F.col("inventory_id"))
+        copy, former = F.col("current.inventory_id"), F.col("former_copy")
+        places = one_row_each(
+            record(inventory_id=copy, removed=False), record(inventory_id=former, removed=True)
+        )
+        return (
+            union_all([tracked, sent(self.original), batch.rows])
+            .groupBy("rental_id")
+            .agg(
+                F.max(F.struct(*self._DETAILS, "inventory_id")).alias("current"),
+                F.max(former).alias("former_copy"),
+            )
+            .select("*", places)
+            .where(~F.col(REMOVED) | (former != copy))
+            .select(*self._KEY, *[f"current.{name}" for name in self._DETAILS], REMOVED)
+        )
+
 
 class CounterPaymentFeed(TableFeed):
     """Matches loans with the payments made soon after them, whichever arrives first.
 
     Spark's own outer join of two streams needs a watermark, and would drop late rows and hold back
-    the newest loans. Here a loan is stored at once with a null payment, and that row is withdrawn
-    when a match arrives. A payment whose loan has not arrived waits in a table of its own.
+    the newest loans. Here an unpaid loan is stored at once with a null payment, and that row is
+    withdrawn when a match arrives. A payment whose loan has not arrived waits in a second table.
 
     The stream is the union of both inputs, as `combine` makes it.
     """
@@ -87,57 +96,48 @@ class CounterPaymentFeed(TableFeed):
         self.within = within
         keys = ["rental_id", "payment_id", "payment_date"]
         loan = [RENTAL.schema[name] for name in self._LOAN]
-        payment = [PAYMENT.schema[name] for name in self._PAYMENT]
-        self.matches = KeyedTable(folder, "counter_payment", keys)
-        self.waiting = KeyedTable(folder, "waiting_payment", keys)
-        self.matches.create_if_absent(T.StructType(loan + payment))
-        self.waiting.create_if_absent(T.StructType(loan[:1] + payment))
+        paid = [PAYMENT.schema[name] for name in self._PAYMENT]
+        self.matches = KeyedTable.open(folder, "counter_payment", keys, T.StructType(loan + paid))
+        self.waiting = KeyedTable.open(folder, "waiting_payment", keys, T.StructType(loan[:1] + paid))
 
     @classmethod
     def combine(cls, rentals: DataFrame, payments: DataFrame) -> DataFrame:
         return union_all([rentals.select(cls._LOAN), payments.select("rental_id", *cls._PAYMENT)])
 
-    def apply(self, batch: DataFrame, size: int, revision: Revision) -> None:
-        named = only_keys(batch.select("rental_id"), size)
-        listed = self.matches.read(named).withColumn("listed", F.lit(True))
-        waiting = self.waiting.read(named).withColumn("waiting", F.lit(True))
-        known = union_all([listed, waiting, batch]).fillna(False)
-        with cached(self._judged(known)) as judged:
-            run_together(
-                self.folder.spark,
-                [
-                    partial(self.matches.upsert, revision, self._match_changes(judged)),
-                    partial(self.waiting.upsert, revision, self._waiting_changes(judged)),
-                ],
-            )
+    def apply(self, batch: Batch, revision: Revision) -> None:
+        named, is_payment = batch.only("rental_id"), F.isnotnull("payment_id")
+        listed = self.matches.find(named).withColumn("was_unpaid", ~is_payment)
+        waiting = self.waiting.find(named).withColumn("was_waiting", F.lit(True))
+        loans = union_all([listed, batch.rows.where(~is_payment)])
+        payments = union_all([waiting, batch.rows.where(is_payment)]).select(waiting.columns)
+        paired = join_totals(payments, loans.select(self._LOAN).distinct(), ["rental_id"], "left")
+        with cached(paired):
+            writes = [
+                partial(self.matches.upsert, revision, self._match_changes(loans, paired)),
+                partial(self.waiting.upsert, revision, self._waiting_changes(paired)),
+            ]
+            run_together(self.folder.spark, writes)
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
-    def _judged(self, known: DataFrame) -> DataFrame:
-        """Each payment and each loan's null row once, with the loan and whether it `matches`."""
-        loans = known.where(F.isnotnull("rental_date")).select(self._LOAN).distinct()
-        stored = [F.bool_or(flag).alias(flag) for flag in ("listed", "waiting")]
-        rows = known.groupBy("rental_id", *self._PAYMENT).agg(*stored)
+    def _match_changes(self, loans: DataFrame, paired: DataFrame) -> DataFrame:
+        """The matches, null rows for new unpaid loans, and the removal of those now paid."""
         delay = micros_between("rental_date", "payment_date")
-        judged = join_totals(rows, loans, ["rental_id"], "left")
-        return judged.withColumn("matches", delay.between(0, micros(self.within)))
-
-    def _match_changes(self, judged: DataFrame) -> DataFrame:
-        """New matches, null rows for new unpaid loans, and the end of null rows that are paid."""
-        matched = judged.where("matches")
-        paid = matched.select("rental_id", F.lit(True).alias(REMOVED)).distinct()
-        null_rows = judged.where(F.isnull("payment_id")).join(paid, "rental_id", "left")
-        changes = union_all([matched, null_rows]).fillna({REMOVED: False})
-        changes = changes.where(F.col("listed") == F.col(REMOVED))
-        return changes.select(*self._LOAN, *self._PAYMENT, REMOVED)
-
-    def _waiting_changes(self, judged: DataFrame) -> DataFrame:
-        """New payments whose loan is unknown, and the end of stored ones whose loan is known."""
-        payments = judged.where(F.isnotnull("payment_id"))
-        changes = payments.withColumn(REMOVED, F.isnotnull("rental_date"))
-        changes = changes.where(F.col("waiting") == F.col(REMOVED))
-        return changes.select("rental_id", *self._PAYMENT, REMOVED)
+        matched = paired.where(delay.between(0, micros(self.within))).drop("was_waiting")
+        null_rows = (
+            union_all([loans, matched])
+            .groupBy(self._LOAN)
+            .agg((F.count("payment_id") > 0).alias(REMOVED), F.count_if("was_unpaid").alias("stored"))
+            .where(F.col(REMOVED) == (F.col("stored") > 0))
+        )
+        return union_all([matched.distinct(), null_rows.drop("stored")])
+
+    def _waiting_changes(self, paired: DataFrame) -> DataFrame:
+        """New payments whose loan is unknown, and the removal of those whose loan has come."""
+        changes = paired.withColumn(REMOVED, F.isnotnull("rental_date"))
+        changes = changes.where(F.col(REMOVED) == F.isnotnull("was_waiting"))
+        return changes.select("rental_id", *self._PAYMENT, REMOVED).distinct()
 
 
 class VisitFeed(TableFeed):
@@ -148,13 +148,13 @@ class VisitFeed(TableFeed):
     """
 
     _SCHEMA = "customer_id bigint, visit_start timestamp, visit_end timestamp, rentals bigint"
+    _KEY = ["customer_id", "visit_end"]
 
     def __init__(self, folder: VersionedFolder, gap: timedelta):
         super().__init__(folder)
         self.gap = gap
-        keys = ["customer_id", "visit_end"]
-        self.visits = KeyedTable(folder, "visit", keys, utc_month_label("visit_end"))
-        self.visits.create_if_absent(T.StructType.fromDDL(self._SCHEMA))
+        schema, month = T.StructType.fromDDL(self._SCHEMA), utc_month_label("visit_end")
+        self.visits = KeyedTable.open(folder, "visit", self._KEY, schema, month)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(
@@ -164,17 +164,25 @@ class VisitFeed(TableFeed):
             F.lit(1).cast("long").alias("rentals"),
         )
 
-    def apply(self, batch: DataFrame, size: int, revision: Revision) -> None:
-        reach = F.min("visit_start") - F.expr(f"INTERVAL {micros(self.gap)} MICROSECONDS")
-        earliest, first_month = batch.select(F.unix_micros(reach), utc_month_label(reach)).first()
-        visitors = only_keys(batch.select("customer_id"), size)
-        in_reach = F.col("visit_end") >= F.timestamp_micros(F.lit(earliest))
-        stored = self.visits.read(
-            lambda visits: visitors(visits.where(in_reach)),
+    def month(self) -> Column:
+        return utc_month_label(F.timestamp_micros(F.unix_micros("visit_start") - micros(self.gap)))
+
+    def apply(self, batch: Batch, revision: Revision) -> None:
+        visitors, first_month = batch.only("customer_id"), min(batch.months)
+        stored = self.visits.find(
+            lambda visits: visitors(visits.where(self.visits.part >= first_month)),
             [month for month in self.folder.parts("visit") if month >= first_month],
         )
-        merged = merge_spans(stored.unionByName(batch), *batch.columns, self.gap)
-        self.visits.upsert(revision, self.visits.difference(stored, merged))
+        merged = merge_spans(stored.unionByName(batch.rows), *stored.columns, self.gap)
+        self.visits.upsert(revision, self._difference(stored, merged))
 
     def result(self) -> DataFrame:
         return self.visits.read()
+
+    def _difference(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """The visits that are new or have grown, and the removal of those that were absorbed."""
+        sides = before.select(*self._KEY, F.col("rentals").alias("before")).join(
+            after, self._KEY, "full"
+        )
+        changed = sides.where(~F.equal_null("before", "rentals"))
+        return changed.select(*after.columns, F.isnull("rentals").alias(REMOVED))

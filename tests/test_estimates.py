@@ -61,9 +61,9 @@ def test_popular_films_are_all_reported_with_bounded_counts(spark, data_dir):
     check_popular_films(spark, data_dir, 0.002)
 
 
-def test_popular_films_are_found_among_more_films_than_counters(spark, make_data):
-    copies = [1 if n % 19 == 0 else 2 if n % 41 == 0 else n for n in range(1, 20_000)]
+def test_a_film_with_exactly_the_share_is_reported(spark, make_data):
     data = make_data(
-        inventory=table("film_id", *zip(range(1, 20_000))), rental=table("inventory_id", *zip(copies))
+        inventory=table("film_id", (1,), (2,), (3,)),
+        rental=table("inventory_id", *zip([1] * 7 + [2] * 3 + [3] * 90 + [4])),
     )
-    check_popular_films(spark, data, 0.05)
+    check_popular_films(spark, data, 0.07)

@@ -64,15 +64,16 @@ def test_a_keyed_table_follows_its_changes_across_folds(spark, out_dir, monkeypa
     monkeypatch.setattr(keyed, "FOLD_EVERY", 2)
     folder = VersionedFolder(spark, out_dir)
     part = F.when(F.col("id") > 1, "high").otherwise("low") if divided else None
-    stored = KeyedTable(folder, "items", ["id"], part)
     expected = {None: "start", 1: "start", 2: "start"}
-    stored.create_if_absent(frame(spark, "id int, value string", expected.items()))
+    start = frame(spark, "id int, value string", expected.items())
+    stored = KeyedTable.open(folder, "items", ["id"], start, part)
     for batch in [{1: "a", 3: "a"}, {3: None, None: "b"}, {2: None}, {None: None}, {2: "e", 9: None}]:
         changes = frame(spark, "id int, value string", batch.items())
         with folder.revise() as revision:
             stored.upsert(revision, changes.withColumn("removed", F.isnull("value")))
         expected = {key: value for key, value in (expected | batch).items() if value}
         assert_same_rows(stored.read(), expected.items())
+        assert_same_rows(stored.find(lambda items: items), expected.items())
         assert len(folder.locations("items_changes")) <= 2
 
 

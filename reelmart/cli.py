@@ -35,7 +35,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
-        command = commands.add_parser(name, help=job.__doc__.split("\n")[0], description=job.__doc__)
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             options = _argument_options(parameter.annotation)

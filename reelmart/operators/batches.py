@@ -23,7 +23,7 @@ class Batch:
 
     @property
     def is_small(self) -> bool:
-        return may_broadcast(self.size)
+        return may_broadcast(self.rows.sparkSession, self.size)
 
     def only(self, *keys: str) -> Callable[[DataFrame], DataFrame]:
         """A step that narrows a table to the values that the batch has in the key columns."""

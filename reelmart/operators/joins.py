@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.rows import without_layout
 
-# A million narrow rows take some tens of megabytes on every executor.
-MAX_BROADCAST_ROWS = 1_000_000
+# What a row of a few keys is taken to weigh when it is broadcast.
+BYTES_PER_NARROW_ROW = 32
 
 
 def look_up(rows: DataFrame, key: str, attributes: DataFrame) -> DataFrame:
@@ -16,8 +16,9 @@ def look_up(rows: DataFrame, key: str, attributes: DataFrame) -> DataFrame:
     return rows.join(attributes, key, "left").drop(key)
 
 
-def may_broadcast(row_count: int) -> bool:
-    return row_count <= MAX_BROADCAST_ROWS
+def may_broadcast(spark: SparkSession, narrow_rows: int) -> bool:
+    """Whether so many narrow rows stay within `spark.sql.autoBroadcastJoinThreshold`."""
+    return narrow_rows * BYTES_PER_NARROW_ROW <= spark._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
@@ -26,7 +27,7 @@ def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     This is for results of joins, whose size Spark overestimates. It would shuffle the other side
     before it finds out.
     """
-    return F.broadcast(rows) if may_broadcast(at_most) else rows
+    return F.broadcast(rows) if may_broadcast(rows.sparkSession, at_most) else rows
 
 
 def only_keys(keys: DataFrame, at_most: int) -> Callable[[DataFrame], DataFrame]:
@@ -35,7 +36,8 @@ def only_keys(keys: DataFrame, at_most: int) -> Callable[[DataFrame], DataFrame]
     Few keys are broadcast, so that the table is scanned but not shuffled. Beyond that it is an
     ordinary shuffled join.
     """
-    wanted = F.broadcast(keys) if may_broadcast(at_most) else without_layout(keys.distinct())
+    few = may_broadcast(keys.sparkSession, at_most)
+    wanted = F.broadcast(keys) if few else without_layout(keys.distinct())
     return lambda rows: rows.join(wanted, keys.columns, "left_semi").select(*rows.columns)
 
 

@@ -11,7 +11,7 @@ from reelmart.operators.joins import join_totals
 from reelmart.operators.rows import union_all
 from reelmart.sources.folders import materialize
 
-SMALL_GROUP = 32
+SMALL_GROUP = 256
 ITERATIONS_PER_CUT = 5
 LEVELS_PER_CUT = 32
 

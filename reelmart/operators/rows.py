@@ -33,6 +33,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> D
     return spark.range(1, numPartitions=1).select(one_row_each(*[record(**row) for row in rows]))
 
 
+def numbered_rows(spark: SparkSession, rows: Iterable[Mapping], number: str) -> DataFrame:
+    """`literal_rows` with their position from 0, to label rows that carry only the number."""
+    return literal_rows(spark, [{number: position, **row} for position, row in enumerate(rows)])
+
+
 def with_placeholder(rows: DataFrame, **values: object) -> DataFrame:
     """The rows plus one literal row, such as the unknown member of a dimension."""
     return union_all([rows, literal_rows(rows.sparkSession, [values])])
@@ -81,7 +86,7 @@ def rows_after(rows: DataFrame, key: str, skip: int) -> DataFrame:
 
 
 def control_totals(rows: DataFrame) -> list[Column]:
-    """Aggregates to compare two copies of a table: `row_count`, and `id_sum` of its first column."""
+    """Aggregates to compare copies of a table: `row_count`, and `id_sum` of its first column."""
     id_sum = F.zeroifnull(F.sum(named(rows.columns[0]).try_cast("decimal(28,0)")))
     return [F.count("*").alias("row_count"), id_sum.alias("id_sum")]
 

@@ -21,7 +21,7 @@ AGE_BANDS = {"due_0_30": (0, 30), "due_31_90": (31, 90), "due_over_90": (91, Non
 
 
 def ledger(tables: Tables) -> DataFrame:
-    """Each customer's entries with the time `booked`: a `fee` and `overdue` time, or what is `paid`.
+    """Customers' entries by the time `booked`: a `fee` and `overdue` time, or an amount `paid`.
 
     The overdue time is a decimal, as the sum for a shared account can outgrow 64 bits.
     """
@@ -99,8 +99,11 @@ def receivables_aging(tables: Tables, as_of: datetime) -> DataFrame:
     A customer's whole credit is one negative entry without a date, which sorts before all charges.
     The running sum after a charge then tells how much of it is unpaid.
     """
-    charges = priced_rentals(tables).where(F.col("rental_date") <= as_of)
-    charges = charges.select("customer_id", "rental_date", "rental_id", amount_due().alias("amount"))
+    charges = (
+        priced_rentals(tables)
+        .where(F.col("rental_date") <= as_of)
+        .select("customer_id", "rental_date", "rental_id", amount_due().alias("amount"))
+    )
     credits = tables["payment"].where(F.col("payment_date") <= as_of).groupBy("customer_id")
     credits = credits.agg((-total("amount")).alias("amount"))
     amount = F.col("amount")

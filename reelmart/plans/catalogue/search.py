@@ -12,9 +12,7 @@ from reelmart.operators.rows import literal_rows, one_row_each, record
 from reelmart.sources.folders import materialize
 
 # The English words that give no search term unless another list is passed.
-STOP_WORDS = tuple(
-    "a an and as at by for from in is it of on or s the to under with".split(),
-)
+STOP_WORDS = tuple("a an and as at by for from in is it of on or s the to under with".split())
 
 
 def search_terms(films: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
@@ -57,7 +55,8 @@ def search_films(films: DataFrame, searches: Sequence[str], title_weight: int =
     terms = literal_rows(films.sparkSession, [{"search_text": text} for text in set(searches)])
     terms = terms.select("*", F.size(wanted).alias("needed"), F.explode(wanted).alias("word"))
     fields = one_row_each(
-        record(text=F.col("title"), weight=title_weight), record(text=F.col("description"), weight=1)
+        record(text=F.col("title"), weight=title_weight),
+        record(text=F.col("description"), weight=1),
     )
     matches = materialize(
         films.select("film_id", "title", fields)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import micros, time_slot
 from reelmart.operators.joins import join_totals
-from reelmart.operators.rows import record
+from reelmart.operators.rows import one_row_each, record
 from reelmart.plans.stock.loans import rented_copies
 from reelmart.sources.folders import materialize
 from reelmart.sources.tables import Tables
@@ -49,13 +49,9 @@ def films_rented_together(tables: Tables, within: timedelta) -> DataFrame:
         pairs = pairs.groupBy(_PAIR).agg(F.sum("customers").alias("customers"))
 
     renters = slots.groupBy("film_id").agg(F.count_distinct("customer_id"))
-    pairs = pairs.where(F.col("customers") >= MIN_CUSTOMERS)
-    for side in "ab":
-        pairs = join_totals(
-            pairs, renters.toDF(f"film_{side}", f"customers_{side}"), [f"film_{side}"]
-        )
-    affinity = F.col("customers") / F.least("customers_a", "customers_b")
-    return pairs.select(*_PAIR, "customers", "customers_a", "customers_b", affinity.alias("affinity"))
+    pairs = _for_both_films(pairs.where(F.col("customers") >= MIN_CUSTOMERS), renters, "customers")
+    affinity = (F.col("customers") / F.least("customers_a", "customers_b")).alias("affinity")
+    return pairs.select(*_PAIR, "customers", "customers_a", "customers_b", affinity)
 
 
 def _crowded_account(slots: DataFrame) -> int | None:
@@ -84,15 +80,12 @@ def _count_customers(slots: DataFrame, within: timedelta) -> DataFrame:
 
 def _also_rented(pairs: DataFrame, account: DataFrame, within: timedelta) -> DataFrame:
     """The pairs that one account rented too, looking from its rarer film for the other one."""
-    frequency = account.groupBy("film_id").count()
-    for side in "ab":
-        pairs = join_totals(pairs, frequency.toDF(f"film_{side}", f"slots_{side}"), [f"film_{side}"])
-    a, b = map(F.col, _PAIR)
-    a_is_rarer = F.col("slots_a") <= F.col("slots_b")
-    rarer_first = F.when(a_is_rarer, record(film_a=a, film_b=b)).otherwise(record(film_a=b, film_b=a))
-    slot = F.col("slot")
+    a, b, slot = F.col("film_a"), F.col("film_b"), F.col("slot")
+    as_is, swapped = record(film_a=a, film_b=b), record(film_a=b, film_b=a)
+    rarer_first = F.when(F.col("slots_a") <= F.col("slots_b"), as_is).otherwise(swapped)
     return (
-        pairs.select(F.inline(F.array(rarer_first)))
+        _for_both_films(pairs, account.groupBy("film_id").count(), "slots")
+        .select(one_row_each(rarer_first))
         .join(_side(account, "a"), "film_a")
         .withColumn("slot", F.explode(F.array(slot - 1, slot, slot + 1)))
         .join(_side(account, "b"), [*_SLOT, "film_b"])
@@ -102,6 +95,14 @@ def _also_rented(pairs: DataFrame, account: DataFrame, within: timedelta) -> Dat
     )
 
 
+def _for_both_films(pairs: DataFrame, per_film: DataFrame, name: str) -> DataFrame:
+    """Add a figure that is known per film to pairs, as `<name>_a` and `<name>_b`."""
+    for side in "ab":
+        film = f"film_{side}"
+        pairs = join_totals(pairs, per_film.toDF(film, f"{name}_{side}"), [film])
+    return pairs
+
+
 def _side(slots: DataFrame, side: str) -> DataFrame:
     return slots.withColumnsRenamed({"film_id": f"film_{side}", "times": f"times_{side}"})
 

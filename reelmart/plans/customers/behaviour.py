@@ -64,7 +64,7 @@ def value_scores(tables: Tables) -> DataFrame:
 
 
 def _score_steps(rows: DataFrame, measures: Mapping[str, Column]) -> dict[str, list[int]]:
-    """Per measure, the least values that one, two, three and four fifths of the rows don't exceed."""
+    """Per measure, the least values that one to four fifths of the rows do not exceed."""
     everyone = rows.count()
     stacked = one_row_each(*[record(measure=name, value=value) for name, value in measures.items()])
     counted = rows.select(stacked).groupBy("measure", "value").count()

@@ -5,7 +5,8 @@ WITH payers AS (
     GROUP BY customer_id
 )
 SELECT *,
-       (1 + 5 * (rank() OVER (ORDER BY last_payment) - 1) // count(*) OVER ())::INT AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY last_payment) - 1) // count(*) OVER ())::INT
+           AS recency_score,
        (1 + 5 * (rank() OVER (ORDER BY payments) - 1) // count(*) OVER ())::INT AS frequency_score,
        (1 + 5 * (rank() OVER (ORDER BY spent) - 1) // count(*) OVER ())::INT AS spend_score
 FROM payers

@@ -13,7 +13,7 @@ WITH split AS (
                 FOR piece IN regexp_extract_all(raw_value, '\\[\\tnr]?|[^\\]+')], ''), '')
            END AS meant
     FROM split
-), judged AS (
+), tested AS (
     SELECT *,
            CASE
                WHEN kind = 'text' THEN true
@@ -43,4 +43,4 @@ SELECT line_id, file_name, table_name, place, column_name, raw_value, meant,
        CASE WHEN meant IS NULL THEN if(declared LIKE '%?', NULL, 'not_null')
             WHEN NOT well_formed THEN 'type'
             WHEN too_large THEN 'width' END AS fault
-FROM judged
+FROM tested

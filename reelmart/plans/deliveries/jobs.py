@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.operators.rows import cached
-from reelmart.plans.deliveries import lines, review
+from reelmart.plans.deliveries import inspection, lines
 from reelmart.schema import FILM, PAYMENT, RENTAL, Table
 from reelmart.sources.extracts import sound_rows
 from reelmart.sources.tables import read_tables
@@ -35,14 +35,14 @@ def quarantine_extract_lines(
 def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field of the delivered films that is missing, too wide, unreadable or barred."""
     delivered = read_tables(spark, data_dir)["extract_line"]
-    return review.faulty_fields(lines.lines_for(delivered, FILM), FILM)
+    return inspection.faulty_fields(lines.lines_for(delivered, FILM), FILM)
 
 
 def reconcile_rental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which delivered rentals are new, and in which columns the others differ."""
     tables = read_tables(spark, data_dir)
     sent = sound_rows(lines.parse_delivery(tables["extract_line"], RENTAL))
-    return review.differences(sent, tables["rental"], RENTAL)
+    return inspection.differences(sent, tables["rental"], RENTAL)
 
 
 def _ingest(spark: SparkSession, data_dir: str, out_dir: str | None, table: Table) -> DataFrame:

@@ -13,7 +13,8 @@ WITH sent AS (
            ] IF name IS NOT NULL] AS changed_columns
     FROM sent s JOIN rental r USING (rental_id)
 )
-SELECT rental_id, if(len(changed_columns) = 0, 'same', 'changed') AS status, changed_columns, line_id
+SELECT rental_id, if(len(changed_columns) = 0, 'same', 'changed') AS status,
+       changed_columns, line_id
 FROM compared
 UNION ALL
 SELECT rental_id, 'new', [], line_id FROM sent ANTI JOIN rental USING (rental_id)

@@ -22,7 +22,8 @@ def loans_with_clerk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan with the name of the employee who entered it, if known."""
     tables = read_tables(spark, data_dir)
     loans = tables["rental"].select("rental_id", "rental_date", "staff_id")
-    return look_up(loans, "staff_id", tables["staff"].select("staff_id", full_name().alias("clerk")))
+    clerks = tables["staff"].select("staff_id", full_name().alias("clerk"))
+    return look_up(loans, "staff_id", clerks)
 
 
 def loan_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ def assign_ids(
             ids = numbered.select("change_id", (F.col("place") + last_value).alias(key))
             revision.append(assigned, ids)
             revision.notes[f"last_{key}"] = last_value + size
-    return sequences.read(assigned).join(inserts.select("change_id").distinct(), "change_id", "semi")
+    requested = inserts.select("change_id").distinct()
+    return sequences.read(assigned).join(requested, "change_id", "left_semi")
 
 
 def _default(table: Table, name: str, clock: datetime) -> Column:

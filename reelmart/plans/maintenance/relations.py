@@ -48,8 +48,8 @@ def refused_id_changes(requests: DataFrame, decided: DataFrame) -> DataFrame:
         .otherwise(F.col("reason"))
     )
     once = requests.select("change_id", "old_id", "new_id").distinct()
-    judged = once.join(last, "old_id", "left").select(*once.columns, reason.alias("reason"))
-    return judged.where(F.isnotnull("reason"))
+    explained = once.join(last, "old_id", "left").select(*once.columns, reason.alias("reason"))
+    return explained.where(F.isnotnull("reason"))
 
 
 def cascade_ids(

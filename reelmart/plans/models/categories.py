@@ -13,7 +13,7 @@ from reelmart.sources.tables import Tables
 # The model has a weight for each category and each of this many most widespread words.
 VOCABULARY_SIZE = 2**16
 
-# One labelled film in this many, by id, is held out to judge the model.
+# One labelled film in this many, by id, is held out to measure the model.
 HOLD_OUT_EVERY = 5
 
 
@@ -33,7 +33,7 @@ def suggest_categories(tables: Tables) -> DataFrame:
     films = tables["film"].join(labels, "film_id", "left")
     films = materialize(films.select("film_id", "labels", role.alias("role"), terms.alias("terms")))
 
-    examples = films.where(F.col("role") == "train").select("terms", F.explode("labels").alias("name"))
+    examples = films.where(F.col("role") == "train").withColumn("name", F.explode("labels"))
     by_size = examples.groupBy("name").count().orderBy(F.desc("count"), "name")
     names = [row.name for row in by_size.collect()]
     known = F.lit(names).cast("array<string>")
@@ -45,7 +45,7 @@ def suggest_categories(tables: Tables) -> DataFrame:
 
 
 def _classified(films: DataFrame, examples: DataFrame) -> DataFrame:
-    """The films with the `prediction` of a label; the first label if there are no words to learn."""
+    """The films with the `prediction` of a label; the first if there are no words to learn."""
     vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE)
     vectorizer = vectorizer.fit(examples)
     if not vectorizer.vocabulary:

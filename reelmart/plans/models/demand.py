@@ -24,7 +24,7 @@ HALF_LIFE_WEEKS = 13
 
 
 def forecast_store_demand(tables: Tables, first_day: date, days: int) -> DataFrame:
-    """Every store's `forecast` for each day, learnt from earlier days, beside the `actual` loans."""
+    """Every store's daily `forecast`, learnt from earlier days, beside its `actual` loans."""
     last_day = first_day + timedelta(days=days - 1)
     since = first_day - timedelta(weeks=HISTORY_WEEKS)
     daily = materialize(

@@ -27,7 +27,7 @@ _KIND = ["rental_duration", "weekday"]
 def predict_late_returns(tables: Tables, cutoff: datetime) -> DataFrame:
     """The `late_probability` of each loan from `cutoff` on, learnt from loans that ended before.
 
-    `is_late` is what really happened, for judging the model, and null while a loan is open.
+    `is_late` is what really happened, for measuring the model, and null while a loan is open.
     """
     loans = priced_rentals(tables).withColumns(
         {

@@ -28,9 +28,13 @@ PRIOR_RENTERS = 5
 
 def recommend_films(tables: Tables, before: datetime, count: int) -> DataFrame:
     """For every customer with loans before a time, the `count` best films they have not rented."""
-    loans = priced_rentals(tables).where(F.col("rental_date") < before)
-    homes = tables["customer"].select("customer_id", "store_id")
-    history = materialize(loans.select("customer_id", "film_id").distinct().join(homes, "customer_id"))
+    history = materialize(
+        priced_rentals(tables)
+        .where(F.col("rental_date") < before)
+        .select("customer_id", "film_id")
+        .distinct()
+        .join(tables["customer"].select("customer_id", "store_id"), "customer_id")
+    )
     audiences = F.array(
         F.lit("everyone"), F.concat(F.lit("store "), "store_id"), F.concat(F.lit("taste "), "taste")
     )
@@ -63,7 +67,7 @@ def _taste_groups(history: DataFrame) -> DataFrame:
     starts = starts.agg(F.max(seed_number).alias("start"))
 
     groups = [f"group_{number}" for number in range(TASTE_GROUPS)]
-    counts = [F.count_if(F.col("start") == number).alias(name) for number, name in enumerate(groups)]
+    counts = [F.count_if(F.col("start") == n).alias(name) for n, name in enumerate(groups)]
     renters = join_totals(history, starts, ["customer_id"]).groupBy("film_id")
     renters = materialize(renters.agg(F.count("*").alias("renters"), *counts))
     *sizes, everyone = renters.groupBy().sum(*groups, "renters").fillna(1).first()
@@ -73,17 +77,20 @@ def _taste_groups(history: DataFrame) -> DataFrame:
         return F.log((F.col(group) + PRIOR_RENTERS) / (by_chance + PRIOR_RENTERS)).alias(group)
 
     totals = F.array(*map(F.sum, groups))
+    strongest = F.array_position(totals, F.array_max(totals))
     return (
         history.join(renters.select("film_id", *map(pull, groups, sizes)), "film_id")
         .groupBy("customer_id", "store_id")
-        .agg(F.array_position(totals, F.array_max(totals)).alias("taste"), F.count("*").alias("seen"))
+        .agg(strongest.alias("taste"), F.count("*").alias("seen"))
     )
 
 
 def _rankings(history: DataFrame, members: DataFrame) -> DataFrame:
     """Every audience's films with their `rank` and `share`. One renter alone proves nothing."""
-    renters = materialize(history.join(members, "customer_id").groupBy("audience", "film_id").count())
+    by_film = history.join(members, "customer_id").groupBy("audience", "film_id")
+    renters = materialize(by_film.count())
     loans = renters.groupBy("audience").agg(F.sum("count").alias("loans"))
-    ranked = Groups.measure(renters, "audience").number(renters, [F.desc("count"), "film_id"], "rank")
+    audiences = Groups.measure(renters, "audience")
+    ranked = audiences.number(renters, [F.desc("count"), "film_id"], "rank")
     share = (F.col("count") - 1) / F.col("loans")
     return join_totals(ranked, loans, ["audience"]).withColumn("share", share)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelmart.functions.dates import utc_text
-from reelmart.operators.rows import literal_rows, one_row_each, record, union_all
+from reelmart.operators.rows import numbered_rows, one_row_each, record, union_all
 from reelmart.schema import FOREIGN_KEYS, SOURCE_TABLES, Table
 from reelmart.sources.folders import materialize
 from reelmart.sources.tables import Tables
@@ -22,58 +22,51 @@ UNIQUE_KEYS = [(table, key) for table in SOURCE_TABLES.values() for key in table
 # Every key in the schema is at most one timestamp followed by at most two ids.
 _KEY_SLOTS = ["instant", "id_1", "id_2"]
 
+_CHILDREN = list(dict.fromkeys(key.child for key in FOREIGN_KEYS))
+_PARENTS = list(dict.fromkeys(key.parent for key in FOREIGN_KEYS))
+_TARGET = ["parent", "parent_id"]
+
 
 def check_unique_keys(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """One summary row per rule, and one row for each key that several rows hold."""
     keys = union_all(
-        tables[table.name].dropna(subset=key).select(F.lit(number).alias("rule"), *_slots(table, key))
+        tables[table.name].select(_slots(table, key)).dropna().withColumn("rule", F.lit(number))
         for number, (table, key) in enumerate(UNIQUE_KEYS)
     )
     counted = keys.groupBy("rule", *_KEY_SLOTS).agg(F.count("*").alias("row_count"))
     findings = _findings(counted, F.when(F.col("row_count") > 1, _key_text()))
-    rules = literal_rows(
-        keys.sparkSession,
-        [
-            {"rule": number, "table_name": table.name, "key_columns": ",".join(key)}
-            for number, (table, key) in enumerate(UNIQUE_KEYS)
-        ],
-    )
-    summary = _summary(rules, findings, "repeated_keys", "rows_involved").select(
-        "table_name", "key_columns", "rows_checked", "repeated_keys", "rows_involved"
-    )
+
+    labels = [{"table_name": t.name, "key_columns": ",".join(key)} for t, key in UNIQUE_KEYS]
+    rules = numbered_rows(keys.sparkSession, labels, "rule")
+    summary = _summary(rules, findings, repeated_keys=_faults(), rows_involved=_faulty_rows())
     repeated = rules.join(findings.dropna(), "rule").withColumnRenamed("fault", "key")
     return summary, repeated.drop("rule")
 
 
 def check_foreign_keys(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """One summary row per relationship, and the key of each row that names a missing parent."""
-    children = dict.fromkeys(key.child for key in FOREIGN_KEYS)
-    links = union_all(_links(tables[name], SOURCE_TABLES[name]) for name in children)
+    links = union_all(_links(tables[name], SOURCE_TABLES[name]) for name in _CHILDREN)
     parents = union_all(
-        tables[name].select(F.lit(name).alias("parent"), F.col(f"{name}_id").alias("parent_id"))
-        for name in dict.fromkeys(key.parent for key in FOREIGN_KEYS)
+        tables[name].select(F.lit(number), f"{name}_id", F.lit(True)).toDF(*_TARGET, "found")
+        for number, name in enumerate(_PARENTS)
     )
     counted = (
-        links.groupBy("rule", "parent", "parent_id")
+        links.groupBy("rule", *_TARGET)
         .agg(F.count("*").alias("row_count"))
-        .join(parents.distinct().withColumn("found", F.lit(True)), ["parent", "parent_id"], "left")
+        .join(parents.distinct(), _TARGET, "left")
     )
     findings = _findings(counted, F.when(F.isnull("found"), F.col("parent_id")))
-    rules = literal_rows(
-        links.sparkSession,
-        [
-            dict(rule=number, child_table=key.child, child_column=key.column, parent_table=key.parent)
-            for number, key in enumerate(FOREIGN_KEYS)
-        ],
-    )
-    labels = ["child_table", "child_column", "parent_table"]
-    summary = _summary(rules, findings, "orphan_keys", "orphan_rows")
+
+    labels = [
+        {"child_table": key.child, "child_column": key.column, "parent_table": key.parent}
+        for key in FOREIGN_KEYS
+    ]
+    rules = numbered_rows(links.sparkSession, labels, "rule")
+    summary = _summary(rules, findings, orphan_rows=_faulty_rows(), orphan_keys=_faults())
     missing = findings.select("rule", F.col("fault").alias("parent_id"))
-    orphans = links.join(missing, ["rule", "parent_id"], "left_semi").join(rules, "rule")
-    return (
-        summary.select(*labels, "rows_checked", "orphan_rows", "orphan_keys"),
-        orphans.select(*labels, _key_text().alias("child_key"), "parent_id"),
-    )
+    orphans = links.join(missing, ["rule", "parent_id"], "left_semi")
+    orphans = orphans.select("rule", _key_text().alias("child_key"), "parent_id")
+    return summary, rules.join(orphans, "rule").drop("rule")
 
 
 def _slots(table: Table, key: Sequence[str]) -> list[Column]:
@@ -91,7 +84,7 @@ def _key_text() -> Column:
 def _links(rows: DataFrame, table: Table) -> DataFrame:
     """One row for each id that a row of `table` points to, with that row's own key."""
     pointers = [
-        record(rule=number, parent=key.parent, parent_id=F.col(key.column))
+        record(rule=number, parent=_PARENTS.index(key.parent), parent_id=F.col(key.column))
         for number, key in enumerate(FOREIGN_KEYS)
         if key.child == table.name
     ]
@@ -105,10 +98,16 @@ def _findings(counted: DataFrame, fault: Column) -> DataFrame:
     return materialize(folded.agg(F.sum("row_count").alias("row_count")))
 
 
-def _summary(rules: DataFrame, findings: DataFrame, faulty_keys: str, faulty_rows: str) -> DataFrame:
-    totals = findings.groupBy("rule").agg(
-        F.sum("row_count").alias("rows_checked"),
-        F.count("fault").alias(faulty_keys),
-        F.sum(F.when(F.isnotnull("fault"), F.col("row_count"))).alias(faulty_rows),
-    )
-    return rules.join(totals, "rule", "left").fillna(0)
+def _summary(rules: DataFrame, findings: DataFrame, **counts: Column) -> DataFrame:
+    """Every rule, even one without rows, with `rows_checked` and the given counts."""
+    named = [count.alias(name) for name, count in counts.items()]
+    totals = findings.groupBy("rule").agg(F.sum("row_count").alias("rows_checked"), *named)
+    return rules.join(totals, "rule", "left").drop("rule").fillna(0)
+
+
+def _faults() -> Column:
+    return F.count("fault")
+
+
+def _faulty_rows() -> Column:
+    return F.sum(F.when(F.isnotnull("fault"), F.col("row_count")))

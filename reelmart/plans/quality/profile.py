@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelmart.operators.rows import literal_rows, one_row_each, record, union_all
+from reelmart.operators.rows import numbered_rows, one_row_each, record, union_all
 from reelmart.sources.tables import Tables
 
 
@@ -38,13 +38,8 @@ def profile_columns(tables: Tables) -> DataFrame:
         rows_where(F.col("value") == "").alias("empty_count"),
         F.count_if(F.col("value") != "").alias("distinct_count"),
     )
-    labels = literal_rows(
-        values.sparkSession,
-        [
-            {"number": number, "table_name": name, "column_name": field.name}
-            for number, (name, field) in enumerate(columns)
-        ],
-    )
+    names = [{"table_name": name, "column_name": field.name} for name, field in columns]
+    labels = numbered_rows(values.sparkSession, names, "number")
     distinct = F.col("distinct_count")
     verdict = F.when(distinct == 0, "no_values").when(distinct == 1, "constant").otherwise("varied")
     profile = labels.join(counts, "number", "left").drop("number").fillna(0)

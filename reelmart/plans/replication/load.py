@@ -27,12 +27,12 @@ def load_tables(tables: Tables, target: VersionedFolder, first_day: date, last_d
     """
 
     def load(name: str) -> DataFrame:
-        judged, month = _judged(tables[name], SOURCE_TABLES[name]), None
+        screened, month = _screened(tables[name], SOURCE_TABLES[name]), None
         if name == PAYMENT.name:
-            judged = _judged_payments(judged, first_day, last_day)
+            screened = _screened_payments(screened, first_day, last_day)
             month = utc_month_label("payment_date")
-        revision.replace(name, judged.where(F.isnull("reason")).drop("reason"), month)
-        return _refused(name, judged)
+        revision.replace(name, screened.where(F.isnull("reason")).drop("reason"), month)
+        return _refused(name, screened)
 
     with target.revise() as revision:
         refused = for_each_table(target.spark, SOURCE_TABLES, load)
@@ -68,11 +68,6 @@ def store_by_month(
         revision.replace(REJECTED_PAYMENTS, payments.where(~allowed))
 
 
-def read_month(target: VersionedFolder, month: date) -> DataFrame:
-    """The stored payments of one month, from that month's files alone."""
-    return target.read(PAYMENT.name, [f"{month:%Y-%m}"])
-
-
 def month_totals(target: VersionedFolder) -> DataFrame:
     """Figures for each stored month, and for the rejected payments if there are any."""
     month_end = F.last_day(utc_date("payment_date"))
@@ -87,7 +82,7 @@ def month_totals(target: VersionedFolder) -> DataFrame:
     return totals.select(month.alias("payment_month"), "*")
 
 
-def _judged(rows: DataFrame, table: Table) -> DataFrame:
+def _screened(rows: DataFrame, table: Table) -> DataFrame:
     """The declared columns in their declared types, and a `reason` if the row is refused."""
     require_columns(rows, table.columns, table.name)
     typed = [F.col(field.name).cast(field.dataType) for field in table.fields]
@@ -95,7 +90,7 @@ def _judged(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select(*typed, F.coalesce(*missing).alias("reason"))
 
 
-def _judged_payments(payments: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def _screened_payments(payments: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Also refuse dates out of range, and all but one of the rows that share a key.
 
     Only keys are shuffled to find the shared ones. All other rows keep their order of arrival, so
@@ -121,7 +116,7 @@ def _judged_payments(payments: DataFrame, first_day: date, last_day: date) -> Da
     ).select(*payments.columns)
 
 
-def _refused(name: str, judged: DataFrame) -> DataFrame:
+def _refused(name: str, screened: DataFrame) -> DataFrame:
     line = extract_line(SOURCE_TABLES[name].schema)
-    refused = judged.where(F.isnotnull("reason"))
+    refused = screened.where(F.isnotnull("reason"))
     return refused.select(F.lit(name).alias("table_name"), "reason", line.alias("line"))

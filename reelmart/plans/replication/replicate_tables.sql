@@ -4,7 +4,8 @@ WITH counted (name, line_count, field_count, null_fields) AS (
               WHERE kind = 'city'
     UNION ALL SELECT 'language', count(*), 3, 0 FROM lookup WHERE kind = 'language'
     UNION ALL SELECT 'category', count(*), 3, 0 FROM lookup WHERE kind = 'category'
-    UNION ALL SELECT 'store', count(*), 4, 2 * count(*) - count(manager_staff_id) - count(address_id)
+    UNION ALL SELECT 'store', count(*), 4,
+                     2 * count(*) - count(manager_staff_id) - count(address_id)
               FROM lookup WHERE kind = 'store'
     UNION ALL SELECT 'staff', count(*), 11,
                      3 * count(*) - count(email) - count(password) - count(picture) FROM staff

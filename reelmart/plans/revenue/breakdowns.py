@@ -73,7 +73,7 @@ def store_revenue_trend(tables: Tables, calendar: Calendar = CALENDAR) -> DataFr
     first, last = utc_date(F.min("payment_date")), utc_date(F.max("payment_date"))
     trade = payments.select(record(first=first, last=last)).scalar()
     days = tables["store"].select("store_id", trade.alias("trade"))
-    days = days.select("store_id", each_day(F.col("trade.first"), F.col("trade.last")).alias("fdate"))
+    days = days.withColumn("fdate", each_day(F.col("trade.first"), F.col("trade.last")))
     sales = sales_by(
         ChainMap({"payment": payments}, tables), "store_id", fdate=utc_date("payment_date")
     )

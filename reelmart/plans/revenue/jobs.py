@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.plans.revenue import breakdowns, sales
 from reelmart.plans.revenue.snapshot import CategorySnapshot
 from reelmart.sources.tables import read_tables
-from reelmart.sources.versioned import output_folder
+from reelmart.sources.versioned import VersionedFolder, output_folder
 
 
 def sales_by_film_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,11 @@ def refresh_rental_by_category(
     return snapshot.read()
 
 
+def rental_by_category(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Read the snapshot of revenue per category as last refreshed; an error if it never was."""
+    return CategorySnapshot(VersionedFolder(spark, snapshot_dir)).read()
+
+
 def top_films_per_category(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Rank the best-earning films of each category."""
     return sales.top_films_per_category(read_tables(spark, data_dir), count)

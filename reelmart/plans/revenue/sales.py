@@ -125,10 +125,12 @@ def film_payback(tables: Tables) -> DataFrame:
 
 def reconcile_revenue(tables: Tables) -> DataFrame:
     """Per month, how the money taken turns into the total of the category report."""
-    links = film_categories(tables).groupBy("film_id").agg(F.count("*").alias("links"))
-    films = tables["film"].select("film_id").join(links, "film_id", "left").fillna({"links": 0})
+    linked = film_categories(tables).groupBy("film_id").agg(F.count("*").alias("links"))
+    films = tables["film"].select("film_id").join(linked, "film_id", "left").fillna({"links": 0})
     copies = tables["inventory"].join(films, "film_id").select("inventory_id", "links")
     rentals = tables["rental"].join(copies, "inventory_id", "left")
+    rentals = rentals.select("rental_id", "links", F.lit(True).alias("has_rental"))
+
     amount, links = F.col("amount"), F.col("links")
     amounts = {
         "total_amount": amount,
@@ -140,7 +142,7 @@ def reconcile_revenue(tables: Tables) -> DataFrame:
     }
     return (
         tables["payment"]
-        .join(rentals.select("rental_id", "links", F.lit(True).alias("has_rental")), "rental_id", "left")
+        .join(rentals, "rental_id", "left")
         .groupBy(utc_month("payment_date").alias("month"), "has_rental", "links")
         .agg(total("amount").alias("amount"))
         .groupBy(month_label("month").alias("payment_month"))

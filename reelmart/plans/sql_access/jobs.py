@@ -49,3 +49,9 @@ def publish_sql_reports(
             "min_amount": min_amount,
         },
     )
+
+
+def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Run one SQL statement over the source tables, the views and the business functions."""
+    publish(spark, read_tables(spark, data_dir))
+    return spark.sql(statement)

@@ -38,7 +38,7 @@ def star_tables(spark: SparkSession, sources: Tables, calendar: Calendar = CALEN
 
 
 def land(spark: SparkSession, extracts: Tables) -> Tables:
-    """Decode every extract once, into Parquet, so that a bad line stops a build before it writes."""
+    """Decode every extract once, into Parquet. A bad line thus stops a build before it writes."""
     return for_each_table(spark, extracts, lambda name: materialize(extracts[name]))
 
 

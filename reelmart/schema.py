@@ -74,10 +74,6 @@ class ForeignKey:
     parent: str
     cascades: bool = True
 
-    @property
-    def parent_key(self) -> str:
-        return f"{self.parent}_id"
-
 
 def required(name: str, data_type: T.DataType) -> T.StructField:
     return T.StructField(name, data_type, nullable=False)

@@ -18,11 +18,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Cut lineage by writing rows to the shared folder and reading them back.
 
     The copy outlives any executor. Unlike a checkpoint it also tells Spark its true size, so a
-    small intermediate result is broadcast and the large table that it meets is not shuffled.
+    small intermediate result is broadcast and the large table that it meets is not shuffled. The
+    folder that is made here for it is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = new_shared_folder(spark, f"{spark.sparkContext.applicationId}/step")
-    rows.write.parquet(folder)
+    folder = new_shared_folder(spark, "step")
+    rows.write.mode("errorifexists").parquet(folder)
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -41,8 +44,8 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values for which a write with `partitionBy(column)` has made subfolders."""
-    prefix = f"{column}="
-    return [name.removeprefix(prefix) for name in children(spark, folder) if name.startswith(prefix)]
+    pairs = [name.partition("=") for name in children(spark, folder)]
+    return [value for name, _, value in pairs if name == column]
 
 
 def create_folder(spark: SparkSession, path: str) -> None:

@@ -82,7 +82,8 @@ class KeyedTable:
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         revision.append(self._changes, rows.withColumn(_VERSION, F.lit(revision.version)))
-        return revision.read(self._changes).where(F.col(_VERSION) == revision.version).drop(_VERSION)
+        written = revision.read(self._changes).where(F.col(_VERSION) == revision.version)
+        return written.drop(_VERSION)
 
     def _net(self, versions: DataFrame) -> DataFrame:
         current = latest(versions, self.keys, [_VERSION])

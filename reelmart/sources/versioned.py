@@ -67,8 +67,8 @@ class Version:
         schema = T.StructType.fromJson(self._entry(name)["schema"])
         locations = self.locations(name, parts)
         if not locations:
-            no_rows = self.spark.range(0).limit(0)
-            return no_rows.select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*")
+            row = F.lit(None).cast(schema.toNullable()).alias("row")
+            return self.spark.range(0).limit(0).select(row).select("row.*")
         return self.spark.read.schema(schema).parquet(*locations)
 
     def tables(self) -> Tables:

@@ -22,6 +22,7 @@ def read_inbox(
     spark: SparkSession, inbox_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive anywhere under `<inbox_dir>/<name>`, with a declared schema."""
+    folders.create_folder(spark, f"{inbox_dir}/{name}")
     reader = spark.readStream.schema(FILE_SCHEMAS[name]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -95,10 +95,11 @@ class CounterPaymentFeed(TableFeed):
         super().__init__(folder)
         self.within = within
         keys = ["rental_id", "payment_id", "payment_date"]
-        loan = [RENTAL.schema[name] for name in self._LOAN]
-        paid = [PAYMENT.schema[name] for name in self._PAYMENT]
-        self.matches = KeyedTable.open(folder, "counter_payment", keys, T.StructType(loan + paid))
-        self.waiting = KeyedTable.open(folder, "waiting_payment", keys, T.StructType(loan[:1] + paid))
+        match = [RENTAL.schema[name] for name in self._LOAN]
+        match += [PAYMENT.schema[name] for name in self._PAYMENT]
+        payment = [PAYMENT.schema[name] for name in ("rental_id", *self._PAYMENT)]
+        self.matches = KeyedTable.open(folder, "counter_payment", keys, T.StructType(match))
+        self.waiting = KeyedTable.open(folder, "waiting_payment", keys, T.StructType(payment))
 
     @classmethod
     def combine(cls, rentals: DataFrame, payments: DataFrame) -> DataFrame:
@@ -128,10 +129,11 @@ class CounterPaymentFeed(TableFeed):
         null_rows = (
             union_all([loans, matched])
             .groupBy(self._LOAN)
-            .agg((F.count("payment_id") > 0).alias(REMOVED), F.count_if("was_unpaid").alias("stored"))
+            .agg(F.count("payment_id").alias("matches"), F.count_if("was_unpaid").alias("stored"))
+            .withColumn(REMOVED, F.col("matches") > 0)
             .where(F.col(REMOVED) == (F.col("stored") > 0))
         )
-        return union_all([matched.distinct(), null_rows.drop("stored")])
+        return union_all([matched.distinct(), null_rows.drop("matches", "stored")])
 
     def _waiting_changes(self, paired: DataFrame) -> DataFrame:
         """New payments whose loan is unknown, and the removal of those whose loan has come."""

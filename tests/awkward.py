@@ -206,7 +206,8 @@ class Awkward(random.Random):
     def customer_fields(self) -> list:
         first, last, email = self.choices(_RAW_TEXTS, k=3)
         edited = self.maybe(at(self.choice(_ANCHORS[:3])), 0.7)
-        return [self.id(18), 1, first, last, self.maybe(email), self.id(21), "f", "0001-01-01", edited, 0]
+        contact = [first, last, self.maybe(email), self.id(21)]
+        return [self.id(18), 1, *contact, "f", "0001-01-01", edited, 0]
 
     def film_fields(self) -> list:
         title, description, fulltext = self.choices(_RAW_TEXTS, k=3)

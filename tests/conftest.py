@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from reelmart.operators import joins, ordered
+from reelmart.operators import ordered
 from reelmart.session import create_session
 from tests.awkward import Awkward
 from tests.data import write_folder
@@ -79,7 +79,6 @@ def out_dir(tmp_path: Path) -> str:
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Makes small data take the paths meant for large data: no broadcasts, and split groups."""
     monkeypatch.setattr(ordered, "CROWDED_ROWS", 5)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -42,7 +42,8 @@ def stem(word):
         word = word[:-1] + "i"
 
     rest, suffix = _split(word, STEP_2)
-    if suffix and len(rest) >= r1 and rest[-1] in {"ogi": "l", "li": "cdeghkmnrt"}.get(suffix, rest):
+    may_follow = {"ogi": "l", "li": "cdeghkmnrt"}.get(suffix, rest)
+    if suffix and len(rest) >= r1 and rest[-1] in may_follow:
         word = rest + STEP_2[suffix]
     rest, suffix = _split(word, STEP_3)
     if suffix and len(rest) >= (r2 if suffix == "ative" else r1):

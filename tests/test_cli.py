@@ -41,6 +41,11 @@ def test_a_result_is_printed_or_saved(spark, run, make_data, out_dir, capsys):
     assert spark.read.parquet(out_dir).count() == 2
 
 
+def test_sql_can_be_run_over_the_published_names(run, make_data, capsys):
+    run("sql", make_data(inventory=[{"inventory_id": 4711}]), "SELECT * FROM film_in_stock(1, 1)")
+    assert "4711" in capsys.readouterr().out
+
+
 def test_there_is_help_for_every_job(capsys):
     parser = cli.build_parser()
     for name in cli.all_jobs():

@@ -40,13 +40,16 @@ def test_quantiles_lie_within_a_thousandth_of_their_rank(spark, data_dir):
     assert {row[:2] for row in estimated} == {(days, len(times)) for days, times in kept.items()}
     for duration, count, *values in estimated:
         for quantile, value in zip((0.5, 0.9, 0.99), values):
-            first, last = bisect_left(kept[duration], value) + 1, bisect_right(kept[duration], value)
+            first = bisect_left(kept[duration], value) + 1
+            last = bisect_right(kept[duration], value)
             slack = count / 1000 + 1
             assert first <= last and first - slack <= quantile * count <= last + slack
 
 
 def check_popular_films(spark, data_dir, share):
-    statement = "SELECT film_id, count(*) FROM rental JOIN inventory USING (inventory_id) GROUP BY 1"
+    statement = """
+        SELECT film_id, count(*) FROM rental JOIN inventory USING (inventory_id) GROUP BY film_id
+    """
     exact = dict(rows(run_sql(statement, data_dir)))
     everything = sum(exact.values())
     reported = rows(jobs.approx_popular_films(spark, data_dir, share))

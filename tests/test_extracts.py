@@ -35,8 +35,9 @@ def test_very_long_values_survive(spark, make_data, out_dir):
     film = {"description": "\\\n" * 50_000, "special_features": ['"\\ ' * 20_000, *["a"] * 20_000]}
     data = make_data(film=[film], staff=[{"picture": bytes(range(256)) * 1_000}])
     jobs.replicate_tables(spark, data, out_dir)
+    exported = ExtractFolder(spark, out_dir).tables()
     for name in ("film", "staff"):
-        assert rows(ExtractFolder(spark, out_dir).tables()[name]) == rows(read_tables(spark, data)[name])
+        assert rows(exported[name]) == rows(read_tables(spark, data)[name])
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
@@ -80,9 +81,9 @@ def test_a_missing_extract_is_named(spark, tmp_path):
         extracts.read(PAYMENT)
 
 
-def test_an_unreadable_line_fails_even_a_job_that_skips_its_column(spark, tmp_path):
+def test_an_unreadable_line_fails_even_a_job_that_would_skip_it(spark, tmp_path):
     # The line is corrupted on purpose.
     (tmp_path / "country.csv").write_text("1\tNA\tyesterday\n")
     countries = ExtractFolder(spark, str(tmp_path)).read(COUNTRY)
     with pytest.raises(SparkRuntimeException, match="country.csv: bad_value in last_update"):
-        countries.select("country").collect()
+        countries.where("country_id = 2").select("country").collect()

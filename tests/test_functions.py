@@ -33,9 +33,9 @@ def evaluate(spark, function, data_type, values):
         (
             numbers.whole_number,
             "string",
-            {"00123": 123, " -7 ": -7, "": None, "AB1": None, "1.0": None, "\t1": None, "9" * 19: None},
+            {"00123": 123, " -7 ": -7} | dict.fromkeys(["", "AB1", "1.0", "\t1", "9" * 19]),
         ),
-        (lambda value: numbers.floor_div(value, 7), "long", {-8: -2, -7: -1, 6: 0, 2**62: 2**62 // 7}),
+        (lambda n: numbers.floor_div(n, 7), "long", {-8: -2, -7: -1, 6: 0, 2**62: 2**62 // 7}),
         (
             dates.utc_date,
             "timestamp",
@@ -67,7 +67,8 @@ def test_join_present_skips_nulls_but_not_empty_text(spark):
 
 
 def test_group_concat_sorts_skips_nulls_and_is_null_over_nothing(spark):
-    names = frame(spark, "id int, name string", [(1, "b"), (1, None), (1, "a"), (1, "b"), (2, None)])
+    values = [(1, "b"), (1, None), (1, "a"), (1, "b"), (2, None)]
+    names = frame(spark, "id int, name string", values)
     listed = names.groupBy("id").agg(text.group_concat("name"), text.group_concat("name", True))
     assert sorted(rows(listed)) == [(1, "a, b, b", "a, b"), (2, None, None)]
 

@@ -24,8 +24,9 @@ def test_films_get_their_defaults_and_keep_explicit_nulls(spark, make_data):
     named = F.array_append(named, F.when(F.col("film_id") == 2, "rating"))
     requests = films.withColumns({"change_id": F.col("film_id"), "set_columns": named})
     completed = inserts.with_defaults(requests, FILM, MAINTENANCE_CLOCK)
+    terms = ["rental_duration", "rental_rate", "replacement_cost"]
     assert_same_rows(
-        completed.select("rating", "rental_duration", "rental_rate", "replacement_cost", "accepted"),
+        completed.select("rating", *terms, "accepted"),
         [(rating, 3, Decimal("4.99"), Decimal("19.99"), True) for rating in ("G", None)],
     )
 
@@ -42,8 +43,9 @@ def test_a_rerun_keeps_its_ids_and_the_next_batch_continues(spark, make_data, ou
 
 
 def test_an_update_that_empties_a_required_column_is_refused_whole(spark, make_data, out_dir):
-    update = {"kind": "update", "customer_id": 1, "set_columns": ["active", "last_name"], "active": 5}
-    data = make_data(customer_account=[{}], change_request=[update | {"change_id": 9}] * 2)
+    update = {"kind": "update", "customer_id": 1, "change_id": 9}
+    update |= {"set_columns": ["active", "last_name"], "active": 5}
+    data = make_data(customer_account=[{}], change_request=[update] * 2)
     updated = jobs.update_with_timestamp(spark, data, out_dir)
     assert rows(updated.select("active", "last_update")) == [(None, None)]
     refused = VersionedFolder(spark, out_dir).read("refused_updates")
@@ -61,7 +63,7 @@ def test_id_changes_are_stored_together_and_refusals_have_reasons(spark, make_da
     jobs.cascade_key_update(spark, data, out_dir)
     stored = VersionedFolder(spark, out_dir)
     assert stored.version == 1
-    expected = {"film": [11, 2, 3, 4], "inventory": [11, 99], "film_actor": [11], "film_category": [11]}
+    expected = dict(film=[11, 2, 3, 4], inventory=[11, 99], film_actor=[11], film_category=[11])
     for name, ids in expected.items():
         assert_same_rows(stored.read(name).select("film_id"), zip(ids))
     assert dict(rows(stored.read("refused_id_changes").select("change_id", "reason"))) == {
@@ -90,12 +92,13 @@ def test_both_language_columns_follow_and_protect_a_language(spark, make_data):
     tables = read_tables(spark, data)
     changes = frame(spark, "old_id long, new_id long", [(1, 7)])
     films = relations.cascade_ids(tables, "language", changes, MAINTENANCE_CLOCK)["film"]
-    assert_same_rows(films.select("language_id", "original_language_id"), [(7, 7), (7, 2), (7, None)])
+    languages = films.select("language_id", "original_language_id")
+    assert_same_rows(languages, [(7, 7), (7, 2), (7, None)])
     decided = relations.decide_deletes(tables, "language", tables["language"])
     assert_same_rows(decided, [(1, "blocked", 3), (2, "blocked", 1), (3, "deleted", 0)])
 
 
-def test_only_unreferenced_customers_leave_the_table(spark, make_data, out_dir):
+def test_only_customers_without_activity_leave_the_table(spark, make_data, out_dir):
     data = make_data(
         customer_account=[{}] * 4,
         rental=[{"customer_id": 1}],

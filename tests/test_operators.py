@@ -68,7 +68,8 @@ def test_close_successors_are_found_across_slots(spark):
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = [(n, n + 1) for n in range(300)]
     star = [(-1, n) for n in range(1000, 1100)]
-    edges = frame(spark, "a long, b long", chain + star + [(2000, 2001), (2001, 2000), (7777, 7777)])
+    loops = [(2000, 2001), (2001, 2000), (7777, 7777)]
+    edges = frame(spark, "a long, b long", chain + star + loops)
     found = defaultdict(set)
     for node, component in rows(connected_components(edges)):
         found[component].add(node)

@@ -39,10 +39,8 @@ def test_orphans_are_stored_with_their_keys_and_relationship(spark, make_data, o
 
 def test_stored_rows_are_checked_against_every_column_rule(spark, make_data):
     films = [(1900, "G"), (1901, "X"), (2155, None), (2156, "g"), (None, "")]
-    data = make_data(
-        film=table("release_year rating", *films),
-        lookup=table("kind name", ("language", "x" * 21), ("language", "x" * 20 + "  "), ("city", "")),
-    )
+    names = [("language", "x" * 21), ("language", "x" * 20 + "  "), ("city", "")]
+    data = make_data(film=table("release_year rating", *films), lookup=table("kind name", *names))
     breaches = jobs.check_table_rules(spark, data)
     assert_same_rows(
         breaches.where("breaches > 0"),

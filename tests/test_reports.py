@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.plans.billing import jobs as billing
 from reelmart.plans.customers import baskets
 from reelmart.plans.customers import jobs as customers
+from reelmart.plans.revenue.jobs import rental_by_category
 from reelmart.plans.revenue.snapshot import CategorySnapshot
 from reelmart.plans.sql_access.publish import publish
 from reelmart.plans.statements import statement_for
@@ -45,10 +46,11 @@ def test_overdue_time_is_summed_before_it_is_cut_to_days(spark, shop):
 
 
 @pytest.mark.parametrize(
-    ("purchases", "amount", "rewarded"), [(1, "3.99", 1), (2, "3.99", 0), (1, "4", 0), (-1, "-1", 1)]
+    ("purchases", "amount", "rewarded"),
+    [(1, Decimal("3.99"), 1), (2, Decimal("3.99"), 0), (1, Decimal(4), 0), (-1, Decimal(-1), 1)],
 )
 def test_reward_thresholds_must_be_exceeded(spark, shop, purchases, amount, rewarded):
-    report = billing.rewards_report(spark, shop, min_purchases=purchases, min_amount=Decimal(amount))
+    report = billing.rewards_report(spark, shop, min_purchases=purchases, min_amount=amount)
     assert report.count() == rewarded
 
 
@@ -70,7 +72,7 @@ def test_the_snapshot_changes_only_with_a_refresh_that_succeeds(spark, shop, out
         return ChainMap({"payment": tables["payment"].withColumn("amount", amount)}, tables)
 
     def stored():
-        return rows(CategorySnapshot(VersionedFolder(spark, out_dir)).read())
+        return rows(rental_by_category(spark, out_dir))
 
     tables = read_tables(spark, shop)
     snapshot = CategorySnapshot(VersionedFolder(spark, out_dir))
@@ -97,7 +99,8 @@ def test_sql_functions_take_keys_times_and_thresholds(spark, empty_dir, shop):
     publish(spark, read_tables(spark, empty_dir))
     publish(spark, read_tables(spark, shop))
     answers = {
-        "inventory_in_stock(1), inventory_in_stock(2), inventory_in_stock(99)": [(True, False, True)],
+        "inventory_in_stock(1), inventory_in_stock(2)": [(True, False)],
+        "inventory_in_stock(99)": [(True,)],
         "inventory_held_by_customer(1), inventory_held_by_customer(2)": [(None, 3)],
         "balance FROM customer_balance(TIMESTAMP '2022-03-01 00:00:00Z', 1)": [(-0.5,)],
         "balance FROM customer_balance(TIMESTAMP '2022-07-01 00:00:00Z', 4)": [(0,)],

@@ -9,10 +9,11 @@ from reelmart.sources import folders, keyed
 from reelmart.sources.keyed import KeyedTable
 from reelmart.sources.published import read_csv, write_csv
 from reelmart.sources.versioned import NotPublishedError, VersionedFolder, output_folder
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_same_rows
 from tests.data import frame
 
-TRICKY_TEXT = st.none() | st.text('\\\t\n\r",# N\0﻿ é🎬')
+TRICKY_TEXT = st.none() | st.text('\\\t\n\r",# N\0\ufeff\u2028é🎬')
+TRICKY_LIST = st.none() | st.lists(TRICKY_TEXT)
 
 
 def publish(spark, out_dir, content):
@@ -67,7 +68,8 @@ def test_a_keyed_table_follows_its_changes_across_folds(spark, out_dir, monkeypa
     expected = {None: "start", 1: "start", 2: "start"}
     start = frame(spark, "id int, value string", expected.items())
     stored = KeyedTable.open(folder, "items", ["id"], start, part)
-    for batch in [{1: "a", 3: "a"}, {3: None, None: "b"}, {2: None}, {None: None}, {2: "e", 9: None}]:
+    batches = [{1: "a", 3: "a"}, {3: None, None: "b"}, {2: None}, {None: None}, {2: "e", 9: None}]
+    for batch in batches:
         changes = frame(spark, "id int, value string", batch.items())
         with folder.revise() as revision:
             stored.upsert(revision, changes.withColumn("removed", F.isnull("value")))
@@ -79,7 +81,8 @@ def test_a_keyed_table_follows_its_changes_across_folds(spark, out_dir, monkeypa
 
 def test_csv_is_quoted_doubled_and_not_trimmed(spark, out_dir):
     values = [(1, "a, b", 'say "hi"', " pad ", "", None, ["x", None], "2022-03-01 09:30:00.25")]
-    columns = "id int, a string, b string, c string, d string, e string, f array<string>, g timestamp"
+    columns = "id int, a string, b string, c string, d string, e string"
+    columns += ", f array<string>, g timestamp"
     [location] = publish(spark, out_dir, frame(spark, columns, values)).locations("sample")
     [file] = Path(location).glob("part-*")
     assert file.read_text() == (
@@ -89,7 +92,7 @@ def test_csv_is_quoted_doubled_and_not_trimmed(spark, out_dir):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.tuples(TRICKY_TEXT, st.none() | st.lists(TRICKY_TEXT), TRICKY_TEXT), min_size=20))
+@given(st.lists(st.tuples(TRICKY_TEXT, TRICKY_LIST, TRICKY_TEXT), min_size=20))
 def test_csv_reads_back_exactly_except_for_empty_text(spark, values):
     numbered = [(number, *row) for number, row in enumerate(values)]
     content = frame(spark, "id int, `a-b` string, texts array<string>, last string", numbered)

@@ -24,8 +24,6 @@ class Rehearsal:
         self.inbox, self.out_dir, self.deliveries = folder / "inbox", str(folder / "out"), 0
         static = [data_dir] if "data_dir" in inspect.signature(job).parameters else []
         self.run = lambda: job(spark, *static, str(self.inbox), self.out_dir, files_per_batch=1)
-        for name in STREAMED_FILES:
-            (self.inbox / name).mkdir(parents=True)
 
     def deliver(self, **files):
         self.deliveries += 1

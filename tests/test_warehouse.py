@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -19,8 +17,8 @@ BAD_LINES = [(name, "1\tcut") for name in ("rental.csv", "customer.csv", "paymen
 
 
 def rental_line(rental_id, customer_id, edited):
-    fields = [rental_id, "2022-01-01 00:00:00+00", 1, customer_id, "\\N", 1, f"{edited} 00:00:00+00"]
-    return "rental.csv", "\t".join(map(str, fields))
+    began = "2022-01-01 00:00:00+00"
+    return "rental.csv", f"{rental_id}\t{began}\t1\t{customer_id}\t\\N\t1\t{edited} 00:00:00+00"
 
 
 def test_the_calendar_has_four_years_and_the_unknown_day(spark):
@@ -57,7 +55,8 @@ def test_a_build_from_extracts_publishes_what_the_tables_give(spark, request, fo
         texts = [field.name for field in direct.schema if field.dataType == TEXT]
         expected = rows(direct.replace("", None, texts))
         assert_same_rows(read_csv(VersionedFolder(spark, out_dir), name, direct.schema), expected)
-        assert totals[name] == (",".join(direct.columns), len(expected), sum(r[0] for r in expected))
+        id_sum = sum(row[0] for row in expected)
+        assert totals[name] == (",".join(direct.columns), len(expected), id_sum)
 
 
 def test_a_build_with_an_unreadable_line_publishes_nothing(spark, tmp_path, out_dir):
@@ -86,8 +85,8 @@ def test_a_stopped_build_is_resumed_without_touching_finished_tables(spark, awkw
     after_stop = locations()
     assert list(after_stop) == ["dim_dates", "dim_inventory", "dim_staff"]
 
-    status = sorted(rows(jobs.resume_warehouse_build(spark, awkward_dir, out_dir).drop("table_name")))
-    assert [run for _, run, _ in status] == [1, 1, 1, 2, 2, 2, 2]
+    status = jobs.resume_warehouse_build(spark, awkward_dir, out_dir).orderBy("step")
+    assert [row.built_in_run for row in status.collect()] == [1, 1, 1, 2, 2, 2, 2]
     finished = locations()
     assert after_stop.items() <= finished.items()
     for name in star:
@@ -156,7 +155,8 @@ def test_edits_that_cancel_within_one_instant_start_no_version(spark, make_data)
     moves = [("2022-02-01", 2), ("2022-02-01", 1), ("2022-03-01", 2), ("2022-04-01", 1)]
     update = {"kind": "update", "customer_id": 1, "set_columns": ["store_id"]}
     requests = [update | move for move in table("changed_at store_id", *moves)]
-    history = jobs.customer_history(spark, make_data(customer_account=[{}], change_request=requests))
+    data = make_data(customer_account=[{}], change_request=requests)
+    history = jobs.customer_history(spark, data)
     assert_same_rows(
         history.select("version", "store_id", "valid_from", "valid_to"),
         [

@@ -1,42 +1,55 @@
 """A batch of arriving rows that is about to meet much larger stored tables."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from reelmart.operators.joins import broadcast_if_few, may_broadcast, only_keys
-from reelmart.operators.rows import cached, count_by
+from reelmart.operators.rows import cached
+
+# Ids that grow with time, so that a range of them lies in few row groups of a stored table.
+SERIAL_IDS = ("rental_id", "payment_id", "line_id")
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Cached rows, their number, and the months that they touch.
+    """Cached rows with their number, the months that they touch and the ranges of their ids.
 
-    The size decides between broadcast and shuffle, and the months which files are read at all.
+    The size decides between broadcast and shuffle. Months and ranges decide what is read at all.
     """
 
     rows: DataFrame
     size: int
     months: list[str]
+    id_ranges: Mapping[str, tuple[int | None, int | None]]
 
     @property
     def is_small(self) -> bool:
         return may_broadcast(self.rows.sparkSession, self.size)
 
-    def only(self, *keys: str) -> Callable[[DataFrame], DataFrame]:
-        """A step that narrows a table to the values that the batch has in the key columns."""
-        return only_keys(self.rows.select(*keys), self.size)
-
     def small(self, rows: DataFrame) -> DataFrame:
         """Rows that cannot outnumber the batch, marked for broadcast if the batch is small."""
         return broadcast_if_few(rows, self.size)
 
+    def in_range(self, key: str) -> Column:
+        """A test that all the batch's values of a key pass, and that Parquet scans can skip by."""
+        return F.col(key).between(*self.id_ranges[key]) if key in self.id_ranges else F.lit(True)
+
+    def only(self, key: str, *more_keys: str) -> Callable[[DataFrame], DataFrame]:
+        """A step that narrows a table to the values that the batch has in the key columns."""
+        narrow = only_keys(self.rows.select(key, *more_keys), self.size)
+        return lambda table: narrow(table.where(self.in_range(key)))
+
 
 @contextmanager
 def measured(rows: DataFrame, month: Column | None = None) -> Iterator[Batch]:
     """Cache and measure rows in one pass, for the length of a block."""
+    ids = [name for name in SERIAL_IDS if name in rows.columns]
+    touched = F.array() if month is None else F.collect_set(month)
+    bounds = [F.struct(F.min(name), F.max(name)) for name in ids]
     with cached(rows):
-        counts = {None: rows.count()} if month is None else count_by(rows, month)
-        yield Batch(rows, sum(counts.values()), sorted(filter(None, counts)))
+        size, months, *ranges = rows.select(F.count("*"), touched, *bounds).first()
+        yield Batch(rows, size, sorted(months), dict(zip(ids, map(tuple, ranges))))

@@ -60,13 +60,18 @@ class Groups:
         """A few groups that are known to have `at_most` rows each."""
         return cls(key, values if at_most > CROWDED_ROWS else ())
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary groups, and those of the crowded ones."""
+        is_crowded = F.col(self.key).isin(list(self.crowded))
+        return rows.where(~is_crowded), rows.where(is_crowded)
+
     def scan(self, rows: DataFrame, order: Sequence[Column | str], **results: Running) -> DataFrame:
         """Add to every row the named aggregates of the rows before it in its group."""
         if not self.crowded:
             return self._scan_whole(rows, order, results)
-        is_crowded = F.col(self.key).isin(list(self.crowded))
-        ordinary = self._scan_whole(rows.where(~is_crowded), order, results)
-        return ordinary.unionByName(self._scan_in_ranges(rows.where(is_crowded), order, results))
+        ordinary, crowded = self.split(rows)
+        scanned = self._scan_whole(ordinary, order, results)
+        return scanned.unionByName(self._scan_in_ranges(crowded, order, results))
 
     def number(self, rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
         """Add every row's position in its group, from 1, as a bigint."""

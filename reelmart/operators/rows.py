@@ -89,8 +89,3 @@ def control_totals(rows: DataFrame) -> list[Column]:
     """Aggregates to compare copies of a table: `row_count`, and `id_sum` of its first column."""
     id_sum = F.zeroifnull(F.sum(named(rows.columns[0]).try_cast("decimal(28,0)")))
     return [F.count("*").alias("row_count"), id_sum.alias("id_sum")]
-
-
-def count_by(rows: DataFrame, part: Column) -> dict[str, int]:
-    """How many rows lie in each part, for parts that are few by nature, such as months."""
-    return dict(rows.groupBy(part).count().collect())

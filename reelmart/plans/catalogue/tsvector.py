@@ -36,8 +36,9 @@ _VERSION = r"[0-9]++(?:\.[0-9]++){2,}+"
 _NUMBER = r"[+-]?[0-9]++(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++)|[+-][0-9]++"
 _PATH = r"[A-Za-z0-9]*+(?:(?:/|(?<=[A-Za-z0-9])\.)\w[\w-]*+)++"
 _IGNORED = r"</?[A-Za-z][^<>]*+>|&#?\w++;|[A-Za-z]++://"
+_PLAIN_WORD = r"\p{L}++(?=[ ,]|\. )"
 _TOKEN = (
-    rf"{_IGNORED}|({_EMAIL}|{_HOST}|{_VERSION}|{_NUMBER}|(?![0-9]++\.){_PATH}"
+    rf"{_IGNORED}|({_PLAIN_WORD}|{_EMAIL}|{_HOST}|{_VERSION}|{_NUMBER}|(?![0-9]++\.){_PATH}"
     rf"|{_HYPHENATED}|{_WORD}|[0-9]++)"
 )
 
@@ -65,8 +66,9 @@ def _tokens(text: Column) -> Column:
     """A text's tokens in lower case. A hyphenated word is followed by each of its parts."""
 
     def with_parts(token: Column) -> Column:
-        parts = F.when(token.rlike(rf"\A{_HYPHENATED}\z"), F.split(token, "-"))
-        return F.concat(F.array(token), parts.otherwise(F.array()))
+        has_parts = token.contains("-") & token.rlike(rf"\A{_HYPHENATED}\z")
+        whole = F.array(token)
+        return F.when(has_parts, F.concat(whole, F.split(token, "-"))).otherwise(whole)
 
     found = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 1), with_parts))
     indexed = F.filter(found, lambda token: F.octet_length(token).between(1, MAX_WORD_BYTES))

@@ -97,28 +97,33 @@ def revenue_by_home_store(tables: Tables) -> DataFrame:
     moves = of_kind(tables["change_request"], "update").select(
         "customer_id",
         F.col("changed_at").alias("at"),
-        F.col("change_id").alias("entry_id"),
+        "change_id",
         new_value("store_id").alias("store_id"),
     )
-    accounts = tables["customer"].select("customer_id", "store_id")
+    homes = union_all([tables["customer"].select("customer_id", "store_id"), moves.dropna()])
     payments = tables["payment"].select(
         "customer_id",
         F.col("payment_date").alias("at"),
-        F.col("payment_id").alias("entry_id"),
-        "amount",
+        F.lit(1).alias("payments"),
+        F.col("amount").alias("total_sales"),
     )
+    customers = Groups.measure(union_all([homes, payments]), "customer_id")
+    # A timeline cannot be cut within one instant, so a crowded one gets one entry per instant.
+    ordinary, crowded = customers.split(payments)
+    crowded = crowded.groupBy("customer_id", "at").agg(*sales_totals())
+
     is_payment = F.isnull("store_id")
-    timeline = Groups.measure(payments, "customer_id").scan(
-        union_all([accounts, moves.dropna(), payments]),
-        ["at", is_payment, "entry_id"],
-        home=max_before(F.when(~is_payment, F.struct("at", "entry_id", "store_id"))),
+    timeline = customers.scan(
+        union_all([homes, ordinary, crowded]),
+        ["at", is_payment, "change_id"],
+        home=max_before(F.when(~is_payment, F.struct("at", "change_id", "store_id"))),
         has_account=max_before(F.isnull("at")),
     )
     home_store = F.when(F.col("has_account"), F.col("home.store_id"))
     return (
         timeline.where(is_payment)
         .groupBy(home_store.alias("store_id"), utc_month("at").alias("payment_month"))
-        .agg(F.count("*").alias("payments"), total("amount").alias("total_sales"))
+        .agg(*sales_totals())
         .withColumn("payment_month", month_label("payment_month"))
     )
 

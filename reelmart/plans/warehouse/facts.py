@@ -48,6 +48,7 @@ def with_rented_copy(payments: DataFrame, batch: Batch, tables: Tables) -> DataF
     Rentals and copies are cut down to what the batch leads to, so a small batch shuffles neither.
     """
     rentals = tables["rental"].select("rental_id", "inventory_id")
+    rentals = rentals.where(batch.in_range("rental_id"))
     copies = tables["inventory"].drop("last_update")
     if batch.is_small:
         rentals = rentals.transform(batch.only("rental_id"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelmart.operators.joins import without_keys
-from reelmart.operators.rows import count_by, union_all
+from reelmart.operators.rows import union_all
 from reelmart.operators.versions import latest
 from reelmart.sources.versioned import Revision, Version, VersionedFolder
 
@@ -94,6 +94,6 @@ class KeyedTable:
         if self.part is None:
             revision.replace(self.name, self.read())
         else:
-            touched = list(count_by(changes, self.part))
+            [touched] = changes.select(F.collect_set(self.part)).first()
             revision.replace_parts(self.name, self.read(touched), self.part, touched)
         revision.clear(self._changes, changes.schema)

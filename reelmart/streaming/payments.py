@@ -78,7 +78,7 @@ class PaymentFactFeed(MonthlyFeed):
         self.tables = tables
 
     def apply(self, batch: Batch, revision: Revision) -> None:
-        unseen = self.unseen(batch.rows, batch, PAYMENT.primary_key)
+        unseen = self.unseen(batch.rows, batch, ["payment_id", "payment_date"])
         facts = with_rented_copy(unseen, batch, self.tables).select(PAYMENT_COLUMNS)
         self.add(facts, batch, revision)
 

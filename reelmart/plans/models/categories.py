@@ -10,8 +10,10 @@ from reelmart.plans.catalogue.lists import film_categories
 from reelmart.sources.folders import materialize
 from reelmart.sources.tables import Tables
 
-# The model has a weight for each category and each of this many most widespread words.
+# The model has a weight for each category and each of this many most widespread words. Words of
+# very few films, such as names, would only add noise.
 VOCABULARY_SIZE = 2**16
+MIN_FILMS_PER_WORD = 3
 
 # One labelled film in this many, by id, is held out to measure the model.
 HOLD_OUT_EVERY = 5
@@ -46,8 +48,9 @@ def suggest_categories(tables: Tables) -> DataFrame:
 
 def _classified(films: DataFrame, examples: DataFrame) -> DataFrame:
     """The films with the `prediction` of a label; the first if there are no words to learn."""
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    vectorizer = vectorizer.fit(examples)
+    vectorizer = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_FILMS_PER_WORD
+    ).fit(examples)
     if not vectorizer.vocabulary:
         return films.withColumn("prediction", F.lit(0))
     model = NaiveBayes().fit(vectorizer.transform(examples))

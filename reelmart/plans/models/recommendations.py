@@ -35,12 +35,10 @@ def recommend_films(tables: Tables, before: datetime, count: int) -> DataFrame:
         .distinct()
         .join(tables["customer"].select("customer_id", "store_id"), "customer_id")
     )
-    audiences = F.array(
-        F.lit("everyone"), F.concat(F.lit("store "), "store_id"), F.concat(F.lit("taste "), "taste")
-    )
-    members = materialize(
-        _taste_groups(history).select("customer_id", "seen", F.explode(audiences).alias("audience"))
-    )
+    store, taste = F.concat(F.lit("store "), "store_id"), F.concat(F.lit("taste "), "taste")
+    audience = F.explode(F.array_compact(F.array(F.lit("everyone"), store, taste)))
+    members = _taste_groups(history).select("customer_id", "seen", audience.alias("audience"))
+    members = materialize(members)
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "film_id")
     return (
         repeated(members, F.col("seen") + count, "rank")
@@ -58,7 +56,8 @@ def _taste_groups(history: DataFrame) -> DataFrame:
     """Every customer with their `taste` and the number of films they have `seen`.
 
     The groups start as the renters of the most popular films. A film pulls towards the groups that
-    rent it more than chance would, and a customer goes where their films pull most.
+    rent it more than chance would, and a customer goes where their films pull most. One whose films
+    no group rents has no taste.
     """
     popular = history.groupBy("film_id").count().orderBy(F.desc("count"), "film_id")
     seeds = [row.film_id for row in popular.limit(TASTE_GROUPS).collect()]
@@ -79,7 +78,7 @@ def _taste_groups(history: DataFrame) -> DataFrame:
     totals = F.array(*map(F.sum, groups))
     strongest = F.array_position(totals, F.array_max(totals))
     return (
-        history.join(renters.select("film_id", *map(pull, groups, sizes)), "film_id")
+        history.join(renters.select("film_id", *map(pull, groups, sizes)), "film_id", "left")
         .groupBy("customer_id", "store_id")
         .agg(strongest.alias("taste"), F.count("*").alias("seen"))
     )

@@ -74,6 +74,16 @@ def test_late_probabilities_ignore_what_happened_after_the_cutoff(spark, awkward
     assert all(0 < probability < 1 for _, probability in rows(scores[0]))
 
 
+def test_every_new_loan_is_scored_beside_its_true_outcome(spark, awkward_dir):
+    statement = """
+        SELECT rental_id, return_date > rental_date + to_days(rental_duration)
+        FROM rental JOIN inventory USING (inventory_id) JOIN film USING (film_id)
+        WHERE rental_date >= '2022-06-01'
+    """
+    outcomes = jobs.predict_late_returns(spark, awkward_dir).drop("late_probability")
+    assert_same_rows(outcomes, rows(run_sql(statement, awkward_dir)))
+
+
 def test_a_loan_is_scored_without_any_history(spark, make_data):
     data = make_data(film=[{}], inventory=[{}], rental=[{"rental_date": "2022-06-01"}])
     assert rows(jobs.predict_late_returns(spark, data)) == [(1, None, 0.5)]
@@ -96,6 +106,17 @@ def test_recommendations_run_out_only_with_the_catalogue(spark, awkward_dir, as_
     assert recommended_lists(spark, awkward_dir)
 
 
+def test_customers_who_share_no_film_with_anyone_get_recommendations_too(spark, make_data):
+    ids = range(1, 41)
+    data = make_data(
+        customer_account=[{} for _ in ids],
+        film=[{} for _ in ids],
+        inventory=table("film_id", *zip(ids)),
+        rental=table("customer_id inventory_id", *zip(ids, ids)),
+    )
+    assert recommended_lists(spark, data).keys() == set(ids)
+
+
 def test_recommendations_ignore_later_rentals(spark, awkward_dir):
     tables, before = read_tables(spark, awkward_dir), at("2022-07-01")
     blind = ChainMap({"rental": tables["rental"].where(F.col("rental_date") < before)}, tables)
@@ -158,6 +179,14 @@ def test_the_forecast_continues_a_trend_and_ignores_the_days_it_predicts(spark,
     assert_same_rows(forecast.drop("fdate"), [(1, 0, 11.0), (1, 50, 0.0), (2, 0, 0.0), (2, 0, 0.0)])
 
 
+@pytest.mark.parametrize(("loans", "monday"), [([], 0.0), (["2022-06-27"], 1.0)])
+def test_the_forecast_copes_with_a_history_too_short_for_a_trend(spark, make_data, loans, monday):
+    rentals = table("rental_date", *zip(loans))
+    data = make_data(lookup=[{"kind": "store"}], inventory=[{}], rental=rentals)
+    forecast = jobs.forecast_store_demand(spark, data, days=2).select("forecast")
+    assert_same_rows(forecast, [(monday,), (0.0,)])
+
+
 def test_suggestions_are_mostly_right_for_held_out_films(spark, large_dir):
     statement = """
         SELECT film_id, list(name) FROM film_link l JOIN lookup c ON c.lookup_id = l.linked_id
@@ -170,18 +199,21 @@ def test_suggestions_are_mostly_right_for_held_out_films(spark, large_dir):
         assert suggestion is not None
         if role == "test":
             right.append(suggestion in labels[film])
-    assert np.mean(right) >= 0.55
+    assert np.mean(right) >= 0.75
 
 
 @pytest.mark.parametrize(
     ("title", "labelled", "expected"),
-    [("Vault", [1, 5], "Seen"), ("", [1, 5], "Seen"), ("Vault", [5], None)],
+    [("Vault", [1, 2, 3, 5], "Seen"), ("", [1, 5], "Seen"), ("Vault", [5], None)],
 )
 def test_only_labels_of_training_films_are_suggested(spark, make_data, title, labelled, expected):
     data = make_data(
         lookup=table("lookup_id kind name", (1, "category", "Seen"), (5, "category", "Held out")),
         film=[{"title": title}] * 5,
-        film_link=table("film_id kind linked_id", *[(n, "category", n) for n in labelled]),
+        film_link=[
+            {"film_id": film, "kind": "category", "linked_id": 5 if film == 5 else 1}
+            for film in labelled
+        ],
     )
     suggested = categories.suggest_categories(read_tables(spark, data))
     assert [row[2] for row in rows(suggested)] == [expected] * 5

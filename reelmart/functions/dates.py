@@ -84,7 +84,7 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 def whole_days(duration_micros: Column) -> Column:
     """A duration in days of 24 hours, dropping the incomplete day."""
-    return floor_div(duration_micros, MICROS_PER_DAY)
+    return F.call_function("div", duration_micros, F.lit(MICROS_PER_DAY))
 
 
 def overdue_micros(start: Column | str, end: Column | str, allowed_days: str) -> Column:

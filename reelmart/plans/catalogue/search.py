@@ -22,13 +22,22 @@ def search_terms(films: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> Da
     """
     text = F.concat_ws(" ", "title", "description")
     occurrences = (
-        films.select("film_id", F.posexplode(words(text)))
+        texts_by_film(films)
+        .select("film_id", F.posexplode(words(text)))
         .select("film_id", F.lower("col").alias("word"), (F.col("pos") + 1).alias("position"))
         .where(~F.col("word").isin(list(stop_words)))
     )
     return lexeme_positions(occurrences, stemmed=r"\A[a-z]+\z")
 
 
+def texts_by_film(films: DataFrame) -> DataFrame:
+    """Titles and descriptions, partitioned by film before they are cut into many more rows.
+
+    That spreads the cutting evenly, and later grouping by film then needs no shuffle of the words.
+    """
+    return films.select("film_id", "title", "description").repartition("film_id")
+
+
 def lexeme_positions(occurrences: DataFrame, stemmed: str) -> DataFrame:
     """Turn rows of `film_id`, `word` and `position` into each film's positions by lexeme.
 

@@ -8,7 +8,7 @@ with a path or query are not told apart, and give their host and words instead.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.plans.catalogue.search import lexeme_positions
+from reelmart.plans.catalogue.search import lexeme_positions, texts_by_film
 
 # PostgreSQL's English stop words, in alphabetical order.
 STOP_WORDS = """
@@ -47,7 +47,8 @@ def with_database_fulltext(films: DataFrame) -> DataFrame:
     """The films with `fulltext` derived afresh from title and description."""
     tokens = F.concat(_tokens(F.col("title")), _tokens(F.coalesce("description", F.lit(""))))
     occurrences = (
-        films.select("film_id", F.posexplode(tokens).alias("index", "word"))
+        texts_by_film(films)
+        .select("film_id", F.posexplode(tokens).alias("index", "word"))
         .where(~F.col("word").isin(STOP_WORDS))
         .withColumn("position", F.least(F.col("index") + 1, F.lit(MAX_POSITION)))
     )

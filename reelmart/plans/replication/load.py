@@ -99,21 +99,24 @@ def _screened_payments(payments: DataFrame, first_day: date, last_day: date) ->
     key = list(PAYMENT.primary_key)
     outside = F.when(~on_days("payment_date", first_day, last_day), "payment_date is out of range")
     payments = payments.withColumn("reason", F.coalesce("reason", outside))
-    valid = payments.where(F.isnull("reason"))
-    shared = materialize(valid.groupBy(key).count().where(F.col("count") > 1).select(key))
+    is_valid = F.isnull("reason")
+    counts = payments.where(is_valid).groupBy(key).agg(F.count("*").alias("holders"))
+    payments = payments.join(materialize(counts.where(F.col("holders") > 1)), key, "left")
+    is_plain = is_valid & F.isnull("holders")
+    doubtful = materialize(payments.where(~is_plain))
 
     is_first = F.row_number().over(Window.partitionBy(key).orderBy(PAYMENT.columns)) == 1
-    versions = valid.join(shared, key, "left_semi").groupBy(PAYMENT.columns).count()
+    versions = doubtful.where(is_valid).groupBy(PAYMENT.columns).count()
     versions = versions.withColumn("loads", is_first)
     surplus = repeated(versions, F.col("count") - F.col("loads").cast("long"), "copy")
     return union_all(
         [
-            payments.where(F.isnotnull("reason")),
-            valid.join(shared, key, "left_anti"),
+            payments.where(is_plain).drop("reason"),
             versions.where("loads"),
             surplus.withColumn("reason", F.lit("key is taken")),
+            doubtful.where(~is_valid),
         ]
-    ).select(*payments.columns)
+    ).select(*PAYMENT.columns, "reason")
 
 
 def _refused(name: str, screened: DataFrame) -> DataFrame:

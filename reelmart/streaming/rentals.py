@@ -108,11 +108,11 @@ class CounterPaymentFeed(TableFeed):
     def apply(self, batch: Batch, revision: Revision) -> None:
         named, is_payment = batch.only("rental_id"), F.isnotnull("payment_id")
         listed = self.matches.find(named).withColumn("was_unpaid", ~is_payment)
+        loans = union_all([listed, batch.rows.where(~is_payment)]).groupBy(self._LOAN)
+        loans = loans.agg(F.bool_or("was_unpaid").alias("was_unpaid"))
         waiting = self.waiting.find(named).withColumn("was_waiting", F.lit(True))
-        loans = union_all([listed, batch.rows.where(~is_payment)])
         payments = union_all([waiting, batch.rows.where(is_payment)]).select(waiting.columns)
-        paired = join_totals(payments, loans.select(self._LOAN).distinct(), ["rental_id"], "left")
-        with cached(paired):
+        with cached(loans), cached(join_totals(payments, loans, ["rental_id"], "left")) as paired:
             writes = [
                 partial(self.matches.upsert, revision, self._match_changes(loans, paired)),
                 partial(self.waiting.upsert, revision, self._waiting_changes(paired)),
@@ -125,15 +125,13 @@ class CounterPaymentFeed(TableFeed):
     def _match_changes(self, loans: DataFrame, paired: DataFrame) -> DataFrame:
         """The matches, null rows for new unpaid loans, and the removal of those now paid."""
         delay = micros_between("rental_date", "payment_date")
-        matched = paired.where(delay.between(0, micros(self.within))).drop("was_waiting")
-        null_rows = (
-            union_all([loans, matched])
-            .groupBy(self._LOAN)
-            .agg(F.count("payment_id").alias("matches"), F.count_if("was_unpaid").alias("stored"))
-            .withColumn(REMOVED, F.col("matches") > 0)
-            .where(F.col(REMOVED) == (F.col("stored") > 0))
-        )
-        return union_all([matched.distinct(), null_rows.drop("matches", "stored")])
+        matched = paired.where(delay.between(0, micros(self.within)))
+        paid = matched.select("rental_id", F.lit(True).alias(REMOVED)).distinct()
+        now_paid = F.col("was_unpaid") & F.col(REMOVED)
+        new_and_unpaid = F.isnull("was_unpaid") & F.isnull(REMOVED)
+        null_rows = loans.join(paid, "rental_id", "left").where(now_paid | new_and_unpaid)
+        null_rows = null_rows.drop("was_unpaid")
+        return union_all([matched.select(*self._LOAN, *self._PAYMENT).distinct(), null_rows])
 
     def _waiting_changes(self, paired: DataFrame) -> DataFrame:
         """New payments whose loan is unknown, and the removal of those whose loan has come."""

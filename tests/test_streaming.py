@@ -107,6 +107,8 @@ def test_loans_and_payments_match_whichever_comes_first(rehearse):
     assert rows(stream.run().select("rental_id", "payment_id")) == [(1, None)]
     stream.deliver(rental=[{"rental_id": 2}], payment=table("payment_id rental_id", (10, 1)))
     assert_same_rows(stream.run().select("rental_id", "payment_id"), [(1, 10), (2, 20)])
+    stream.deliver(payment=table("payment_id rental_id payment_date", (30, 1, "2022-02-01")))
+    assert_same_rows(stream.run().select("rental_id", "payment_id"), [(1, 10), (2, 20)])
 
 
 def test_tables_without_their_saved_progress_are_not_fed(spark, rehearse):

@@ -27,10 +27,10 @@ PAYMENT_COLUMNS = [
 ]
 
 
-def fact_rental(tables: Tables, *also: str) -> DataFrame:
-    """Every rental with the film of its copy, and with the further rental columns in `also`."""
+def fact_rental(tables: Tables) -> DataFrame:
+    """Every rental with the film of its copy."""
     copies = tables["inventory"].select("inventory_id", "film_id")
-    return tables["rental"].join(copies, "inventory_id", "left").select(*RENTAL_COLUMNS, *also)
+    return tables["rental"].join(copies, "inventory_id", "left").select(*RENTAL_COLUMNS)
 
 
 def fact_payment(tables: Tables) -> DataFrame:

@@ -1,10 +1,12 @@
 """Merging later extracts into stored warehouse tables instead of rebuilding them.
 
-Each merge stores the starting table if the folder has none yet, writes only what the delivery
-touches, and commits it together with the quarantine. A merge that is run again changes nothing.
+Each merge stores the starting table unless a resumable build or an earlier merge has, writes only
+what the delivery touches, and commits that together with the quarantine. A merge that is run again
+changes nothing.
 """
 
 from collections import ChainMap
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +23,8 @@ from reelmart.plans.warehouse.facts import (
     with_rented_copy,
 )
 from reelmart.schema import CUSTOMER, PAYMENT, RENTAL
+from reelmart.session import run_together
 from reelmart.sources.extracts import sound_rows
-from reelmart.sources.keyed import KeyedTable
 from reelmart.sources.tables import Tables
 from reelmart.sources.versioned import VersionedFolder
 
@@ -30,41 +32,54 @@ from reelmart.sources.versioned import VersionedFolder
 def merge_rentals(warehouse: VersionedFolder, tables: Tables, lines: DataFrame) -> DataFrame:
     """Insert new loans and replace those of which the delivery has a strictly later version.
 
-    The stored fact keeps each row's `last_update`, so that a stale line in a later delivery cannot
-    undo this one.
+    The fact has no `last_update`. That of merged rows is kept in a table beside it, so that a stale
+    line in a later delivery cannot undo this one.
     """
-    start = fact_rental(tables, "last_update")
-    fact = KeyedTable.open(warehouse, "fact_rental", RENTAL.primary_key, start)
+    name, edits, key = "fact_rental", "rental_edit", RENTAL.primary_key
+    original = tables["rental"].select("rental_id", "last_update")
+    warehouse.create_if_absent(name, fact_rental(tables))
+    warehouse.create_if_absent(edits, original.schema)
+
     with measured(parse_delivery(lines, RENTAL)) as batch, warehouse.revise() as revision:
-        stored = fact.find(batch.only("rental_id"))
-        stored = stored.select("rental_id", F.col("last_update").alias("stored_update"))
+        sent = batch.only("rental_id")
+        known = sent(original).unionByName(warehouse.find(edits, sent)).groupBy("rental_id")
         winners = (
-            latest(sound_rows(batch.rows), RENTAL.primary_key, ["last_update", "line_id"])
-            .join(batch.small(stored), "rental_id", "left")
-            .where(F.isnull("stored_update") | (F.col("last_update") > F.col("stored_update")))
+            latest(sound_rows(batch.rows), key, ["last_update", "line_id"])
+            .join(known.agg(F.max("last_update").alias("known_update")), "rental_id", "left")
+            .where(F.isnull("known_update") | (F.col("last_update") > F.col("known_update")))
         )
         copies = batch.small(tables["inventory"].transform(batch.only("inventory_id")))
-        fact.upsert(revision, fact_rental({"rental": winners, "inventory": copies}, "last_update"))
-        quarantine(revision, batch)
-    return fact.read().drop("last_update")
+        facts = fact_rental({"rental": winners, "inventory": copies})
+        writes = [
+            partial(revision.upsert, name, facts, key),
+            partial(revision.upsert, edits, winners.select(original.columns), key),
+            partial(quarantine, revision, batch),
+        ]
+        run_together(warehouse.spark, writes)
+    return warehouse.read(name)
 
 
 def merge_customers(warehouse: VersionedFolder, tables: Tables, lines: DataFrame) -> DataFrame:
     """Insert or replace each delivered customer, looking up their address afresh."""
-    key = CUSTOMER.primary_key
-    dimension = KeyedTable.open(warehouse, "dim_customer", key, dim_customer(tables))
+    name, key = "dim_customer", CUSTOMER.primary_key
+    warehouse.create_if_absent(name, dim_customer(tables))
+
     with measured(parse_delivery(lines, CUSTOMER)) as batch, warehouse.revise() as revision:
         winners = latest(sound_rows(batch.rows), key, ["last_update", "line_id"])
         homes = tables["address"].transform(batch.only("address_id"))
         changed = dim_customer(ChainMap({"customer": winners, "address": homes}, tables))
-        dimension.upsert(revision, changed)
+        revision.upsert(name, changed, key)
         quarantine(revision, batch)
-    return dimension.read()
+    return warehouse.read(name)
 
 
 def merge_payments(warehouse: VersionedFolder, tables: Tables, lines: DataFrame) -> DataFrame:
-    """Insert late payments and replace corrected ones, rewriting only the months they lie in."""
-    name, key, month = "fact_payment", list(PAYMENT.primary_key), utc_month_label("payment_date")
+    """Insert late payments and replace corrected ones, rewriting only the months they lie in.
+
+    The table is not the build's `fact_payment`: it is divided by month, and holds each key once.
+    """
+    name, key = "fact_payment_by_month", list(PAYMENT.primary_key)
+    month = utc_month_label("payment_date")
     columns, part = [*PAYMENT_COLUMNS, month.alias("payment_month")], F.col("payment_month")
     start = fact_payment(ChainMap({"payment": tables["payment"].distinct()}, tables))
     warehouse.create_if_absent(name, start.select(columns), part)

@@ -75,14 +75,14 @@ def write_extract(rows: DataFrame, table_name: str, folder: str) -> None:
 
 
 class ExtractFolder:
-    """A plain folder of extracts, or the current extracts in a replication's output folder."""
+    """A plain folder of extracts, or the current set `name` in a replication's output folder."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, name: str = EXTRACTS):
         versions = VersionedFolder(spark, path)
         self._spark = spark
-        self.path = versions.locations(EXTRACTS)[0] if EXTRACTS in versions else path
+        self.path = versions.locations(name)[0] if name in versions else path
         self._present = folders.children(spark, self.path)
-        self._listed = versions.notes.get(EXTRACTS)
+        self._listed = versions.notes.get(name)
 
     def file_names(self, table_name: str) -> list[str]:
         """A table's extracts. Fails if one is missing.

@@ -10,25 +10,37 @@ up each table:
 
 A job that stops midway leaves the previous version in force. One job at a time may write to a
 folder. Nothing is ever removed; `unused_folders` tells a retention job what it may remove.
+
+Upserts that are spread over all customers or copies would touch every file of a table. So they get
+subfolders of their own, reads lay them over the settled rows, and now and then they are folded in.
 """
 
 import copy
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelmart.operators.joins import without_keys
+from reelmart.operators.rows import union_all
+from reelmart.operators.versions import latest
 from reelmart.session import run_together
 from reelmart.sources import folders
 from reelmart.sources.tables import LazyTables, Tables
 
+# An upserted row in which this column is true deletes its key.
+REMOVED = "removed"
+UPSERTS_PER_FOLD = 16
+
 _PART = "part"
 _UNDIVIDED = ""
+_UPSERT = "upsert_number"
 
 
 class NotPublishedError(LookupError):
@@ -53,23 +65,37 @@ class Version:
         return self.contents["notes"]
 
     def parts(self, name: str) -> list[str]:
-        """The parts, such as months, into which a table is divided."""
+        """The parts, such as months, in which a table has settled rows."""
         return sorted(self._entry(name)["parts"])
 
     def locations(self, name: str, parts: Iterable[str] | None = None) -> list[str]:
-        """The folders that hold a table, or only those of the given parts."""
+        """The folders that hold a table's settled rows, or only those of the given parts."""
         stored = self._entry(name)["parts"]
         chosen = stored if parts is None else sorted(stored.keys() & set(parts))
         return [f"{self.root}/{folder}" for part in chosen for folder in stored[part]]
 
-    def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
+    def read(self, name: str, parts: Sequence[str] | None = None) -> DataFrame:
         """A Parquet table. Given `parts`, the files of other parts are not even listed."""
-        schema = T.StructType.fromJson(self._entry(name)["schema"])
-        locations = self.locations(name, parts)
-        if not locations:
-            row = F.lit(None).cast(schema.toNullable()).alias("row")
-            return self.spark.range(0).limit(0).select(row).select("row.*")
-        return self.spark.read.schema(schema).parquet(*locations)
+        settled, upserts = self._settled(name, parts), self._upserts(name, parts)
+        if upserts is None:
+            return settled
+        unchanged = without_keys(settled, upserts.select(self._entry(name)["keys"]))
+        return unchanged.unionByName(self._net(name, upserts))
+
+    def find(
+        self,
+        name: str,
+        narrow: Callable[[DataFrame], DataFrame],
+        parts: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """The rows that `narrow` picks by key columns, before anything is shuffled.
+
+        `parts` names the settled parts outside which it would pick nothing.
+        """
+        settled, upserts = self._settled(name, parts), self._upserts(name)
+        if upserts is None:
+            return narrow(settled)
+        return self._net(name, narrow(union_all([settled, upserts])))
 
     def tables(self) -> Tables:
         return LazyTables(self.contents["tables"], self.read)
@@ -79,6 +105,31 @@ class Version:
             raise NotPublishedError(f"{self.root} holds no complete version of {name}")
         return self.contents["tables"][name]
 
+    def _schema(self, name: str) -> T.StructType:
+        if "schema" not in self._entry(name):
+            raise ValueError(f"{name} in {self.root} is not a Parquet table")
+        return T.StructType.fromJson(self._entry(name)["schema"])
+
+    def _settled(self, name: str, parts: Sequence[str] | None) -> DataFrame:
+        schema, locations = self._schema(name), self.locations(name, parts)
+        if locations:
+            return self.spark.read.schema(schema).parquet(*locations)
+        row = F.lit(None).cast(schema.toNullable()).alias("row")
+        return self.spark.range(0).limit(0).select(row).select("row.*")
+
+    def _upserts(self, name: str, parts: Sequence[str] | None = None) -> DataFrame | None:
+        locations = [f"{self.root}/{folder}" for folder in self._entry(name)["upserts"]]
+        if not locations:
+            return None
+        marks = T.StructType.fromDDL(f"{REMOVED} boolean, {_UPSERT} int, {_PART} string")
+        schema = T.StructType([*self._schema(name), *marks])
+        upserts = self.spark.read.schema(schema).parquet(*locations)
+        return upserts if parts is None else upserts.where(F.col(_PART).isin(list(parts)))
+
+    def _net(self, name: str, versions: DataFrame) -> DataFrame:
+        current = latest(versions, self._entry(name)["keys"], [_UPSERT])
+        return current.where(~F.col(REMOVED).eqNullSafe(True)).select(self._schema(name).names)
+
 
 class Revision(Version):
     """The next version while it is being written. Reading it shows the writes made so far.
@@ -87,13 +138,15 @@ class Revision(Version):
     """
 
     def clear(self, name: str, schema: T.StructType) -> None:
-        self.contents["tables"][name] = {"schema": schema.jsonValue(), "parts": {}}
+        self.contents["tables"][name] = {"schema": schema.jsonValue(), "parts": {}, "upserts": []}
 
     def replace(self, name: str, rows: DataFrame, part: Column | None = None) -> None:
         self.clear(name, rows.schema)
         self.append(name, rows, part)
 
-    def replace_parts(self, name: str, rows: DataFrame, part: Column, parts: Iterable[str]) -> None:
+    def replace_parts(
+        self, name: str, rows: DataFrame, part: Column | None, parts: Iterable[str]
+    ) -> None:
         """Put `rows` in place of the given parts, leaving the files of all others untouched."""
         for replaced in parts:
             self._entry(name)["parts"].pop(replaced, None)
@@ -112,12 +165,34 @@ class Revision(Version):
         for value in folders.partition_values(self.spark, path, _PART):
             stored.setdefault(value, []).append(f"{folder}/{_PART}={value}")
 
+    def upsert(
+        self, name: str, rows: DataFrame, keys: Sequence[str], part: Column | None = None
+    ) -> DataFrame:
+        """Insert, replace or delete rows, one per key, and return them as they were written.
+
+        The cost follows their number, not the table's size. The `part` of a divided table must
+        depend on the key alone. Don't mix upserts with `append` or `replace_parts` on one table.
+        """
+        if len(self._entry(name)["upserts"]) >= UPSERTS_PER_FOLD:
+            self._fold_upserts(name, part)
+        entry, folder = self._entry(name), self._new_folder(name)
+        marks = {_UPSERT: len(entry["upserts"]), _PART: _UNDIVIDED if part is None else part}
+        marked = rows.withColumns({mark: F.lit(value) for mark, value in marks.items()})
+        marked.write.parquet(f"{self.root}/{folder}")
+        entry.update(keys=list(keys), upserts=[*entry["upserts"], folder])
+        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
+
     def replace_files(self, name: str) -> str:
         """The path at which to write the next version of something that is not Parquet."""
         folder = self._new_folder(name)
         self.contents["tables"][name] = {"parts": {_UNDIVIDED: [folder]}}
         return f"{self.root}/{folder}"
 
+    def _fold_upserts(self, name: str, part: Column | None) -> None:
+        [touched] = self._upserts(name).select(F.collect_set(_PART)).first()
+        self.replace_parts(name, self.read(name, touched), part, touched)
+        self._entry(name)["upserts"] = []
+
     def _new_folder(self, name: str) -> str:
         return f"{name}/v{self.version}-{uuid.uuid4().hex[:8]}"
 
@@ -156,23 +231,25 @@ class VersionedFolder(Version):
         self, name: str, start: DataFrame | T.StructType, part: Column | None = None
     ) -> None:
         """Start a table with rows, or empty with a schema, unless an earlier run did."""
+        is_schema = isinstance(start, T.StructType)
         if name in self:
+            if self._schema(name).names != (start.names if is_schema else start.columns):
+                raise ValueError(f"{self.root} already holds a {name} with other columns")
             return
         with self.revise() as revision:
-            if isinstance(start, T.StructType):
+            if is_schema:
                 revision.clear(name, start)
             else:
                 revision.replace(name, start, part)
 
     def unused_folders(self) -> list[str]:
-        """Folders left by older versions and failed writes that no current table needs."""
+        """Folders left by older versions and failed writes. Ask while no job is writing."""
         unused = []
-        for name in self.contents["tables"]:
-            in_use = self.locations(name)
-            for child in folders.children(self.spark, f"{self.root}/{name}"):
-                folder = f"{self.root}/{name}/{child}"
-                if not any(location.startswith(folder) for location in in_use):
-                    unused.append(folder)
+        for name, entry in self.contents["tables"].items():
+            in_use = [*chain.from_iterable(entry["parts"].values()), *entry.get("upserts", [])]
+            needed = {folder.split("/")[1] for folder in in_use}
+            present = folders.children(self.spark, f"{self.root}/{name}")
+            unused += [f"{self.root}/{name}/{child}" for child in present if child not in needed]
         return unused
 
     def _file(self, version: int) -> str:

@@ -8,7 +8,6 @@ from reelmart.operators.rows import without_layout
 from reelmart.plans.maintenance.requests import of_kind
 from reelmart.plans.maintenance.updates import apply_changes, net_changes
 from reelmart.schema import CUSTOMER
-from reelmart.sources.keyed import KeyedTable
 from reelmart.sources.versioned import Revision, VersionedFolder
 from reelmart.streaming.feed import TableFeed
 
@@ -23,17 +22,13 @@ class CustomerReplicaFeed(TableFeed):
     output_mode = "update"
 
     def __init__(self, folder: VersionedFolder, customers: DataFrame):
-        super().__init__(folder)
-        self.replica = KeyedTable.open(folder, "customer", CUSTOMER.primary_key, customers)
+        super().__init__(folder, "customer", customers)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Spark 4.1 fails to cache a batch that still carries the sort order of its aggregation.
         return without_layout(net_changes(of_kind(stream, "update"), CUSTOMER))
 
     def apply(self, batch: Batch, revision: Revision) -> None:
-        edited = self.replica.find(batch.only("customer_id"))
+        edited = self.folder.find(self.name, batch.only("customer_id"))
         updated = apply_changes(edited, batch.rows, CUSTOMER, stamp=F.col("last_changed"))
-        self.replica.upsert(revision, updated)
-
-    def result(self) -> DataFrame:
-        return self.replica.read()
+        revision.upsert(self.name, updated, CUSTOMER.primary_key)

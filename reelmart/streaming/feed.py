@@ -8,6 +8,7 @@ it. The others aggregate in Spark's state store, with one row of state per row o
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.operators.batches import Batch, measured
@@ -38,8 +39,11 @@ class TableFeed(ABC):
 
     output_mode = "append"
 
-    def __init__(self, folder: VersionedFolder):
+    def __init__(self, folder: VersionedFolder, name: str, start: DataFrame | T.StructType):
+        """`name` is the table that the feed keeps current, and `start` its first rows or schema."""
         self.folder = folder
+        self.name = name
+        folder.create_if_absent(name, start)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming steps whose output makes up the batches."""
@@ -53,10 +57,6 @@ class TableFeed(ABC):
     def apply(self, batch: Batch, revision: Revision) -> None:
         """Write what a batch changes. `folder` shows the tables as they were before it."""
 
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The table that the feed keeps current, as stored."""
-
     def start(self, stream: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
         """Resume from saved progress. Without `every_seconds`, stop when the inbox is done."""
         progress = f"{self.folder.root}/_progress"
@@ -70,9 +70,9 @@ class TableFeed(ABC):
         return writer.foreachBatch(self._commit).start(checkpointLocation=progress)
 
     def run(self, stream: DataFrame, every_seconds: int | None = None) -> DataFrame:
-        """Start, wait for the end, and return the result."""
+        """Start, wait for the end, and return the stored table."""
         self.start(stream, every_seconds).awaitTermination()
-        return self.result()
+        return self.folder.read(self.name)
 
     def _commit(self, rows: DataFrame, number: int) -> None:
         # Even a replayed batch is measured: reading it in full is what saves aggregation state.

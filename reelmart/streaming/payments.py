@@ -16,9 +16,8 @@ from reelmart.plans.warehouse.facts import PAYMENT_COLUMNS, fact_payment, with_r
 from reelmart.schema import PAYMENT, TEXT
 from reelmart.session import run_together
 from reelmart.sources.extracts import sound_rows
-from reelmart.sources.keyed import REMOVED, KeyedTable
 from reelmart.sources.tables import Tables
-from reelmart.sources.versioned import Revision, VersionedFolder
+from reelmart.sources.versioned import REMOVED, Revision, VersionedFolder
 from reelmart.streaming.feed import TableFeed
 
 # A month that has been appended to this often is written again in one piece.
@@ -28,17 +27,9 @@ MAX_APPENDS_PER_MONTH = 64
 class MonthlyFeed(TableFeed):
     """A feed whose table is divided by the month of `payment_date`."""
 
-    def __init__(self, folder: VersionedFolder, name: str, schema: T.StructType):
-        super().__init__(folder)
-        self.name = name
-        folder.create_if_absent(name, schema)
-
     def month(self) -> Column:
         return utc_month_label("payment_date")
 
-    def result(self) -> DataFrame:
-        return self.folder.read(self.name)
-
     def unseen(self, payments: DataFrame, batch: Batch, keys: Sequence[str]) -> DataFrame:
         """A batch's distinct payments whose keys are not stored. Stored rows are only scanned."""
         seen = self.folder.read(self.name, batch.months).select(*keys).transform(batch.only(*keys))
@@ -112,14 +103,15 @@ class RewardsFeed(TableFeed):
     """Keeps the customers who earn each month's reward. A refund can take a customer off again."""
 
     output_mode = "update"
+    _SCHEMA = """
+        customer_id bigint, payment_month string, email string,
+        payments bigint, total_amount decimal(18,2)
+    """
 
     def __init__(self, folder: VersionedFolder, tables: Tables, thresholds: Thresholds):
-        super().__init__(folder)
-        self.customers = tables["customer"].select("customer_id", "email")
+        super().__init__(folder, "reward", T.StructType.fromDDL(self._SCHEMA))
+        self.customers = tables["customer"]
         self.thresholds = thresholds
-        keys = ["customer_id", "payment_month"]
-        schema = self._with_email(self.prepare(tables["payment"])).schema
-        self.rewards = KeyedTable.open(folder, "reward", keys, schema, F.col("payment_month"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # The count never falls, so a customer who has not passed it was never listed.
@@ -127,13 +119,13 @@ class RewardsFeed(TableFeed):
         return monthly.agg(*spending()).where(self.thresholds.pays_often())
 
     def apply(self, batch: Batch, revision: Revision) -> None:
-        changed = self._with_email(batch.small(batch.rows))
-        self.rewards.upsert(revision, changed.withColumn(REMOVED, ~self.thresholds.pays_much()))
-
-    def result(self) -> DataFrame:
-        return self.rewards.read()
-
-    def _with_email(self, totals: DataFrame) -> DataFrame:
-        month = month_label("month").alias("payment_month")
-        listed = self.customers.join(totals, "customer_id")
-        return listed.select("customer_id", month, "email", "payments", "total_amount")
+        changed = self.customers.join(batch.small(batch.rows), "customer_id").select(
+            "customer_id",
+            month_label("month").alias("payment_month"),
+            "email",
+            "payments",
+            "total_amount",
+            (~self.thresholds.pays_much()).alias(REMOVED),
+        )
+        keys = ["customer_id", "payment_month"]
+        revision.upsert(self.name, changed, keys, part=F.col("payment_month"))

@@ -1,13 +1,13 @@
 """Tables that follow the stream of loans."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelmart.functions.dates import micros, micros_between, utc_month_label
+from reelmart.functions.dates import micros, micros_between, midnight, utc_month_label
 from reelmart.operators.batches import Batch
 from reelmart.operators.intervals import merge_spans
 from reelmart.operators.joins import join_totals, only_keys
@@ -17,9 +17,8 @@ from reelmart.plans.stock.availability import open_rentals, stock_status
 from reelmart.schema import PAYMENT, RENTAL
 from reelmart.session import run_together
 from reelmart.sources.extracts import sound_rows
-from reelmart.sources.keyed import REMOVED, KeyedTable
 from reelmart.sources.tables import Tables
-from reelmart.sources.versioned import Revision, VersionedFolder
+from reelmart.sources.versioned import REMOVED, Revision, VersionedFolder
 from reelmart.streaming.feed import TableFeed
 
 
@@ -31,36 +30,33 @@ class StockStatusFeed(TableFeed):
     loans name now or named before.
     """
 
+    _LOANS = "tracked_loan"
     _KEY = ["rental_id", "inventory_id"]
     # The first two decide which version of a loan is the current one.
     _DETAILS = ["last_update", "line_id", "customer_id", "rental_date", "return_date"]
 
     def __init__(self, folder: VersionedFolder, tables: Tables):
-        super().__init__(folder)
         self.copies = tables["inventory"].select("inventory_id")
         # The greatest possible line id lets the starting row win a tie.
         original = tables["rental"].withColumn("line_id", F.lit(2**63 - 1))
         self.original = original.select(*self._KEY, *self._DETAILS)
-        status = stock_status(self.copies, original)
-        self.loans = KeyedTable.open(folder, "tracked_loan", self._KEY, open_rentals(self.original))
-        self.status = KeyedTable.open(folder, "stock_status", ["inventory_id"], status)
+        super().__init__(folder, "stock_status", stock_status(self.copies, original))
+        folder.create_if_absent(self._LOANS, open_rentals(self.original))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return sound_rows(parse_delivery(stream, RENTAL)).select(*self._KEY, *self._DETAILS)
 
     def apply(self, batch: Batch, revision: Revision) -> None:
-        changed = self.loans.upsert(revision, self._loan_changes(batch))
+        changed = revision.upsert(self._LOANS, self._loan_changes(batch), self._KEY)
         touched = only_keys(changed.select("inventory_id"), 2 * batch.size)
-        loans = self.loans.as_in(revision).find(touched)
-        self.status.upsert(revision, stock_status(touched(self.copies), loans))
-
-    def result(self) -> DataFrame:
-        return self.status.read()
+        status = stock_status(touched(self.copies), revision.find(self._LOANS, touched))
+        revision.upsert(self.name, status, ["inventory_id"])
 
     def _loan_changes(self, batch: Batch) -> DataFrame:
         """Each sent loan's current version, and its removal from a copy that it no longer names."""
         sent = batch.only("rental_id")
-        tracked = self.loans.find(sent).withColumn("former_copy", F.col("inventory_id"))
+        tracked = self.folder.find(self._LOANS, sent)
+        tracked = tracked.withColumn("former_copy", F.col("inventory_id"))
         copy, former = F.col("current.inventory_id"), F.col("former_copy")
         places = one_row_each(
             record(inventory_id=copy, removed=False), record(inventory_id=former, removed=True)
@@ -88,18 +84,17 @@ class CounterPaymentFeed(TableFeed):
     The stream is the union of both inputs, as `combine` makes it.
     """
 
+    _WAITING = "waiting_payment"
+    _KEY = ["rental_id", "payment_id", "payment_date"]
     _LOAN = ["rental_id", "rental_date", "customer_id"]
     _PAYMENT = ["payment_id", "payment_date", "amount"]
 
     def __init__(self, folder: VersionedFolder, within: timedelta):
-        super().__init__(folder)
+        loan = [RENTAL.schema[name] for name in self._LOAN]
+        payment = [PAYMENT.schema[name] for name in self._PAYMENT]
+        super().__init__(folder, "counter_payment", T.StructType([*loan, *payment]))
+        folder.create_if_absent(self._WAITING, T.StructType([RENTAL.schema["rental_id"], *payment]))
         self.within = within
-        keys = ["rental_id", "payment_id", "payment_date"]
-        match = [RENTAL.schema[name] for name in self._LOAN]
-        match += [PAYMENT.schema[name] for name in self._PAYMENT]
-        payment = [PAYMENT.schema[name] for name in ("rental_id", *self._PAYMENT)]
-        self.matches = KeyedTable.open(folder, "counter_payment", keys, T.StructType(match))
-        self.waiting = KeyedTable.open(folder, "waiting_payment", keys, T.StructType(payment))
 
     @classmethod
     def combine(cls, rentals: DataFrame, payments: DataFrame) -> DataFrame:
@@ -107,21 +102,18 @@ class CounterPaymentFeed(TableFeed):
 
     def apply(self, batch: Batch, revision: Revision) -> None:
         named, is_payment = batch.only("rental_id"), F.isnotnull("payment_id")
-        listed = self.matches.find(named).withColumn("was_unpaid", ~is_payment)
+        listed = self.folder.find(self.name, named).withColumn("was_unpaid", ~is_payment)
         loans = union_all([listed, batch.rows.where(~is_payment)]).groupBy(self._LOAN)
         loans = loans.agg(F.bool_or("was_unpaid").alias("was_unpaid"))
-        waiting = self.waiting.find(named).withColumn("was_waiting", F.lit(True))
+        waiting = self.folder.find(self._WAITING, named).withColumn("was_waiting", F.lit(True))
         payments = union_all([waiting, batch.rows.where(is_payment)]).select(waiting.columns)
         with cached(loans), cached(join_totals(payments, loans, ["rental_id"], "left")) as paired:
             writes = [
-                partial(self.matches.upsert, revision, self._match_changes(loans, paired)),
-                partial(self.waiting.upsert, revision, self._waiting_changes(paired)),
+                partial(revision.upsert, self.name, self._match_changes(loans, paired), self._KEY),
+                partial(revision.upsert, self._WAITING, self._waiting_changes(paired), self._KEY),
             ]
             run_together(self.folder.spark, writes)
 
-    def result(self) -> DataFrame:
-        return self.matches.read()
-
     def _match_changes(self, loans: DataFrame, paired: DataFrame) -> DataFrame:
         """The matches, null rows for new unpaid loans, and the removal of those now paid."""
         delay = micros_between("rental_date", "payment_date")
@@ -151,10 +143,8 @@ class VisitFeed(TableFeed):
     _KEY = ["customer_id", "visit_end"]
 
     def __init__(self, folder: VersionedFolder, gap: timedelta):
-        super().__init__(folder)
+        super().__init__(folder, "visit", T.StructType.fromDDL(self._SCHEMA))
         self.gap = gap
-        schema, month = T.StructType.fromDDL(self._SCHEMA), utc_month_label("visit_end")
-        self.visits = KeyedTable.open(folder, "visit", self._KEY, schema, month)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(
@@ -168,16 +158,13 @@ class VisitFeed(TableFeed):
         return utc_month_label(F.timestamp_micros(F.unix_micros("visit_start") - micros(self.gap)))
 
     def apply(self, batch: Batch, revision: Revision) -> None:
-        visitors, first_month = batch.only("customer_id"), min(batch.months)
-        stored = self.visits.find(
-            lambda visits: visitors(visits.where(self.visits.part >= first_month)),
-            [month for month in self.folder.parts("visit") if month >= first_month],
-        )
+        visitors = batch.only("customer_id")
+        in_reach = F.col("visit_end") >= midnight(date.fromisoformat(f"{min(batch.months)}-01"))
+        months = [month for month in self.folder.parts(self.name) if month >= min(batch.months)]
+        stored = self.folder.find(self.name, lambda rows: visitors(rows.where(in_reach)), months)
         merged = merge_spans(stored.unionByName(batch.rows), *stored.columns, self.gap)
-        self.visits.upsert(revision, self._difference(stored, merged))
-
-    def result(self) -> DataFrame:
-        return self.visits.read()
+        changes = self._difference(stored, merged)
+        revision.upsert(self.name, changes, self._KEY, part=utc_month_label("visit_end"))
 
     def _difference(self, before: DataFrame, after: DataFrame) -> DataFrame:
         """The visits that are new or have grown, and the removal of those that were absorbed."""

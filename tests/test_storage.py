@@ -5,8 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelmart.sources import folders, keyed
-from reelmart.sources.keyed import KeyedTable
+from reelmart.sources import folders, versioned
 from reelmart.sources.published import read_csv, write_csv
 from reelmart.sources.versioned import NotPublishedError, VersionedFolder, output_folder
 from tests.compare import assert_same_rows
@@ -61,22 +60,43 @@ def test_replacing_parts_leaves_the_others_alone(spark, out_dir):
 
 
 @pytest.mark.parametrize("divided", [False, True])
-def test_a_keyed_table_follows_its_changes_across_folds(spark, out_dir, monkeypatch, divided):
-    monkeypatch.setattr(keyed, "FOLD_EVERY", 2)
-    folder = VersionedFolder(spark, out_dir)
+def test_a_table_follows_its_upserts_across_folds(spark, out_dir, monkeypatch, divided):
+    monkeypatch.setattr(versioned, "UPSERTS_PER_FOLD", 2)
+    folder, columns = VersionedFolder(spark, out_dir), "id int, value string"
     part = F.when(F.col("id") > 1, "high").otherwise("low") if divided else None
     expected = {None: "start", 1: "start", 2: "start"}
-    start = frame(spark, "id int, value string", expected.items())
-    stored = KeyedTable.open(folder, "items", ["id"], start, part)
+    folder.create_if_absent("items", frame(spark, columns, expected.items()), part)
     batches = [{1: "a", 3: "a"}, {3: None, None: "b"}, {2: None}, {None: None}, {2: "e", 9: None}]
     for batch in batches:
-        changes = frame(spark, "id int, value string", batch.items())
+        changes = frame(spark, columns, batch.items()).withColumn("removed", F.isnull("value"))
         with folder.revise() as revision:
-            stored.upsert(revision, changes.withColumn("removed", F.isnull("value")))
+            revision.upsert("items", changes, ["id"], part)
         expected = {key: value for key, value in (expected | batch).items() if value}
-        assert_same_rows(stored.read(), expected.items())
-        assert_same_rows(stored.find(lambda items: items), expected.items())
-        assert len(folder.locations("items_changes")) <= 2
+        assert_same_rows(VersionedFolder(spark, out_dir).read("items"), expected.items())
+        assert_same_rows(folder.find("items", lambda items: items), expected.items())
+
+    unused = tuple(f"file://{path}" for path in folder.unused_folders())
+    assert len(unused) >= 5
+    assert not any(file.startswith(unused) for file in folder.read("items").inputFiles())
+    if divided:
+        assert_same_rows(folder.read("items", ["low"]), [(1, "a")])
+
+
+def test_replacing_a_table_forgets_its_upserts(spark, out_dir):
+    folder = VersionedFolder(spark, out_dir)
+    folder.create_if_absent("numbers", spark.range(1))
+    with folder.revise() as revision:
+        revision.upsert("numbers", spark.range(5), ["id"])
+    assert folder.save("numbers", spark.range(2)).count() == 2
+
+
+def test_a_table_with_other_columns_is_not_taken_over(spark, out_dir):
+    folder = publish(spark, out_dir, spark.range(1))
+    with pytest.raises(ValueError, match="not a Parquet table"):
+        folder.create_if_absent("sample", spark.range(1))
+    folder.create_if_absent("numbers", spark.range(1))
+    with pytest.raises(ValueError, match="other columns"):
+        folder.create_if_absent("numbers", spark.range(1).toDF("number"))
 
 
 def test_csv_is_quoted_doubled_and_not_trimmed(spark, out_dir):

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from reelmart.cli import all_jobs
 from reelmart.plans.statements import statement_for
-from reelmart.sources import folders, keyed
+from reelmart.sources import folders, versioned
 from reelmart.sources.versioned import VersionedFolder
 from reelmart.streaming import jobs, payments
 from tests.awkward import Awkward
@@ -59,7 +59,7 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(
             raise OSError("stopped")
 
     monkeypatch.setattr(folders, "create_file", stop_at_second_batch)
-    monkeypatch.setattr(keyed, "FOLD_EVERY", 1)
+    monkeypatch.setattr(versioned, "UPSERTS_PER_FOLD", 1)
     monkeypatch.setattr(payments, "MAX_APPENDS_PER_MONTH", 2)
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="stopped"):

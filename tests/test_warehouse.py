@@ -133,6 +133,7 @@ def test_merging_a_delivery_again_changes_nothing(spark, awkward_dir, out_dir, m
 
 
 def test_a_stale_line_in_a_later_delivery_does_not_undo_a_merge(spark, make_data, out_dir):
+    jobs.resume_warehouse_build(spark, make_data(rental=[{}]), out_dir)
     for customer_id, edited in [(2, "2022-03-01"), (3, "2022-02-01")]:
         lines = table("file_name line", rental_line(1, customer_id, edited), *BAD_LINES)
         merged = jobs.merge_fact_rental(spark, make_data(rental=[{}], extract_line=lines), out_dir)
@@ -140,15 +141,18 @@ def test_a_stale_line_in_a_later_delivery_does_not_undo_a_merge(spark, make_data
 
 
 def test_months_without_incoming_payments_keep_their_files(spark, make_data, out_dir):
+    def january_files():
+        return VersionedFolder(spark, out_dir).locations("fact_payment_by_month", ["2022-01"])
+
     payments = table("payment_date", ("2022-01-15",), ("2022-02-15",))
     jobs.merge_late_payments(spark, make_data(payment=payments), out_dir)
-    january = VersionedFolder(spark, out_dir).locations("fact_payment", ["2022-01"])
+    before = january_files()
 
     correction = ("payment_p2022_01.csv", "2\t7\t1\t1\t1.00\t2022-02-15 01:00:00+01")
     data = make_data(payment=payments, extract_line=table("file_name line", correction, *BAD_LINES))
     merged = jobs.merge_late_payments(spark, data, out_dir)
     assert_same_rows(merged.select("payment_id", "customer_id"), [(1, 1), (2, 7)])
-    assert VersionedFolder(spark, out_dir).locations("fact_payment", ["2022-01"]) == january
+    assert before and january_files() == before
 
 
 def test_edits_that_cancel_within_one_instant_start_no_version(spark, make_data):

@@ -33,12 +33,18 @@ def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
 def only_keys(keys: DataFrame, at_most: int) -> Callable[[DataFrame], DataFrame]:
     """A step that narrows a table to `keys`, which are known to have `at_most` rows.
 
-    Few keys are broadcast, so that the table is scanned but not shuffled. Beyond that it is an
-    ordinary shuffled join.
+    Few keys are broadcast, so that the table is scanned but not shuffled. Beyond that it is a
+    shuffled join, and later steps must not count on its partitioning, or it could not be split.
     """
-    few = may_broadcast(keys.sparkSession, at_most)
-    wanted = F.broadcast(keys) if few else without_layout(keys.distinct())
-    return lambda rows: rows.join(wanted, keys.columns, "left_semi").select(*rows.columns)
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        if may_broadcast(keys.sparkSession, at_most):
+            found = rows.join(F.broadcast(keys), keys.columns, "left_semi")
+        else:
+            found = without_layout(join_crowded(rows, keys.distinct(), keys.columns, "left_semi"))
+        return found.select(*rows.columns)
+
+    return narrow
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -48,12 +54,12 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(unwanted, equal, "left_anti")
 
 
-def join_totals(
-    rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner"
+def join_crowded(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows, among which a key may be crowded, to an aggregate by the same keys.
+    """Join rows, among which a key may be crowded, to an aggregate or a join on the same keys.
 
     Adaptive execution splits a crowded key only if both sides of the join come straight from a
-    shuffle, and an aggregate that is already partitioned by the key would not be shuffled again.
+    shuffle, and a side that is already partitioned by the key would not be shuffled again.
     """
-    return rows.join(without_layout(totals), list(keys), how)
+    return rows.join(without_layout(per_key), list(keys), how)

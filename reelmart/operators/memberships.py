@@ -7,7 +7,7 @@ so values travel from members to groups and back, and the edges of a large group
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import join_totals
+from reelmart.operators.joins import join_crowded
 from reelmart.operators.rows import union_all
 from reelmart.sources.folders import materialize
 
@@ -19,7 +19,7 @@ LEVELS_PER_CUT = 32
 def with_group_size(memberships: DataFrame) -> DataFrame:
     """The memberships of groups with at least two members, with `group_size`."""
     sizes = memberships.groupBy("group").agg(F.count("*").alias("group_size"))
-    return join_totals(memberships, sizes.where(F.col("group_size") > 1), ["group"])
+    return join_crowded(memberships, sizes.where(F.col("group_size") > 1), ["group"])
 
 
 def distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     while not frontier.isEmpty():
         entered = memberships.join(frontier, "member", "left_semi")
         groups = entered.groupBy("group").agg(F.min("member").alias("via"))
-        reached = join_totals(memberships, groups, ["group"]).groupBy("member")
+        reached = join_crowded(memberships, groups, ["group"]).groupBy("member")
         seen = frontier.union(previous).select("member")
         fresh = reached.agg(F.min("via").alias("via")).join(seen, "member", "left_anti")
         previous, frontier, distance = frontier, materialize(fresh), distance + 1
@@ -59,7 +59,7 @@ def neighbour_counts(sized: DataFrame, small_group: int = SMALL_GROUP) -> DataFr
     meetings = present.join(present.toDF("group", "other_circle"), "group").drop("group").distinct()
     circle_sizes = circles.groupBy(F.col("circle").alias("other_circle")).count()
     met = meetings.join(circle_sizes, "other_circle").groupBy("circle")
-    in_large = join_totals(circles, met.agg((F.sum("count") - 1).alias("neighbours")), ["circle"])
+    in_large = join_crowded(circles, met.agg((F.sum("count") - 1).alias("neighbours")), ["circle"])
 
     small = sized.where(F.col("group_size") <= small_group).join(circles, "member", "left")
     small = small.select("group", "member", "circle")
@@ -89,9 +89,9 @@ def page_rank(members: DataFrame, sized: DataFrame, iterations: int, damping: fl
     scores = tied.withColumn("score", F.lit(base_score))
     for iteration in range(1, iterations + 1):
         base_score = (1 - damping) / everyone + damping * base_score * share_untied
-        given = join_totals(channels, scores, ["member"]).groupBy("pool", "is_private")
+        given = join_crowded(channels, scores, ["member"]).groupBy("pool", "is_private")
         pools = given.agg(F.sum(F.col("score") * F.col("gives")).alias("pooled"))
-        taken = join_totals(channels, pools, ["pool", "is_private"]).groupBy("member")
+        taken = join_crowded(channels, pools, ["pool", "is_private"]).groupBy("member")
         received = F.sum(F.col("pooled") * F.col("takes"))
         scores = taken.agg((base_score + damping * received).alias("score"))
         if iteration % ITERATIONS_PER_CUT == 0:
@@ -108,7 +108,7 @@ def _channels(sized: DataFrame) -> DataFrame:
     ties = sized.groupBy("member").agg(
         (1 / F.sum(F.col("group_size") - 1)).alias("gives"), F.count("*").alias("groups")
     )
-    shared = join_totals(sized, ties, ["member"]).select(
+    shared = join_crowded(sized, ties, ["member"]).select(
         "member", "gives", F.col("group").alias("pool"), F.lit(False), F.lit(1)
     )
     private = ties.select("member", "gives", "member", F.lit(True), -F.col("groups"))

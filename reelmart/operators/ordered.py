@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from reelmart.sources.folders import materialize
 
-CROWDED_ROWS = 100_000
+# A group is crowded if it has more than one task's fair share of all rows, and more than this.
+CROWDED_ROWS = 2_000
 
 # A group that is not among the thousand largest holds under a thousandth of all rows.
 MAX_CROWDED_GROUPS = 1_000
@@ -53,7 +54,10 @@ class Groups:
         """Find the crowded groups, at the cost of one count over the key column."""
         sizes = rows.groupBy(key).count().dropna().where(F.col("count") > CROWDED_ROWS)
         largest = sizes.orderBy(F.desc("count")).limit(MAX_CROWDED_GROUPS)
-        return cls(key, [row[key] for row in largest.collect()])
+        candidates = dict(largest.collect())
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        fair_share = rows.count() / tasks if candidates else 0
+        return cls(key, [value for value, size in candidates.items() if size > fair_share])
 
     @classmethod
     def of_size(cls, key: str, values: Sequence[object], at_most: int) -> "Groups":

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart import period
 from reelmart.plans.billing import accounts, charges, rewards
-from reelmart.sources.tables import read_tables
+from reelmart.sources.inputs import read_tables
 
 
 def customer_balance(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.functions.text import full_name
 from reelmart.plans.catalogue import lists, network, search, tsvector
-from reelmart.sources.tables import read_tables
+from reelmart.sources.inputs import read_tables
 from reelmart.sources.versioned import output_folder
 
 STANDING_SEARCHES = ("vault alarm", "ghosts", "sheriff canyon cattle", "Stubborn tailor")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import LIST_SEPARATOR, capitalize, group_concat
+from reelmart.operators.joins import join_crowded
 from reelmart.sources.tables import Tables
 
 
@@ -61,7 +62,7 @@ def film_list(tables: Tables, actor_name: Column) -> DataFrame:
 def titles_by_actor_and_category(tables: Tables) -> DataFrame:
     """For each linked actor and category, the sorted `titles` of the actor's films in it."""
     films = tables["film"].select("film_id", "title").join(film_categories(tables), "film_id")
-    credits = tables["film_actor"].join(films, "film_id")
+    credits = join_crowded(tables["film_actor"], films, ["film_id"])
     return credits.groupBy("actor_id", "category_id", "category").agg(
         group_concat("title").alias("titles")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import micros, time_slot
-from reelmart.operators.joins import join_totals
+from reelmart.operators.joins import join_crowded
 from reelmart.operators.rows import one_row_each, record
 from reelmart.plans.stock.loans import rented_copies
 from reelmart.sources.folders import materialize
@@ -99,7 +99,7 @@ def _for_both_films(pairs: DataFrame, per_film: DataFrame, name: str) -> DataFra
     """Add a figure that is known per film to pairs, as `<name>_a` and `<name>_b`."""
     for side in "ab":
         film = f"film_{side}"
-        pairs = join_totals(pairs, per_film.toDF(film, f"{name}_{side}"), [film])
+        pairs = join_crowded(pairs, per_film.toDF(film, f"{name}_{side}"), [film])
     return pairs
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.text import full_name, join_present
 from reelmart.operators.components import connected_components
-from reelmart.operators.joins import join_totals, look_up
+from reelmart.operators.joins import join_crowded, look_up
 from reelmart.operators.rows import one_row_each, record
 from reelmart.plans.warehouse.geography import located_addresses
 from reelmart.sources.folders import materialize
@@ -50,13 +50,13 @@ def linked_accounts(tables: Tables) -> DataFrame:
     contacts = look_up(tables["customer"], "address_id", phones).select("customer_id", kinds)
     contacts = contacts.where(F.col("contact") != "")
     firsts = contacts.groupBy("kind", "contact").agg(F.min("customer_id").alias("first_id"))
-    edges = join_totals(contacts, firsts, ["kind", "contact"]).select("customer_id", "first_id")
+    edges = join_crowded(contacts, firsts, ["kind", "contact"]).select("customer_id", "first_id")
 
     linked = materialize(connected_components(edges.toDF("a", "b")))
     groups = linked.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    linked = join_totals(linked, groups, ["component"]).withColumnRenamed("node", "customer_id")
+    linked = join_crowded(linked, groups, ["component"]).withColumnRenamed("node", "customer_id")
     return (
         tables["customer"]
         .join(linked, "customer_id", "left")

@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans.customers import baskets, behaviour, directory
+from reelmart.sources.inputs import read_tables
 from reelmart.sources.published import read_csv, write_csv
-from reelmart.sources.tables import read_tables
 from reelmart.sources.versioned import output_folder
 
 

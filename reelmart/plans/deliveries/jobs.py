@@ -6,7 +6,7 @@ from reelmart.operators.rows import cached
 from reelmart.plans.deliveries import inspection, lines
 from reelmart.schema import FILM, PAYMENT, RENTAL, Table
 from reelmart.sources.extracts import sound_rows
-from reelmart.sources.tables import read_tables
+from reelmart.sources.inputs import read_tables
 from reelmart.sources.versioned import output_folder
 
 

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.fields import list_text
 from reelmart.functions.text import full_name, group_concat
+from reelmart.operators.joins import join_crowded
+from reelmart.operators.rows import union_all
 from reelmart.plans.catalogue import lists
 from reelmart.plans.revenue.sales import film_sales
 from reelmart.plans.warehouse.dimensions import actor_names, cast_names
-from reelmart.sources.tables import read_tables
+from reelmart.sources.inputs import read_tables
 
 
 def price_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +43,12 @@ def films_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def film_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every film once for each cast link, and once with nulls if it has none."""
     tables = read_tables(spark, data_dir)
+    films, links = tables["film"].select("film_id", "title"), tables["film_actor"]
+    # One outer join would do, but a huge cast on its optional side could not be split.
+    credited = films.join(links.drop("last_update"), "film_id")
+    uncredited = films.join(links.select("film_id").distinct(), "film_id", "left_anti")
     return (
-        tables["film"]
-        .join(tables["film_actor"], "film_id", "left")
+        union_all([credited, uncredited])
         .join(tables["actor"], "actor_id", "left")
         .select("film_id", "title", "actor_id", full_name().alias("actor"))
     )
@@ -52,10 +57,9 @@ def film_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's films and their actors. Films without a category or a cast drop out."""
     tables = read_tables(spark, data_dir)
+    films = lists.film_categories(tables).join(tables["film"].select("film_id", "title"), "film_id")
     return (
-        lists.film_categories(tables)
-        .join(tables["film"], "film_id")
-        .join(tables["film_actor"], "film_id")
+        join_crowded(tables["film_actor"], films, ["film_id"])
         .join(tables["actor"], "actor_id")
         .select("category", "film_id", "title", full_name().alias("actor"))
     )

@@ -10,7 +10,7 @@ from reelmart.operators.joins import look_up
 from reelmart.plans.billing.charges import priced_rentals, returned_overdue
 from reelmart.plans.stock.availability import open_rentals
 from reelmart.plans.warehouse.calendar import CALENDAR, day_attributes
-from reelmart.sources.tables import read_tables
+from reelmart.sources.inputs import read_tables
 
 
 def open_loans(spark: SparkSession, data_dir: str) -> DataFrame:

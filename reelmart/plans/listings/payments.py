@@ -11,7 +11,7 @@ from reelmart.functions.numbers import money, total
 from reelmart.functions.text import full_name
 from reelmart.plans.billing import accounts, charges, rewards
 from reelmart.plans.warehouse.calendar import day_attributes
-from reelmart.sources.tables import read_tables
+from reelmart.sources.inputs import read_tables
 
 
 def receipts(spark: SparkSession, data_dir: str) -> DataFrame:

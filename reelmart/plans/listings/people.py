@@ -10,7 +10,7 @@ from reelmart.plans.customers import directory
 from reelmart.plans.stock.availability import open_rentals
 from reelmart.plans.warehouse.dimensions import LOCATION, named_district
 from reelmart.plans.warehouse.geography import STAFF_ROWS, STORE_ROWS, located_addresses
-from reelmart.sources.tables import read_tables
+from reelmart.sources.inputs import read_tables
 
 
 def anonymous_customers(spark: SparkSession, data_dir: str) -> DataFrame:

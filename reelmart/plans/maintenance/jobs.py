@@ -11,7 +11,7 @@ from reelmart.plans.maintenance import inserts, relations, updates
 from reelmart.plans.maintenance.requests import of_kind
 from reelmart.schema import CUSTOMER, SOURCE_TABLES
 from reelmart.sources.folders import materialize
-from reelmart.sources.tables import read_tables
+from reelmart.sources.inputs import read_tables
 from reelmart.sources.versioned import output_folder
 
 

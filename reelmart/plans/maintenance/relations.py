@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import join_totals
+from reelmart.operators.joins import join_crowded
 from reelmart.operators.rows import union_all
 from reelmart.operators.versions import latest
 from reelmart.plans.maintenance.requests import REQUEST_ORDER
@@ -28,7 +28,7 @@ def decide_id_changes(tables: Tables, parent: str, requests: DataFrame) -> DataF
         .when(F.count("*") > 1, "new id is wanted twice")
         .alias("reason")
     )
-    decided = join_totals(last, claims, ["new_id"])
+    decided = join_crowded(last, claims, ["new_id"])
     for key in FOREIGN_KEYS:
         if key.parent == parent and not key.cascades:
             held = tables[key.child].select(F.col(key.column).alias("old_id")).distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart import period
 from reelmart.plans.models import categories, demand, late_returns, recommendations, segments
-from reelmart.sources.tables import read_tables
+from reelmart.sources.inputs import read_tables
 
 
 def predict_late_returns(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import utc_date
-from reelmart.operators.joins import join_totals
+from reelmart.operators.joins import join_crowded
 from reelmart.plans.billing.charges import priced_rentals, returned_overdue
 from reelmart.sources.folders import materialize
 from reelmart.sources.tables import Tables
@@ -49,7 +49,7 @@ def predict_late_returns(tables: Tables, cutoff: datetime) -> DataFrame:
 
     new = loans.where(F.col("rental_date") >= cutoff).join(kinds, _KIND, "left")
     probability = _shift_odds(usual, F.zeroifnull("effect"))
-    scored = join_totals(new, effects, ["customer_id"], "left")
+    scored = join_crowded(new, effects, ["customer_id"], "left")
     return scored.select("rental_id", "is_late", probability.alias("late_probability"))
 
 

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import join_totals
+from reelmart.operators.joins import join_crowded
 from reelmart.operators.ordered import Groups
 from reelmart.operators.rows import repeated
 from reelmart.plans.billing.charges import priced_rentals
@@ -67,7 +67,7 @@ def _taste_groups(history: DataFrame) -> DataFrame:
 
     groups = [f"group_{number}" for number in range(TASTE_GROUPS)]
     counts = [F.count_if(F.col("start") == n).alias(name) for n, name in enumerate(groups)]
-    renters = join_totals(history, starts, ["customer_id"]).groupBy("film_id")
+    renters = join_crowded(history, starts, ["customer_id"]).groupBy("film_id")
     renters = materialize(renters.agg(F.count("*").alias("renters"), *counts))
     *sizes, everyone = renters.groupBy().sum(*groups, "renters").fillna(1).first()
 
@@ -92,4 +92,4 @@ def _rankings(history: DataFrame, members: DataFrame) -> DataFrame:
     audiences = Groups.measure(renters, "audience")
     ranked = audiences.number(renters, [F.desc("count"), "film_id"], "rank")
     share = (F.col("count") - 1) / F.col("loans")
-    return join_totals(ranked, loans, ["audience"]).withColumn("share", share)
+    return join_crowded(ranked, loans, ["audience"]).withColumn("share", share)

@@ -17,16 +17,17 @@ def sample_by_customer(tables: Tables, share: float, seed: int) -> Tables:
         raise ValueError(f"share must lie between 0 and 1, not {share}")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "customer_id"), 11) / 2**53
     customers = tables["customer"].where(draw < share)
+    homes = customers.select("address_id").distinct()
+
+    def of_customers(rows: DataFrame) -> DataFrame:
+        chosen = rows.where(draw < share).join(customers, "customer_id", "left_semi")
+        return chosen.select(*rows.columns)
+
     return {
         "customer": customers,
-        "address": tables["address"].join(customers, "address_id", "left_semi"),
-        **{
-            name: tables[name]
-            .where(draw < share)
-            .join(customers, "customer_id", "left_semi")
-            .select(*tables[name].columns)
-            for name in ("rental", "payment")
-        },
+        "address": tables["address"].join(homes, "address_id", "left_semi"),
+        "rental": of_customers(tables["rental"]),
+        "payment": of_customers(tables["payment"]),
     }
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans.revenue import breakdowns, sales
 from reelmart.plans.revenue.snapshot import CategorySnapshot
-from reelmart.sources.tables import read_tables
+from reelmart.sources.inputs import read_tables
 from reelmart.sources.versioned import VersionedFolder, output_folder
 
 

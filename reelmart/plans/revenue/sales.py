@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import month_label, utc_date, utc_month
 from reelmart.functions.numbers import money, total
 from reelmart.functions.text import full_name
-from reelmart.operators.joins import join_totals
+from reelmart.operators.joins import join_crowded
 from reelmart.plans.catalogue.lists import cast_links, film_categories
 from reelmart.plans.warehouse.geography import located_addresses
 from reelmart.sources.tables import Tables
@@ -88,7 +88,7 @@ def actor_revenue(tables: Tables) -> DataFrame:
     links = cast_links(tables)
     casts = links.groupBy("film_id").agg(F.count("*").alias("cast_size"))
     casts = casts.join(sales_by(tables, "film_id"), "film_id", "left")
-    credited = join_totals(links, casts, ["film_id"]).groupBy("actor_id")
+    credited = join_crowded(links, casts, ["film_id"]).groupBy("actor_id")
     credited = credited.agg(
         F.count("*").alias("films"),
         F.sum("total_sales").alias("full_sales"),
@@ -127,7 +127,7 @@ def reconcile_revenue(tables: Tables) -> DataFrame:
     """Per month, how the money taken turns into the total of the category report."""
     linked = film_categories(tables).groupBy("film_id").agg(F.count("*").alias("links"))
     films = tables["film"].select("film_id").join(linked, "film_id", "left").fillna({"links": 0})
-    copies = tables["inventory"].join(films, "film_id").select("inventory_id", "links")
+    copies = join_crowded(tables["inventory"], films, ["film_id"]).select("inventory_id", "links")
     rentals = tables["rental"].join(copies, "inventory_id", "left")
     rentals = rentals.select("rental_id", "links", F.lit(True).alias("has_rental"))
 

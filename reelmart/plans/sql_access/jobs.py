@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart import period
 from reelmart.plans.billing.rewards import MIN_AMOUNT, MIN_PURCHASES
 from reelmart.plans.sql_access.publish import VIEWS, publish
-from reelmart.sources.tables import read_tables
+from reelmart.sources.inputs import read_tables
+
+# Rebalancing lets Spark split the join with a shelf that holds very many copies.
+_SHELVES = "SELECT /*+ REBALANCE */ * FROM (SELECT DISTINCT film_id, store_id FROM inventory)"
 
 # For each function, the rows that call it over all the keys there are.
 _CALLS = {
@@ -41,7 +44,7 @@ def publish_sql_reports(
         for name, kind, rows in reports
     )
     return spark.sql(
-        f"WITH shelves AS (SELECT DISTINCT film_id, store_id FROM inventory) {counts}",
+        f"WITH shelves AS ({_SHELVES}) {counts}",
         {
             "effective": effective,
             "as_of": as_of,

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans.warehouse import build, geography, history, merge
 from reelmart.sources.extracts import ExtractFolder
+from reelmart.sources.inputs import read_tables
 from reelmart.sources.published import read_csv, write_csv
-from reelmart.sources.tables import read_tables
 from reelmart.sources.versioned import VersionedFolder, output_folder
 
 

@@ -88,10 +88,13 @@ class LazyTables(Mapping[str, DataFrame]):
         self._open = cache(open_table)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._names:
+        if name not in self:
             raise KeyError(name)
         return self._open(name)
 
+    def __contains__(self, name: object) -> bool:
+        return name in self._names
+
     def __iter__(self) -> Iterator[str]:
         return iter(self._names)
 
@@ -99,7 +102,7 @@ class LazyTables(Mapping[str, DataFrame]):
         return len(self._names)
 
 
-def read_tables(spark: SparkSession, data_dir: str, check_columns: bool = False) -> Tables:
+def parquet_tables(spark: SparkSession, data_dir: str, check_columns: bool = False) -> Tables:
     """The source tables and feeds of a data folder, with their declared types.
 
     Spark reads a declared column that a file lacks as null. `check_columns` makes that an error,
@@ -115,7 +118,7 @@ def read_tables(spark: SparkSession, data_dir: str, check_columns: bool = False)
 
     def open_table(name: str) -> DataFrame:
         if name not in _PACKED:
-            return open_file("customer_account" if name == "customer" else name)
+            return open_file(file_of(name))
         file, kind, columns = _PACKED[name]
         rows = open_file(file).where(F.col("kind") == kind).select(*columns, "last_update")
         return rows.toDF(*schema.SOURCE_TABLES[name].columns)
@@ -123,9 +126,11 @@ def read_tables(spark: SparkSession, data_dir: str, check_columns: bool = False)
     return LazyTables([*schema.SOURCE_TABLES, *FEEDS], open_table)
 
 
-def base_tables(tables: Tables) -> Tables:
-    """The tables without the feeds."""
-    return LazyTables([name for name in tables if name not in FEEDS], tables.__getitem__)
+def file_of(table_name: str) -> str:
+    """The name, without its ending, of the file that holds a table."""
+    if table_name in _PACKED:
+        return _PACKED[table_name][0]
+    return "customer_account" if table_name == "customer" else table_name
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], table_name: str) -> None:

@@ -115,7 +115,7 @@ class Version:
         if locations:
             return self.spark.read.schema(schema).parquet(*locations)
         row = F.lit(None).cast(schema.toNullable()).alias("row")
-        return self.spark.range(0).limit(0).select(row).select("row.*")
+        return self.spark.range(1).where(F.lit(False)).select(row).select("row.*")
 
     def _upserts(self, name: str, parts: Sequence[str] | None = None) -> DataFrame | None:
         locations = [f"{self.root}/{folder}" for folder in self._entry(name)["upserts"]]

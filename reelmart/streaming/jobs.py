@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans.billing.rewards import MIN_AMOUNT, MIN_PURCHASES, Thresholds
-from reelmart.sources.tables import read_tables
+from reelmart.sources.inputs import read_tables
 from reelmart.sources.versioned import VersionedFolder
 from reelmart.streaming import customers, payments, rentals
 from reelmart.streaming.feed import read_inbox

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from reelmart.functions.dates import micros, micros_between, midnight, utc_month_label
 from reelmart.operators.batches import Batch
 from reelmart.operators.intervals import merge_spans
-from reelmart.operators.joins import join_totals, only_keys
+from reelmart.operators.joins import join_crowded, only_keys
 from reelmart.operators.rows import cached, one_row_each, record, union_all
 from reelmart.plans.deliveries.lines import parse_delivery
 from reelmart.plans.stock.availability import open_rentals, stock_status
@@ -107,7 +107,7 @@ class CounterPaymentFeed(TableFeed):
         loans = loans.agg(F.bool_or("was_unpaid").alias("was_unpaid"))
         waiting = self.folder.find(self._WAITING, named).withColumn("was_waiting", F.lit(True))
         payments = union_all([waiting, batch.rows.where(is_payment)]).select(waiting.columns)
-        with cached(loans), cached(join_totals(payments, loans, ["rental_id"], "left")) as paired:
+        with cached(loans), cached(join_crowded(payments, loans, ["rental_id"], "left")) as paired:
             writes = [
                 partial(revision.upsert, self.name, self._match_changes(loans, paired), self._KEY),
                 partial(revision.upsert, self._WAITING, self._waiting_changes(paired), self._KEY),

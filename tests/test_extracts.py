@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from reelmart.plans.replication import jobs
 from reelmart.schema import COUNTRY, PAYMENT, SOURCE_TABLES, STAFF, Table
 from reelmart.sources.extracts import ExtractFolder, extract_line, parse_lines, sound_rows
-from reelmart.sources.tables import read_tables
+from reelmart.sources.inputs import read_tables
 from tests.compare import assert_same_rows, rows
 from tests.data import at, frame, table
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from reelmart.period import MAINTENANCE_CLOCK
 from reelmart.plans.maintenance import inserts, jobs, relations
 from reelmart.schema import FILM
-from reelmart.sources.tables import read_tables
+from reelmart.sources.inputs import read_tables
 from reelmart.sources.versioned import VersionedFolder
 from tests.compare import assert_same_rows, rows
 from tests.data import frame, table

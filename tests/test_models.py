@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.plans.models import categories, demand, jobs, late_returns, recommendations
-from reelmart.sources.tables import read_tables
+from reelmart.sources.inputs import read_tables
 from tests.compare import assert_same_rows, rows, run_sql
 from tests.data import at, table
 

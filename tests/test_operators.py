@@ -13,7 +13,7 @@ from reelmart.operators.ordered import Groups, max_before, sum_before
 from reelmart.operators.rows import repeated
 from reelmart.plans.catalogue import jobs as catalogue
 from reelmart.plans.catalogue.lists import cast_links
-from reelmart.sources.tables import read_tables
+from reelmart.sources.inputs import read_tables
 from tests.compare import assert_same_rows, rows
 from tests.data import at, frame
 
@@ -46,9 +46,11 @@ def test_running_aggregates_do_not_depend_on_which_groups_are_split(spark, as_if
     assert_same_rows(scanned, expected)
 
 
-def test_only_groups_above_the_limit_are_crowded(spark, as_if_large):
-    keys = frame(spark, "key int", zip([1] * 6 + [2] * 5 + [None] * 9))
-    assert Groups.measure(keys, "key").crowded == [1]
+@pytest.mark.parametrize(
+    ("keys", "crowded"), [([1] * 12 + [2] * 6 + [None] * 12, [1]), ([1] * 5, []), ([], [])]
+)
+def test_only_large_groups_above_a_fair_share_are_crowded(spark, as_if_large, keys, crowded):
+    assert Groups.measure(frame(spark, "key int", zip(keys)), "key").crowded == crowded
 
 
 def test_repeated_numbers_copies_across_chunks(spark):

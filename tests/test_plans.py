@@ -3,12 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import join_totals
+from reelmart.operators.joins import join_crowded
 from reelmart.plans.billing import jobs as billing
 from reelmart.plans.revenue import jobs as revenue
 from reelmart.plans.stock import jobs as stock
 from reelmart.plans.warehouse.dimensions import dim_inventory, dim_staff
-from reelmart.sources.tables import read_tables
+from reelmart.sources.inputs import read_tables
 from tests.compare import plan_of
 from tests.conftest import session_settings
 
@@ -51,7 +51,7 @@ def test_top_films_are_cut_before_the_shuffle(spark, sample_dir):
 def test_a_crowded_key_is_split_in_a_join_to_its_own_totals(spark, as_if_large):
     key = F.when(F.col("id") < 90_000, 0).otherwise(F.col("id"))
     rows = spark.range(100_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id"))
-    joined = join_totals(rows, rows.groupBy("key").count(), ["key"])
+    joined = join_crowded(rows, rows.groupBy("key").count(), ["key"])
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",

@@ -1,6 +1,6 @@
 from reelmart.plans.deliveries import jobs as deliveries
 from reelmart.plans.quality import jobs
-from reelmart.sources.tables import read_tables
+from reelmart.sources.inputs import read_tables
 from reelmart.sources.versioned import VersionedFolder
 from tests.compare import assert_same_rows, rows
 from tests.data import table

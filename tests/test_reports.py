@@ -13,7 +13,7 @@ from reelmart.plans.revenue.snapshot import CategorySnapshot
 from reelmart.plans.sql_access.publish import publish
 from reelmart.plans.statements import statement_for
 from reelmart.plans.stock import jobs as stock
-from reelmart.sources.tables import read_tables
+from reelmart.sources.inputs import read_tables
 from reelmart.sources.versioned import NotPublishedError, VersionedFolder
 from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.data import table

@@ -7,7 +7,7 @@ import pytest
 from reelmart.functions.stemming import stem
 from reelmart.plans.catalogue import jobs
 from reelmart.plans.catalogue.search import STOP_WORDS
-from reelmart.sources.tables import read_tables
+from reelmart.sources.inputs import read_tables
 from tests import porter2
 from tests.compare import assert_same_rows, rows
 from tests.data import frame, table

@@ -10,7 +10,7 @@ from reelmart.sources import folders, versioned
 from reelmart.sources.versioned import VersionedFolder
 from reelmart.streaming import jobs, payments
 from tests.awkward import Awkward
-from tests.compare import assert_matches_sql, assert_same_rows, rows
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows
 from tests.data import at, table, write_file
 
 STREAMS = [job for job in all_jobs().values() if job.__module__ == jobs.__name__]
@@ -64,7 +64,9 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="stopped"):
             stream.run()
-    assert_matches_sql(stream.run(), statement_for(job), data_dir)
+    result = stream.run()
+    assert "NestedLoop" not in plan_of(result)
+    assert_matches_sql(result, statement_for(job), data_dir)
 
 
 @pytest.mark.parametrize("job", STREAMS)

@@ -6,8 +6,8 @@ from reelmart.plans.replication.jobs import replicate_tables
 from reelmart.plans.warehouse import build, jobs
 from reelmart.plans.warehouse.calendar import CALENDAR
 from reelmart.schema import SOURCE_TABLES, TEXT
+from reelmart.sources.inputs import read_tables
 from reelmart.sources.published import read_csv
-from reelmart.sources.tables import read_tables
 from reelmart.sources.versioned import VersionedFolder
 from tests.compare import assert_same_rows, rows
 from tests.data import at, table

@@ -43,7 +43,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, **options)
             else:
                 flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, help="%(default)s", **options)
+                options.update(default=parameter.default, help="default: %(default)s")
+                command.add_argument(flag, **options)
     return parser
 
 
@@ -54,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if save:
         result.write.parquet(save)
     else:
-        result.show(show, truncate=60)
+        result.show(show, truncate=150)
 
 
 def _argument_options(annotation: type) -> dict[str, object]:

@@ -1,8 +1,7 @@
 """The `fulltext` column as PostgreSQL's English text search writes it: `'chase':3 'vault':1,5`.
 
 This follows the PostgreSQL manual for the kinds of token that prose holds: words, hyphenated words
-with their parts, numbers, versions, email addresses, host names, simple paths and markup. URLs
-with a path or query are not told apart, and give their host and words instead.
+with their parts, numbers, versions, email addresses, host names, URLs, simple paths and markup.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +30,7 @@ _WORD = rf"[0-9]*+\p{{L}}{_ALPHANUMERIC}*+"
 _HYPHENATED = rf"{_WORD}(?:-{_WORD})++"
 _NAME = r"[A-Za-z0-9]++(?:[-_][A-Za-z0-9]++)*+"
 _HOST = rf"{_NAME}(?:\.{_NAME})*\.[A-Za-z]{{2,}}+(?!{_ALPHANUMERIC})"
+_URL = rf"""{_HOST}(?::[0-9]++)?/[!-~&&[^"<>\\^`{{|}}]]++"""
 _EMAIL = rf"{_NAME}(?:\.{_NAME})*+@{_HOST}"
 _VERSION = r"[0-9]++(?:\.[0-9]++){2,}+"
 _NUMBER = r"[+-]?[0-9]++(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++)|[+-][0-9]++"
@@ -38,8 +38,8 @@ _PATH = r"[A-Za-z0-9]*+(?:(?:/|(?<=[A-Za-z0-9])\.)\w[\w-]*+)++"
 _IGNORED = r"</?[A-Za-z][^<>]*+>|&#?\w++;|[A-Za-z]++://"
 _PLAIN_WORD = r"\p{L}++(?=[ ,]|\. )"
 _TOKEN = (
-    rf"{_IGNORED}|({_PLAIN_WORD}|{_EMAIL}|{_HOST}|{_VERSION}|{_NUMBER}|(?![0-9]++\.){_PATH}"
-    rf"|{_HYPHENATED}|{_WORD}|[0-9]++)"
+    rf"{_IGNORED}|({_PLAIN_WORD}|{_EMAIL}|{_URL}|{_HOST}|{_VERSION}|{_NUMBER}"
+    rf"|(?![0-9]++\.){_PATH}|{_HYPHENATED}|{_WORD}|[0-9]++)"
 )
 
 
@@ -64,12 +64,13 @@ def with_database_fulltext(films: DataFrame) -> DataFrame:
 
 
 def _tokens(text: Column) -> Column:
-    """A text's tokens in lower case. A hyphenated word is followed by each of its parts."""
+    """A text's tokens in lower case. A hyphenated word or a URL is followed by its parts."""
 
     def with_parts(token: Column) -> Column:
-        has_parts = token.contains("-") & token.rlike(rf"\A{_HYPHENATED}\z")
-        whole = F.array(token)
-        return F.when(has_parts, F.concat(whole, F.split(token, "-"))).otherwise(whole)
+        is_hyphenated = token.contains("-") & token.rlike(rf"\A{_HYPHENATED}\z")
+        is_url = token.contains("/") & token.rlike(rf"\A{_URL}\z")
+        parts = F.when(is_hyphenated, F.split(token, "-")).when(is_url, F.split(token, "(?=/)", 2))
+        return F.concat(F.array(token), parts.otherwise(F.array()))
 
     found = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 1), with_parts))
     indexed = F.filter(found, lambda token: F.octet_length(token).between(1, MAX_WORD_BYTES))

@@ -106,6 +106,14 @@ def address_roles_by_position(
     return geography.address_roles(read_tables(spark, data_dir), store_rows, staff_rows)
 
 
+def list_folders(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Show where an output folder keeps each table now, and which subfolders no table uses."""
+    folder = VersionedFolder(spark, out_dir)
+    current = [(name, path) for name in folder.tables() for path in folder.locations(name)]
+    unused = [(None, path) for path in folder.unused_folders()]
+    return spark.createDataFrame(current + unused, "table_name string, folder string")
+
+
 def _publish(warehouse: VersionedFolder, data_dir: str, name: str) -> DataFrame:
     """Write one table as CSV. The typed rows are returned, as CSV cannot tell null from empty."""
     rows = build.star_tables(warehouse.spark, read_tables(warehouse.spark, data_dir))[name]

@@ -24,10 +24,11 @@ def read_inbox(
 ) -> DataFrame:
     """The Parquet files that arrive anywhere under `<inbox_dir>/<name>`, with a declared schema."""
     folders.create_folder(spark, f"{inbox_dir}/{name}")
-    reader = spark.readStream.schema(FILE_SCHEMAS[name]).option("recursiveFileLookup", True)
+    # By default Spark would skip a file that was written a week before the newest one it has seen.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="3650d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{inbox_dir}/{name}")
+    return reader.schema(FILE_SCHEMAS[name]).parquet(f"{inbox_dir}/{name}")
 
 
 class TableFeed(ABC):

@@ -1,3 +1,4 @@
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -46,6 +47,14 @@ def test_sql_can_be_run_over_the_published_names(run, make_data, capsys):
     assert "4711" in capsys.readouterr().out
 
 
+def test_publishing_again_replaces_the_table(run, make_data, out_dir, capsys):
+    for _ in range(2):
+        run("--show", "0", "fact_rental", make_data(rental=[{}]), "--out-dir", out_dir)
+    run("list_folders", out_dir)
+    listed = re.findall(r"(\w+)\|\S+/fact_rental/(v\d)", capsys.readouterr().out)
+    assert listed == [("fact_rental", "v2"), ("NULL", "v1")]
+
+
 def test_there_is_help_for_every_job(capsys):
     parser = cli.build_parser()
     for name in cli.all_jobs():

@@ -79,6 +79,11 @@ def test_fulltext_has_the_form_that_postgresql_documents(spark, make_data):
         ("foo@example.com", "example.com", "'example.com':2 'foo@example.com':1"),
         ("-1.234e56 -1234", "8.3.0 1234.", "'-1.234e56':1 '-1234':2 '1234':4 '8.3.0':3"),
         ('<a href="x">Cats</a> &amp;', "/usr/local/foo.txt", "'/usr/local/foo.txt':2 'cat':1"),
+        (
+            "http://example.com/stuff/index.html",
+            None,
+            "'/stuff/index.html':3 'example.com':2 'example.com/stuff/index.html':1",
+        ),
         ("The", "of", ""),
         ("x" * 2047, "cats", "'cat':1"),
         ("the " * 17_000, "cat cats", "'cat':16383"),

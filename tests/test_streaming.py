@@ -1,4 +1,7 @@
 import inspect
+import os
+import time
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -89,6 +92,15 @@ def test_a_line_sent_again_with_another_offset_adds_nothing(spark, rehearse):
     assert_same_rows(quarantined.select("line_id"), [(2,), (4,)])
 
 
+def test_a_file_that_was_written_long_ago_is_still_read(rehearse):
+    stream = rehearse(jobs.stream_customer_visits)
+    stream.deliver(rental=[{"customer_id": 1}]).run()
+    stream.deliver(rental=[{"customer_id": 2}])
+    long_ago = time.time() - timedelta(days=40).total_seconds()
+    os.utime(stream.inbox / "rental" / "2.parquet", (long_ago, long_ago))
+    assert stream.run().count() == 2
+
+
 def test_a_refund_takes_a_customer_off_the_reward_list(rehearse, make_data):
     stream = rehearse(jobs.stream_rewards, make_data(customer_account=[{}]))
     assert stream.deliver(payment=[{"amount": "3.00"}] * 8).run().count() == 1

@@ -109,7 +109,11 @@ def address_roles_by_position(
 def list_folders(spark: SparkSession, out_dir: str) -> DataFrame:
     """Show where an output folder keeps each table now, and which subfolders no table uses."""
     folder = VersionedFolder(spark, out_dir)
-    current = [(name, path) for name in folder.tables() for path in folder.locations(name)]
+    current = [
+        (name, path)
+        for name in folder.tables()
+        for path in folder.locations(name) + folder.upsert_locations(name)
+    ]
     unused = [(None, path) for path in folder.unused_folders()]
     return spark.createDataFrame(current + unused, "table_name string, folder string")
 

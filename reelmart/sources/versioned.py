@@ -21,7 +21,6 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +73,10 @@ class Version:
         chosen = stored if parts is None else sorted(stored.keys() & set(parts))
         return [f"{self.root}/{folder}" for part in chosen for folder in stored[part]]
 
+    def upsert_locations(self, name: str) -> list[str]:
+        """The folders that hold a table's upserts since they were last folded in."""
+        return [f"{self.root}/{folder}" for folder in self._entry(name)["upserts"]]
+
     def read(self, name: str, parts: Sequence[str] | None = None) -> DataFrame:
         """A Parquet table. Given `parts`, the files of other parts are not even listed."""
         settled, upserts = self._settled(name, parts), self._upserts(name, parts)
@@ -118,7 +121,7 @@ class Version:
         return self.spark.range(1).where(F.lit(False)).select(row).select("row.*")
 
     def _upserts(self, name: str, parts: Sequence[str] | None = None) -> DataFrame | None:
-        locations = [f"{self.root}/{folder}" for folder in self._entry(name)["upserts"]]
+        locations = self.upsert_locations(name)
         if not locations:
             return None
         marks = T.StructType.fromDDL(f"{REMOVED} boolean, {_UPSERT} int, {_PART} string")
@@ -185,7 +188,7 @@ class Revision(Version):
     def replace_files(self, name: str) -> str:
         """The path at which to write the next version of something that is not Parquet."""
         folder = self._new_folder(name)
-        self.contents["tables"][name] = {"parts": {_UNDIVIDED: [folder]}}
+        self.contents["tables"][name] = {"parts": {_UNDIVIDED: [folder]}, "upserts": []}
         return f"{self.root}/{folder}"
 
     def _fold_upserts(self, name: str, part: Column | None) -> None:
@@ -245,11 +248,12 @@ class VersionedFolder(Version):
     def unused_folders(self) -> list[str]:
         """Folders left by older versions and failed writes. Ask while no job is writing."""
         unused = []
-        for name, entry in self.contents["tables"].items():
-            in_use = [*chain.from_iterable(entry["parts"].values()), *entry.get("upserts", [])]
-            needed = {folder.split("/")[1] for folder in in_use}
-            present = folders.children(self.spark, f"{self.root}/{name}")
-            unused += [f"{self.root}/{name}/{child}" for child in present if child not in needed]
+        for name in self.contents["tables"]:
+            in_use = self.locations(name) + self.upsert_locations(name)
+            for child in folders.children(self.spark, f"{self.root}/{name}"):
+                folder = f"{self.root}/{name}/{child}"
+                if not any(location.startswith(folder) for location in in_use):
+                    unused.append(folder)
         return unused
 
     def _file(self, version: int) -> str:

@@ -35,7 +35,10 @@ from reelmart.sources.tables import LazyTables, Tables
 
 # An upserted row in which this column is true deletes its key.
 REMOVED = "removed"
+
+# How many upserts, and how many appends to one part, pile up before they are written as one.
 UPSERTS_PER_FOLD = 16
+MAX_PIECES_PER_PART = 64
 
 _PART = "part"
 _UNDIVIDED = ""
@@ -156,17 +159,15 @@ class Revision(Version):
         self.append(name, rows, part)
 
     def append(self, name: str, rows: DataFrame, part: Column | None = None) -> None:
+        """Add rows, and rewrite any part that then lies in too many pieces."""
         if name not in self:
             self.clear(name, rows.schema)
-        stored, folder = self._entry(name)["parts"], self._new_folder(name)
-        path = f"{self.root}/{folder}"
-        if part is None:
-            rows.write.parquet(path)
-            stored.setdefault(_UNDIVIDED, []).append(folder)
-            return
-        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(path)
-        for value in folders.partition_values(self.spark, path, _PART):
-            stored.setdefault(value, []).append(f"{folder}/{_PART}={value}")
+        stored = self._entry(name)["parts"]
+        for value, folder in self._write(name, rows, part).items():
+            stored.setdefault(value, []).append(folder)
+        scattered = [value for value, pieces in stored.items() if len(pieces) > MAX_PIECES_PER_PART]
+        if scattered:
+            self.replace_parts(name, self.read(name, scattered), part, scattered)
 
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], part: Column | None = None
@@ -178,10 +179,10 @@ class Revision(Version):
         """
         if len(self._entry(name)["upserts"]) >= UPSERTS_PER_FOLD:
             self._fold_upserts(name, part)
-        entry, folder = self._entry(name), self._new_folder(name)
+        entry = self._entry(name)
         marks = {_UPSERT: len(entry["upserts"]), _PART: _UNDIVIDED if part is None else part}
         marked = rows.withColumns({mark: F.lit(value) for mark, value in marks.items()})
-        marked.write.parquet(f"{self.root}/{folder}")
+        [folder] = self._write(name, marked, part=None).values()
         entry.update(keys=list(keys), upserts=[*entry["upserts"], folder])
         return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
 
@@ -191,6 +192,17 @@ class Revision(Version):
         self.contents["tables"][name] = {"parts": {_UNDIVIDED: [folder]}, "upserts": []}
         return f"{self.root}/{folder}"
 
+    def _write(self, name: str, rows: DataFrame, part: Column | None) -> dict[str, str]:
+        """Write rows to a new folder, and return the subfolder of each part."""
+        folder = self._new_folder(name)
+        path = f"{self.root}/{folder}"
+        if part is None:
+            rows.write.parquet(path)
+            return {_UNDIVIDED: folder}
+        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(path)
+        values = folders.partition_values(self.spark, path, _PART)
+        return {value: f"{folder}/{_PART}={value}" for value in values}
+
     def _fold_upserts(self, name: str, part: Column | None) -> None:
         [touched] = self._upserts(name).select(F.collect_set(_PART)).first()
         self.replace_parts(name, self.read(name, touched), part, touched)

@@ -2,7 +2,7 @@
 
 Payments arrive up to forty days late and must still count, so no stream sets a watermark. Most
 keep what they need to remember in their stored tables, narrowed to a batch's keys when they read
-it. The others aggregate in Spark's state store, with one row of state per row of their answer.
+it. The others aggregate in Spark's state store, which holds a row per customer and month at most.
 """
 
 from abc import ABC, abstractmethod
@@ -16,8 +16,6 @@ from reelmart.sources import folders
 from reelmart.sources.tables import FILE_SCHEMAS
 from reelmart.sources.versioned import Revision, VersionedFolder
 
-LAST_BATCH = "last_batch"
-
 
 def read_inbox(
     spark: SparkSession, inbox_dir: str, name: str, files_per_batch: int | None = None
@@ -32,7 +30,7 @@ def read_inbox(
 
 
 class TableFeed(ABC):
-    """Applies a stream to the tables of a folder, which it must have to itself.
+    """Applies a stream to the tables of a folder, to which no other job may write meanwhile.
 
     A batch's writes and its number are committed as one version. After a stop, Spark replays the
     batch that it was working on, and the number tells whether it is already in the tables.
@@ -44,6 +42,7 @@ class TableFeed(ABC):
         """`name` is the table that the feed keeps current, and `start` its first rows or schema."""
         self.folder = folder
         self.name = name
+        self._last_batch = f"{name}_last_batch"
         folder.create_if_absent(name, start)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -60,8 +59,9 @@ class TableFeed(ABC):
 
     def start(self, stream: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
         """Resume from saved progress. Without `every_seconds`, stop when the inbox is done."""
-        progress = f"{self.folder.root}/_progress"
-        if LAST_BATCH in self.folder.notes and not folders.exists(self.folder.spark, progress):
+        progress = f"{self.folder.root}/_progress/{self.name}"
+        has_run = self._last_batch in self.folder.notes
+        if has_run and not folders.exists(self.folder.spark, progress):
             raise RuntimeError(f"{progress} is gone, so new batches can't be told from old ones")
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         if every_seconds is None:
@@ -78,7 +78,7 @@ class TableFeed(ABC):
     def _commit(self, rows: DataFrame, number: int) -> None:
         # Even a replayed batch is measured: reading it in full is what saves aggregation state.
         with measured(rows, self.month()) as batch:
-            if batch.size and number > self.folder.notes.get(LAST_BATCH, -1):
+            if batch.size and number > self.folder.notes.get(self._last_batch, -1):
                 with self.folder.revise() as revision:
                     self.apply(batch, revision)
-                    revision.notes[LAST_BATCH] = number
+                    revision.notes[self._last_batch] = number

@@ -20,9 +20,6 @@ from reelmart.sources.tables import Tables
 from reelmart.sources.versioned import REMOVED, Revision, VersionedFolder
 from reelmart.streaming.feed import TableFeed
 
-# A month that has been appended to this often is written again in one piece.
-MAX_APPENDS_PER_MONTH = 64
-
 
 class MonthlyFeed(TableFeed):
     """A feed whose table is divided by the month of `payment_date`."""
@@ -35,13 +32,6 @@ class MonthlyFeed(TableFeed):
         seen = self.folder.read(self.name, batch.months).select(*keys).transform(batch.only(*keys))
         return payments.distinct().join(batch.small(seen), list(keys), "left_anti")
 
-    def add(self, rows: DataFrame, batch: Batch, revision: Revision) -> None:
-        """Append rows to their months, rewriting the months that lie in too many pieces."""
-        pieces = {month: self.folder.locations(self.name, [month]) for month in batch.months}
-        scattered = [month for month in pieces if len(pieces[month]) >= MAX_APPENDS_PER_MONTH]
-        rows = self.folder.read(self.name, scattered).unionByName(rows)
-        revision.replace_parts(self.name, rows, self.month(), scattered)
-
 
 class PaymentLanding(MonthlyFeed):
     """Lands raw payment lines in a typed monthly table, each distinct row exactly once."""
@@ -54,8 +44,9 @@ class PaymentLanding(MonthlyFeed):
 
     def apply(self, batch: Batch, revision: Revision) -> None:
         unseen = self.unseen(sound_rows(batch.rows).select(PAYMENT.columns), batch, PAYMENT.columns)
+        landed = unseen.withColumn("payment_month", self.month())
         writes = [
-            partial(self.add, unseen.withColumn("payment_month", self.month()), batch, revision),
+            partial(revision.append, self.name, landed, self.month()),
             partial(quarantine, revision, batch),
         ]
         run_together(self.folder.spark, writes)
@@ -71,7 +62,7 @@ class PaymentFactFeed(MonthlyFeed):
     def apply(self, batch: Batch, revision: Revision) -> None:
         unseen = self.unseen(batch.rows, batch, ["payment_id", "payment_date"])
         facts = with_rented_copy(unseen, batch, self.tables).select(PAYMENT_COLUMNS)
-        self.add(facts, batch, revision)
+        revision.append(self.name, facts, self.month())
 
 
 class StoreRevenueFeed(MonthlyFeed):

@@ -11,7 +11,7 @@ from reelmart.cli import all_jobs
 from reelmart.plans.statements import statement_for
 from reelmart.sources import folders, versioned
 from reelmart.sources.versioned import VersionedFolder
-from reelmart.streaming import jobs, payments
+from reelmart.streaming import jobs
 from tests.awkward import Awkward
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows
 from tests.data import at, table, write_file
@@ -55,7 +55,7 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(
     create_file, stops = folders.create_file, ["after", "before"]
 
     def stop_at_second_batch(spark, path, text):
-        stop = stops.pop() if stops and '"last_batch": 1' in text else None
+        stop = stops.pop() if stops and 'last_batch": 1' in text else None
         if stop != "before":
             create_file(spark, path, text)
         if stop:
@@ -63,7 +63,7 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(
 
     monkeypatch.setattr(folders, "create_file", stop_at_second_batch)
     monkeypatch.setattr(versioned, "UPSERTS_PER_FOLD", 1)
-    monkeypatch.setattr(payments, "MAX_APPENDS_PER_MONTH", 2)
+    monkeypatch.setattr(versioned, "MAX_PIECES_PER_PART", 2)
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="stopped"):
             stream.run()
@@ -128,6 +128,6 @@ def test_loans_and_payments_match_whichever_comes_first(rehearse):
 def test_tables_without_their_saved_progress_are_not_fed(spark, rehearse):
     stream = rehearse(jobs.stream_customer_visits)
     with VersionedFolder(spark, stream.out_dir).revise() as revision:
-        revision.notes["last_batch"] = 4
-    with pytest.raises(RuntimeError, match="_progress is gone"):
+        revision.notes["visit_last_batch"] = 4
+    with pytest.raises(RuntimeError, match="_progress/visit is gone"):
         stream.run()

@@ -1,41 +1,11 @@
-"""Rows that lie close together in time."""
+"""Spans of time that lie close together."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import micros, micros_between, time_slot
-from reelmart.functions.numbers import floor_div
-
-# Wider slots repeat fewer rows in the next slot, and narrower ones cut a crowded group finer.
-_GAPS_PER_SLOT = 20
-
-
-def close_successors(
-    rows: DataFrame, keys: Sequence[str], instant: str, row_id: str, gap: timedelta
-) -> DataFrame:
-    """The rows that come at most `gap` after the previous one of their group, by time and id.
-
-    They get the id of that row as `previous_<row_id>`. Groups are cut into slots of time, so that
-    no task gets a whole one; a row near the end of a slot also leads into the next.
-    """
-    width = gap * _GAPS_PER_SLOT
-    own_slot = time_slot(instant, width)
-    reached_slot = floor_div(F.unix_micros(instant) + micros(gap), micros(width))
-    in_order = Window.partitionBy(*keys, "slot").orderBy(instant, row_id)
-    return (
-        rows.withColumn("slot", F.explode(F.sequence(own_slot, reached_slot)))
-        .withColumns(
-            {
-                f"previous_{row_id}": F.lag(row_id).over(in_order),
-                "pause": micros_between(F.lag(instant).over(in_order), instant),
-            }
-        )
-        .where((F.col("slot") == own_slot) & (F.col("pause") <= micros(gap)))
-        .drop("slot", "pause")
-    )
 
 
 def merge_spans(

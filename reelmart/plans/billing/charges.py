@@ -6,9 +6,15 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import MICROS_PER_DAY, overdue_micros, whole_days
+from reelmart.functions.dates import (
+    MICROS_PER_DAY,
+    micros,
+    micros_between,
+    overdue_micros,
+    whole_days,
+)
 from reelmart.functions.numbers import MONEY, money
-from reelmart.operators.intervals import close_successors
+from reelmart.operators.ordered import Groups, max_before
 from reelmart.sources.tables import Tables
 
 LATE_FEE_PER_DAY = Decimal("1.00")
@@ -88,6 +94,18 @@ def rental_settlement(tables: Tables) -> DataFrame:
 
 def duplicate_charges(payments: DataFrame, within: timedelta) -> DataFrame:
     """Charges that closely follow one with the same customer, rental and amount."""
-    same = ["customer_id", "rental_id", "amount"]
-    charges = payments.where(F.col("amount") > 0).select("payment_id", "payment_date", *same)
-    return close_successors(charges.distinct(), same, "payment_date", "payment_id", within)
+    order = ["customer_id", "amount", "payment_date", "payment_id"]
+    charges = payments.where(F.col("amount") > 0).select(
+        "payment_id", "payment_date", "customer_id", "rental_id", "amount"
+    )
+    rentals = Groups.measure(charges, "rental_id")
+    # Copies of a row follow each other and drop out below, but they could not be cut into ranges.
+    ordinary, crowded = rentals.split(charges)
+    charge = F.struct(*order)
+    in_order = rentals.scan(ordinary.union(crowded.distinct()), order, previous=max_before(charge))
+    return in_order.where(
+        (F.col("previous") != charge)
+        & (F.col("previous.customer_id") == F.col("customer_id"))
+        & (F.col("previous.amount") == F.col("amount"))
+        & (micros_between("previous.payment_date", "payment_date") <= micros(within))
+    ).select(*charges.columns, F.col("previous.payment_id").alias("previous_payment_id"))

@@ -47,13 +47,13 @@ def check_foreign_keys(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """One summary row per relationship, and the key of each row that names a missing parent."""
     links = union_all(_links(tables[name], SOURCE_TABLES[name]) for name in _CHILDREN)
     parents = union_all(
-        tables[name].select(F.lit(number), f"{name}_id", F.lit(True)).toDF(*_TARGET, "found")
+        tables[name].select(F.lit(number), f"{name}_id").toDF(*_TARGET)
         for number, name in enumerate(_PARENTS)
     )
     counted = (
         links.groupBy("rule", *_TARGET)
         .agg(F.count("*").alias("row_count"))
-        .join(parents.distinct(), _TARGET, "left")
+        .join(parents.distinct().withColumn("found", F.lit(True)), _TARGET, "left")
     )
     findings = _findings(counted, F.when(F.isnull("found"), F.col("parent_id")))
 

@@ -104,7 +104,7 @@ def actor_revenue(tables: Tables) -> DataFrame:
 
 def film_payback(tables: Tables) -> DataFrame:
     """Each film's copies, idle copies and revenue, and the day its revenue first covered them."""
-    rented = tables["rental"].select("inventory_id", F.lit(True).alias("rented")).distinct()
+    rented = tables["rental"].select("inventory_id").distinct().withColumn("rented", F.lit(True))
     copies = tables["inventory"].join(rented, "inventory_id", "left").groupBy("film_id")
     copies = copies.agg(
         F.count("*").alias("copies"), F.count_if(F.isnull("rented")).alias("idle_copies")

@@ -118,7 +118,7 @@ class CounterPaymentFeed(TableFeed):
         """The matches, null rows for new unpaid loans, and the removal of those now paid."""
         delay = micros_between("rental_date", "payment_date")
         matched = paired.where(delay.between(0, micros(self.within)))
-        paid = matched.select("rental_id", F.lit(True).alias(REMOVED)).distinct()
+        paid = matched.select("rental_id").distinct().withColumn(REMOVED, F.lit(True))
         now_paid = F.col("was_unpaid") & F.col(REMOVED)
         new_and_unpaid = F.isnull("was_unpaid") & F.isnull(REMOVED)
         null_rows = loans.join(paid, "rental_id", "left").where(now_paid | new_and_unpaid)

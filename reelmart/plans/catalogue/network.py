@@ -13,11 +13,12 @@ from reelmart.sources.tables import Tables
 def actor_separation(tables: Tables) -> DataFrame:
     """Every actor's distance from the busiest one, and the neighbour that it leads through."""
     casts = materialize(cast_links(tables).toDF("member", "group"))
-    busiest = casts.groupBy("member").count().orderBy(F.desc("count"), "member").limit(1)
-    reached = memberships.distances(casts, busiest).select(
+    actors = tables["actor"].select(F.col("actor_id").alias("member"))
+    films = actors.join(casts.groupBy("member").count(), "member", "left")
+    busiest = films.orderBy(F.desc("count"), "member").limit(1)
+    return actors.join(memberships.distances(casts, busiest), "member", "left").select(
         F.col("member").alias("actor_id"), "distance", F.col("via").alias("via_actor_id")
     )
-    return tables["actor"].select("actor_id").join(reached, "actor_id", "left")
 
 
 def actor_influence(tables: Tables, iterations: int, damping: float) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from reelmart.operators.rows import control_totals, union_all
 from reelmart.plans.warehouse import dimensions, facts
 from reelmart.plans.warehouse.calendar import CALENDAR, Calendar
+from reelmart.plans.warehouse.layout import read_published
 from reelmart.session import for_each_table
 from reelmart.sources.folders import materialize
-from reelmart.sources.published import read_csv, write_csv
+from reelmart.sources.published import write_csv
 from reelmart.sources.tables import LazyTables, Tables
 from reelmart.sources.versioned import Revision, VersionedFolder
 
@@ -46,7 +47,7 @@ def publish_star(star: Tables, warehouse: VersionedFolder) -> DataFrame:
     """Publish the tables as CSV, all or none, and return control totals read from the files."""
 
     def measure(name: str) -> DataFrame:
-        written = read_csv(warehouse, name, star[name].schema)
+        written = read_published(warehouse, name)
         header = F.lit(",".join(written.columns)).alias("header")
         return written.select(F.lit(name).alias("table_name"), header, *control_totals(written))
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.plans.warehouse import build, geography, history, merge
+from reelmart.plans.warehouse import build, geography, history, layout, merge
 from reelmart.sources.extracts import ExtractFolder
 from reelmart.sources.inputs import read_tables
-from reelmart.sources.published import read_csv, write_csv
+from reelmart.sources.published import write_csv
 from reelmart.sources.versioned import VersionedFolder, output_folder
 
 
@@ -64,7 +64,13 @@ def read_published_dimension(
 ) -> DataFrame:
     """Publish a table and return it as a consumer gets it: typed rows read from the CSV files."""
     warehouse = output_folder(spark, out_dir, "warehouse")
-    return read_csv(warehouse, name, _publish(warehouse, data_dir, name).schema)
+    _publish(warehouse, data_dir, name)
+    return layout.read_published(warehouse, name)
+
+
+def read_warehouse_table(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
+    """Read one table of a published warehouse back into typed rows."""
+    return layout.read_published(VersionedFolder(spark, warehouse_dir), name)
 
 
 def merge_fact_rental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

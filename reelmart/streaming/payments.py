@@ -12,7 +12,8 @@ from reelmart.operators.batches import Batch
 from reelmart.plans.billing.rewards import Thresholds, spending
 from reelmart.plans.deliveries.lines import parse_delivery, quarantine
 from reelmart.plans.revenue.sales import sales_totals
-from reelmart.plans.warehouse.facts import PAYMENT_COLUMNS, fact_payment, with_rented_copy
+from reelmart.plans.warehouse.facts import PAYMENT_COLUMNS, with_rented_copy
+from reelmart.plans.warehouse.layout import star_schema
 from reelmart.schema import PAYMENT, TEXT
 from reelmart.session import run_together
 from reelmart.sources.extracts import sound_rows
@@ -56,7 +57,7 @@ class PaymentFactFeed(MonthlyFeed):
     """Adds each payment to the payment fact once, with the copy and film that it paid for."""
 
     def __init__(self, folder: VersionedFolder, tables: Tables):
-        super().__init__(folder, "fact_payment", fact_payment(tables).schema)
+        super().__init__(folder, "fact_payment", star_schema("fact_payment"))
         self.tables = tables
 
     def apply(self, batch: Batch, revision: Revision) -> None:

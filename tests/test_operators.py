@@ -78,6 +78,11 @@ def test_distances_along_a_chain_longer_than_one_cut(spark, monkeypatch):
     assert_same_rows(reached, [(n, n - 1 if n else None, n) for n in range(9)])
 
 
+def test_without_any_films_the_least_actor_is_the_origin(spark, make_data):
+    separation = catalogue.actor_separation(spark, make_data(actor=[{}, {}]))
+    assert_same_rows(separation, [(1, 0, None), (2, None, None)])
+
+
 @pytest.mark.parametrize("small_group", [1, 4, 100])
 def test_neighbours_are_counted_once_whatever_counts_as_a_large_group(spark, small_group):
     draw = random.Random(1)

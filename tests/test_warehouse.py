@@ -7,7 +7,6 @@ from reelmart.plans.warehouse import build, jobs
 from reelmart.plans.warehouse.calendar import CALENDAR
 from reelmart.schema import SOURCE_TABLES, TEXT
 from reelmart.sources.inputs import read_tables
-from reelmart.sources.published import read_csv
 from reelmart.sources.versioned import VersionedFolder
 from tests.compare import assert_same_rows, rows
 from tests.data import at, table
@@ -54,7 +53,9 @@ def test_a_build_from_extracts_publishes_what_the_tables_give(spark, request, fo
     for name, direct in star.items():
         texts = [field.name for field in direct.schema if field.dataType == TEXT]
         expected = rows(direct.replace("", None, texts))
-        assert_same_rows(read_csv(VersionedFolder(spark, out_dir), name, direct.schema), expected)
+        published = jobs.read_warehouse_table(spark, out_dir, name)
+        assert published.dtypes == direct.dtypes
+        assert_same_rows(published, expected)
         id_sum = sum(row[0] for row in expected)
         assert totals[name] == (",".join(direct.columns), len(expected), id_sum)
 

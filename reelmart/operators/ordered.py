@@ -31,6 +31,10 @@ class Running:
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
+    def over(self, window: WindowSpec, carried: Column | None = None) -> Column:
+        """The aggregate over a window, joined with what is `carried` in from before it."""
+        return self.combine(self.aggregate(self.value).over(window), F.lit(carried))
+
 
 def sum_before(value: Column) -> Running:
     """The sum of `value` over the earlier rows of the group; 0 for the first."""
@@ -55,8 +59,7 @@ class Groups:
         sizes = rows.groupBy(key).count().dropna().where(F.col("count") > CROWDED_ROWS)
         largest = sizes.orderBy(F.desc("count")).limit(MAX_CROWDED_GROUPS)
         candidates = dict(largest.collect())
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        fair_share = rows.count() / tasks if candidates else 0
+        fair_share = rows.count() / _tasks(rows) if candidates else 0
         return cls(key, [value for value, size in candidates.items() if size > fair_share])
 
     @classmethod
@@ -86,12 +89,7 @@ class Groups:
         self, rows: DataFrame, order: Sequence[Column | str], results: dict[str, Running]
     ) -> DataFrame:
         earlier = _earlier_rows([self.key], order)
-        return rows.withColumns(
-            {
-                name: result.combine(result.aggregate(result.value).over(earlier), F.lit(None))
-                for name, result in results.items()
-            }
-        )
+        return rows.withColumns({name: result.over(earlier) for name, result in results.items()})
 
     def _scan_in_ranges(
         self, rows: DataFrame, order: Sequence[Column | str], results: dict[str, Running]
@@ -100,29 +98,26 @@ class Groups:
         ranges = materialize(
             rows.repartitionByRange(self.key, *order).withColumn(_RANGE, F.spark_partition_id())
         )
-        # A boundary cuts at most one group, so this has a row per group and per range at most.
-        earlier_ranges = _earlier_rows([self.key], [_RANGE])
-        carried = ranges.groupBy(self.key, _RANGE).agg(
+        keys = [self.key, _RANGE]
+        totals = ranges.groupBy(keys).agg(
             *[result.aggregate(result.value).alias(name) for name, result in results.items()]
         )
-        carried = carried.select(
-            self.key,
-            _RANGE,
-            *[
-                result.aggregate(F.col(name)).over(earlier_ranges).alias(f"carried_{name}")
-                for name, result in results.items()
-            ],
-        )
-        earlier = _earlier_rows([self.key, _RANGE], order)
-        return ranges.join(F.broadcast(carried), [self.key, _RANGE]).select(
-            *rows.columns,
-            *[
-                result.combine(
-                    result.aggregate(result.value).over(earlier), F.col(f"carried_{name}")
-                ).alias(name)
+        earlier_ranges = _earlier_rows([self.key], [_RANGE])
+        carried = totals.withColumns(
+            {
+                name: result.aggregate(F.col(name)).over(earlier_ranges)
                 for name, result in results.items()
-            ],
+            }
         )
+        # A boundary cuts at most one group, so `carried` has no more rows than groups plus ranges.
+        started = ranges.join(F.broadcast(carried), keys).repartitionById(_tasks(rows), _RANGE)
+        earlier = _earlier_rows(keys, order)
+        scanned = {name: result.over(earlier, F.col(name)) for name, result in results.items()}
+        return started.withColumns(scanned).drop(_RANGE)
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:

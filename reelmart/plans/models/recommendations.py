@@ -40,11 +40,13 @@ def recommend_films(tables: Tables, before: datetime, count: int) -> DataFrame:
     members = _taste_groups(history).select("customer_id", "seen", audience.alias("audience"))
     members = materialize(members)
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "film_id")
+    # Spark underestimates the repeated rows, and might broadcast them if the join were inner.
     return (
         repeated(members, F.col("seen") + count, "rank")
-        .join(_rankings(history, members), ["audience", "rank"])
+        .join(_rankings(history, members), ["audience", "rank"], "left")
         .groupBy("customer_id", "film_id")
         .agg(F.max("share").alias("score"))
+        .where(F.isnotnull("score"))
         .join(history, ["customer_id", "film_id"], "left_anti")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= count)

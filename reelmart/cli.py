@@ -5,20 +5,28 @@ import importlib
 import inspect
 import pkgutil
 import typing
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
-from types import UnionType
+from types import ModuleType, UnionType
 
-import reelmart
+from reelmart import plans, streaming
 from reelmart.session import create_session
 
 
 def all_jobs() -> dict[str, Callable]:
-    """The public functions of every `jobs` module and of the listings, by name."""
-    names = [found.name for found in pkgutil.walk_packages(reelmart.__path__, "reelmart.")]
+    """The jobs of every `jobs` module of the plans and streams, and of the listings, by name."""
+    names = [
+        found.name
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
     wanted = [name for name in names if name.endswith(".jobs") or ".listings." in name]
-    modules = map(importlib.import_module, wanted)
+    return jobs_in(map(importlib.import_module, wanted))
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Callable]:
+    """The public functions that the modules define, by name."""
     return {
         name: job
         for module in modules
@@ -27,14 +35,14 @@ def all_jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A job's required parameters become positional arguments, and the others become options."""
     parser = argparse.ArgumentParser(prog="reelmart")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     parser.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -48,8 +56,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    given = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
+    given = vars(build_parser(jobs).parse_args(arguments))
     job, master, show, save = (given.pop(name) for name in ("job", "master", "show", "save"))
     result = job(create_session(master), **given)
     if save:
@@ -62,7 +72,7 @@ def _argument_options(annotation: type) -> dict[str, object]:
     if isinstance(annotation, UnionType):
         annotation = typing.get_args(annotation)[0]
     if typing.get_origin(annotation) is Sequence:
-        return {"nargs": "+"}
+        return {"nargs": "+", **_argument_options(typing.get_args(annotation)[0])}
     if typing.get_origin(annotation) is Mapping:
         return {"type": _properties, "metavar": "FILE"}
     return {"type": {date: date.fromisoformat, datetime: _instant}.get(annotation, annotation)}

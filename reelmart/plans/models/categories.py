@@ -1,7 +1,12 @@
-"""Suggesting a category from a film's title and description, with naive Bayes."""
+"""Suggesting a category from a film's title and description, with naive Bayes.
+
+The model is a table with one row for every word of the training films, and films are scored by a
+join with it. So the vocabulary has no bound, and no word is left out.
+"""
+
+import math
+from collections.abc import Sequence
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,14 +15,15 @@ from reelmart.plans.catalogue.lists import film_categories
 from reelmart.sources.folders import materialize
 from reelmart.sources.tables import Tables
 
-# The model has a weight for each category and each of this many most widespread words. Words of
-# very few films, such as names, would only add noise.
-VOCABULARY_SIZE = 2**16
-MIN_FILMS_PER_WORD = 3
+# A word is taken to have been seen this much more often in each category, in proportion to the
+# categories' sizes. So a word of very few films, such as a name, says little.
+PRIOR_FILMS_PER_WORD = 1.0
 
 # One labelled film in this many, by id, is held out to measure the model.
 HOLD_OUT_EVERY = 5
 
+SUGGESTION = "suggested_category"
+
 
 def suggest_categories(tables: Tables) -> DataFrame:
     """Every film's `suggested_category`, and its `role`: `train`, `test` or `unlabelled`.
@@ -36,22 +42,35 @@ def suggest_categories(tables: Tables) -> DataFrame:
     films = materialize(films.select("film_id", "labels", role.alias("role"), terms.alias("terms")))
 
     examples = films.where(F.col("role") == "train").withColumn("name", F.explode("labels"))
-    by_size = examples.groupBy("name").count().orderBy(F.desc("count"), "name")
-    names = [row.name for row in by_size.collect()]
-    known = F.lit(names).cast("array<string>")
-    examples = examples.withColumn("label", F.array_position(known, F.col("name")) - 1)
-    suggestion = F.get(known, F.col("prediction").cast("int"))
-    return _classified(films, examples).select(
-        "film_id", "role", suggestion.alias("suggested_category")
+    sizes = examples.groupBy("name").agg(F.count("*").alias("films"), F.sum(F.size("terms")))
+    known = sizes.orderBy(F.desc("films"), "name").collect()
+    if not known:
+        return films.select("film_id", "role", F.lit(None).cast("string").alias(SUGGESTION))
+
+    names, film_counts, word_counts = zip(*known)
+    evidence = (
+        films.select("film_id", F.explode("terms").alias("term"))
+        .join(_word_evidence(examples, names, word_counts), "term")
+        .groupBy("film_id")
+        .agg(F.array(*[F.sum(F.col("gains")[n]) for n in range(len(names))]).alias("gains"))
+    )
+    scores = F.array(
+        *[F.zeroifnull(F.col("gains")[n]) + math.log(count) for n, count in enumerate(film_counts)]
+    )
+    best = F.array_position(scores, F.array_max(scores)).cast("int")
+    return films.join(evidence, "film_id", "left").select(
+        "film_id", "role", F.element_at(F.lit(list(names)), best).alias(SUGGESTION)
     )
 
 
-def _classified(films: DataFrame, examples: DataFrame) -> DataFrame:
-    """The films with the `prediction` of a label; the first if there are no words to learn."""
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_FILMS_PER_WORD
-    ).fit(examples)
-    if not vectorizer.vocabulary:
-        return films.withColumn("prediction", F.lit(0))
-    model = NaiveBayes().fit(vectorizer.transform(examples))
-    return model.transform(vectorizer.transform(films))
+def _word_evidence(
+    examples: DataFrame, names: Sequence[str], word_counts: Sequence[int]
+) -> DataFrame:
+    """Each `term` with its log probability in every category as `gains`, less a common amount."""
+    usual = (sum(word_counts) + len(names)) / len(names)
+    gains = [
+        F.log1p(F.count_if(F.col("name") == name) * usual / (count + 1) / PRIOR_FILMS_PER_WORD)
+        for name, count in zip(names, word_counts)
+    ]
+    by_term = examples.select("name", F.explode("terms").alias("term")).groupBy("term")
+    return materialize(by_term.agg(F.array(*gains).alias("gains")))

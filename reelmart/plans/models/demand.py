@@ -1,50 +1,58 @@
 """Daily loans per store as the chain's weekly trend, a weekday's share and the store's share.
 
 One store's day is too noisy to show a trend or a weekly pattern, so both are learnt from the whole
-chain. Only whole weeks are used, which keeps the pattern from leaking into the trend.
+chain. Every earlier day counts, the older ones less. The trend is fitted on weeks, which keeps the
+pattern from leaking into it.
 """
 
 from datetime import date, timedelta
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import each_day, on_days, utc_date
+from reelmart.functions.dates import each_day, midnight, utc_date
 from reelmart.functions.numbers import floor_div
-from reelmart.operators.rows import record
 from reelmart.plans.stock.loans import rented_copies
 from reelmart.sources.folders import materialize
 from reelmart.sources.tables import Tables
 
-HISTORY_WEEKS = 26
-MIN_WEEKS_FOR_TREND = 8
-
-# In a store's share, a week counts half as much as one that is this many weeks newer.
+# A week counts half as much as one that is this many weeks newer.
 HALF_LIFE_WEEKS = 13
 
 
+class ChainModel(NamedTuple):
+    """Loans in week 0 and their gain per week, and the share of each day of such a week."""
+
+    level: float = 0.0
+    slope: float = 0.0
+    day_shares: tuple[float, ...] = (0.0,) * 7
+
+
 def forecast_store_demand(tables: Tables, first_day: date, days: int) -> DataFrame:
     """Every store's daily `forecast`, learnt from earlier days, beside its `actual` loans."""
     last_day = first_day + timedelta(days=days - 1)
-    since = first_day - timedelta(weeks=HISTORY_WEEKS)
     daily = materialize(
         rented_copies(tables)
-        .where(on_days("rental_date", since, last_day))
+        .where(F.col("rental_date") < midnight(last_day + timedelta(days=1)))
         .groupBy("store_id", utc_date("rental_date").alias("fdate"))
         .agg(F.count("*").alias("actual"))
     )
-    week = floor_div(F.datediff("fdate", F.lit(first_day)), 7)
-    past = daily.withColumn("week", week).where(F.col("week") < 0)
-    past = past.withColumn("weight", F.col("actual") * F.pow(F.lit(2), week / HALF_LIFE_WEEKS))
-    stores = past.groupBy("store_id").agg(F.sum("weight").alias("weight"))
+    day = F.datediff("fdate", F.lit(first_day))
+    week = floor_div(day, 7)
+    past = daily.where(day < 0)
+    weight = F.sum(F.col("actual") * F.pow(F.lit(2), week / HALF_LIFE_WEEKS)).alias("weight")
 
-    weekly = F.greatest(F.col("chain.level") + F.col("chain.slope") * week, F.lit(0))
-    weekday_share = F.get("chain.weekday_shares", F.weekday("fdate"))
-    forecast = weekly * weekday_share * F.col("weight") / F.col("chain.weight")
+    # The chain has one row for each day of the calendar, however many loans there are.
+    history = past.groupBy(day).agg(F.sum("actual"), weight).collect()
+    chain = _fit_chain(*np.array(history).T[:2]) if history else ChainModel()
+    weekly = F.greatest(chain.level + chain.slope * week, F.lit(0))
+    store_share = F.try_divide("weight", F.lit(sum(row.weight for row in history)))
+    forecast = weekly * F.get(F.lit(list(chain.day_shares)), F.pmod(day, F.lit(7))) * store_share
     return (
         tables["store"]
-        .select("store_id", _chain_model(past).scalar().alias("chain"))
-        .join(stores, "store_id", "left")
+        .join(past.groupBy("store_id").agg(weight), "store_id", "left")
         .withColumn("fdate", each_day(F.lit(first_day), F.lit(last_day)))
         .join(daily, ["store_id", "fdate"], "left")
         .select("store_id", "fdate", "actual", forecast.alias("forecast"))
@@ -52,26 +60,22 @@ def forecast_store_demand(tables: Tables, first_day: date, days: int) -> DataFra
     )
 
 
-def _chain_model(past: DataFrame) -> DataFrame:
-    """One struct: the least-squares line through weekly loans, and each weekday's share of a week.
+def _fit_chain(days: np.ndarray, loans: np.ndarray) -> ChainModel:
+    """A weighted least-squares line through the weeks from the first loan up to week -1.
 
-    Weeks run from the first with loans up to -1. Those without loans have no rows, but they add
-    nothing to the sums either, so they count as zero.
+    The first week counts for the share of it that was open. The slope is shrunk by its own
+    uncertainty, so a short or erratic history gives little trend.
     """
-    loans, weeks = F.sum("actual"), -F.min("week")
-    middle = -(weeks + 1) / 2
-    covariation = F.sum(F.col("week") * F.col("actual")) - middle * loans
-    variation = weeks * (weeks * weeks - 1) / 12
-    slope = F.when(weeks >= MIN_WEEKS_FOR_TREND, covariation / variation).otherwise(0)
-    weekday_shares = [
-        F.sum(F.when(F.weekday("fdate") == weekday, F.col("actual")).otherwise(0)) / loans
-        for weekday in range(7)
-    ]
-    return past.select(
-        record(
-            level=loans / weeks - slope * middle,
-            slope=slope,
-            weekday_shares=F.array(*weekday_shares),
-            weight=F.sum("weight"),
-        )
-    )
+    days = days.astype(int)
+    day_shares = np.bincount(days % 7, loans, 7) / loans.sum()
+    weeks = np.arange(days.min() // 7, 0)
+    open_share = np.where(weeks == weeks[0], day_shares[days.min() % 7 :].sum(), 1)
+    weekly = np.bincount(days // 7 - weeks[0], loans, len(weeks)) / open_share
+    weights = open_share * 2 ** (weeks / HALF_LIFE_WEEKS)
+
+    middle, mean = np.average([weeks, weekly], axis=1, weights=weights)
+    (spread, covariance), (_, variance) = np.cov(weeks, weekly, aweights=weights, ddof=0)
+    explained = covariance**2 * max(len(weeks) - 2, 0)
+    unexplained = max(spread * variance - covariance**2, 0)
+    slope = covariance / spread * explained / (explained + unexplained) if explained else 0
+    return ChainModel(float(mean - slope * middle), float(slope), tuple(day_shares.tolist()))

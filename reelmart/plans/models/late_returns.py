@@ -29,13 +29,18 @@ def predict_late_returns(tables: Tables, cutoff: datetime) -> DataFrame:
 
     `is_late` is what really happened, for measuring the model, and null while a loan is open.
     """
-    loans = priced_rentals(tables).withColumns(
-        {
-            "weekday": F.weekday(utc_date("rental_date")),
-            "is_late": F.when(F.isnotnull("return_date"), returned_overdue() > 0),
-        }
+    loans = materialize(
+        priced_rentals(tables).select(
+            "rental_id",
+            "customer_id",
+            "rental_duration",
+            F.weekday(utc_date("rental_date")).alias("weekday"),
+            F.when(F.isnotnull("return_date"), returned_overdue() > 0).alias("is_late"),
+            (F.col("rental_date") >= cutoff).alias("is_new"),
+            (F.col("return_date") < cutoff).alias("has_ended"),
+        )
     )
-    past = loans.where((F.col("rental_date") < cutoff) & (F.col("return_date") < cutoff))
+    past = loans.where(~F.col("is_new") & F.col("has_ended"))
     kinds = materialize(
         past.groupBy(_KIND).agg(F.count_if("is_late").alias("late"), F.count("*").alias("loans"))
     )
@@ -47,7 +52,7 @@ def predict_late_returns(tables: Tables, cutoff: datetime) -> DataFrame:
     effect = surprise / (F.sum(usual * (1 - usual)) + CUSTOMER_PENALTY)
     effects = past.join(kinds, _KIND).groupBy("customer_id").agg(effect.alias("effect"))
 
-    new = loans.where(F.col("rental_date") >= cutoff).join(kinds, _KIND, "left")
+    new = loans.where("is_new").join(kinds, _KIND, "left")
     probability = _shift_odds(usual, F.zeroifnull("effect"))
     scored = join_crowded(new, effects, ["customer_id"], "left")
     return scored.select("rental_id", "is_late", probability.alias("late_probability"))

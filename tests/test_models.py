@@ -187,6 +187,28 @@ def test_the_forecast_copes_with_a_history_too_short_for_a_trend(spark, make_dat
     assert_same_rows(forecast, [(monday,), (0.0,)])
 
 
+def test_rentals_of_any_age_move_the_forecast(spark, make_data):
+    mondays = [at("2022-06-27") - timedelta(weeks=week) for week in range(53)]
+    data = make_data(
+        lookup=[{"kind": "store"}] * 2,
+        inventory=table("store_id", (1,), (2,)),
+        rental=table("inventory_id rental_date", *zip([1] * 52 + [2], mondays)),
+    )
+    forecast = dict(rows(jobs.forecast_store_demand(spark, data, days=1)["store_id", "forecast"]))
+    assert forecast[2] == pytest.approx(2**-4 / sum(2 ** (-week / 13) for week in range(53)))
+
+
+def test_a_rare_word_decides_among_very_many_others(spark, make_data):
+    filler = " ".join(f"w{number}" for number in range(70_000))
+    data = make_data(
+        lookup=table("kind name", ("category", "A"), ("category", "B")),
+        film=table("title description", *[("vault", filler), ("ghost", filler)] * 2),
+        film_link=table("film_id kind linked_id", (1, "category", 1), (2, "category", 2)),
+    )
+    suggested = jobs.suggest_film_category(spark, data).drop("role")
+    assert_same_rows(suggested, enumerate("ABAB", start=1))
+
+
 def test_suggestions_are_mostly_right_for_held_out_films(spark, large_dir):
     statement = """
         SELECT film_id, list(name) FROM film_link l JOIN lookup c ON c.lookup_id = l.linked_id

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.rows import one_row_each, record
-from reelmart.sources.folders import materialize
+from reelmart.sources.folders import discard, materialize
 
 # The first passes go by id instead. That ends a star around its least node in one pass, where a
 # hash would only halve it, but it does little for a chain of rising ids.
@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = materialize(_simple(edges))
     while not remaining.isEmpty():
         passes.append(materialize(_leaders(remaining, len(passes))))
-        remaining = materialize(_simple(_contracted(remaining, passes[-1])))
+        spent, remaining = remaining, materialize(_simple(_contracted(remaining, passes[-1])))
+        discard(spent)
 
     components = remaining.toDF("node", "component")
     for leaders in reversed(passes):

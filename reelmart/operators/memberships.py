@@ -4,14 +4,15 @@ Every function takes distinct (`member`, `group`) rows. A group of n members sta
 so values travel from members to groups and back, and the edges of a large group are never listed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import join_crowded
+from reelmart.operators.ordered import Groups
 from reelmart.operators.rows import union_all
-from reelmart.sources.folders import materialize
+from reelmart.sources.folders import discard, materialize
 
-SMALL_GROUP = 256
+SMALL_GROUP = 64
 ITERATIONS_PER_CUT = 5
 LEVELS_PER_CUT = 32
 
@@ -29,9 +30,8 @@ def distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     level back, so each step compares with two levels and not with all that was visited.
     """
     frontier = materialize(origins.select("member", F.lit(None).cast("long").alias("via")))
-    previous = frontier
-    levels = [frontier.withColumn("distance", F.lit(0))]
-    distance = 0
+    previous, distance = frontier, 0
+    levels, steps = [frontier.withColumn("distance", F.lit(0))], [frontier]
     while not frontier.isEmpty():
         entered = memberships.join(frontier, "member", "left_semi")
         groups = entered.groupBy("group").agg(F.min("member").alias("via"))
@@ -40,40 +40,64 @@ def distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:
         fresh = reached.agg(F.min("via").alias("via")).join(seen, "member", "left_anti")
         previous, frontier, distance = frontier, materialize(fresh), distance + 1
         levels.append(frontier.withColumn("distance", F.lit(distance)))
+        steps.append(frontier)
         if len(levels) > LEVELS_PER_CUT:
             levels = [materialize(union_all(levels))]
+            discard(*steps[:-2])
+            steps = [*levels, previous, frontier]
     return union_all(levels)
 
 
 def neighbour_counts(sized: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
     """`member` and the exact number of its `neighbours`, from the rows of `with_group_size`.
 
-    Members who belong to just the same large groups form a circle, and large groups are counted
-    circle by circle. Small groups add the neighbours that no large group has counted; they cost
-    at most `small_group` rows for each membership.
+    Members who belong to just the same large groups form a circle. Each large group is a bitmap of
+    its members, and a circle's neighbours are the union of its groups' bitmaps. Small groups add
+    the neighbours that are not in that union, for at most `small_group` rows per membership.
     """
     large = sized.where(F.col("group_size") > small_group)
     fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in range(2)]
-    circles = materialize(large.groupBy("member").agg(F.struct(*fingerprint).alias("circle")))
-    present = large.join(circles, "member").select("group", "circle").distinct()
-    meetings = present.join(present.toDF("group", "other_circle"), "group").drop("group").distinct()
-    circle_sizes = circles.groupBy(F.col("circle").alias("other_circle")).count()
-    met = meetings.join(circle_sizes, "other_circle").groupBy("circle")
-    in_large = join_crowded(circles, met.agg((F.sum("count") - 1).alias("neighbours")), ["circle"])
+    circles = _numbered(large.groupBy("member").agg(F.struct(*fingerprint).alias("circle")))
+    met = circle_bitmaps(large.join(circles, "member")).groupBy("circle", "bucket")
+    met = materialize(met.agg(F.bitmap_or_agg("bitmap").alias("bitmap")))
+    counts = met.groupBy("circle").agg((F.sum(F.bitmap_count("bitmap")) - 1).alias("neighbours"))
+    in_large = join_crowded(circles, counts, ["circle"]).select("member", "neighbours")
 
     small = sized.where(F.col("group_size") <= small_group).join(circles, "member", "left")
-    small = small.select("group", "member", "circle")
+    others = small.select("group", F.col("member").alias("other"), "bucket", "bit")
+    pairs = small.select("group", "member", "circle").join(others, "group").where("member != other")
+    may_have_met = F.isnotnull("circle") & F.isnotnull("bucket")
+    unmet = pairs.where(may_have_met).join(met, ["circle", "bucket"], "left").where(~_is_set())
     in_small = (
-        small.join(small.toDF("group", "other", "other_circle"), "group")
-        .where(F.col("member") != F.col("other"))
-        .join(meetings, ["circle", "other_circle"], "left_anti")
+        union_all([pairs.where(~may_have_met), unmet.drop("bitmap")])
         .groupBy("member")
         .agg(F.count_distinct("other").alias("neighbours"))
     )
-    both = in_large.select("member", "neighbours").unionByName(in_small)
+    both = in_large.unionByName(in_small)
     return both.groupBy("member").agg(F.sum("neighbours").alias("neighbours"))
 
 
+def circle_bitmaps(placed: DataFrame) -> DataFrame:
+    """For each `circle`, the `bitmap` of each of its groups: one row per 32,768 members."""
+    bitmaps = placed.groupBy("group", "bucket").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    return join_crowded(placed.select("group", "circle").distinct(), bitmaps, ["group"])
+
+
+def _numbered(members: DataFrame) -> DataFrame:
+    """Give members consecutive places, as `bucket` and `bit`, however scattered their ids are."""
+    members = materialize(members.withColumn("everyone", F.lit(0)))
+    numbered = Groups.of_size("everyone", [0], members.count()).number(members, ["member"], "place")
+    places = {"bucket": F.bitmap_bucket_number("place"), "bit": F.bitmap_bit_position("place")}
+    return materialize(numbered.withColumns(places).drop("everyone", "place"))
+
+
+def _is_set() -> Column:
+    """Whether `bit` is set in `bitmap`; false without a bitmap."""
+    byte = F.substr("bitmap", (F.shiftright("bit", 3) + 1).cast("int"), F.lit(1))
+    value = F.conv(F.hex(byte), 16, 10).cast("int")
+    return F.bit_get(value, (F.col("bit") % 8).cast("int")).eqNullSafe(1)
+
+
 def page_rank(members: DataFrame, sized: DataFrame, iterations: int, damping: float) -> DataFrame:
     """`member` and `score` for all `members`, from the rows of `with_group_size`.
 
@@ -87,6 +111,7 @@ def page_rank(members: DataFrame, sized: DataFrame, iterations: int, damping: fl
 
     base_score = 1 / everyone
     scores = tied.withColumn("score", F.lit(base_score))
+    last_cut = []
     for iteration in range(1, iterations + 1):
         base_score = (1 - damping) / everyone + damping * base_score * share_untied
         given = join_crowded(channels, scores, ["member"]).groupBy("pool", "is_private")
@@ -96,6 +121,8 @@ def page_rank(members: DataFrame, sized: DataFrame, iterations: int, damping: fl
         scores = taken.agg((base_score + damping * received).alias("score"))
         if iteration % ITERATIONS_PER_CUT == 0:
             scores = materialize(scores)
+            discard(*last_cut)
+            last_cut = [scores]
     return members.join(scores, "member", "left").fillna({"score": base_score})
 
 

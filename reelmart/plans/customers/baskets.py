@@ -4,8 +4,9 @@ Two rentals are together if one customer gets them from one employee within a sh
 are combined per film into slots of that length, and a slot meets only itself and its neighbours.
 
 A shared account such as the walk-in customer can fill every slot with many films, and its pairs
-then grow with the square of the data. But a pair needs at least two customers, so the pairs of the
-busiest account are never listed: it is only asked about pairs that others rented.
+then grow with the square of the data. But a pair needs at least two customers. So crowded accounts
+are asked about the pairs of others, and list their own only among those films that a busier crowded
+account also took in company.
 """
 
 from datetime import timedelta
@@ -38,63 +39,78 @@ def films_rented_together(tables: Tables, within: timedelta) -> DataFrame:
         .groupBy(*_SLOT, "film_id")
         .agg(record(first=F.min(at), last=F.max(at)).alias("times"))
     )
-    busiest = _crowded_account(slots)
-    if busiest is None:
-        pairs = _count_customers(slots, within)
+    renters = materialize(slots.groupBy("film_id").agg(F.count_distinct("customer_id").alias("n")))
+    slots = slots.join(renters.where(F.col("n") >= MIN_CUSTOMERS), "film_id", "left_semi")
+    accounts = materialize(_crowded_accounts(slots))
+    if accounts.isEmpty():
+        taken = listed_pairs(slots, within)
     else:
-        is_busiest = F.col("customer_id") == busiest
-        pairs = materialize(_count_customers(slots.where(~is_busiest), within))
-        confirmed = _also_rented(pairs, slots.where(is_busiest), within)
-        pairs = pairs.unionByName(confirmed.withColumn("customers", F.lit(1)))
-        pairs = pairs.groupBy(_PAIR).agg(F.sum("customers").alias("customers"))
+        crowded = materialize(_in_company(slots.join(accounts, "customer_id")))
+        ordinary = materialize(listed_pairs(slots.join(accounts, "customer_id", "anti"), within))
+        asked = ordinary.union(listed_pairs(_shared_with_busier(crowded), within)).select(_PAIR)
+        taken = ordinary.union(_also_rented(asked.distinct(), crowded.drop("work"), within))
 
-    renters = slots.groupBy("film_id").agg(F.count_distinct("customer_id"))
+    pairs = taken.groupBy(_PAIR).agg(F.count_distinct("customer_id").alias("customers"))
     pairs = _for_both_films(pairs.where(F.col("customers") >= MIN_CUSTOMERS), renters, "customers")
     affinity = (F.col("customers") / F.least("customers_a", "customers_b")).alias("affinity")
     return pairs.select(*_PAIR, "customers", "customers_a", "customers_b", affinity)
 
 
-def _crowded_account(slots: DataFrame) -> int | None:
-    """Among the accounts with crowded checkouts, the one whose pairs would cost most."""
-    films = F.col("count").cast("double")
-    sizes = slots.groupBy(_SLOT).count().groupBy("customer_id")
-    work = sizes.agg(F.sum(films * films).alias("pairs"), F.sum(films).alias("rentals"))
-    crowded = work.where(F.col("pairs") > F.col("rentals") * CROWDED_CHECKOUT)
-    return crowded.select(F.max_by("customer_id", "pairs")).first()[0]
-
-
-def _count_customers(slots: DataFrame, within: timedelta) -> DataFrame:
-    """The distinct customers of every pair, from each slot with itself and with the next."""
+def listed_pairs(slots: DataFrame, within: timedelta) -> DataFrame:
+    """Every pair with its `customer_id`, from each slot with itself and with the next."""
     later = _side(slots, "b").withColumn("step", F.explode(F.array(F.lit(0), F.lit(1))))
     later = later.withColumn("slot", F.col("slot") - F.col("step"))
     a, b = map(F.col, _PAIR)
     once = F.when(F.col("step") == 0, a < b).otherwise(a != b)
-    return (
-        _side(slots, "a")
-        .join(later, _SLOT)
-        .where(once & _close(within))
-        .groupBy(F.least(a, b).alias("film_a"), F.greatest(a, b).alias("film_b"))
-        .agg(F.count_distinct("customer_id").alias("customers"))
-    )
+    return _in_order(_side(slots, "a").join(later, _SLOT).where(once & _close(within)))
+
+
+def _crowded_accounts(slots: DataFrame) -> DataFrame:
+    """The accounts with crowded checkouts, and the `work` that listing their pairs would be."""
+    films = F.col("count").cast("double")
+    sizes = slots.groupBy(_SLOT).count().groupBy("customer_id")
+    work = sizes.agg(F.sum(films * films).alias("work"), F.sum(films).alias("rentals"))
+    return work.where(F.col("work") > F.col("rentals") * CROWDED_CHECKOUT).drop("rentals")
 
 
-def _also_rented(pairs: DataFrame, account: DataFrame, within: timedelta) -> DataFrame:
-    """The pairs that one account rented too, looking from its rarer film for the other one."""
-    a, b, slot = F.col("film_a"), F.col("film_b"), F.col("slot")
+def _in_company(slots: DataFrame) -> DataFrame:
+    """The rentals that have another in their slot or next to it."""
+    nearby = slots.groupBy(_SLOT).count().withColumn("slot", _slots_around()).groupBy(_SLOT)
+    busy = nearby.agg(F.sum("count").alias("films")).where(F.col("films") > 1)
+    return join_crowded(slots, busy, _SLOT, "left_semi")
+
+
+def _shared_with_busier(crowded: DataFrame) -> DataFrame:
+    """Of two crowded accounts that took one pair, the less busy one finds it among these."""
+    rank = F.struct("work", "customer_id")
+    busiest = crowded.groupBy("film_id").agg(F.max(rank).alias("busiest"))
+    return join_crowded(crowded, busiest, ["film_id"]).where(rank != F.col("busiest"))
+
+
+def _also_rented(pairs: DataFrame, crowded: DataFrame, within: timedelta) -> DataFrame:
+    """The pairs with each crowded account that took them, looking from the rarer film."""
+    a, b = map(F.col, _PAIR)
     as_is, swapped = record(film_a=a, film_b=b), record(film_a=b, film_b=a)
     rarer_first = F.when(F.col("slots_a") <= F.col("slots_b"), as_is).otherwise(swapped)
-    return (
-        _for_both_films(pairs, account.groupBy("film_id").count(), "slots")
+    return _in_order(
+        _for_both_films(pairs, crowded.groupBy("film_id").count(), "slots")
         .select(one_row_each(rarer_first))
-        .join(_side(account, "a"), "film_a")
-        .withColumn("slot", F.explode(F.array(slot - 1, slot, slot + 1)))
-        .join(_side(account, "b"), [*_SLOT, "film_b"])
+        .join(_side(crowded, "a"), "film_a")
+        .withColumn("slot", _slots_around())
+        .join(_side(crowded, "b"), [*_SLOT, "film_b"])
         .where(_close(within))
-        .select(F.least(a, b).alias("film_a"), F.greatest(a, b).alias("film_b"))
-        .distinct()
     )
 
 
+def _slots_around() -> Column:
+    return F.explode(F.array(*[F.col("slot") + step for step in (-1, 0, 1)]))
+
+
+def _in_order(pairs: DataFrame) -> DataFrame:
+    ordered = pairs.select(F.least(*_PAIR), F.greatest(*_PAIR), "customer_id")
+    return ordered.toDF(*_PAIR, "customer_id")
+
+
 def _for_both_films(pairs: DataFrame, per_film: DataFrame, name: str) -> DataFrame:
     """Add a figure that is known per film to pairs, as `<name>_a` and `<name>_b`."""
     for side in "ab":

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# No result depends on these settings, and no job changes the session that it is given.
+# No result depends on these settings.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -3,11 +3,15 @@
 import tempfile
 import uuid
 from contextlib import closing
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that `materialize` made for each of its results.
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def new_shared_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the folder that all executors share."""
@@ -19,14 +23,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy outlives any executor. Unlike a checkpoint it also tells Spark its true size, so a
     small intermediate result is broadcast and the large table that it meets is not shuffled. The
-    folder that is made here for it is removed when the application ends.
+    folder that is made here for it is removed by `discard`, or when the application ends.
     """
     spark = rows.sparkSession
     folder = new_shared_folder(spark, "step")
     rows.write.mode("errorifexists").parquet(folder)
     file_system, location = _locate(spark, folder)
     file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    step = spark.read.schema(rows.schema).parquet(folder)
+    _STEP_FOLDERS[step] = folder
+    return step
+
+
+def discard(*steps: DataFrame) -> None:
+    """Free the folders of results of `materialize` that nothing will read again."""
+    for step in steps:
+        file_system, location = _locate(step.sparkSession, _STEP_FOLDERS.pop(step))
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -42,6 +56,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def modified(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values for which a write with `partitionBy(column)` has made subfolders."""
     pairs = [name.partition("=") for name in children(spark, folder)]

@@ -1,15 +1,19 @@
 """One key holds nearly all rows. Listing its pairs would take hundreds of millions of rows."""
 
+import random
 from datetime import timedelta
+from itertools import combinations
 
 import pytest
 
+from reelmart.operators import memberships
 from reelmart.plans.billing.jobs import duplicate_charges
 from reelmart.plans.catalogue.jobs import actor_influence, actor_separation
+from reelmart.plans.customers import baskets
 from reelmart.plans.customers.jobs import films_rented_together, link_duplicate_customers
 from reelmart.plans.stock.jobs import overlapping_rentals
 from tests.compare import assert_same_rows
-from tests.data import at, table
+from tests.data import at, frame, table
 
 SIZE = 30_000
 IDS = range(1, SIZE + 1)
@@ -37,6 +41,48 @@ def test_an_account_that_takes_the_whole_catalogue_at_one_checkout(spark, make_d
     assert_same_rows(films_rented_together(spark, data), [(5, 9, 2, 2, 2, 1.0)])
 
 
+def test_several_crowded_accounts_list_only_pairs_that_they_could_share(
+    spark, make_data, monkeypatch
+):
+    checkouts = {1: range(3000), 2: range(2990, 5000), 3: range(4995, 6000), 4: [7, 8, 4000, 4001]}
+    alone = [(5, film, at("2022-02-01") + timedelta(hours=film)) for film in range(6000)]
+    together = [(who, film, "2022-01-01") for who, films in checkouts.items() for film in films]
+    data = make_data(
+        inventory=table("inventory_id film_id", *zip(range(6000), range(6000))),
+        rental=table("customer_id inventory_id rental_date", *together, *alone),
+    )
+    listed, list_pairs = [], baskets.listed_pairs
+
+    def counting(*arguments):
+        listed.append(list_pairs(*arguments))
+        return listed[-1]
+
+    monkeypatch.setattr(baskets, "listed_pairs", counting)
+    shared = [set(one) & set(other) for one, other in combinations(checkouts.values(), 2)]
+    expected = [(*pair, 2, 3, 3) for films in shared for pair in combinations(sorted(films), 2)]
+    assert_same_rows(films_rented_together(spark, data).drop("affinity"), expected)
+    assert sum(pairs.count() for pairs in listed) == 6 + 45 + 10
+
+
+def test_many_large_casts_that_overlap(spark, monkeypatch):
+    chance, actors = random.Random(1), [n * 10**9 for n in range(2000)]
+    casts = [set(chance.sample(actors[:1900], size)) for size in [400] * 16]
+    casts += [set(chance.sample(actors, 4)) for _ in range(500)]
+    links = [(actor, film) for film, cast in enumerate(casts) for actor in cast]
+    joined, join_bitmaps = [], memberships.circle_bitmaps
+
+    def counting(placed):
+        joined.append(join_bitmaps(placed))
+        return joined[-1]
+
+    monkeypatch.setattr(memberships, "circle_bitmaps", counting)
+    sized = memberships.with_group_size(frame(spark, "member long, group long", links))
+    met = {actor: set().union(*(cast for cast in casts if actor in cast)) for actor in actors}
+    expected = [(actor, len(others) - 1) for actor, others in met.items() if others]
+    assert_same_rows(memberships.neighbour_counts(sized), expected)
+    assert joined[0].count() <= 16 * 400
+
+
 def test_a_film_in_which_everyone_plays(spark, make_data):
     data = make_data(
         actor=[{} for _ in IDS],

@@ -44,9 +44,9 @@ def fulltext_vectors(
 
 
 def fulltext_database_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each film's `fulltext` in the form in which PostgreSQL writes it."""
+    """Derive each film's `fulltext` as PostgreSQL writes it, and flag what its limits clip."""
     films = tsvector.with_database_fulltext(read_tables(spark, data_dir)["film"])
-    return films.select("film_id", "fulltext")
+    return films.select("film_id", "fulltext", "is_clipped")
 
 
 def film_search(

@@ -44,27 +44,40 @@ _TOKEN = (
 
 
 def with_database_fulltext(films: DataFrame) -> DataFrame:
-    """The films with `fulltext` derived afresh from title and description."""
+    """The films with `fulltext` derived afresh from title and description.
+
+    `is_clipped` tells where one of the type's limits cost a word, a position or an occurrence.
+    """
+
+    def fits(token: Column) -> Column:
+        return F.octet_length(token) <= MAX_WORD_BYTES
+
     tokens = F.concat(_tokens(F.col("title")), _tokens(F.coalesce("description", F.lit(""))))
     occurrences = (
         texts_by_film(films)
-        .select("film_id", F.posexplode(tokens).alias("index", "word"))
+        .select("film_id", F.posexplode(F.filter(tokens, fits)).alias("index", "token"))
+        .withColumns({"word": F.lower("token"), "position": F.col("index") + 1})
         .where(~F.col("word").isin(STOP_WORDS))
-        .withColumn("position", F.least(F.col("index") + 1, F.lit(MAX_POSITION)))
     )
     terms = lexeme_positions(occurrences, stemmed=r"\A[\p{L}\p{M}-]+\z")
 
     quoted = F.regexp_replace("lexeme", r"(['\\])", "$1$1")
-    positions = F.slice("positions", 1, MAX_POSITIONS_PER_LEXEME).cast("array<string>")
-    entry = F.concat(F.lit("'"), quoted, F.lit("':"), F.array_join(positions, ","))
+    capped = F.transform("positions", lambda position: F.least(position, F.lit(MAX_POSITION)))
+    kept = F.slice(F.array_distinct(capped), 1, MAX_POSITIONS_PER_LEXEME)
+    entry = F.concat(F.lit("'"), quoted, F.lit("':"), F.array_join(kept.cast("array<string>"), ","))
     entries = F.sort_array(F.collect_list(F.struct("lexeme", entry.alias("entry"))))
-    vectors = terms.groupBy("film_id").agg(F.array_join(entries["entry"], " ").alias("fulltext"))
+    vectors = terms.groupBy("film_id").agg(
+        F.array_join(entries["entry"], " ").alias("fulltext"),
+        F.bool_or(kept != F.col("positions")).alias("lost_positions"),
+    )
+    lost_word = ~fits(F.concat_ws("", "title", "description")) & ~F.forall(tokens, fits)
     refreshed = films.drop("fulltext").join(vectors, "film_id", "left").fillna({"fulltext": ""})
-    return refreshed.select(*films.columns)
+    is_clipped = F.col("lost_positions").eqNullSafe(True) | lost_word
+    return refreshed.select(*films.columns, is_clipped.alias("is_clipped"))
 
 
 def _tokens(text: Column) -> Column:
-    """A text's tokens in lower case. A hyphenated word or a URL is followed by its parts."""
+    """A text's tokens. A hyphenated word or a URL is followed by its parts."""
 
     def with_parts(token: Column) -> Column:
         is_hyphenated = token.contains("-") & token.rlike(rf"\A{_HYPHENATED}\z")
@@ -73,5 +86,4 @@ def _tokens(text: Column) -> Column:
         return F.concat(F.array(token), parts.otherwise(F.array()))
 
     found = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 1), with_parts))
-    indexed = F.filter(found, lambda token: F.octet_length(token).between(1, MAX_WORD_BYTES))
-    return F.transform(indexed, F.lower)
+    return F.filter(found, lambda token: token != "")

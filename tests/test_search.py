@@ -90,5 +90,5 @@ def test_fulltext_has_the_form_that_postgresql_documents(spark, make_data):
         ("cat " * 300, None, "'cat':" + ",".join(map(str, range(1, 256)))),
     ]
     data = make_data(film=table("title description", *[case[:2] for case in cases]))
-    expected = [(number, case[2]) for number, case in enumerate(cases, start=1)]
+    expected = [(number, case[2], number > 9) for number, case in enumerate(cases, start=1)]
     assert_same_rows(jobs.fulltext_database_parity(spark, data), expected)

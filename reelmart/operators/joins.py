@@ -16,18 +16,20 @@ def look_up(rows: DataFrame, key: str, attributes: DataFrame) -> DataFrame:
     return rows.join(attributes, key, "left").drop(key)
 
 
-def may_broadcast(spark: SparkSession, narrow_rows: int) -> bool:
-    """Whether so many narrow rows stay within `spark.sql.autoBroadcastJoinThreshold`."""
-    return narrow_rows * BYTES_PER_NARROW_ROW <= spark._jconf.autoBroadcastJoinThreshold()
+def may_broadcast(spark: SparkSession, rows: int, row_bytes: int = BYTES_PER_NARROW_ROW) -> bool:
+    """Whether so many rows stay within `spark.sql.autoBroadcastJoinThreshold`."""
+    return rows * row_bytes <= spark._jconf.autoBroadcastJoinThreshold()
 
 
-def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their counted bound allows it.
+def broadcast_if_few(
+    rows: DataFrame, at_most: int, row_bytes: int = BYTES_PER_NARROW_ROW
+) -> DataFrame:
+    """Mark rows for broadcast if their counted bound and their width allow it.
 
     This is for results of joins, whose size Spark overestimates. It would shuffle the other side
     before it finds out.
     """
-    return F.broadcast(rows) if may_broadcast(rows.sparkSession, at_most) else rows
+    return F.broadcast(rows) if may_broadcast(rows.sparkSession, at_most, row_bytes) else rows
 
 
 def only_keys(keys: DataFrame, at_most: int) -> Callable[[DataFrame], DataFrame]:

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key, the row that is greatest in `order`, where null is lowest.
+def latest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], with_ties: bool = False
+) -> DataFrame:
+    """For each key, the row that is greatest in `order`, where null is lowest; or all such rows.
 
     Spark applies the limit of one row before the shuffle too, so a key with very many versions
     sends only one from each task.
     """
     newest_first = Window.partitionBy(*keys).orderBy(*[F.desc(name) for name in order])
-    ranked = rows.withColumn("age", F.row_number().over(newest_first))
+    ranked = rows.withColumn("age", (F.rank() if with_ties else F.row_number()).over(newest_first))
     return ranked.where(F.col("age") == 1).drop("age")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.plans.customers import baskets, behaviour, directory
 from reelmart.sources.inputs import read_tables
 from reelmart.sources.published import read_csv, write_csv
+from reelmart.sources.releases import release
 from reelmart.sources.versioned import output_folder
 
 
@@ -25,10 +26,10 @@ def publish_customer_list(
 ) -> DataFrame:
     """Publish the customer directory as CSV with a header, and return what the files hold."""
     customers = directory.customer_list(read_tables(spark, data_dir))
-    folder = output_folder(spark, out_dir, "directory")
-    with folder.revise() as revision:
-        write_csv(revision, "customer_list", customers)
-    return read_csv(folder, "customer_list", customers.schema)
+    root = output_folder(spark, out_dir, "directory").root
+    with release(spark, root) as draft:
+        write_csv(draft, "customer_list", customers)
+    return read_csv(spark, root, "customer_list", customers.schema)
 
 
 def customer_mailing_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ EXPECTED_FILES: FileNames = {
 
 
 def lines_for(lines: DataFrame, table: Table, files: FileNames = EXPECTED_FILES) -> DataFrame:
-    return lines.where(F.col("file_name").isin(list(files[table.name])))
+    return lines.where(F.col("file_name").isin(*files.get(table.name, [f"{table.name}.csv"])))
 
 
 def parse_delivery(lines: DataFrame, table: Table, files: FileNames = EXPECTED_FILES) -> DataFrame:
@@ -41,18 +41,27 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).select(*QUARANTINE_COLUMNS)
 
 
+def stray_lines(lines: DataFrame, files: FileNames = EXPECTED_FILES) -> DataFrame:
+    """The lines that belong to no expected file, as bad lines."""
+    expected = [name for names in files.values() for name in names]
+    fault = {"reason": F.lit("unknown_file"), "column_name": F.lit(None).cast("string")}
+    return lines.where(~F.col("file_name").isin(expected)).withColumns(fault)
+
+
 def unusable_lines(lines: DataFrame, files: FileNames = EXPECTED_FILES) -> DataFrame:
     """Every line of a delivery that is unsound or belongs to no expected file."""
-    expected = [name for names in files.values() for name in names]
-    strays = lines.where(~F.col("file_name").isin(expected))
     unsound = [bad_lines(parse_delivery(lines, SOURCE_TABLES[name], files)) for name in files]
-    return union_all([*unsound, strays.withColumn("reason", F.lit("unknown_file"))])
+    return union_all([*unsound, stray_lines(lines, files)])
 
 
-def quarantine(revision: Revision, parsed: Batch) -> None:
+def quarantine(revision: Revision, *batches: Batch) -> None:
     """Add the bad ones among parsed lines to a folder's quarantine, unless they are there."""
-    bad = bad_lines(parsed.rows)
-    if QUARANTINE in revision:
+
+    def unheld(parsed: Batch) -> DataFrame:
+        bad = bad_lines(parsed.rows)
+        if QUARANTINE not in revision:
+            return bad
         held = revision.read(QUARANTINE).transform(parsed.only("line_id"))
-        bad = bad.join(held, ["line_id", "file_name", "line"], "left_anti")
-    revision.append(QUARANTINE, bad.select(*QUARANTINE_COLUMNS))
+        return bad.join(held, ["line_id", "file_name", "line"], "left_anti")
+
+    revision.append(QUARANTINE, union_all(map(unheld, batches)).select(*QUARANTINE_COLUMNS))

@@ -1,14 +1,19 @@
 """New rows: the schema's defaults, and consecutive ids."""
 
+from collections import ChainMap
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.ordered import Groups
+from reelmart.operators.rows import cached
 from reelmart.plans.maintenance.requests import REQUEST_ORDER, sets, settable_columns
+from reelmart.plans.maintenance.writes import with_refusal
 from reelmart.schema import Clock, Table
-from reelmart.sources.versioned import VersionedFolder
+from reelmart.sources.tables import Tables
+from reelmart.sources.upkeep import key_range
+from reelmart.sources.versioned import Revision, VersionedFolder
 
 
 def with_defaults(inserts: DataFrame, table: Table, clock: datetime) -> DataFrame:
@@ -37,22 +42,58 @@ def assign_ids(
     The ids and the sequence's last value are stored together. A request that already has an id
     keeps it and uses no other, so a batch can be run again.
     """
+    with sequences.revise() as revision:
+        _take_ids(revision, inserts, existing, key)
+    requested = inserts.select("change_id").distinct()
+    return sequences.read(f"assigned_{key}").join(requested, "change_id", "left_semi")
+
+
+def insert_rows(
+    folder: VersionedFolder, tables: Tables, table: Table, inserts: DataFrame, clock: datetime
+) -> DataFrame:
+    """Add requested rows to a table in `folder`, and return all its rows with their `change_id`.
+
+    A request that lacks a required value or names a missing row is kept in `refused_<table>` with
+    the reason, and uses up its id. The rows, the refusals and the sequence are committed together,
+    and a request that was dealt with before changes nothing.
+    """
+    [key] = table.primary_key
+    part, refused, inserted = key_range(key), f"refused_{table.name}", f"inserted_{table.name}"
+    folder.create_if_absent(table.name, tables[table.name], part)
+    waiting = inserts
+    for done in (refused, inserted):
+        if done in folder:
+            waiting = waiting.join(folder.read(done).select("change_id"), "change_id", "left_anti")
+
+    with folder.revise() as revision:
+        _take_ids(revision, waiting, folder.read(table.name), key)
+        ids = revision.read(f"assigned_{key}")
+        completed = with_defaults(waiting, table, clock).drop("accepted").join(ids, "change_id")
+        with cached(with_refusal(completed, table, ChainMap(folder.tables(), tables))) as checked:
+            accepted = checked.where(F.isnull("refusal"))
+            revision.upsert(table.name, accepted.select(table.columns), [key], part)
+            revision.append(inserted, accepted.select("change_id", key))
+            reasons = checked.where(F.isnotnull("refusal")).select(*completed.columns, "refusal.*")
+            revision.append(refused, reasons)
+    own = folder.read(inserted).join(inserts.select("change_id"), "change_id", "left_semi")
+    return folder.read(table.name).join(own, key, "left")
+
+
+def _take_ids(revision: Revision, inserts: DataFrame, existing: DataFrame, key: str) -> None:
+    """Add the requests that have no id yet to `assigned_<key>`, and advance the sequence."""
     assigned = f"assigned_{key}"
     waiting = inserts.select(*REQUEST_ORDER).distinct().withColumn("sequence", F.lit(key))
-    if assigned in sequences:
-        waiting = waiting.join(sequences.read(assigned), "change_id", "left_anti")
+    if assigned in revision:
+        waiting = waiting.join(revision.read(assigned), "change_id", "left_anti")
 
-    in_use = [existing.select(F.max(key)).first()[0], sequences.notes.get(f"last_{key}")]
+    in_use = [existing.select(F.max(key)).first()[0], revision.notes.get(f"last_{key}")]
     last_value = max((value for value in in_use if value is not None), default=0)
     size = waiting.count()
-    if size or assigned not in sequences:
+    if size or assigned not in revision:
         numbered = Groups.of_size("sequence", [key], size).number(waiting, REQUEST_ORDER, "place")
-        with sequences.revise() as revision:
-            ids = numbered.select("change_id", (F.col("place") + last_value).alias(key))
-            revision.append(assigned, ids)
-            revision.notes[f"last_{key}"] = last_value + size
-    requested = inserts.select("change_id").distinct()
-    return sequences.read(assigned).join(requested, "change_id", "left_semi")
+        ids = numbered.select("change_id", (F.col("place") + last_value).alias(key))
+        revision.append(assigned, ids)
+        revision.notes[f"last_{key}"] = last_value + size
 
 
 def _default(table: Table, name: str, clock: datetime) -> Column:

@@ -1,4 +1,4 @@
-"""Jobs that apply a data folder's `change_request` feed and store new versions of the tables."""
+"""Jobs that apply a data folder's requests and deliveries, and store new versions of the tables."""
 
 from datetime import datetime
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.rows import union_all
 from reelmart.period import MAINTENANCE_CLOCK
-from reelmart.plans.maintenance import inserts, relations, updates
+from reelmart.plans.deliveries.lines import parse_delivery
+from reelmart.plans.maintenance import inserts, relations, updates, writes
 from reelmart.plans.maintenance.requests import of_kind
-from reelmart.schema import CUSTOMER, SOURCE_TABLES
+from reelmart.schema import CUSTOMER, FILM, SOURCE_TABLES
+from reelmart.session import for_each_table
 from reelmart.sources.folders import materialize
 from reelmart.sources.inputs import read_tables
 from reelmart.sources.versioned import output_folder
@@ -40,6 +42,58 @@ def assign_surrogate_keys(
     return inserts.assign_ids(sequences, requests, tables["customer"], "customer_id")
 
 
+def insert_customers(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    clock: datetime = MAINTENANCE_CLOCK,
+) -> DataFrame:
+    """Add the requested customers with defaults and new ids, refusing those that break a rule."""
+    tables = read_tables(spark, data_dir)
+    requests = of_kind(tables["change_request"], "insert")
+    folder = output_folder(spark, out_dir, "maintenance")
+    return inserts.insert_rows(folder, tables, CUSTOMER, requests, clock)
+
+
+def apply_delivered_rows(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    out_dir: str | None = None,
+    clock: datetime = MAINTENANCE_CLOCK,
+) -> DataFrame:
+    """Write the delivered rows of a source table, refusing stale, dangling and duplicate ones."""
+    tables, target = read_tables(spark, data_dir), SOURCE_TABLES[table]
+    parsed = parse_delivery(tables["extract_line"], writes.as_sent(target))
+    folder = output_folder(spark, out_dir, "maintenance")
+    return writes.write_rows(folder, tables, target, parsed, clock)
+
+
+def apply_rental_changes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    clock: datetime = MAINTENANCE_CLOCK,
+) -> DataFrame:
+    """Write the delivered loans to the rental table, and tell what became of each."""
+    return apply_delivered_rows(spark, data_dir, "rental", out_dir, clock)
+
+
+def merge_film_extract(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    clock: datetime = MAINTENANCE_CLOCK,
+) -> DataFrame:
+    """Upsert each film's latest acceptable line, and derive its full text afresh."""
+    tables = read_tables(spark, data_dir)
+    parsed = writes.screened_films(tables, tables["extract_line"])
+    folder = output_folder(spark, out_dir, "maintenance")
+    action = F.when(F.col("outcome").isin(*writes.WRITTEN), F.col("outcome")).otherwise("kept")
+    films = writes.write_rows(folder, tables, FILM, parsed, clock)
+    return films.select(*FILM.columns, action.alias("action"))
+
+
 def update_with_timestamp(
     spark: SparkSession,
     data_dir: str,
@@ -69,7 +123,8 @@ def cascade_key_update(
     requests = of_kind(tables["change_request"], "rekey")
     requests = requests.withColumnsRenamed({"film_id": "old_id", "new_film_id": "new_id"})
     decided = materialize(relations.decide_id_changes(tables, "film", requests))
-    changed = relations.cascade_ids(tables, "film", decided.where(F.isnull("reason")), clock)
+    plans = relations.cascade_ids(tables, "film", decided.where(F.isnull("reason")), clock)
+    changed = for_each_table(spark, plans, lambda name: materialize(plans[name]))
     output_folder(spark, out_dir, "maintenance").replace(
         **{name: rows.select(*SOURCE_TABLES[name].columns) for name, rows in changed.items()},
         refused_id_changes=relations.refused_id_changes(requests, decided),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.plans.quality import keys, profile, rules
+from reelmart.plans.quality import keys, orphans, profile, rules
 from reelmart.sources.inputs import read_tables
 from reelmart.sources.versioned import output_folder
 
@@ -21,6 +21,13 @@ def check_foreign_keys(spark: SparkSession, data_dir: str, out_dir: str | None =
     return summary
 
 
+def quarantine_orphans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the source tables without their orphans and all rows that depend on those."""
+    target = output_folder(spark, out_dir, "consistent")
+    orphans.quarantine_orphans(read_tables(spark, data_dir), target)
+    return orphans.orphan_totals(target)
+
+
 def check_table_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored rows that lack a required value or break a range, list or width."""
     return rules.rule_breaches(read_tables(spark, data_dir))

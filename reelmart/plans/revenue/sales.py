@@ -22,23 +22,36 @@ def sales_by(
 ) -> DataFrame:
     """`payments` and `total_sales` by columns of the rented copy and by keys of the payment.
 
-    Amounts are summed before each join, on that join's key. No join then sees a busy rental or
-    copy more than once per group. With `how="left"`, payments that lead to no copy are kept.
+    Payments are shuffled only for the two joins. Without keys of the payment, they are summed on
+    each join's key in that same shuffle, so no join sees a busy rental or copy twice. With them, a
+    sum would need a shuffle of its own and save little, so adaptive execution splits busy keys.
+    With `how="left"`, payments that lead to no copy are kept.
     """
-    payments = tables["payment"].withColumns(payment_keys)
-    by_rental = payments.groupBy("rental_id", *payment_keys).agg(
-        F.count("*").alias("payments"), total("amount").alias("total_sales")
-    )
-    by_copy = (
-        by_rental.join(tables["rental"].select("rental_id", "inventory_id"), "rental_id", how)
-        .groupBy("inventory_id", *payment_keys)
-        .agg(*sales_totals())
+
+    def summed(rows: DataFrame, key: str) -> DataFrame:
+        return rows if payment_keys else rows.groupBy(key).agg(*sales_totals())
+
+    payments = tables["payment"].withColumns(
+        {**payment_keys, "payments": F.lit(1), "total_sales": F.col("amount")}
     )
+    rentals = tables["rental"].select("rental_id", "inventory_id")
     copies = tables["inventory"].select("inventory_id", *copy_columns)
-    located = by_copy.join(copies, "inventory_id", how)
+    rented = summed(payments, "rental_id").join(rentals, "rental_id", how)
+    located = summed(rented, "inventory_id").join(copies, "inventory_id", how)
     return located.groupBy(*copy_columns, *payment_keys).agg(*sales_totals())
 
 
+def sales_by_source_table(payment_facts: DataFrame, tables: Tables) -> DataFrame:
+    """Payments, distinct films and revenue by the monthly table they came from, and by store."""
+    month = F.date_format(utc_date("payment_date"), "'payment_p'yyyy_MM").alias("source_table")
+    stores = tables["inventory"].select("inventory_id", "store_id")
+    return payment_facts.join(stores, "inventory_id", "left").groupBy(month, "store_id").agg(
+        F.count("*").alias("payments"),
+        F.count_distinct("film_id").alias("films"),
+        total("amount").alias("total_sales"),
+    )
+
+
 def film_sales(tables: Tables) -> DataFrame:
     """Every existing film that has payments, with its `title` and `total_sales`."""
     titles = tables["film"].select("film_id", "title")

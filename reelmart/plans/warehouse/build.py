@@ -1,8 +1,11 @@
 """Building all seven tables of the star schema, in one go or resumably."""
 
+import hashlib
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,20 +15,41 @@ from pyspark.sql import functions as F
 from reelmart.operators.rows import control_totals, union_all
 from reelmart.plans.warehouse import dimensions, facts
 from reelmart.plans.warehouse.calendar import CALENDAR, Calendar
-from reelmart.plans.warehouse.layout import read_published
-from reelmart.session import for_each_table
-from reelmart.sources.folders import materialize
+from reelmart.plans.warehouse.layout import STAR_COLUMNS, read_published
+from reelmart.schema import SOURCE_TABLES
+from reelmart.session import for_each_table, run_together
+from reelmart.sources import folders, releases
 from reelmart.sources.published import write_csv
 from reelmart.sources.tables import LazyTables, Tables
-from reelmart.sources.versioned import Revision, VersionedFolder
+from reelmart.sources.versioned import NotPublishedError, Revision, Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
 TableWriter = Callable[[Revision, str, DataFrame], None]
 
+# Source columns that no star table reads. A build checks them, and copies them nowhere.
+UNUSED_COLUMNS = """
+    activebool address2 create_date last_update original_language_id password picture username
+""".split()
+
+# Sources that a build scans once and in full anyway.
+_READ_ONCE = ("customer", "film", "rental", "payment")
+
+
+def star_tables(
+    spark: SparkSession,
+    sources: Tables,
+    calendar: Calendar = CALENDAR,
+    stored: Version | None = None,
+) -> Tables:
+    """The five dimensions and two facts, in the order in which they are built.
+
+    Given `stored`, the payment fact is made from the rental fact that was stored there before it.
+    """
+
+    def fact_payment(_: Tables) -> DataFrame:
+        return facts.paid_for(sources["payment"], stored.read("fact_rental"))
 
-def star_tables(spark: SparkSession, sources: Tables, calendar: Calendar = CALENDAR) -> Tables:
-    """The five dimensions and two facts, in the order in which they are built."""
     builders = {
         "dim_dates": lambda _: calendar.dimension(spark),
         "dim_inventory": dimensions.dim_inventory,
@@ -33,27 +57,75 @@ def star_tables(spark: SparkSession, sources: Tables, calendar: Calendar = CALEN
         "dim_customer": dimensions.dim_customer,
         "dim_films": dimensions.dim_films,
         "fact_rental": facts.fact_rental,
-        "fact_payment": facts.fact_payment,
+        "fact_payment": facts.fact_payment if stored is None else fact_payment,
     }
     return LazyTables(builders, lambda name: builders[name](sources))
 
 
 def land(spark: SparkSession, extracts: Tables) -> Tables:
-    """Decode every extract once, into Parquet. A bad line thus stops a build before it writes."""
-    return for_each_table(spark, extracts, lambda name: materialize(extracts[name]))
+    """The extracts in such a form that a build decodes and checks each line exactly once."""
+
+    def used(name: str) -> DataFrame:
+        rows = extracts[name].drop(*UNUSED_COLUMNS)
+        return rows if name in _READ_ONCE else folders.materialize(rows)
+
+    return for_each_table(spark, extracts, used)
+
+
+def build_star(sources: Tables, warehouse: VersionedFolder) -> None:
+    """Store the seven tables and publish them as CSV, all or none. Each is computed once."""
+    spark = warehouse.spark
+    with releases.release(spark, warehouse.root) as draft, warehouse.revise() as revision:
+        star = star_tables(spark, sources, stored=revision)
+
+        def publish(name: str) -> None:
+            _write_csv(draft, revision, name)
+
+        def build(name: str) -> None:
+            revision.replace(name, star[name])
+            if name == "fact_rental":
+                run_together(spark, [partial(build, "fact_payment"), partial(publish, name)])
+            else:
+                publish(name)
 
+        for_each_table(spark, [name for name in star if name != "fact_payment"], build)
 
-def publish_star(star: Tables, warehouse: VersionedFolder) -> DataFrame:
-    """Publish the tables as CSV, all or none, and return control totals read from the files."""
+
+def publish_changed(warehouse: VersionedFolder, names: Iterable[str] = STAR_COLUMNS) -> None:
+    """Publish as CSV those stored tables that have changed since they were last published."""
+    spark = warehouse.spark
+    with releases.release(spark, warehouse.root) as draft:
+        outdated = [
+            name
+            for name in names
+            if name in warehouse
+            and releases.label_of(spark, warehouse.root, f"{name}.csv") != _label(warehouse, name)
+        ]
+        for_each_table(spark, outdated, partial(_write_csv, draft, warehouse))
+
+
+def published_totals(warehouse: VersionedFolder) -> DataFrame:
+    """The header and control totals of each table, read from its CSV files."""
 
     def measure(name: str) -> DataFrame:
         written = read_published(warehouse, name)
         header = F.lit(",".join(written.columns)).alias("header")
         return written.select(F.lit(name).alias("table_name"), header, *control_totals(written))
 
-    with warehouse.revise() as revision:
-        for_each_table(warehouse.spark, star, lambda name: write_csv(revision, name, star[name]))
-    return union_all(map(measure, star))
+    names = [name for name in STAR_COLUMNS if name in warehouse]
+    if not names:
+        raise NotPublishedError(f"{warehouse.root} holds no table of the star schema")
+    return union_all(for_each_table(warehouse.spark, names, measure).values())
+
+
+def input_fingerprint(spark: SparkSession, sources: Tables) -> str:
+    """Changes with the names of the sources' files, and when a table's first or last is written."""
+    facts_on_files = []
+    for name in SOURCE_TABLES:
+        files = sorted(sources[name].inputFiles())
+        ends = [folders.modified(spark, unquote(file)) for file in files[:1] + files[-1:]]
+        facts_on_files += [files, ends]
+    return _digest(facts_on_files)
 
 
 def resume_build(
@@ -63,15 +135,19 @@ def resume_build(
     retries: int = 3,
     retry_seconds: float = 30.0,
     write: TableWriter = Revision.replace,
+    source: str | None = None,
 ) -> None:
     """Store the tables one by one, skipping those that an earlier run of this build finished.
 
     A table and the note that it is finished are committed together, so neither exists without the
     other. Another `build_id` starts over, and readers keep the old tables until theirs is done.
+    `source` identifies the input, and a build that began on another input is not continued.
     """
     with warehouse.revise() as revision:
         if revision.notes.get("build_id") != build_id:
-            revision.notes.update(build_id=build_id, run=0, built_in_run={})
+            revision.notes.update(build_id=build_id, run=0, built_in_run={}, source=source)
+        if source and revision.notes.get("source") not in (None, source):
+            raise ValueError(f"build {build_id} began on other input; give a new build_id")
         revision.notes["run"] += 1
 
     for name in star:
@@ -100,3 +176,17 @@ def build_status(warehouse: VersionedFolder) -> DataFrame:
         )
         for step, (name, run) in enumerate(warehouse.notes["built_in_run"].items(), start=1)
     )
+
+
+def _write_csv(draft: releases.Draft, stored: Version, name: str) -> None:
+    write_csv(draft, name, stored.read(name), _label(stored, name))
+
+
+def _label(stored: Version, name: str) -> str:
+    """Tells apart the versions of a stored table, wherever its output folder is mounted."""
+    current = stored.locations(name) + stored.upsert_locations(name)
+    return _digest([folder.removeprefix(stored.root) for folder in current])
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()

@@ -21,13 +21,17 @@ NO_CAST = "-1"
 
 LOCATION = ["address", "district", "city", "country"]
 
+# What a row with a location is taken to weigh when it is broadcast. An address may hold long notes.
+BYTES_PER_LOCATED_ROW = 4096
+
 
 def dim_inventory(tables: Tables) -> DataFrame:
     """Every physical copy with the manager and location of its store."""
     stores = _with_location(tables, tables["store"])
     stores = stores.select("store_id", "manager_staff_id", *LOCATION)
     copies = tables["inventory"].select("inventory_id", "film_id", "store_id")
-    return look_up(copies, "store_id", broadcast_if_few(stores, tables["store"].count()))
+    stores = broadcast_if_few(stores, tables["store"].count(), BYTES_PER_LOCATED_ROW)
+    return look_up(copies, "store_id", stores)
 
 
 def dim_staff(tables: Tables) -> DataFrame:

@@ -38,8 +38,13 @@ def fact_payment(tables: Tables) -> DataFrame:
 
     The two lookups are joined to each other first, so the wide payment rows are shuffled once.
     """
-    rented = fact_rental(tables).select("rental_id", "inventory_id", "film_id")
-    return tables["payment"].join(rented, "rental_id", "left").select(*PAYMENT_COLUMNS)
+    return paid_for(tables["payment"], fact_rental(tables))
+
+
+def paid_for(payments: DataFrame, rental_facts: DataFrame) -> DataFrame:
+    """The payment fact, from a rental fact that is at hand."""
+    rented = rental_facts.select("rental_id", "inventory_id", "film_id")
+    return payments.join(rented, "rental_id", "left").select(*PAYMENT_COLUMNS)
 
 
 def with_rented_copy(payments: DataFrame, batch: Batch, tables: Tables) -> DataFrame:

@@ -2,28 +2,47 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.plans.warehouse import build, geography, history, layout, merge
+from reelmart.plans.warehouse import build, geography, history, layout, merge, refresh
+from reelmart.sources import releases
 from reelmart.sources.extracts import ExtractFolder
 from reelmart.sources.inputs import read_tables
-from reelmart.sources.published import write_csv
 from reelmart.sources.versioned import VersionedFolder, output_folder
 
 
 def build_warehouse(spark: SparkSession, extract_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn a folder of extracts into the seven published CSV tables, and report their totals."""
-    star = build.star_tables(spark, build.land(spark, ExtractFolder(spark, extract_dir).tables()))
-    return build.publish_star(star, output_folder(spark, out_dir, "warehouse"))
+    warehouse = output_folder(spark, out_dir, "warehouse")
+    build.build_star(build.land(spark, ExtractFolder(spark, extract_dir).tables()), warehouse)
+    return build.published_totals(warehouse)
 
 
 def resume_warehouse_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, build_id: str = "first"
 ) -> DataFrame:
     """Store the seven tables as Parquet, continuing where an earlier run of the build stopped."""
-    warehouse = output_folder(spark, out_dir, "warehouse")
-    build.resume_build(build.star_tables(spark, read_tables(spark, data_dir)), warehouse, build_id)
+    warehouse, sources = output_folder(spark, out_dir, "warehouse"), read_tables(spark, data_dir)
+    star = build.star_tables(spark, sources, stored=warehouse)
+    build.resume_build(star, warehouse, build_id, source=build.input_fingerprint(spark, sources))
     return build.build_status(warehouse)
 
 
+def refresh_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge a delivery into the published star schema, and count what changed since its build."""
+    warehouse, tables = output_folder(spark, out_dir, "warehouse"), read_tables(spark, data_dir)
+    if not all(name in warehouse for name in layout.STAR_COLUMNS):
+        build.build_star(tables, warehouse)
+    refresh.apply_delivery(warehouse, tables, tables["extract_line"])
+    build.publish_changed(warehouse)
+    return refresh.changes_since_build(warehouse)
+
+
+def publish_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Publish as CSV the tables that a merge or a resumable build has changed, with totals."""
+    warehouse = VersionedFolder(spark, warehouse_dir)
+    build.publish_changed(warehouse)
+    return build.published_totals(warehouse)
+
+
 def dim_dates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the calendar dimension: every day of 2022 to 2025, and the unknown day."""
     return _publish(output_folder(spark, out_dir, "warehouse"), data_dir, "dim_dates")
@@ -120,13 +139,15 @@ def list_folders(spark: SparkSession, out_dir: str) -> DataFrame:
         for name in folder.tables()
         for path in folder.locations(name) + folder.upsert_locations(name)
     ]
-    unused = [(None, path) for path in folder.unused_folders()]
+    releases.finish_releases(spark, folder.root)
+    older = folder.unused_folders() + releases.past_releases(spark, folder.root)
+    unused = [(None, path) for path in older]
     return spark.createDataFrame(current + unused, "table_name string, folder string")
 
 
 def _publish(warehouse: VersionedFolder, data_dir: str, name: str) -> DataFrame:
-    """Write one table as CSV. The typed rows are returned, as CSV cannot tell null from empty."""
-    rows = build.star_tables(warehouse.spark, read_tables(warehouse.spark, data_dir))[name]
-    with warehouse.revise() as revision:
-        write_csv(revision, name, rows)
+    """Store one table and publish it as CSV. The stored rows are returned, with their types."""
+    star = build.star_tables(warehouse.spark, read_tables(warehouse.spark, data_dir))
+    rows = warehouse.save(name, star[name])
+    build.publish_changed(warehouse, [name])
     return rows

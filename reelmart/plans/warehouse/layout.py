@@ -47,4 +47,4 @@ def star_schema(name: str) -> T.StructType:
 
 def read_published(warehouse: VersionedFolder, name: str) -> DataFrame:
     """A table's CSV files as typed rows, after checking their header against its columns."""
-    return read_csv(warehouse, name, star_schema(name))
+    return read_csv(warehouse.spark, warehouse.root, name, star_schema(name))

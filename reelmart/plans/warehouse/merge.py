@@ -1,8 +1,8 @@
 """Merging later extracts into stored warehouse tables instead of rebuilding them.
 
-Each merge stores the starting table unless a resumable build or an earlier merge has, writes only
-what the delivery touches, and commits that together with the quarantine. A merge that is run again
-changes nothing.
+Each merge stores the starting table unless a build or an earlier merge has, writes only what the
+delivery touches, and commits that together with the quarantine. A merge that is run again changes
+nothing, and one that is run after a rebuild applies its delivery anew.
 """
 
 from collections import ChainMap
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import utc_month_label
-from reelmart.operators.batches import measured
+from reelmart.operators.batches import Batch, measured
 from reelmart.operators.versions import latest
 from reelmart.plans.deliveries.lines import parse_delivery, quarantine
 from reelmart.plans.warehouse.dimensions import dim_customer
@@ -22,37 +22,24 @@ from reelmart.plans.warehouse.facts import (
     fact_rental,
     with_rented_copy,
 )
-from reelmart.schema import CUSTOMER, PAYMENT, RENTAL
+from reelmart.schema import CUSTOMER, PAYMENT, RENTAL, Table
 from reelmart.session import run_together
 from reelmart.sources.extracts import sound_rows
+from reelmart.sources.folders import materialize
 from reelmart.sources.tables import Tables
-from reelmart.sources.versioned import VersionedFolder
+from reelmart.sources.upkeep import key_range
+from reelmart.sources.versioned import Revision, VersionedFolder
 
 
 def merge_rentals(warehouse: VersionedFolder, tables: Tables, lines: DataFrame) -> DataFrame:
-    """Insert new loans and replace those of which the delivery has a strictly later version.
-
-    The fact has no `last_update`. That of merged rows is kept in a table beside it, so that a stale
-    line in a later delivery cannot undo this one.
-    """
-    name, edits, key = "fact_rental", "rental_edit", RENTAL.primary_key
-    original = tables["rental"].select("rental_id", "last_update")
-    warehouse.create_if_absent(name, fact_rental(tables))
-    warehouse.create_if_absent(edits, original.schema)
+    """Insert new loans and replace those of which the delivery has a strictly later version."""
+    name, part = "fact_rental", key_range("rental_id")
+    warehouse.create_if_absent(name, fact_rental(tables), part)
 
     with measured(parse_delivery(lines, RENTAL)) as batch, warehouse.revise() as revision:
-        sent = batch.only("rental_id")
-        known = sent(original).unionByName(warehouse.find(edits, sent)).groupBy("rental_id")
-        winners = (
-            latest(sound_rows(batch.rows), key, ["last_update", "line_id"])
-            .join(known.agg(F.max("last_update").alias("known_update")), "rental_id", "left")
-            .where(F.isnull("known_update") | (F.col("last_update") > F.col("known_update")))
-        )
-        copies = batch.small(tables["inventory"].transform(batch.only("inventory_id")))
-        facts = fact_rental({"rental": winners, "inventory": copies})
+        facts = delivered_rentals(revision, tables, batch)
         writes = [
-            partial(revision.upsert, name, facts, key),
-            partial(revision.upsert, edits, winners.select(original.columns), key),
+            partial(revision.upsert, name, facts, RENTAL.primary_key, part),
             partial(quarantine, revision, batch),
         ]
         run_together(warehouse.spark, writes)
@@ -61,14 +48,11 @@ def merge_rentals(warehouse: VersionedFolder, tables: Tables, lines: DataFrame)
 
 def merge_customers(warehouse: VersionedFolder, tables: Tables, lines: DataFrame) -> DataFrame:
     """Insert or replace each delivered customer, looking up their address afresh."""
-    name, key = "dim_customer", CUSTOMER.primary_key
-    warehouse.create_if_absent(name, dim_customer(tables))
+    name, part = "dim_customer", key_range("customer_id")
+    warehouse.create_if_absent(name, dim_customer(tables), part)
 
     with measured(parse_delivery(lines, CUSTOMER)) as batch, warehouse.revise() as revision:
-        winners = latest(sound_rows(batch.rows), key, ["last_update", "line_id"])
-        homes = tables["address"].transform(batch.only("address_id"))
-        changed = dim_customer(ChainMap({"customer": winners, "address": homes}, tables))
-        revision.upsert(name, changed, key)
+        revision.upsert(name, delivered_customers(tables, batch), CUSTOMER.primary_key, part)
         quarantine(revision, batch)
     return warehouse.read(name)
 
@@ -81,8 +65,10 @@ def merge_payments(warehouse: VersionedFolder, tables: Tables, lines: DataFrame)
     name, key = "fact_payment_by_month", list(PAYMENT.primary_key)
     month = utc_month_label("payment_date")
     columns, part = [*PAYMENT_COLUMNS, month.alias("payment_month")], F.col("payment_month")
-    start = fact_payment(ChainMap({"payment": tables["payment"].distinct()}, tables))
-    warehouse.create_if_absent(name, start.select(columns), part)
+    if warehouse.started_in(name) <= warehouse.started_in("fact_payment"):
+        start = fact_payment(ChainMap({"payment": tables["payment"].distinct()}, tables))
+        with warehouse.revise() as revision:
+            revision.replace(name, start.select(columns), part)
 
     parsed, sound_month = parse_delivery(lines, PAYMENT), F.when(F.isnull("reason"), month)
     with measured(parsed, sound_month) as batch, warehouse.revise() as revision:
@@ -93,3 +79,41 @@ def merge_payments(warehouse: VersionedFolder, tables: Tables, lines: DataFrame)
         revision.replace_parts(name, winners.select(columns).unionByName(kept), part, batch.months)
         quarantine(revision, batch)
     return warehouse.read(name)
+
+
+def delivered_rentals(revision: Revision, tables: Tables, batch: Batch) -> DataFrame:
+    """The fact rows of the loans that a batch of parsed lines adds or corrects."""
+    winners = newer_rows(revision, "fact_rental", tables, RENTAL, batch)
+    copies = batch.small(tables["inventory"].transform(batch.only("inventory_id")))
+    return fact_rental({"rental": winners, "inventory": copies})
+
+
+def delivered_customers(tables: Tables, batch: Batch) -> DataFrame:
+    """The dimension rows of the customers in a batch of parsed lines."""
+    winners = latest(sound_rows(batch.rows), CUSTOMER.primary_key, ["last_update", "line_id"])
+    homes = tables["address"].transform(batch.only("address_id"))
+    return dim_customer(ChainMap({"customer": winners, "address": homes}, tables))
+
+
+def newer_rows(
+    revision: Revision, name: str, tables: Tables, source: Table, batch: Batch
+) -> DataFrame:
+    """Each id's latest sent row, if it is new or strictly later than what table `name` reflects.
+
+    The star schema has no `last_update`. That of merged rows is noted in a table beside it, so that
+    a stale line in a later delivery cannot undo this one. A rebuild of `name` voids those notes.
+    """
+    [key], edits = source.primary_key, f"{source.name}_edit"
+    original = tables[source.name].select(key, "last_update")
+    if revision.started_in(edits) < revision.started_in(name):
+        revision.clear(edits, original.schema)
+
+    sent = batch.only(key)
+    known = sent(original).unionByName(revision.find(edits, sent)).groupBy(key)
+    winners = materialize(
+        latest(sound_rows(batch.rows), [key], ["last_update", "line_id"])
+        .join(known.agg(F.max("last_update").alias("known_update")), key, "left")
+        .where(F.isnull("known_update") | (F.col("last_update") > F.col("known_update")))
+    )
+    revision.upsert(edits, winners.select(original.columns), [key], key_range(key))
+    return winners.select(source.columns)

@@ -15,9 +15,8 @@ from reelmart.functions.dates import utc_date
 from reelmart.functions.fields import NULL_FIELD, decode_field, encode_field
 from reelmart.operators.rows import computed_once, named, one_row_each, record
 from reelmart.schema import PAYMENT, SOURCE_TABLES, Table
-from reelmart.sources import folders
+from reelmart.sources import folders, releases
 from reelmart.sources.tables import LazyTables, Tables
-from reelmart.sources.versioned import VersionedFolder
 
 EXTRACTS = "extracts"
 SEPARATOR = "\t"
@@ -78,11 +77,12 @@ class ExtractFolder:
     """A plain folder of extracts, or the current set `name` in a replication's output folder."""
 
     def __init__(self, spark: SparkSession, path: str, name: str = EXTRACTS):
-        versions = VersionedFolder(spark, path)
+        releases.finish_releases(spark, path)
+        listed = releases.label_of(spark, path, name)
         self._spark = spark
-        self.path = versions.locations(name)[0] if name in versions else path
+        self.path = path if listed is None else f"{path}/{name}"
         self._present = folders.children(spark, self.path)
-        self._listed = versions.notes.get(name)
+        self._listed = None if listed is None else listed.split()
 
     def file_names(self, table_name: str) -> list[str]:
         """A table's extracts. Fails if one is missing.

@@ -1,9 +1,11 @@
 """Opening a job's input, whichever kind of folder it is."""
 
+import re
 from collections import ChainMap
 
 from pyspark.sql import SparkSession
 
+from reelmart.operators.rows import union_all
 from reelmart.schema import SOURCE_TABLES
 from reelmart.sources import folders
 from reelmart.sources.extracts import EXTRACTS, ExtractFolder
@@ -15,7 +17,8 @@ def read_tables(spark: SparkSession, data_dir: str, check_columns: bool = False)
     """The source tables and feeds in a folder of Parquet files, of extracts, or of stored tables.
 
     So one job's output can be the next one's input. Where a folder holds a table in several forms,
-    the stored version comes first, then the extract, then the Parquet file.
+    the stored version comes first, then the extract, then the Parquet file. Stored monthly tables
+    are read together as `payment`.
     """
     files = parquet_tables(spark, data_dir, check_columns)
     return ChainMap(_written_tables(spark, data_dir), files)
@@ -30,8 +33,16 @@ def base_tables(spark: SparkSession, data_dir: str) -> Tables:
     return LazyTables(found, read_tables(spark, data_dir).__getitem__)
 
 
+def payment_months(tables: Tables) -> list[str]:
+    """The tables, such as `payment_p2022_03`, that each hold one month of the payments."""
+    return sorted(name for name in tables if re.fullmatch(r"payment_p\d{4}_\d{2}", name))
+
+
 def _written_tables(spark: SparkSession, data_dir: str) -> Tables:
-    stored = VersionedFolder(spark, data_dir)
-    if EXTRACTS in stored or folders.exists(spark, f"{data_dir}/film.csv"):
-        return ChainMap(stored.tables(), ExtractFolder(spark, data_dir).tables())
-    return stored.tables()
+    stored = VersionedFolder(spark, data_dir).tables()
+    forms = [stored]
+    if months := payment_months(stored):
+        forms.append(LazyTables(["payment"], lambda _: union_all(map(stored.get, months))))
+    if any(folders.exists(spark, f"{data_dir}/{name}") for name in (EXTRACTS, "film.csv")):
+        forms.append(ExtractFolder(spark, data_dir).tables())
+    return ChainMap(*forms)

@@ -1,10 +1,11 @@
 """The warehouse's published form: comma-separated UTF-8 text with a header, as in RFC 4180.
 
+A table is the folder `<root>/<name>.csv`, which always holds its last complete version and no more.
 Nothing is trimmed, quotes are doubled, lists are JSON arrays and timestamps are UTC. Null and
 empty text are both empty fields, which is the only thing that does not survive reading back.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,7 +13,7 @@ from reelmart.functions.dates import utc_text
 from reelmart.operators.rows import named
 from reelmart.schema import TEXT, optional
 from reelmart.sources import folders
-from reelmart.sources.versioned import Revision, VersionedFolder
+from reelmart.sources.releases import Draft, finish_releases
 
 _DIALECT = {
     "header": True,
@@ -24,31 +25,30 @@ _DIALECT = {
 }
 
 
-def write_csv(revision: Revision, name: str, rows: DataFrame) -> None:
-    """Write a table as a folder of CSV files that replaces the older one with the revision."""
+def write_csv(draft: Draft, name: str, rows: DataFrame, label: str = "") -> None:
+    """Write a table as a folder of CSV files that replaces the older one with the release."""
     text = rows.withColumns({field.name: _to_text(field) for field in _converted(rows.schema)})
-    text.write.options(**_DIALECT, emptyValue="").csv(revision.replace_files(name))
+    text.write.options(**_DIALECT, emptyValue="").csv(draft.path(f"{name}.csv", label))
 
 
-def read_csv(folder: VersionedFolder, name: str, schema: T.StructType) -> DataFrame:
-    """A published table with its declared types. Another header or a broken record is an error."""
-    header = _read_header(folder, name)
+def read_csv(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """A published table with its declared types. Another header or a broken record is an error.
+
+    Only text can hold a line break, so the files of a table without any are split among tasks.
+    """
+    finish_releases(spark, root)
+    path = f"{root}/{name}.csv"
+    header = folders.read_first_line(spark, folders.first_match(spark, f"{path}/part-*"))
     if header != ",".join(schema.names):
         raise ValueError(f"{name} has the columns {header}, not {','.join(schema.names)}")
     converted = _converted(schema)
     as_written = [optional(field.name, TEXT) if field in converted else field for field in schema]
-    reader = folder.spark.read.schema(T.StructType(as_written)).options(**_DIALECT)
-    text = reader.csv(folder.locations(name), multiLine=True, enforceSchema=False, mode="FAILFAST")
+    has_text = any(field.dataType == TEXT for field in schema)
+    reader = spark.read.schema(T.StructType(as_written)).options(**_DIALECT)
+    text = reader.csv(path, multiLine=has_text, enforceSchema=False, mode="FAILFAST")
     return text.withColumns({field.name: _from_text(field) for field in converted})
 
 
-def _read_header(folder: VersionedFolder, name: str) -> str | None:
-    """The header line of a published table's first file."""
-    [location] = folder.locations(name)
-    first_file = folders.first_match(folder.spark, f"{location}/part-*")
-    return folders.read_first_line(folder.spark, first_file)
-
-
 def _converted(schema: T.StructType) -> list[T.StructField]:
     """The fields that Spark's CSV source can't write, or would write in the session's time zone."""
     return [field for field in schema if isinstance(field.dataType, T.ArrayType | T.TimestampType)]

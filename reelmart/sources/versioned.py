@@ -12,7 +12,7 @@ A job that stops midway leaves the previous version in force. One job at a time
 folder. Nothing is ever removed; `unused_folders` tells a retention job what it may remove.
 
 Upserts that are spread over all customers or copies would touch every file of a table. So they get
-subfolders of their own, reads lay them over the settled rows, and now and then they are folded in.
+subfolders of their own, reads lay them over the settled rows, and `upkeep` says when to fold them.
 """
 
 import copy
@@ -30,7 +30,7 @@ from reelmart.operators.joins import without_keys
 from reelmart.operators.rows import union_all
 from reelmart.operators.versions import latest
 from reelmart.session import run_together
-from reelmart.sources import folders
+from reelmart.sources import folders, upkeep
 from reelmart.sources.tables import LazyTables, Tables
 
 # An upserted row in which this column is true deletes its key.
@@ -66,6 +66,10 @@ class Version:
         """Small facts that are saved with the tables, such as the last batch applied."""
         return self.contents["notes"]
 
+    def started_in(self, name: str) -> int:
+        """The version in which a table was last replaced as a whole; -1 if it is not there."""
+        return self._entry(name).get("started_in", 0) if name in self else -1
+
     def parts(self, name: str) -> list[str]:
         """The parts, such as months, in which a table has settled rows."""
         return sorted(self._entry(name)["parts"])
@@ -81,7 +85,7 @@ class Version:
         return [f"{self.root}/{folder}" for folder in self._entry(name)["upserts"]]
 
     def read(self, name: str, parts: Sequence[str] | None = None) -> DataFrame:
-        """A Parquet table. Given `parts`, the files of other parts are not even listed."""
+        """A table. Given `parts`, the files of other parts are not even listed."""
         settled, upserts = self._settled(name, parts), self._upserts(name, parts)
         if upserts is None:
             return settled
@@ -112,8 +116,6 @@ class Version:
         return self.contents["tables"][name]
 
     def _schema(self, name: str) -> T.StructType:
-        if "schema" not in self._entry(name):
-            raise ValueError(f"{name} in {self.root} is not a Parquet table")
         return T.StructType.fromJson(self._entry(name)["schema"])
 
     def _settled(self, name: str, parts: Sequence[str] | None) -> DataFrame:
@@ -123,8 +125,10 @@ class Version:
         row = F.lit(None).cast(schema.toNullable()).alias("row")
         return self.spark.range(1).where(F.lit(False)).select(row).select("row.*")
 
-    def _upserts(self, name: str, parts: Sequence[str] | None = None) -> DataFrame | None:
-        locations = self.upsert_locations(name)
+    def _upserts(
+        self, name: str, parts: Sequence[str] | None = None, first: int = 0
+    ) -> DataFrame | None:
+        locations = self.upsert_locations(name)[first:]
         if not locations:
             return None
         marks = T.StructType.fromDDL(f"{REMOVED} boolean, {_UPSERT} int, {_PART} string")
@@ -133,7 +137,7 @@ class Version:
         return upserts if parts is None else upserts.where(F.col(_PART).isin(list(parts)))
 
     def _net(self, name: str, versions: DataFrame) -> DataFrame:
-        current = latest(versions, self._entry(name)["keys"], [_UPSERT])
+        current = latest(versions, self._entry(name)["keys"], [_UPSERT], with_ties=True)
         return current.where(~F.col(REMOVED).eqNullSafe(True)).select(self._schema(name).names)
 
 
@@ -144,7 +148,11 @@ class Revision(Version):
     """
 
     def clear(self, name: str, schema: T.StructType) -> None:
-        self.contents["tables"][name] = {"schema": schema.jsonValue(), "parts": {}, "upserts": []}
+        entry = {"schema": schema.jsonValue(), "parts": {}, "upserts": []}
+        self.contents["tables"][name] = {**entry, "started_in": self.version}
+
+    def drop(self, name: str) -> None:
+        self.contents["tables"].pop(name, None)
 
     def replace(self, name: str, rows: DataFrame, part: Column | None = None) -> None:
         self.clear(name, rows.schema)
@@ -172,29 +180,23 @@ class Revision(Version):
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], part: Column | None = None
     ) -> DataFrame:
-        """Insert, replace or delete rows, one per key, and return them as they were written.
+        """Put rows in place of all stored rows of their keys, and return them as written.
 
         The cost follows their number, not the table's size. The `part` of a divided table must
         depend on the key alone. Don't mix upserts with `append` or `replace_parts` on one table.
         """
-        if len(self._entry(name)["upserts"]) >= UPSERTS_PER_FOLD:
-            self._fold_upserts(name, part)
         entry = self._entry(name)
-        marks = {_UPSERT: len(entry["upserts"]), _PART: _UNDIVIDED if part is None else part}
-        marked = rows.withColumns({mark: F.lit(value) for mark, value in marks.items()})
-        [folder] = self._write(name, marked, part=None).values()
-        entry.update(keys=list(keys), upserts=[*entry["upserts"], folder])
-        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
-
-    def replace_files(self, name: str) -> str:
-        """The path at which to write the next version of something that is not Parquet."""
-        folder = self._new_folder(name)
-        self.contents["tables"][name] = {"parts": {_UNDIVIDED: [folder]}, "upserts": []}
-        return f"{self.root}/{folder}"
+        number = entry.get("last_upsert", len(entry["upserts"])) + 1
+        if len(entry["upserts"]) >= UPSERTS_PER_FOLD:
+            self._merge_upserts(name, part)
+        marks = {_UPSERT: F.lit(number), _PART: F.lit(_UNDIVIDED) if part is None else part}
+        entry["upserts"] += self._write(name, rows.withColumns(marks), part=None).values()
+        entry.update(keys=list(keys), last_upsert=number)
+        return self.spark.read.schema(rows.schema).parquet(self.upsert_locations(name)[-1])
 
     def _write(self, name: str, rows: DataFrame, part: Column | None) -> dict[str, str]:
         """Write rows to a new folder, and return the subfolder of each part."""
-        folder = self._new_folder(name)
+        folder = f"{name}/v{self.version}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{folder}"
         if part is None:
             rows.write.parquet(path)
@@ -203,13 +205,30 @@ class Revision(Version):
         values = folders.partition_values(self.spark, path, _PART)
         return {value: f"{folder}/{_PART}={value}" for value in values}
 
-    def _fold_upserts(self, name: str, part: Column | None) -> None:
-        [touched] = self._upserts(name).select(F.collect_set(_PART)).first()
-        self.replace_parts(name, self.read(name, touched), part, touched)
-        self._entry(name)["upserts"] = []
-
-    def _new_folder(self, name: str) -> str:
-        return f"{name}/v{self.version}-{uuid.uuid4().hex[:8]}"
+    def _merge_upserts(self, name: str, part: Column | None) -> None:
+        entry = self._entry(name)
+        sizes = [folders.size(self.spark, folder) for folder in self.upsert_locations(name)]
+        first = upkeep.first_to_merge(sizes)
+        left = self._upserts(name, first=first) if first else self._fold_upserts(name, part)
+        del entry["upserts"][first:]
+        if left is not None:
+            merged = latest(left, entry["keys"], [_UPSERT], with_ties=True)
+            entry["upserts"] += self._write(name, merged, part=None).values()
+
+    def _fold_upserts(self, name: str, part: Column | None) -> DataFrame | None:
+        """Rewrite the parts that have many upserts, and return those of the other parts.
+
+        A table that was stored in one piece counts as one part, and is divided when it is folded.
+        """
+        whole = part is None or _UNDIVIDED in self.parts(name)
+        upserts, by = self._upserts(name), F.lit(_UNDIVIDED) if whole else part
+        waiting = upkeep.rows_by_part(upserts, by)
+        settled = upkeep.rows_by_part(self._settled(name, list(waiting)), by)
+        due = [one for one, n in waiting.items() if n >= upkeep.FOLD_SHARE * settled.get(one, 0)]
+        if due:
+            rows = upkeep.gathered(self.read(name, None if whole else due), part)
+            self.replace_parts(name, rows, part, due)
+        return upserts.where(~by.isin(due)) if len(due) < len(waiting) else None
 
 
 class VersionedFolder(Version):
@@ -221,7 +240,11 @@ class VersionedFolder(Version):
         numbers = [int(name.removesuffix(".json")) for name in files if name.endswith(".json")]
         if numbers:
             self.version = max(numbers)
-            self.contents = json.loads(folders.read_first_line(spark, self._file(self.version)))
+            self.contents = self.as_of(self.version).contents
+
+    def as_of(self, version: int) -> Version:
+        contents = json.loads(folders.read_first_line(self.spark, self._file(version)))
+        return Version(self.spark, self.root, version, contents)
 
     @contextmanager
     def revise(self) -> Iterator[Revision]:
@@ -255,7 +278,7 @@ class VersionedFolder(Version):
             if is_schema:
                 revision.clear(name, start)
             else:
-                revision.replace(name, start, part)
+                revision.replace(name, upkeep.gathered(start, part), part)
 
     def unused_folders(self) -> list[str]:
         """Folders left by older versions and failed writes. Ask while no job is writing."""

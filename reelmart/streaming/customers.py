@@ -8,6 +8,7 @@ from reelmart.operators.rows import without_layout
 from reelmart.plans.maintenance.requests import of_kind
 from reelmart.plans.maintenance.updates import apply_changes, net_changes
 from reelmart.schema import CUSTOMER
+from reelmart.sources.upkeep import key_range
 from reelmart.sources.versioned import Revision, VersionedFolder
 from reelmart.streaming.feed import TableFeed
 
@@ -22,7 +23,7 @@ class CustomerReplicaFeed(TableFeed):
     output_mode = "update"
 
     def __init__(self, folder: VersionedFolder, customers: DataFrame):
-        super().__init__(folder, "customer", customers)
+        super().__init__(folder, "customer", customers, key_range("customer_id"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Spark 4.1 fails to cache a batch that still carries the sort order of its aggregation.
@@ -31,4 +32,4 @@ class CustomerReplicaFeed(TableFeed):
     def apply(self, batch: Batch, revision: Revision) -> None:
         edited = self.folder.find(self.name, batch.only("customer_id"))
         updated = apply_changes(edited, batch.rows, CUSTOMER, stamp=F.col("last_changed"))
-        revision.upsert(self.name, updated, CUSTOMER.primary_key)
+        revision.upsert(self.name, updated, CUSTOMER.primary_key, self.part)

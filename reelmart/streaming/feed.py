@@ -16,14 +16,17 @@ from reelmart.sources import folders
 from reelmart.sources.tables import FILE_SCHEMAS
 from reelmart.sources.versioned import Revision, VersionedFolder
 
+# Spark skips a file that is much older than the newest one it has seen, by default by a week.
+# Archives often date their files to 1970, so this reaches back beyond any calendar.
+_ANY_AGE = "4000000d"
+
 
 def read_inbox(
     spark: SparkSession, inbox_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive anywhere under `<inbox_dir>/<name>`, with a declared schema."""
     folders.create_folder(spark, f"{inbox_dir}/{name}")
-    # By default Spark would skip a file that was written a week before the newest one it has seen.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="3650d")
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.schema(FILE_SCHEMAS[name]).parquet(f"{inbox_dir}/{name}")
@@ -38,12 +41,19 @@ class TableFeed(ABC):
 
     output_mode = "append"
 
-    def __init__(self, folder: VersionedFolder, name: str, start: DataFrame | T.StructType):
+    def __init__(
+        self,
+        folder: VersionedFolder,
+        name: str,
+        start: DataFrame | T.StructType,
+        part: Column | None = None,
+    ):
         """`name` is the table that the feed keeps current, and `start` its first rows or schema."""
         self.folder = folder
         self.name = name
+        self.part = part
         self._last_batch = f"{name}_last_batch"
-        folder.create_if_absent(name, start)
+        folder.create_if_absent(name, start, part)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming steps whose output makes up the batches."""

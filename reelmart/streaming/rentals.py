@@ -18,6 +18,7 @@ from reelmart.schema import PAYMENT, RENTAL
 from reelmart.session import run_together
 from reelmart.sources.extracts import sound_rows
 from reelmart.sources.tables import Tables
+from reelmart.sources.upkeep import key_range
 from reelmart.sources.versioned import REMOVED, Revision, VersionedFolder
 from reelmart.streaming.feed import TableFeed
 
@@ -40,17 +41,18 @@ class StockStatusFeed(TableFeed):
         # The greatest possible line id lets the starting row win a tie.
         original = tables["rental"].withColumn("line_id", F.lit(2**63 - 1))
         self.original = original.select(*self._KEY, *self._DETAILS)
-        super().__init__(folder, "stock_status", stock_status(self.copies, original))
-        folder.create_if_absent(self._LOANS, open_rentals(self.original))
+        start = stock_status(self.copies, original)
+        super().__init__(folder, "stock_status", start, key_range("inventory_id"))
+        folder.create_if_absent(self._LOANS, open_rentals(self.original), self.part)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return sound_rows(parse_delivery(stream, RENTAL)).select(*self._KEY, *self._DETAILS)
 
     def apply(self, batch: Batch, revision: Revision) -> None:
-        changed = revision.upsert(self._LOANS, self._loan_changes(batch), self._KEY)
+        changed = revision.upsert(self._LOANS, self._loan_changes(batch), self._KEY, self.part)
         touched = only_keys(changed.select("inventory_id"), 2 * batch.size)
         status = stock_status(touched(self.copies), revision.find(self._LOANS, touched))
-        revision.upsert(self.name, status, ["inventory_id"])
+        revision.upsert(self.name, status, ["inventory_id"], self.part)
 
     def _loan_changes(self, batch: Batch) -> DataFrame:
         """Each sent loan's current version, and its removal from a copy that it no longer names."""
@@ -92,7 +94,8 @@ class CounterPaymentFeed(TableFeed):
     def __init__(self, folder: VersionedFolder, within: timedelta):
         loan = [RENTAL.schema[name] for name in self._LOAN]
         payment = [PAYMENT.schema[name] for name in self._PAYMENT]
-        super().__init__(folder, "counter_payment", T.StructType([*loan, *payment]))
+        matches = T.StructType([*loan, *payment])
+        super().__init__(folder, "counter_payment", matches, key_range("rental_id"))
         folder.create_if_absent(self._WAITING, T.StructType([RENTAL.schema["rental_id"], *payment]))
         self.within = within
 
@@ -108,9 +111,10 @@ class CounterPaymentFeed(TableFeed):
         waiting = self.folder.find(self._WAITING, named).withColumn("was_waiting", F.lit(True))
         payments = union_all([waiting, batch.rows.where(is_payment)]).select(waiting.columns)
         with cached(loans), cached(join_crowded(payments, loans, ["rental_id"], "left")) as paired:
+            upsert = partial(revision.upsert, keys=self._KEY, part=self.part)
             writes = [
-                partial(revision.upsert, self.name, self._match_changes(loans, paired), self._KEY),
-                partial(revision.upsert, self._WAITING, self._waiting_changes(paired), self._KEY),
+                partial(upsert, self.name, self._match_changes(loans, paired)),
+                partial(upsert, self._WAITING, self._waiting_changes(paired)),
             ]
             run_together(self.folder.spark, writes)
 

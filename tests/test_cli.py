@@ -51,7 +51,7 @@ def test_publishing_again_replaces_the_table(run, make_data, out_dir, capsys):
     for _ in range(2):
         run("--show", "0", "fact_rental", make_data(rental=[{}]), "--out-dir", out_dir)
     run("list_folders", out_dir)
-    listed = re.findall(r"(\w+)\|\S+/fact_rental/(v\d)", capsys.readouterr().out)
+    listed = re.findall(r"(\w+)\| *\S+/fact_rental/(v\d)", capsys.readouterr().out)
     assert listed == [("fact_rental", "v2"), ("NULL", "v1")]
 
 

@@ -8,7 +8,7 @@ from reelmart.schema import FILM
 from reelmart.sources.inputs import read_tables
 from reelmart.sources.versioned import VersionedFolder
 from tests.compare import assert_same_rows, rows
-from tests.data import frame, table
+from tests.data import at, frame, table
 
 
 def test_accepted_and_refused_customers_are_stored_apart(spark, awkward_dir, out_dir):
@@ -108,3 +108,67 @@ def test_only_customers_without_activity_leave_the_table(spark, make_data, out_d
     jobs.restrict_delete(spark, data, out_dir)
     remaining = VersionedFolder(spark, out_dir).read("customer")
     assert_same_rows(remaining.select("customer_id"), zip([1, 2, 4]))
+
+
+def test_inserts_use_up_ids_keep_refusals_and_happen_once(spark, make_data, out_dir):
+    new = {"kind": "insert", "first_name": "", "last_name": "Lee", "store_id": 1, "address_id": 1}
+    new["set_columns"] = ["first_name", "last_name", "store_id", "address_id"]
+    data = make_data(
+        lookup=[{"kind": "store"}],
+        address=[{}],
+        customer_account=[{"customer_id": 10, "store_id": 99}],
+        change_request=[new | {"store_id": 99}, new, new | {"last_name": None}],
+    )
+    for _ in range(2):
+        customers = jobs.insert_customers(spark, data, out_dir)
+        assert_same_rows(customers.select("customer_id", "change_id"), [(10, None), (12, 2)])
+    stored = VersionedFolder(spark, out_dir)
+    assert stored.notes["last_customer_id"] == 13
+    assert_same_rows(
+        stored.read("refused_customer").select("customer_id", "reason", "column_name"),
+        [(11, "dangling", "store_id"), (13, "not_null", "last_name")],
+    )
+
+
+def test_written_films_get_their_full_text_and_refused_lines_a_reason(spark, make_data, out_dir):
+    def line(film_id, title, edited, rating="G", language="1"):
+        fields = [str(film_id), title, r"\N", r"\N", language, r"\N", "3", "1", r"\N", "9", rating]
+        return "film.csv", "\t".join([*fields, f"{edited} 00:00:00+00", r"\N", r"\N"])
+
+    lines = [
+        line(1, "The Vaults", "2022-02-01"),
+        line(1, "Later but refused", "2022-03-01", rating="X"),
+        line(2, "Just as old", "2022-01-01"),
+        line(3, "Vault alarm", "2022-02-01"),
+        line(4, "No language", "2022-02-01", language="99"),
+    ]
+    data = make_data(
+        lookup=[{"kind": "language"}], film=[{}, {}], extract_line=table("file_name line", *lines)
+    )
+    merged = jobs.merge_film_extract(spark, data, out_dir)
+    assert merged.dtypes[:-1] == read_tables(spark, data)["film"].dtypes
+    assert_same_rows(
+        merged.select("film_id", "fulltext", "last_update", "action"),
+        [
+            (1, "'vault':2", MAINTENANCE_CLOCK, "updated"),
+            (2, "x", at("2022-01-01"), "kept"),
+            (3, "'alarm':2 'vault':1", at("2022-02-01"), "inserted"),
+        ],
+    )
+    again = jobs.merge_film_extract(spark, data, out_dir)
+    assert_same_rows(again.drop("action"), merged.drop("action"))
+    refused = VersionedFolder(spark, out_dir).read("quarantine").select("line_id", "reason")
+    assert_same_rows(refused, [(2, "rating_list"), (5, "dangling")])
+
+
+def test_any_table_takes_delivered_rows_by_its_own_rules(spark, make_data):
+    sent = [(1, 5, 1), (2, 7, 1), (3, 8, 99), (4, 8, 1), (5, 8, 1)]
+    lines = [("store.csv", "\t".join([*map(str, row), "2022-02-01 00:00:00+00"])) for row in sent]
+    data = make_data(
+        lookup=[{"kind": "store", "manager_staff_id": 7}],
+        address=[{}],
+        extract_line=table("file_name line", *lines),
+    )
+    outcomes = jobs.apply_delivered_rows(spark, data, "store").select("store_id", "outcome")
+    expected = ["updated", "duplicate", "dangling", "inserted", "duplicate"]
+    assert_same_rows(outcomes, enumerate(expected, start=1))

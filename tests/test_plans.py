@@ -1,11 +1,14 @@
 """What the physical plans must look like for the jobs to scale."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import join_crowded
 from reelmart.plans.billing import jobs as billing
 from reelmart.plans.revenue import jobs as revenue
+from reelmart.plans.revenue.sales import sales_by
 from reelmart.plans.stock import jobs as stock
 from reelmart.plans.warehouse.dimensions import dim_inventory, dim_staff
 from reelmart.sources.inputs import read_tables
@@ -44,6 +47,14 @@ def test_copies_are_not_shuffled_by_their_few_stores(spark, sample_dir):
     assert "hashpartitioning(store_id" not in plan_of(dim_inventory(read_tables(spark, sample_dir)))
 
 
+@pytest.mark.parametrize("by_day", [False, True])
+def test_payments_are_shuffled_only_for_their_two_joins(spark, sample_dir, as_if_large, by_day):
+    keys = {"day": F.to_date("payment_date")} if by_day else {}
+    plan = plan_of(sales_by(read_tables(spark, sample_dir), "store_id", **keys))
+    shuffles = sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan))
+    assert shuffles == ["inventory_id"] * 2 + ["rental_id"] * 2 + ["store_id"]
+
+
 def test_top_films_are_cut_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 10, Partial" in plan_of(revenue.top_films_per_category(spark, sample_dir))
 

@@ -1,5 +1,8 @@
+import pytest
+
 from reelmart.plans.deliveries import jobs as deliveries
 from reelmart.plans.quality import jobs
+from reelmart.schema import FOREIGN_KEYS, SOURCE_TABLES
 from reelmart.sources.inputs import read_tables
 from reelmart.sources.versioned import VersionedFolder
 from tests.compare import assert_same_rows, rows
@@ -60,3 +63,31 @@ def test_each_delivered_film_line_is_either_read_or_quarantined(spark, awkward_d
     quarantined = VersionedFolder(spark, out_dir).read("quarantine").select(delivered.columns)
     assert read.count() and quarantined.count()
     assert_same_rows(quarantined, delivered.join(read, "line_id", "left_anti"))
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "empty_dir"])
+def test_orphans_and_their_dependents_are_set_aside(spark, request, out_dir, folder):
+    data_dir = request.getfixturevalue(folder)
+    tables = read_tables(spark, data_dir)
+    given = {name: tables[name].toArrow().to_pylist() for name in SOURCE_TABLES}
+
+    def sound(among: dict[str, list[dict]]) -> dict[str, list[dict]]:
+        left = dict(among)
+        for key in FOREIGN_KEYS:
+            ids = {None, *(row[f"{key.parent}_id"] for row in among[key.parent])}
+            left[key.child] = [row for row in left[key.child] if row[key.column] in ids]
+        return left
+
+    kept = unorphaned = sound(given)
+    while sound(kept) != kept:
+        kept = sound(kept)
+    expected = []
+    for name, declared in SOURCE_TABLES.items():
+        first, second, last = (len(stage[name]) for stage in (given, unorphaned, kept))
+        id_sum = sum(row[declared.columns[0]] for row in kept[name])
+        expected.append((name, first, first - second, second - last, last, id_sum))
+    assert_same_rows(jobs.quarantine_orphans(spark, data_dir, out_dir), expected)
+
+    set_aside = VersionedFolder(spark, out_dir).read("payment_set_aside")
+    assert set_aside.where("relationship is null").isEmpty()
+    assert jobs.quarantine_orphans(spark, out_dir).where("rows_kept != rows_in").isEmpty()

@@ -5,10 +5,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelmart.sources import folders, versioned
+from reelmart.sources import folders, upkeep, versioned
 from reelmart.sources.published import read_csv, write_csv
+from reelmart.sources.releases import release
 from reelmart.sources.versioned import NotPublishedError, VersionedFolder, output_folder
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows
 from tests.data import frame
 
 TRICKY_TEXT = st.none() | st.text('\\\t\n\r",# N\0\ufeff\u2028é🎬')
@@ -16,10 +17,10 @@ TRICKY_LIST = st.none() | st.lists(TRICKY_TEXT)
 
 
 def publish(spark, out_dir, content):
-    folder = output_folder(spark, out_dir, "test")
-    with folder.revise() as revision:
-        write_csv(revision, "sample", content)
-    return folder
+    root = output_folder(spark, out_dir, "test").root
+    with release(spark, root) as draft:
+        write_csv(draft, "sample", content)
+    return root
 
 
 def test_a_table_cannot_be_read_before_it_is_complete(spark, out_dir):
@@ -82,6 +83,72 @@ def test_a_table_follows_its_upserts_across_folds(spark, out_dir, monkeypatch, d
         assert_same_rows(folder.read("items", ["low"]), [(1, "a")])
 
 
+def test_small_batches_leave_other_key_ranges_alone(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(upkeep, "NARROWEST_RANGE_BITS", 12)
+    folder, part = VersionedFolder(spark, out_dir), upkeep.key_range("id")
+    folder.create_if_absent("items", spark.range(100_000).withColumn("batch", F.lit(-1)), part)
+    before = {one: folder.locations("items", [one]) for one in folder.parts("items")}
+    expected = dict.fromkeys(range(100_000), -1)
+    for batch in range(40):
+        ids = [*range(100 * batch, 100 * batch + 120), 99_999 - 2000 * batch]
+        expected.update(dict.fromkeys(ids, batch))
+        with folder.revise() as revision:
+            changes = frame(spark, "id long, batch int", [(key, batch) for key in ids])
+            revision.upsert("items", changes, ["id"], part)
+    assert dict(rows(folder.read("items"))) == expected and folder.read("items").count() == 100_000
+    assert [one for one in before if folder.locations("items", [one]) != before[one]] == ["0"]
+    written = spark.read.option("recursiveFileLookup", True).parquet(f"{out_dir}/items").count()
+    assert written - 100_000 < 3 * 40 * 121
+
+
+def test_a_table_in_one_piece_is_divided_when_its_upserts_are_many(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(versioned, "UPSERTS_PER_FOLD", 1)
+    folder, found = VersionedFolder(spark, out_dir), []
+    folder.create_if_absent("items", spark.range(100))
+    for ids in (range(-1, 1), range(70_000, 70_050), range(1)):
+        with folder.revise() as revision:
+            changes = spark.range(ids.start, ids.stop)
+            revision.upsert("items", changes, ["id"], upkeep.key_range("id"))
+        found.append((folder.parts("items"), folder.read("items").count()))
+    assert found == [([""], 101), ([""], 151), (["-65536", "0", "65536"], 151)]
+
+
+def test_a_plain_reader_sees_just_the_last_complete_table(spark, out_dir, monkeypatch):
+    def plain_count() -> int:
+        return spark.read.csv(f"{out_dir}/sample.csv", header=True).count()
+
+    for size in (1, 2):
+        publish(spark, out_dir, spark.range(size))
+    with pytest.raises(KeyboardInterrupt), release(spark, out_dir) as draft:
+        write_csv(draft, "sample", spark.range(3))
+        raise KeyboardInterrupt
+    assert plain_count() == 2
+
+    def stop_between_renames(spark, source, target, rename=folders.rename):
+        rename(spark, source, target)
+        if "/replaced/" in target:
+            raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(folders, "rename", stop_between_renames)
+        publish(spark, out_dir, spark.range(4))
+    assert read_csv(spark, out_dir, "sample", spark.range(1).schema).count() == plain_count() == 4
+
+
+def test_a_file_that_was_not_published_is_not_replaced(spark, tmp_path):
+    (tmp_path / "sample.csv").write_text("mine")
+    with pytest.raises(FileExistsError, match="was not published here"):
+        publish(spark, str(tmp_path), spark.range(1))
+    assert (tmp_path / "sample.csv").read_text() == "mine"
+
+
+def test_a_discarded_step_frees_its_folder(spark):
+    step = folders.materialize(spark.range(1, numPartitions=1))
+    [file] = step.inputFiles()
+    folders.discard(step)
+    assert not folders.exists(spark, file)
+
+
 def test_replacing_a_table_forgets_its_upserts(spark, out_dir):
     folder = VersionedFolder(spark, out_dir)
     folder.create_if_absent("numbers", spark.range(1))
@@ -91,9 +158,7 @@ def test_replacing_a_table_forgets_its_upserts(spark, out_dir):
 
 
 def test_a_table_with_other_columns_is_not_taken_over(spark, out_dir):
-    folder = publish(spark, out_dir, spark.range(1))
-    with pytest.raises(ValueError, match="not a Parquet table"):
-        folder.create_if_absent("sample", spark.range(1))
+    folder = VersionedFolder(spark, out_dir)
     folder.create_if_absent("numbers", spark.range(1))
     with pytest.raises(ValueError, match="other columns"):
         folder.create_if_absent("numbers", spark.range(1).toDF("number"))
@@ -103,8 +168,8 @@ def test_csv_is_quoted_doubled_and_not_trimmed(spark, out_dir):
     values = [(1, "a, b", 'say "hi"', " pad ", "", None, ["x", None], "2022-03-01 09:30:00.25")]
     columns = "id int, a string, b string, c string, d string, e string"
     columns += ", f array<string>, g timestamp"
-    [location] = publish(spark, out_dir, frame(spark, columns, values)).locations("sample")
-    [file] = Path(location).glob("part-*")
+    publish(spark, out_dir, frame(spark, columns, values))
+    [file] = Path(out_dir, "sample.csv").glob("part-*")
     assert file.read_text() == (
         "id,a,b,c,d,e,f,g\n"
         '1,"a, b","say ""hi""", pad ,,,"[""x"",null]",2022-03-01 09:30:00.25+00\n'
@@ -116,14 +181,14 @@ def test_csv_is_quoted_doubled_and_not_trimmed(spark, out_dir):
 def test_csv_reads_back_exactly_except_for_empty_text(spark, values):
     numbered = [(number, *row) for number, row in enumerate(values)]
     content = frame(spark, "id int, `a-b` string, texts array<string>, last string", numbered)
-    read_back = read_csv(publish(spark, None, content), "sample", content.schema)
+    read_back = read_csv(spark, publish(spark, None, content), "sample", content.schema)
     assert_same_rows(read_back, [(n, a or None, texts, b or None) for n, a, texts, b in numbered])
 
 
 def test_csv_with_other_columns_is_refused(spark, out_dir):
     content = frame(spark, "a int, b int", [(1, 2)])
     with pytest.raises(ValueError, match="has the columns a,b, not b,a"):
-        read_csv(publish(spark, out_dir, content), "sample", content.select("b", "a").schema)
+        read_csv(spark, publish(spark, out_dir, content), "sample", content.select("b", "a").schema)
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

@@ -1,7 +1,5 @@
 import inspect
 import os
-import time
-from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -96,8 +94,7 @@ def test_a_file_that_was_written_long_ago_is_still_read(rehearse):
     stream = rehearse(jobs.stream_customer_visits)
     stream.deliver(rental=[{"customer_id": 1}]).run()
     stream.deliver(rental=[{"customer_id": 2}])
-    long_ago = time.time() - timedelta(days=40).total_seconds()
-    os.utime(stream.inbox / "rental" / "2.parquet", (long_ago, long_ago))
+    os.utime(stream.inbox / "rental" / "2.parquet", (0, 0))
     assert stream.run().count() == 2
 
 

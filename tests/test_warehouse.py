@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -6,9 +8,10 @@ from reelmart.plans.replication.jobs import replicate_tables
 from reelmart.plans.warehouse import build, jobs
 from reelmart.plans.warehouse.calendar import CALENDAR
 from reelmart.schema import SOURCE_TABLES, TEXT
+from reelmart.sources.extracts import ExtractFolder
 from reelmart.sources.inputs import read_tables
 from reelmart.sources.versioned import VersionedFolder
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_same_rows, plan_of, rows
 from tests.data import at, table
 
 # Extract lines that are cut short on purpose.
@@ -60,14 +63,15 @@ def test_a_build_from_extracts_publishes_what_the_tables_give(spark, request, fo
         assert totals[name] == (",".join(direct.columns), len(expected), id_sum)
 
 
-def test_a_build_with_an_unreadable_line_publishes_nothing(spark, tmp_path, out_dir):
+@pytest.mark.parametrize("file", ["language.csv", "payment_p2022_01.csv"])
+def test_a_build_with_an_unreadable_line_publishes_nothing(spark, tmp_path, out_dir, file):
     for name in [*SOURCE_TABLES, "payment_p2022_01"]:
         (tmp_path / f"{name}.csv").touch()
-    # The line is corrupted on purpose, in a table that no row of the warehouse would use.
-    (tmp_path / "language.csv").write_text("1\tEnglish\n")
-    with pytest.raises(PySparkException, match="language.csv: field_count"):
+    # The line is corrupted on purpose. No row of the warehouse would use the language.
+    (tmp_path / file).write_text("1\tEnglish\n")
+    with pytest.raises(PySparkException, match=f"{file}: field_count"):
         jobs.build_warehouse(spark, str(tmp_path), out_dir)
-    assert not VersionedFolder(spark, out_dir).tables()
+    assert not VersionedFolder(spark, out_dir).tables() and not list(Path(out_dir).glob("*.csv"))
 
 
 def test_a_stopped_build_is_resumed_without_touching_finished_tables(spark, awkward_dir, out_dir):
@@ -133,6 +137,44 @@ def test_merging_a_delivery_again_changes_nothing(spark, awkward_dir, out_dir, m
     assert_same_rows(VersionedFolder(spark, out_dir).read("quarantine"), quarantined)
 
 
+@pytest.mark.parametrize(
+    "merge", [jobs.merge_fact_rental, jobs.merge_dim_customer, jobs.merge_late_payments]
+)
+def test_a_delivery_is_merged_anew_after_a_rebuild(spark, awkward_dir, out_dir, merge):
+    jobs.resume_warehouse_build(spark, awkward_dir, out_dir)
+    first = rows(merge(spark, awkward_dir, out_dir))
+    jobs.resume_warehouse_build(spark, awkward_dir, out_dir, build_id="second")
+    assert_same_rows(merge(spark, awkward_dir, out_dir), first)
+
+
+def test_a_published_table_can_be_merged_into_and_published_again(spark, make_data, out_dir):
+    lines = table("file_name line", rental_line(2, 7, "2022-03-01"))
+    data = make_data(rental=[{}], extract_line=lines)
+    jobs.fact_rental(spark, data, out_dir)
+    jobs.merge_fact_rental(spark, data, out_dir)
+    assert rows(jobs.publish_warehouse(spark, out_dir).drop("header")) == [("fact_rental", 2, 3)]
+    plain = spark.read.csv(f"{out_dir}/fact_rental.csv", header=True)
+    assert_same_rows(plain.select("customer_id"), [("1",), ("7",)])
+
+
+def test_a_build_is_not_resumed_on_other_input(spark, make_data, out_dir):
+    jobs.resume_warehouse_build(spark, make_data(), out_dir)
+    with pytest.raises(ValueError, match="began on other input"):
+        jobs.resume_warehouse_build(spark, make_data(rental=[{}]), out_dir)
+
+
+def test_a_build_lands_no_credentials_and_joins_the_copies_once(spark, make_data, tmp_path):
+    replicate_tables(spark, make_data(staff=[{}], payment=[{}]), str(tmp_path))
+    landed = build.land(spark, ExtractFolder(spark, str(tmp_path)).tables())
+    scratch = spark.read.parquet(*landed["staff"].inputFiles())
+    assert not {"username", "password", "picture"} & set(scratch.columns)
+
+    stored = VersionedFolder(spark, str(tmp_path))
+    star = build.star_tables(spark, landed, stored=stored)
+    stored.replace(fact_rental=star["fact_rental"])
+    assert plan_of(star["fact_payment"]).count("Join") == 1
+
+
 def test_a_stale_line_in_a_later_delivery_does_not_undo_a_merge(spark, make_data, out_dir):
     jobs.resume_warehouse_build(spark, make_data(rental=[{}]), out_dir)
     for customer_id, edited in [(2, "2022-03-01"), (3, "2022-02-01")]:

@@ -59,6 +59,23 @@ def customer_balance(tables: Tables, effective: datetime) -> DataFrame:
     )
 
 
+def balance_at_rental(tables: Tables) -> DataFrame:
+    """Every rental with what its customer owed at that instant, as in `customer_balance`.
+
+    Each rental joins the ledger as a question, just after the entries of its instant, and one
+    running sum answers all questions.
+    """
+    questions = tables["rental"].select("rental_id", "customer_id", "rental_date")
+    answered = Groups.measure(_account_rows(tables), "customer_id").scan(
+        union_all([ledger(tables), questions.withColumn("booked", F.col("rental_date"))]),
+        ["booked", "rental_id"],
+        owed=sum_before(F.coalesce("fee", -F.col("paid"))),
+        late=sum_before(F.col("overdue")),
+    )
+    balance = money(F.col("owed") + late_fee(F.col("late"))).alias("balance")
+    return answered.where(F.isnotnull("rental_id")).select(*questions.columns, balance)
+
+
 def monthly_statements(tables: Tables, first_day: date, last_day: date) -> DataFrame:
     """Every customer's opening balance, charges, payments and closing balance for each month.
 
@@ -131,3 +148,7 @@ def receivables_aging(tables: Tables, as_of: datetime) -> DataFrame:
 
 def _ledger_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("fee", "overdue", "paid")]
+
+
+def _account_rows(tables: Tables) -> DataFrame:
+    return union_all(tables[name].select("customer_id") for name in ("rental", "payment"))

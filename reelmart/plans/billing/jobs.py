@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart import period
 from reelmart.plans.billing import accounts, charges, rewards
+from reelmart.plans.sql_access.balance import publish_balance
 from reelmart.sources.inputs import read_tables
 
 
@@ -22,6 +23,13 @@ def customer_balance(
     return balances if customer_id is None else balances.where(F.col("customer_id") == customer_id)
 
 
+def balance_at_rental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the renter owed at every loan, and register `get_customer_balance` for SQL."""
+    tables = read_tables(spark, data_dir)
+    publish_balance(spark, tables)
+    return accounts.balance_at_rental(tables)
+
+
 def rewards_report(
     spark: SparkSession,
     data_dir: str,

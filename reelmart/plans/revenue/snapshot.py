@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.rows import cached
 from reelmart.plans.revenue.sales import sales_by_film_category
+from reelmart.sources import folders
+from reelmart.sources.releases import finish_releases, release
 from reelmart.sources.tables import Tables
 from reelmart.sources.versioned import VersionedFolder
 
 NAME = "rental_by_category"
 
+_SHARED_COPY = f"{NAME}.parquet"
+_UNFILLED = "SELECT '' AS category, 0::DECIMAL(18, 2) AS total_sales, false AS is_filled"
+
 
 @dataclass(frozen=True)
 class CategorySnapshot:
@@ -29,3 +34,24 @@ class CategorySnapshot:
             if not sales.groupBy("category").count().where(F.col("count") > 1).isEmpty():
                 raise ValueError(f"{NAME} must have one row per category")
             self.folder.replace(**{NAME: sales})
+        self._share(self.read().withColumn("is_filled", F.lit(True)))
+
+    def register(self) -> None:
+        """Make the snapshot a view under its name. Querying it before the first refresh fails.
+
+        The view names a path and not files, so it follows later refreshes by any session.
+        """
+        spark, path = self.folder.spark, f"{self.folder.root}/{_SHARED_COPY}"
+        finish_releases(spark, self.folder.root)
+        if not folders.exists(spark, path):
+            self._share(spark.sql(_UNFILLED))
+        spark.sql(f"""
+            CREATE OR REPLACE TEMPORARY VIEW {NAME} AS
+            SELECT inline(array(if(is_filled, struct(category, total_sales),
+                                   raise_error('{NAME} has not been refreshed yet'))))
+            FROM parquet.`{path.replace("`", "``")}`
+        """)
+
+    def _share(self, rows: DataFrame) -> None:
+        with release(self.folder.spark, self.folder.root) as draft:
+            rows.write.parquet(draft.path(_SHARED_COPY))

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart import period
 from reelmart.plans.billing.rewards import MIN_AMOUNT, MIN_PURCHASES
+from reelmart.plans.revenue.snapshot import CategorySnapshot
 from reelmart.plans.sql_access.publish import VIEWS, publish
 from reelmart.sources.inputs import read_tables
+from reelmart.sources.versioned import VersionedFolder
 
 # Rebalancing lets Spark split the join with a shelf that holds very many copies.
 _SHELVES = "SELECT /*+ REBALANCE */ * FROM (SELECT DISTINCT film_id, store_id FROM inventory)"
@@ -25,6 +27,12 @@ _CALLS = {
     "rewards_report": "rewards_report(:min_purchases, :min_amount, :as_of)",
 }
 
+_SNAPSHOT_LAG = """
+    SELECT category, live.total_sales AS live_sales, stored.total_sales AS snapshot_sales,
+           (live_sales - zeroifnull(snapshot_sales))::DECIMAL(18, 2) AS unrefreshed_sales
+    FROM sales_by_film_category live LEFT JOIN rental_by_category stored USING (category)
+"""
+
 
 def publish_sql_reports(
     spark: SparkSession,
@@ -54,7 +62,15 @@ def publish_sql_reports(
     )
 
 
-def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
-    """Run one SQL statement over the source tables, the views and the business functions."""
-    publish(spark, read_tables(spark, data_dir))
+def category_snapshot_lag(spark: SparkSession, data_dir: str, snapshot_dir: str) -> DataFrame:
+    """Publish the stored revenue snapshot for SQL, and show how far it lags the live report."""
+    return sql(spark, data_dir, _SNAPSHOT_LAG, snapshot_dir)
+
+
+def sql(
+    spark: SparkSession, data_dir: str, statement: str, snapshot_dir: str | None = None
+) -> DataFrame:
+    """Run one SQL statement over the source tables, views, functions and revenue snapshot."""
+    snapshot = CategorySnapshot(VersionedFolder(spark, snapshot_dir)) if snapshot_dir else None
+    publish(spark, read_tables(spark, data_dir), snapshot)
     return spark.sql(statement)

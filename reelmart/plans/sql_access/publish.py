@@ -8,11 +8,13 @@ from pyspark.sql import SparkSession
 
 from reelmart.functions.dates import MICROS_PER_DAY
 from reelmart.functions.text import full_name
-from reelmart.plans.billing import accounts, rewards
+from reelmart.plans.billing import rewards
 from reelmart.plans.billing.charges import LATE_FEE_PER_DAY
 from reelmart.plans.catalogue import lists
 from reelmart.plans.customers import directory
 from reelmart.plans.revenue import sales
+from reelmart.plans.revenue.snapshot import CategorySnapshot
+from reelmart.plans.sql_access.balance import publish_balance
 from reelmart.plans.stock.availability import copies_out
 from reelmart.schema import SOURCE_TABLES
 from reelmart.sources.tables import Tables
@@ -27,11 +29,8 @@ VIEWS = {
     "sales_by_store": sales.sales_by_store,
 }
 
-# What the functions read. They come from the same plans as the batch jobs.
-SUPPORTING_VIEWS = {
-    "copy_out": lambda tables: copies_out(tables["rental"]),
-    "ledger": accounts.ledger,
-}
+# What the functions read besides the `ledger`. It comes from the same plan as the batch jobs.
+SUPPORTING_VIEWS = {"copy_out": lambda tables: copies_out(tables["rental"])}
 
 FUNCTIONS = {
     "inventory_in_stock": """
@@ -86,11 +85,14 @@ FUNCTIONS = {
 }
 
 
-def publish(spark: SparkSession, tables: Tables) -> None:
+def publish(spark: SparkSession, tables: Tables, snapshot: CategorySnapshot | None = None) -> None:
     """Register the source tables, views and functions by name, replacing earlier definitions."""
     for name in SOURCE_TABLES:
         tables[name].createOrReplaceTempView(name)
     for name, plan in (VIEWS | SUPPORTING_VIEWS).items():
         plan(tables).createOrReplaceTempView(name)
+    if snapshot:
+        snapshot.register()
+    publish_balance(spark, tables)
     for name, definition in FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name} {definition}")

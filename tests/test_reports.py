@@ -1,3 +1,4 @@
+import re
 from collections import ChainMap
 from decimal import Decimal
 
@@ -8,14 +9,15 @@ from pyspark.sql import functions as F
 from reelmart.plans.billing import jobs as billing
 from reelmart.plans.customers import baskets
 from reelmart.plans.customers import jobs as customers
-from reelmart.plans.revenue.jobs import rental_by_category
+from reelmart.plans.revenue.jobs import refresh_rental_by_category, rental_by_category
 from reelmart.plans.revenue.snapshot import CategorySnapshot
+from reelmart.plans.sql_access.jobs import category_snapshot_lag, sql
 from reelmart.plans.sql_access.publish import publish
 from reelmart.plans.statements import statement_for
 from reelmart.plans.stock import jobs as stock
 from reelmart.sources.inputs import read_tables
 from reelmart.sources.versioned import NotPublishedError, VersionedFolder
-from tests.compare import assert_matches_sql, assert_same_rows, rows
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows
 from tests.data import table
 
 
@@ -115,3 +117,34 @@ def test_sql_functions_take_keys_times_and_thresholds(spark, empty_dir, shop):
     for as_of in ("2022-06-15", "1999-01-01"):
         with pytest.raises(PySparkException, match="must not be zero"):
             spark.sql(f"SELECT * FROM rewards_report(0, 1, DATE '{as_of}')").collect()
+
+
+def test_the_scalar_balance_takes_columns_and_constants(spark, awkward_dir):
+    expected = billing.balance_at_rental(spark, awkward_dir).select("rental_id", "balance")
+    call = "get_customer_balance(customer_id, rental_date)"
+    called = read_tables(spark, awkward_dir)["rental"].selectExpr("rental_id", call)
+    assert_same_rows(called, expected)
+    constant = "get_customer_balance({}, TIMESTAMP '2022-07-01 00:00:00Z')".format
+    single = spark.sql(f"SELECT {constant(1)}, {constant(-5)}")
+    [(balance,)] = rows(billing.customer_balance(spark, awkward_dir, customer_id=1)[["balance"]])
+    assert rows(single) == [(balance, 0)]
+    assert not re.search("Cartesian|NestedLoop", plan_of(called))
+    slot_joins = re.findall(r"Join (.*), Inner.*\(slot#\w+ <", plan_of(called))
+    assert slot_joins and all("wanted_customer" in keys for keys in slot_joins)
+
+
+def test_the_snapshot_view_follows_refreshes_and_nothing_else(spark, make_data, out_dir):
+    def with_payments(count: int) -> str:
+        return make_data(
+            lookup=[{"kind": "category"}],
+            film_link=[{"kind": "category"}],
+            **dict.fromkeys(["film", "inventory", "rental"], [{}]),
+            payment=[{}] * count,
+        )
+
+    with pytest.raises(PySparkException, match="has not been refreshed"):
+        sql(spark, with_payments(1), "SELECT count(*) FROM rental_by_category", out_dir).collect()
+    for count in (1, 2):
+        refresh_rental_by_category(spark.newSession(), with_payments(count), out_dir)
+        assert rows(spark.sql("SELECT * FROM rental_by_category")) == [("x", count)]
+    assert rows(category_snapshot_lag(spark, with_payments(5), out_dir)) == [("x", 5, 2, 3)]

@@ -23,7 +23,7 @@ WINDOW_WORDS = 10
 
 # The most that is broadcast at once. A larger benchmark is searched in several scans of the corpus.
 BROADCAST_BYTES = 64 << 20
-_BYTES_BESIDE_A_WINDOW = 80
+_BYTES_PER_ENTRY = 80
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*+"
@@ -44,7 +44,7 @@ class Contamination:
     ):
         if window_words < 1:
             raise ValueError("a window needs at least one word")
-        self._documents = documents
+        self._documents, self._broadcast_bytes = documents, broadcast_bytes
         self._item_windows = settle(_item_windows(benchmark, window_words))
         shards = _shards(self._item_windows.select("window").distinct(), broadcast_bytes)
         self._hits = reduce(DataFrame.union, [settle(_hits(documents, one)) for one in shards])
@@ -72,8 +72,13 @@ class Contamination:
         )
 
     def without_documents(self) -> DataFrame:
-        """The documents in which no window occurs, with all their columns."""
+        """The documents in which no window occurs, with all their columns.
+
+        They are shuffled only if the keys of the others exceed the bound for a broadcast.
+        """
         contaminated = settle(self._hits.select("row_key").distinct())
+        if contaminated.count() * _BYTES_PER_ENTRY <= self._broadcast_bytes:
+            contaminated = F.broadcast(contaminated)
         return keyed(self._documents).join(contaminated, "row_key", "left_anti").select("row.*")
 
     def without_spans(self) -> DataFrame:
@@ -108,7 +113,7 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
 
 def _shards(windows: DataFrame, broadcast_bytes: int) -> list[DataFrame]:
     """The windows, divided evenly into as few parts as stay within the bound for a broadcast."""
-    [size] = windows.agg(F.sum(F.octet_length("window") + _BYTES_BESIDE_A_WINDOW)).first()
+    [size] = windows.agg(F.sum(F.octet_length("window") + _BYTES_PER_ENTRY)).first()
     count = math.ceil((size or 1) / broadcast_bytes)
     return [windows.where(F.pmod(F.xxhash64("window"), F.lit(count)) == n) for n in range(count)]
 

@@ -11,12 +11,14 @@ row's id and text, so reruns and retried tasks agree. Rows that are equal in bot
 even if that takes a sample past k. A criterion without labels rejects nothing.
 """
 
+import operator
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,24 +88,27 @@ class ImportanceSample:
         longest = max(criterion.longest for criterion in criteria)
         raw, *targets = _count_features(texts, names, longest)
         ratios = [criterion.log_ratios(one, raw) for criterion, one in zip(criteria, targets)]
-        weighed = settle(_log_weights(documents.select(row_key(), "text"), names, ratios))
+        models = documents.sparkSession.sparkContext.broadcast(np.array(ratios, np.float32))
+        self._weigh = partial(_log_weights, names=names, models=models)
+        self._weighed = settle(self._weigh(documents.select(row_key(), "text")))
 
         label_shares = known.agg(*[F.avg(F.col(name).cast("int")) for name in names]).first()
         drawn = []
         for criterion, labelled in zip(criteria, label_shares):
             share = next(one for one in (criterion.share, labelled, 1.0) if one is not None)
             key = F.col(f"{criterion.name}_log_weight") + _gumbel(criterion.name, seed)
-            drawn.append(_among_greatest(weighed, key, share))
-        self._judged = weighed.withColumn("kept", reduce(lambda one, other: one & other, drawn))
+            drawn.append(_among_greatest(self._weighed, key, share))
+        self._is_kept = reduce(operator.and_, drawn)
 
     def report(self) -> DataFrame:
         """Per document: `doc_id`, `<criterion>_log_weight` for each criterion, and `kept`."""
-        return self._judged.select("row_key.doc_id", "*").drop("row_key")
+        judged = self._weighed.select("row_key.doc_id", "*", self._is_kept.alias("kept"))
+        return judged.drop("row_key")
 
     def selected(self) -> DataFrame:
-        """The kept documents, with all their columns."""
-        rejected = settle(self._judged.where(~F.col("kept")).select("row_key"))
-        return keyed(self._documents).join(rejected, "row_key", "left_anti").select("row.*")
+        """The kept documents, with all their columns. They are weighed again, and not shuffled."""
+        rows = keyed(self._documents).withColumn("text", F.col("row.text"))
+        return self._weigh(rows).where(self._is_kept).select("row.*")
 
 
 def _features(texts: list[bytes], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -148,9 +153,7 @@ def _count_features(texts: DataFrame, names: list[str], longest: int) -> np.ndar
     return counts.reshape(shape)
 
 
-def _log_weights(texts: DataFrame, names: list[str], ratios: list[np.ndarray]) -> DataFrame:
-    models = texts.sparkSession.sparkContext.broadcast(np.array(ratios, np.float32))
-
+def _log_weights(texts: DataFrame, names: list[str], models: Broadcast) -> DataFrame:
     def weigh(batch: list[bytes]) -> list[np.ndarray]:
         found = list(_features(batch, models.value.shape[1]))
         is_empty = np.bincount(found[0][1], minlength=len(batch)) == 0

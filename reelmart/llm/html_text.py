@@ -29,14 +29,16 @@ FURNITURE_ROLES = frozenset(
     toolbar""".split()
 )
 
-# Words in a class or id that name furniture, and words that name the main content.
+# Words in an element's names that mark furniture, stems that do so inside longer words too, and
+# words that mark the main content.
 FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment commentlist comments consent cookie cookies copyright disqus footer gdpr header masthead
-    menu modal nav navbar navigation newsletter notice overlay pager pagination popup promo related
-    replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
+    """ad adbox ads adsbygoogle alert aside crumbs discussion foot gdpr legal login modal nav
+    overlay pager rail recommended related replies reply respond responses share sharing side signup
+    social subscribe toolbar topbar""".split()
 )
+FURNITURE_STEMS = """advert banner breadcrumb comment(?!ary) consent cookie copyright disqus footer
+    header masthead menu navbar navigation newsletter notice pagination popup promo sidebar sponsor
+    topnav widget""".split()
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 
 PARAGRAPH_TAGS = HEADING_TAGS | frozenset("address caption dd dt figcaption li p pre".split())
@@ -51,6 +53,8 @@ MENU_LINK_DENSITY = 0.75
 # Text shorter than this may be a label as well as a sentence.
 PROSE_CHARS = 25
 
+_NAMING_ATTRIBUTES = ("class", "id", "itemprop")
+_FURNITURE_STEM = re.compile("|".join(FURNITURE_STEMS))
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -73,7 +77,7 @@ def main_text(html: str) -> str:
     _drop(page, lambda element: _is_furniture(element) and not _wraps_page(element, page_chars))
     _award_points(page)
 
-    best = _whole_container(max(page.elements, key=_rank))
+    best = _whole_container(max(page.elements, key=_score))
     reached = False
     for element in page.elements:
         reached = reached or element is best
@@ -115,7 +119,7 @@ def _drop(page: Page, unwanted: Callable[[Element], bool]) -> None:
 
 
 def _name_words(element: Element) -> set[str]:
-    names = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}"
+    names = " ".join(filter(None, map(element.attributes.get, _NAMING_ATTRIBUTES)))
     return {word.lower() for word in _NAME_WORD.findall(names)}
 
 
@@ -130,14 +134,15 @@ def _is_unread(element: Element) -> bool:
 
 
 def _is_furniture(element: Element) -> bool:
-    """An article's own headline stays, and class names inside code say nothing about the page."""
-    if element.parent.article and (element.has_title or element.tag in HEADING_TAGS):
+    """Headings and an article's own header stay. Names inside code say nothing about the page."""
+    if element.tag in HEADING_TAGS or (element.article and element.has_title):
         return element.tag in FURNITURE_TAGS - {"header"}
     if element.tag in FURNITURE_TAGS or (element.tag == "article" and element.parent.article):
         return True
     if not element.attributes or element.parent.block.tag == "pre":
         return False
-    named = not FURNITURE_WORDS.isdisjoint(_name_words(element))
+    words = _name_words(element)
+    named = not FURNITURE_WORDS.isdisjoint(words) or any(map(_FURNITURE_STEM.search, words))
     return named or element.attributes.get("role") in FURNITURE_ROLES
 
 
@@ -151,6 +156,7 @@ def _wraps_page(element: Element, page_chars: int) -> bool:
 
 
 def _award_points(page: Page) -> None:
+    """Note at each container the points of its paragraphs, by how far below it they lie."""
     for runs in page.blocks:
         text = "".join(text for element, text in runs if not element.dropped).strip()
         if not text:
@@ -159,8 +165,8 @@ def _award_points(page: Page) -> None:
         points = min(len(text) / PROSE_CHARS, 1) + min(len(text) / 100, 3) + commas
         block = runs[0][0].block
         container = block.parent.block if block.tag in PARAGRAPH_TAGS else block
-        for share in ANCESTOR_SHARES:
-            container.points += share * points
+        for distance in range(len(ANCESTOR_SHARES)):
+            container.points[distance] += points
             if not container.parent:
                 break
             container = container.parent.block
@@ -170,42 +176,49 @@ def _link_density(element: Element) -> float:
     return element.link_chars / max(element.chars, 1)
 
 
-def _score(element: Element) -> float:
-    return element.points * (1 - _link_density(element))
+def _is_named_as_content(element: Element) -> bool:
+    return element.tag == "main" or not CONTENT_WORDS.isdisjoint(_name_words(element))
 
 
-def _rank(element: Element) -> float:
-    """The score, doubled by each hint of the markup that this is the article."""
-    if not element.points:
+def _score(element: Element) -> float:
+    """The shares of points less the link density, doubled by each hint that this is the article."""
+    points = sum(ANCESTOR_SHARES[distance] * own for distance, own in element.points.items())
+    if not points:
         return 0
-    named = element.tag == "main" or not CONTENT_WORDS.isdisjoint(_name_words(element))
     titled = element.has_title and element.parent is not None
-    return _score(element) * 2 ** (bool(element.article) + named + titled)
+    hints = bool(element.article) + _is_named_as_content(element) + titled
+    return points * (1 - _link_density(element)) * 2**hints
 
 
 def _whole_container(best: Element) -> Element:
     """Widen a part of an article to the article, and a list or an only child to its parent."""
-    points = best.points
-    best = best.article or best
-    while best.parent and (best.tag in GROUPING_TAGS or best.parent.chars == best.chars):
+    if best.article:
+        return best.article
+    while best.tag in GROUPING_TAGS:
+        best = best.parent
+    while best.parent and best.parent.chars == best.chars:
         best = best.parent
-    best.points = max(best.points, points)
     return best
 
 
 def _continues(sibling: Element, best: Element, comes_before: bool) -> bool:
+    """Only paragraphs that lie no deeper than the best container's count; comments lie deeper."""
     if _link_density(sibling) > 0.25:
         return False
-    scores_well = _score(sibling) >= max(SIBLING_POINTS, SIBLING_SHARE * _score(best))
+    depth = max(best.points, key=best.points.get, default=0)
+    own, usual = (sum(one.points[n] for n in range(depth + 1)) for one in (sibling, best))
+    scores_well = own >= max(SIBLING_POINTS, SIBLING_SHARE * usual)
     if best.tag in ("article", "main"):
         return scores_well and sibling.tag == best.tag
+    is_enclosed = best.parent.parent is not None
     if sibling.tag in HEADING_TAGS:
-        return comes_before or best.parent.parent is not None
-    if sibling.tag in PARAGRAPH_TAGS or sibling.tag in GROUPING_TAGS:
-        return sibling.chars > 80 or best.parent.parent is not None
+        return comes_before or is_enclosed
+    if sibling.tag in PARAGRAPH_TAGS or sibling.tag in GROUPING_TAGS - {"tr"}:
+        return sibling.chars > 80 or is_enclosed
     style = best.attributes.get("class")
     alike = sibling.tag == best.tag and sibling.attributes.get("class") == style
-    return scores_well or (alike and (bool(style) or best.tag == "section"))
+    leads_in = comes_before and own > 0 and _is_named_as_content(best.parent)
+    return scores_well or leads_in or (alike and (bool(style) or best.tag == "section"))
 
 
 def _is_menu(element: Element) -> bool:

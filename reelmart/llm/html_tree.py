@@ -1,7 +1,7 @@
 """A page as flat lists of elements and text blocks, however deep or broken its markup is."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 
 # HTML's elements without content, and those that begin a new block of text.
@@ -41,7 +41,7 @@ class Element:
         self.in_link = bool(parent) and (parent.in_link or (tag == "a" and "href" in attributes))
         self.article = parent and (parent.article or (self if tag == "article" else None))
         self.chars = self.link_chars = 0
-        self.points = 0.0
+        self.points: Counter[int] = Counter()
         self.has_title = self.has_main = self.has_prose = self.dropped = self.kept = False
 
 

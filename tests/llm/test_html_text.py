@@ -17,6 +17,7 @@ TWO = "A second one follows, as second ones do, and it is hardly any shorter tha
 BODY = f"<p>{ONE}</p><p>{TWO}</p>"
 NOISE = "<p>Noise, noise, noise, and more noise, which is much longer than the article is.</p>" * 9
 LINKS = '<li><a href="/x">A link with a long, long, long text that is no article</a>' * 20
+REPLY = "<div><b>A reader</b><p>Well, well, that is what I have always said.</p></div>"
 TAGS = "<p> </p> <a </a> <li> <td> </div> <div>".split()
 
 
@@ -38,8 +39,11 @@ TAGS = "<p> </p> <a </a> <li> <td> </div> <div>".split()
         f'<title>T</title><script>a="</p><p>x"</script><style>p{{}}</style>'
         f"<!-- <p>c --><![x]>{BODY}",
         "<div>" * 20_000 + BODY,
+        f"<div>{BODY}</div><div>{REPLY * 3}</div><div class=commentbox>{NOISE}</div>",
+        f"<main><div class=intro><p>{ONE}</div><div class=story><p>{TWO}</div></main>",
+        f"<table><tr><td>Site<tr><td>{BODY}<tr><td>All rights reserved by the owners.</table>",
     ],
-    ids=range(13),
+    ids=range(16),
 )
 def test_only_the_article_is_left(page):
     assert main_text(page) == f"{ONE}\n{TWO}"

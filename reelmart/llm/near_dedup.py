@@ -1,20 +1,22 @@
 """Near duplicates by weighted MinHash over TF-IDF shingles, verified by weighted Jaccard.
 
-Two texts are linked if they share a band of their signatures and their exact similarity reaches the
-threshold. A class is a connected component of the links. No bucket is capped, and none is expanded
-into all its pairs either:
+Texts that share a band of their signatures are candidates, and are linked if their exact similarity
+reaches the threshold. A class is a connected component of the links. No bucket is capped, and none
+is expanded into all its pairs either:
 
 1. Equal texts become one before any shingle is counted.
 2. A text with too much weight on shingles that no other text has cannot be linked, and stops here.
-3. In each bucket, every text is compared with one pivot, which unites a family in linear work.
-4. Texts of a bucket that are still in different classes are compared unless a bound proves them
-   dissimilar. So the classes are exactly those that comparing all pairs of every bucket would give.
+3. In each band's bucket, every text is compared with one pivot. That settles most buckets.
+4. The texts of the other buckets are regrouped by their rarest shingles, one of which any two
+   similar texts share, and are compared with pivots again.
+5. Texts of such a group that still lie in different classes are compared, unless a bound proves
+   them dissimilar. So no link is lost that comparing all pairs of every bucket would find.
 
 A null text is empty. A text without words is a duplicate only of equal texts. Every row is classed
 by its own text, also where ids are null or repeated.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -27,6 +29,7 @@ from reelmart.llm.shingle_weights import Weighting, shingle_vectors
 from reelmart.llm.weighted_minhash import common_weight, consistent_samples
 from reelmart.operators.components import connected_components
 from reelmart.operators.joins import join_crowded
+from reelmart.sources.folders import discard
 
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 _TOLERANCE = 1e-9
@@ -82,7 +85,8 @@ class NearDuplicates:
             min_shared=threshold,
         )
         vectors = settle(vectors)
-        families = linked_families(_buckets(vectors, similarity), vectors, threshold)
+        families = linked_families(_bands(vectors, similarity), vectors, threshold)
+        discard(vectors)
         self._rows = rows.join(_classes(texts, families), "text_id")
 
     def report(self) -> DataFrame:
@@ -104,18 +108,19 @@ class NearDuplicates:
 
 def linked_families(buckets: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """`text_id` and `family` of every text that is similar to another in one of its buckets."""
-    pivots = (
-        buckets.groupBy("bucket")
-        .agg(F.min(F.struct(_oddness(), "text_id")).text_id.alias("pivot"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-        .drop("n")
-    )
-    members = settle(join_crowded(buckets, pivots, ["bucket"]).where("text_id != pivot"))
-    stars = _compare(members.select("text_id", "pivot").distinct(), vectors)
     is_link = F.col("similarity") >= threshold
-    families = _families(stars.where(is_link))
-
-    unsettled = unsettled_pairs(_with_families(members, stars, families), threshold)
+    members, band_stars = _compare_with_pivots(buckets, vectors)
+    misses = band_stars.where(~is_link).toDF("text_id", "pivot", "similarity")
+    mixed = members.join(misses, ["text_id", "pivot"]).select("bucket").distinct()
+    doubtful = join_crowded(buckets, mixed, ["bucket"], "left_semi").select("text_id").distinct()
+
+    groups = _rare_shingles(vectors.join(doubtful, "text_id", "left_semi"), threshold)
+    members, stars = _compare_with_pivots(groups, vectors)
+    families = _families(band_stars.union(stars).where(is_link))
+
+    unsettled = settle(unsettled_pairs(_with_families(members, stars, families), threshold))
+    if unsettled.isEmpty():
+        return families
     more_links = _compare(unsettled, vectors).where(is_link).select("a", "b")
     return families if more_links.isEmpty() else _families(more_links.union(families))
 
@@ -150,6 +155,7 @@ def unsettled_pairs(members: DataFrame, threshold: float) -> DataFrame:
         .join(members.select("cell", "text_id", "traits"), "cell")
         .where(_may_link(F.col("stray"), F.col("traits"), F.col("traits"), threshold))
         .select(F.least("stray_id", "text_id"), F.greatest("stray_id", "text_id"))
+        .toDF("a", "b")
         .distinct()
     )
 
@@ -179,32 +185,78 @@ def _is_kept() -> Column:
     return F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_id") == F.col("kept_text"))
 
 
-def _buckets(vectors: DataFrame, similarity: Similarity) -> DataFrame:
-    """`text_id`, `shared`, `private` and `bucket` for each band that another text could share.
+def _bands(vectors: DataFrame, similarity: Similarity) -> DataFrame:
+    """A bucket for each band of a text's signature that another text could share.
 
     All private shingles of a text are sampled as one feature, which leaves every chance as it is.
     """
     shape = similarity.bands, similarity.samples_per_band
 
-    def bands(text_id: pa.Scalar, private: pa.Scalar, shingles: pa.Scalar, weights: pa.Scalar):
-        features, listed = shingles.values.to_numpy().view(np.uint64), len(shingles)
-        weights = weights.values.to_numpy()
-        if private.as_py():
-            features = np.append(features, np.frombuffer(text_id.as_py(), np.uint64, 1))
-            weights = np.append(weights, private.as_py())
+    def bands(text_id: bytes, private: float, shingles: np.ndarray, weights: np.ndarray) -> tuple:
+        features = shingles.view(np.uint64)
+        if private:
+            features = np.append(features, np.frombuffer(text_id, np.uint64, 1))
+            weights = np.append(weights, private)
         chosen, samples = consistent_samples(features, weights, shape[0] * shape[1])
-        can_match = (chosen < listed).reshape(shape).all(axis=1)
-        return samples.reshape(shape).sum(axis=1)[can_match].view(np.int64)
+        can_match = (chosen < len(shingles)).reshape(shape).all(axis=1)
+        buckets = samples.reshape(shape).sum(axis=1)[can_match].view(np.int64)
+        return buckets, np.zeros(len(buckets))
+
+    return _bucketed(vectors, bands)
+
+
+def _rare_shingles(vectors: DataFrame, threshold: float) -> DataFrame:
+    """A bucket for each shingle that could be the rarest that a text shares with a similar one.
+
+    The bucket answers only for pairs that share no rarer shingle, so there those count as private.
+    """
+
+    def rarest(_: bytes, private: float, shingles: np.ndarray, weights: np.ndarray) -> tuple:
+        passed = np.cumsum(weights) - weights
+        in_reach = weights.sum() - passed >= threshold * (weights.sum() + private)
+        return shingles[in_reach], passed[in_reach]
+
+    return _bucketed(vectors, rarest)
+
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bucketed(vectors: DataFrame, place: Callable[..., tuple]) -> DataFrame:
+    """`text_id`, `bucket`, `shared` and `private` for each bucket that `place` gives a vector.
+
+    With each bucket, `place` returns how much of the shared weight is private there.
+    """
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = map(bands, *batch.select(["text_id", "private", "shingles", "weights"]).columns)
-            buckets = pa.array(list(found), pa.list_(pa.int64()))
-            yield batch.select(["text_id", "shared", "private"]).append_column("buckets", buckets)
+            plain = [batch[name].to_pylist() for name in ("text_id", "private")]
+            buckets, passed = zip(*map(place, *plain, *_lists(batch, "shingles", "weights")))
+            yield (
+                batch.select(["text_id", "shared", "private"])
+                .append_column("bucket", pa.array(buckets, pa.list_(pa.int64())))
+                .append_column("passed", pa.array(passed, pa.list_(pa.float64())))
+            )
+
+    lists = "bucket array<bigint>, passed array<double>"
+    schema = f"text_id binary, shared double, private double, {lists}"
+    placed = settle(vectors.mapInArrow(convert, schema))
+    passed = F.col("passed")
+    return (
+        placed.select("text_id", "shared", "private", F.inline(F.arrays_zip("bucket", "passed")))
+        .withColumns({"shared": F.col("shared") - passed, "private": F.col("private") + passed})
+        .drop("passed")
+    )
+
+
+def _lists(batch: pa.RecordBatch, *names: str) -> list[list[np.ndarray]]:
+    return [[one.values.to_numpy() for one in batch[name]] for name in names]
+
 
-    schema = "text_id binary, shared double, private double, buckets array<bigint>"
-    signed = settle(vectors.mapInArrow(sign, schema))
-    return signed.select("text_id", "shared", "private", F.explode("buckets").alias("bucket"))
+def _compare_with_pivots(buckets: DataFrame, vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the buckets with their `pivot`, less its own, and the comparisons with it."""
+    pivot = F.min(F.struct(_oddness(), "text_id")).text_id.alias("pivot")
+    pivots = buckets.groupBy("bucket").agg(pivot, F.count("*").alias("texts")).where("texts > 1")
+    members = join_crowded(buckets, pivots.drop("texts"), ["bucket"])
+    members = settle(members.where("text_id != pivot"))
+    return members, _compare(members.select("text_id", "pivot").distinct(), vectors)
 
 
 def _compare(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -217,8 +269,8 @@ def _compare(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.select(["a_shingles", "a_weights", "b_shingles", "b_weights"]).columns
-            common = [common_weight(*(one.values.to_numpy() for one in row)) for row in zip(*lists)]
+            lists = _lists(batch, "a_shingles", "a_weights", "b_shingles", "b_weights")
+            common = list(map(common_weight, *lists))
             union = batch["a_total"].to_numpy() + batch["b_total"].to_numpy() - common
             yield batch.select(["a", "b"]).append_column("similarity", pa.array(common / union))
 

@@ -77,8 +77,9 @@ def shingle_vectors(
     """The `VECTOR` of each distinct text that has `min_shared` of its weight in other texts too.
 
     `texts` has `doc_id`, `text_id` and `text`, and `copies` names those of its rows whose text
-    stands under another id as well. A vector lists the shingles that another text has. Their
-    weights add up to `shared`, and those of all others, which can match nothing, to `private`.
+    stands under another id as well. A vector lists the shingles that another text has, rarest first
+    and then by hash. Their weights add up to `shared`, and those of all others, which can match
+    nothing, to `private`.
     """
     spark = texts.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -102,7 +103,7 @@ def shingle_vectors(
         packed = b"".join(answers.sort_by("tally")["frequencies"].to_pylist())
         frequencies = np.frombuffer(packed, np.float32).astype(np.float64)
         idf = weighting.idf(frequencies, distinct_texts)
-        vectors = _vectors(_postings(block, weighting.width), idf, frequencies > 1, min_shared)
+        vectors = _vectors(_postings(block, weighting.width), frequencies, idf, min_shared)
         return pa.Table.from_pylist([dict(zip(VECTOR.names, one)) for one in vectors], VECTOR)
 
     questions = by_block().applyInArrow(ask, "tally int, block int, keys binary, spread binary")
@@ -171,16 +172,17 @@ def _answers(questions: pa.Table) -> pa.Table:
 
 
 def _vectors(
-    postings: _Postings, idf: np.ndarray, is_shared: np.ndarray, min_shared: float
+    postings: _Postings, frequencies: np.ndarray, idf: np.ndarray, min_shared: float
 ) -> Iterator[tuple]:
     texts, owners = len(postings.text_ids), postings.owners
     weights = postings.counts * np.repeat(idf, postings.spread)
-    listed = np.repeat(is_shared, postings.spread)
+    frequencies = np.repeat(frequencies, postings.spread)
+    listed = frequencies > 1
     shared = np.bincount(owners[listed], weights[listed], texts)
     private = np.bincount(owners[~listed], weights[~listed], texts)
 
     wanted = np.flatnonzero(listed & (shared >= min_shared * (shared + private))[owners])
-    wanted = wanted[np.argsort(owners[wanted], kind="stable")]
+    wanted = wanted[np.lexsort([frequencies[wanted], owners[wanted]])]
     shingles = np.repeat(postings.shingles, postings.spread).view(np.int64)
     for start, size in zip(*_runs(owners[wanted])):
         own = wanted[start : start + size]

@@ -74,7 +74,7 @@ def test_classes_equal_those_of_all_pairs(spark, as_if_large, monkeypatch):
 
 
 def test_a_link_that_no_pivot_sees_is_found(spark):
-    shingles = {b"pivot": range(10), b"y": range(5, 15), b"z": range(6, 16)}
+    shingles = {b"pivot": [6, 7, *range(20, 28)], b"y": range(5, 15), b"z": range(6, 16)}
     vectors = spark.createDataFrame(
         [(key, 10.0, 0.0, list(own), [1.0] * 10) for key, own in shingles.items()],
         from_arrow_schema(shingle_weights.VECTOR),
@@ -84,6 +84,25 @@ def test_a_link_that_no_pivot_sees_is_found(spark):
     assert families.keys() == {b"y", b"z"} and families[b"y"] == families[b"z"]
 
 
+@pytest.mark.parametrize(("spellings", "most_compared"), [(1000, 15 * 3000), (1, 3000**2 // 50)])
+def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch, spellings, most_compared):
+    """With one spelling, many texts share each edit, which is the worst case for the bounds."""
+    base, compared, compare = words("family", 150), [], near_dedup._compare
+
+    def counting(pairs, vectors):
+        compared.append(pairs.count())
+        return compare(pairs, vectors)
+
+    def variant(number: int) -> str:
+        places, edit = random.Random(number).sample(range(150), 1 + number % 5), number % spellings
+        return " ".join(str(edit) if place in places else word for place, word in enumerate(base))
+
+    monkeypatch.setattr(near_dedup, "_compare", counting)
+    given = enumerate([" ".join(base), *map(variant, range(3000))])
+    [(largest,)] = rows(NearDuplicates(documents(spark, given)).report().agg(F.max("class_size")))
+    assert largest > 600 and sum(compared) < most_compared
+
+
 def test_two_large_families_in_one_bucket_make_no_pairs(spark):
     second = F.col("id") % 2 == 1
     members = spark.range(20_000).select(

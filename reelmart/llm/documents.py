@@ -22,8 +22,12 @@ def whole_text() -> Column:
 
 
 def row_key() -> Column:
-    """A key that is never null and differs for two texts under one id. It holds the `doc_id`."""
-    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("row_key")
+    """A key that is never null and differs for two texts under one id. It holds the `doc_id`.
+
+    Its fields may be null, as in a stored key, so that the two join without a cast.
+    """
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text")).alias("text_hash")
+    return F.struct("doc_id", text_hash).alias("row_key")
 
 
 def keyed(documents: DataFrame) -> DataFrame:

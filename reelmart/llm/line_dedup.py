@@ -24,6 +24,7 @@ from reelmart.llm.documents import keyed, row_key, settle, with_text
 from reelmart.llm.tokens import per_text
 from reelmart.operators.joins import join_crowded
 from reelmart.operators.rows import computed_once
+from reelmart.sources.folders import discard
 
 # The rolling hash is a polynomial in this base, modulo a Mersenne prime.
 _BASE = 0x1F3D5B79A2C4E687
@@ -95,13 +96,12 @@ class RepeatedChunks:
     def __init__(
         self, documents: DataFrame, chunking: Chunking = DEFAULT_CHUNKING, keep_first: bool = True
     ):
-        texts = documents.select(row_key(), "text")
-        removals = settle(_confirmed(_with_bytes(_candidates(texts, chunking), texts), keep_first))
-        self._marked = keyed(documents).join(removals, "row_key", "left")
+        self._documents, self._keep_first = documents, keep_first
+        self._candidates = _candidates(documents.select(row_key(), "text"), chunking)
 
     def report(self) -> DataFrame:
         """Per document: `doc_id`, the `text` that is left, `n_removed_lines`, `removed` spans."""
-        return self._marked.select(
+        return self._marked(self._documents.select("doc_id", "text")).select(
             "row.doc_id",
             _remaining_text().alias("text"),
             arrays.covered(F.col("removed")).alias("n_removed_lines"),
@@ -110,10 +110,16 @@ class RepeatedChunks:
 
     def cleaned(self) -> DataFrame:
         """The documents without the repeats. One of which only white space is left goes."""
-        rows = computed_once(self._marked, left=_remaining_text())
+        rows = computed_once(self._marked(self._documents), left=_remaining_text())
         survives = F.isnull("removed") | F.col("left").rlike(r"\S")
         return with_text(rows.where(survives), F.col("left"))
 
+    def _marked(self, documents: DataFrame) -> DataFrame:
+        """The texts meet their candidates and later their removals, from one shuffle."""
+        rows = keyed(documents)
+        removals = _confirmed(_with_bytes(self._candidates, rows), self._keep_first)
+        return rows.join(removals, "row_key", "left")
+
 
 def _candidates(texts: DataFrame, chunking: Chunking) -> DataFrame:
     """Per `row_key`, the `chunks` whose hash occurs more than once in the corpus."""
@@ -122,24 +128,32 @@ def _candidates(texts: DataFrame, chunking: Chunking) -> DataFrame:
         lambda batch: [[chunking.chunks(text) for text in batch]],
         "chunks array<struct<start: int, end: int, digest: bigint>>",
     )
-    chunks = settle(cut).select("row_key", F.inline("chunks"))
+    stored = settle(cut)
+    chunks = stored.select("row_key", F.inline("chunks"))
     recurring = chunks.groupBy("digest").count().where(F.col("count") > 1)
-    return settle(
+    candidates = settle(
         join_crowded(chunks, recurring.select("digest"), ["digest"], "left_semi")
         .groupBy("row_key")
         .agg(F.collect_set(F.struct("start", "end", "digest")).alias("chunks"))
     )
+    discard(stored)
+    return candidates
 
 
-def _with_bytes(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_bytes(candidates: DataFrame, rows: DataFrame) -> DataFrame:
     """One row for each candidate: its `place`, `digest` and `content`."""
-    start, end = F.col("start"), F.col("end")
-    content = F.array_join(F.slice("lines", start + 1, end - start), "\n")
-    return (
-        computed_once(texts.join(candidates, "row_key"), lines=F.split("text", "\n"))
-        .select("row_key", "lines", F.inline("chunks"))
-        .select(F.struct("row_key", start, end).alias("place"), "digest", content.alias("content"))
-    )
+
+    def cut(lines: Column) -> Column:
+        def filled(chunk: Column) -> Column:
+            content = F.array_join(arrays.between(lines, chunk.start, chunk.end), "\n")
+            return chunk.withField("content", content)
+
+        return F.transform("chunks", filled)
+
+    # Naming the whole row keeps Spark from pruning it, which would make this a second shuffle.
+    chunks = arrays.let(F.col("row"), lambda row: arrays.let(F.split(row.text, "\n"), cut))
+    found = rows.join(candidates, "row_key").select("row_key", F.inline(chunks))
+    return found.select(F.struct("row_key", "start", "end").alias("place"), "digest", "content")
 
 
 def _confirmed(candidates: DataFrame, keep_first: bool) -> DataFrame:

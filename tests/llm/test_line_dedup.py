@@ -1,9 +1,11 @@
+import re
 from collections import defaultdict
 
 import pytest
 
 from reelmart.llm.line_dedup import Chunking, RepeatedChunks
-from tests.compare import assert_same_rows, rows
+from reelmart.llm.tables import read_table
+from tests.compare import assert_same_rows, plan_of, rows
 from tests.llm.corpus import documents, full_rows, lines, odd_rows
 
 PASSAGE = lines("passage", 30)
@@ -77,3 +79,11 @@ def test_equal_hashes_alone_remove_nothing(spark):
 
 def test_an_empty_table(spark):
     assert RepeatedChunks(documents(spark, [])).cleaned().isEmpty()
+
+
+def test_the_corpus_is_shuffled_once(spark, sample_dir, as_if_large):
+    found = RepeatedChunks(read_table(spark, sample_dir, "documents"))
+    for result in (found.report(), found.cleaned()):
+        result.collect()
+        executed = plan_of(result).partition("== Initial Plan ==")[0]
+        assert len(re.findall(r"FileScan parquet \[[^]]*text#", executed)) == 1

@@ -6,7 +6,6 @@ delivery leaves as it is keeps all its files.
 """
 
 from collections import ChainMap
-from collections.abc import Sequence
 from contextlib import ExitStack
 from functools import partial
 
@@ -26,7 +25,7 @@ from reelmart.plans.warehouse.layout import STAR_COLUMNS, read_published
 from reelmart.schema import CUSTOMER, FILM, PAYMENT, RENTAL, TEXT
 from reelmart.session import run_together
 from reelmart.sources.extracts import sound_rows
-from reelmart.sources.folders import materialize
+from reelmart.sources.folders import discard, materialize
 from reelmart.sources.tables import Tables
 from reelmart.sources.upkeep import key_range
 from reelmart.sources.versioned import Revision, VersionedFolder
@@ -78,15 +77,15 @@ def changes_since_build(warehouse: VersionedFolder) -> DataFrame:
 
 
 def _merge_facts(revision: Revision, tables: Tables, rentals: Batch, payments: Batch) -> None:
-    """A changed loan also decides the copy and film of its payments that were not sent again."""
+    """A sent loan also decides the copy and film of its payments that were not sent again."""
     key = ["payment_id", "payment_date"]
     loans = merge.delivered_rentals(revision, tables, rentals)
-    with measured(_write_changes(revision, "fact_rental", loans, ["rental_id"])) as changed:
-        sent = latest(sound_rows(payments.rows), key, ["line_id"])
-        moved = revision.find("fact_payment", changed.only("rental_id")).join(sent, key, "anti")
-        with measured(union_all([sent, moved]).select(PAYMENT.columns)) as touched:
-            facts = paid_for(touched.rows, revision.find("fact_rental", touched.only("rental_id")))
-            _write_changes(revision, "fact_payment", facts, key)
+    _write_changes(revision, "fact_rental", loans, ["rental_id"])
+    sent = latest(sound_rows(payments.rows), key, ["line_id"])
+    others = revision.find("fact_payment", rentals.only("rental_id")).join(sent, key, "anti")
+    with measured(union_all([sent, others]).select(PAYMENT.columns)) as touched:
+        facts = paid_for(touched.rows, revision.find("fact_rental", touched.only("rental_id")))
+        _write_changes(revision, "fact_payment", facts, key)
 
 
 def _merge_films(revision: Revision, tables: Tables, batch: Batch) -> None:
@@ -96,15 +95,13 @@ def _merge_films(revision: Revision, tables: Tables, batch: Batch) -> None:
     _write_changes(revision, "dim_films", rows, ["film_id"])
 
 
-def _write_changes(
-    revision: Revision, name: str, rows: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """Put `rows` in place of the stored rows of their keys where they differ, and return those."""
+def _write_changes(revision: Revision, name: str, rows: DataFrame, keys: list[str]) -> None:
+    """Put `rows` in place of the stored rows of their keys, where the two differ."""
     with measured(rows) as new:
         stored = revision.find(name, new.only(*keys)).withColumn("gain", F.lit(-1))
         gains = new.rows.withColumn("gain", F.lit(1)).unionByName(stored).groupBy(rows.columns)
         differing = gains.agg(F.sum("gain").alias("gain")).where(F.col("gain") != 0)
-        changed = materialize(new.rows.join(differing, list(keys), "semi").select(rows.columns))
+        changed = materialize(new.rows.join(differing, keys, "semi").select(rows.columns))
     if not changed.isEmpty():
         revision.upsert(name, changed, keys, key_range(keys[0]))
-    return changed
+    discard(changed)

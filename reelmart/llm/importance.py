@@ -22,8 +22,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.documents import keyed, row_key, scan_all, settle, verdicts
-from reelmart.llm.tokens import WORDS_AND_PUNCTUATION, per_text, slices, tokenize
+from reelmart.llm.documents import keyed, scan_all, settle, verdicts
+from reelmart.llm.tokens import WORDS_AND_PUNCTUATION, slices, tokenize
 from reelmart.operators.ordered import sum_before
 
 # The target models are fitted on at most so many labelled documents, whose labels are broadcast.
@@ -90,7 +90,7 @@ class ImportanceSample:
         ratios = [criterion.log_ratios(one, raw) for criterion, one in zip(criteria, targets)]
         models = documents.sparkSession.sparkContext.broadcast(np.array(ratios, np.float32))
         self._weigh = partial(_log_weights, names=names, models=models)
-        self._weighed = settle(self._weigh(documents.select(row_key(), "text")))
+        self._weighed = settle(self._weigh(keyed(documents)).drop("row"))
 
         label_shares = known.agg(*[F.avg(F.col(name).cast("int")) for name in names]).first()
         drawn = []
@@ -107,8 +107,7 @@ class ImportanceSample:
 
     def selected(self) -> DataFrame:
         """The kept documents, with all their columns. They are weighed again, and not shuffled."""
-        rows = keyed(self._documents).withColumn("text", F.col("row.text"))
-        return self._weigh(rows).where(self._is_kept).select("row.*")
+        return self._weigh(keyed(self._documents)).where(self._is_kept).select("row.*")
 
 
 def _features(texts: list[bytes], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -153,17 +152,25 @@ def _count_features(texts: DataFrame, names: list[str], longest: int) -> np.ndar
     return counts.reshape(shape)
 
 
-def _log_weights(texts: DataFrame, names: list[str], models: Broadcast) -> DataFrame:
-    def weigh(batch: list[bytes]) -> list[np.ndarray]:
-        found = list(_features(batch, models.value.shape[1]))
-        is_empty = np.bincount(found[0][1], minlength=len(batch)) == 0
-        sums = np.zeros((len(names), len(batch)))
+def _log_weights(rows: DataFrame, names: list[str], models: Broadcast) -> DataFrame:
+    """Add each criterion's log weight to `keyed` rows. Only their texts leave the JVM."""
+
+    def weigh(texts: list[bytes]) -> list[np.ndarray | None]:
+        found = list(_features(texts, models.value.shape[1]))
+        sums = np.zeros((len(names), len(texts)))
         for length, (buckets, owners) in enumerate(found):
             for total, model in zip(sums, models.value):
-                total += np.bincount(owners, model[length][buckets], len(batch))
-        return [np.ma.masked_where(is_empty, total) for total in sums]
+                total += np.bincount(owners, model[length][buckets], len(texts))
+        tokens = np.bincount(found[0][1], minlength=len(texts))
+        return [own if count else None for own, count in zip(sums.T, tokens)]
+
+    @F.arrow_udf("array<double>")
+    def weights(texts: pa.Array) -> pa.Array:
+        weighed = [own for _, some in slices(texts) for own in weigh(some)]
+        return pa.array(weighed, pa.list_(pa.float64()))
 
-    return per_text(texts, weigh, ", ".join(f"`{name}_log_weight` double" for name in names))
+    found = weights("row.text")
+    return rows.withColumns({f"{name}_log_weight": found[n] for n, name in enumerate(names)})
 
 
 def _gumbel(name: str, seed: int) -> Column:

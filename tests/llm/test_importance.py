@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.importance import Criterion, ImportanceSample
 from reelmart.llm.tables import read_labels, read_table
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_same_rows, plan_of, rows
 from tests.llm.corpus import documents, full_rows, odd_rows
 
 
@@ -41,6 +41,8 @@ def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     sample = ImportanceSample(documents(spark, given), known, [Criterion("good", share=0.05)])
     drawn = Counter(text for [text] in rows(sample.selected().select("text")))
     assert drawn.total() == 1000 and 700 < drawn["a"] < 790
+    plan = plan_of(sample.selected())
+    assert plan.count("weights(") == 1 and "Exchange" not in plan
 
 
 @pytest.mark.parametrize("given", [[], odd_rows(1)])

@@ -11,7 +11,7 @@ GIVEN = [
     *[(n, prose(n, 20 + n % 50), "hot" if n % 3 else "aZé"[n % 9 // 3]) for n in range(300)],
     (300, prose("long", 6000), "hot"),
     (301, "three small\twords", "😀"),
-    (302, "", "￿"),
+    (302, "", "\uffff"),
     (303, prose("nameless", 200), ""),
     *[(key, text, None) for key, text in odd_rows(400)],
 ]

@@ -29,9 +29,13 @@ from reelmart.operators.ordered import sum_before
 # The target models are fitted on at most so many labelled documents, whose labels are broadcast.
 MAX_LABELLED = 100_000
 
-# Each length of n-gram has its own buckets. Their counts are added up in so many parts.
+# Each length of n-gram has its own buckets.
 BUCKETS = 1 << 19
+
+# Counts are added up in so many parts, first for so many tasks at a time and then for all.
 _PARTS = 256
+_TASKS_PER_SUM = 512
+_SPARSE = "part bigint, cells array<int>, counts array<bigint>"
 
 # How far a feature's count strays in a large random share of a corpus, as words come in bursts.
 _BURSTINESS = 0.2
@@ -133,25 +137,30 @@ def _count_features(texts: DataFrame, names: list[str], longest: int) -> np.ndar
                     np.add.at(counts[0, length], buckets, 1)
                     for model, is_target in enumerate(flags, 1):
                         np.add.at(counts[model, length], buckets[is_target[first + owners]], 1)
-        parts = counts.reshape(_PARTS, part_size)
-        cells = [np.flatnonzero(part).astype(np.int32) for part in parts]
-        seen = [part[own] for part, own in zip(parts, cells)]
-        yield pa.record_batch({"part": np.arange(_PARTS), "cells": cells, "counts": seen})
+        yield _sparse(np.arange(_PARTS), counts.reshape(_PARTS, part_size))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(part_size, np.int64)
         for batch in batches:
             np.add.at(totals, *(batch[name].flatten().to_numpy() for name in ("cells", "counts")))
-        yield pa.record_batch({"part": batch["part"][:1], "totals": [totals]})
-
-    partial = texts.mapInArrow(count, "part bigint, cells array<int>, counts array<bigint>")
-    added = partial.groupBy("part").applyInArrow(add_up, "part bigint, totals array<bigint>")
-    table, counts = added.toArrow(), np.zeros((_PARTS, part_size))
-    for part, totals in zip(table["part"].to_pylist(), table["totals"]):
-        counts[part] = totals.values
+        yield _sparse(batch["part"][:1], [totals])
+
+    sums = texts.mapInArrow(count, _SPARSE)
+    sums = sums.withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
+    for keys in (["part", "tasks"], ["part"]):
+        sums = sums.groupBy(keys).applyInArrow(add_up, _SPARSE)
+    counts = np.zeros((_PARTS, part_size))
+    for part, cells, seen in zip(*sums.toArrow().columns):
+        counts[part.as_py(), cells.values.to_numpy()] = seen.values
     return counts.reshape(shape)
 
 
+def _sparse(numbers: Sequence[int], parts: Sequence[np.ndarray]) -> pa.RecordBatch:
+    cells = [np.flatnonzero(part).astype(np.int32) for part in parts]
+    seen = [part[own] for part, own in zip(parts, cells)]
+    return pa.record_batch({"part": numbers, "cells": cells, "counts": seen})
+
+
 def _log_weights(rows: DataFrame, names: list[str], models: Broadcast) -> DataFrame:
     """Add each criterion's log weight to `keyed` rows. Only their texts leave the JVM."""
 

@@ -25,8 +25,10 @@ WINDOW_WORDS = 10
 BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 80
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
-_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*+"
+# Java looks up listed characters in a table, but tests ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
+_GAP = f"[{_SEPARATORS}]*"
 
 
 class Contamination:

@@ -6,8 +6,10 @@ different kinds may overlap. A null text has no spans, and no other column matte
 """
 
 import operator
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +30,17 @@ IMPERSONAL_WORDS = "build invoice isbn order part release serial sku tracking ve
 
 @dataclass(frozen=True)
 class Detector:
-    """One kind of data: a match that `confirm` accepts gets `score`, and more near `context`."""
+    """One kind of data: a match that `confirm` accepts gets `score`, and more near `context`.
+
+    Every match holds one of the characters `signs`, so a text without any is not searched.
+    """
 
     kind: str
     pattern: str
     score: int
     context: str
     confirm: Callable[[Column], Column] = lambda match: F.lit(True)
+    signs: str = string.digits
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -93,6 +99,7 @@ BASE_DETECTORS = (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         90,
         "contact correo courriel email mail",
+        signs="@",
     ),
     Detector(
         "ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 70, "address host ip server", _is_ip_address
@@ -136,10 +143,14 @@ def personal_spans(
     order of their detectors.
     """
 
-    def find(whole: Column) -> Column:
-        return F.concat(*[_proposals(whole, one, rank) for rank, one in enumerate(detectors)])
+    def find(whole: Column, signs: str) -> Column:
+        own = [_proposals(whole, one, n) for n, one in enumerate(detectors) if one.signs == signs]
+        has_sign = reduce(operator.or_, map(whole.contains, signs))
+        return F.when(has_sign, F.concat(*own)).otherwise(F.array())
 
-    found = F.filter(let(F.coalesce(text, F.lit("")), find), lambda one: one.score >= min_score)
+    all_signs = sorted({one.signs for one in detectors})
+    proposed = let(text, lambda whole: F.concat(*[find(whole, signs) for signs in all_signs]))
+    found = F.filter(proposed, lambda one: one.score >= min_score)
     return F.transform(
         F.sort_array(found),
         lambda one: record(kind=one.kind, start=one.start, end=one.end, score=one.score),

@@ -113,23 +113,7 @@ def format_turns(turns: DataFrame, template: Template = DEFAULT_TEMPLATE) -> Dat
 
     A conversation may have any size: a crowded one is scanned in ranges by many tasks.
     """
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    rows = turns.select(
-        "conv_id",
-        F.to_json(F.struct("conv_id")).alias("conversation"),
-        record(last=F.isnull("turn"), turn=F.col("turn"), role=role).alias("place"),
-        text.alias("text"),
-    )
-    scanned = Groups.measure(rows, "conversation").scan(
-        rows, ["place", "text"], position=sum_before(F.lit(1)), previous=max_before(F.col("place"))
-    )
-    return scanned.select(
-        "conv_id",
-        "position",
-        "place.role",
-        template.roles.allows(F.col("previous.role"), F.col("place.role")).alias("allowed"),
-        template.segments(F.col("place.role"), F.col("text")).alias("segments"),
-    )
+    return _formatted_turns(turns, template).drop("conversation")
 
 
 def format_conversations(turns: DataFrame, template: Template = DEFAULT_TEMPLATE) -> DataFrame:
@@ -140,8 +124,8 @@ def format_conversations(turns: DataFrame, template: Template = DEFAULT_TEMPLATE
     """
     in_order = F.sort_array(F.collect_list(F.struct("position", "role", "segments")))
     gathered = (
-        format_turns(turns, template)
-        .groupBy("conv_id")
+        _formatted_turns(turns, template)
+        .groupBy("conversation", "conv_id")
         .agg(
             in_order.alias("turns"),
             F.min(F.when(~F.col("allowed"), F.col("position"))).alias("first_bad_turn"),
@@ -181,3 +165,25 @@ def audit(conversations: DataFrame, template: Template = DEFAULT_TEMPLATE) -> Da
         "valid",
         "first_bad_turn",
     )
+
+
+def _formatted_turns(turns: DataFrame, template: Template) -> DataFrame:
+    """The rows of `format_turns`, with the key `conversation` by which they are partitioned."""
+    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    rows = turns.select(
+        "conv_id",
+        F.to_json(F.struct("conv_id")).alias("conversation"),
+        record(last=F.isnull("turn"), turn=F.col("turn"), role=role).alias("place"),
+        text.alias("text"),
+    )
+    scanned = Groups.measure(rows, "conversation").scan(
+        rows, ["place", "text"], position=sum_before(F.lit(1)), previous=max_before(F.col("place"))
+    )
+    return scanned.select(
+        "conversation",
+        "conv_id",
+        "position",
+        "place.role",
+        template.roles.allows(F.col("previous.role"), F.col("place.role")).alias("allowed"),
+        template.segments(F.col("place.role"), F.col("text")).alias("segments"),
+    )

@@ -4,6 +4,8 @@ Turns are rows of `conv_id`, `turn`, `role` and `text`; other columns are ignore
 text is empty, and rows without a `conv_id` form one conversation. Turns go by number, nulls last,
 then by role and text. A repeated row is a turn of its own. A conversation that breaks the order of
 roles is formatted like any other and flagged, so that the caller decides what becomes of it.
+
+No text is shortened, and an empty table gives an empty result.
 """
 
 import re

@@ -6,6 +6,9 @@ the task that reads it, and a hit counts only if the words are equal too. Only h
 Text is normalised by lower-casing A to Z; a word is a run of ASCII letters, digits and non-ASCII
 characters. A null text has no words. Every input row has its own result, also where ids are null or
 repeated. An item without an id contaminates but is not listed, and a repeated id is listed once.
+
+Texts are scanned in full however long, and other columns are carried unchanged. An empty benchmark
+hits nothing, and no documents give an empty result.
 """
 
 import math

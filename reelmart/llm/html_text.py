@@ -7,6 +7,9 @@ container is kept, with those of its siblings that continue it.
 Character references are decoded and white space inside a block becomes one space. Blocks are joined
 in page order by line feeds. A null or empty page, or one of furniture alone, has an empty text.
 Every row is handled on its own, without a shuffle.
+
+Pages are read in full however long or deep. Of containers with equal scores the first wins, and an
+empty table gives an empty result.
 """
 
 import re

@@ -9,6 +9,9 @@ each draws its own sample in the same two scans, and a document is kept if it is
 A text without tokens, such as a null one, has no weight and is never kept. The noise is a hash of a
 row's id and text, so reruns and retried tasks agree. Rows that are equal in both share one verdict,
 even if that takes a sample past k. A criterion without labels rejects nothing.
+
+Texts count in full however long, other columns are carried unchanged, and an empty table gives an
+empty result.
 """
 
 import operator

@@ -10,6 +10,9 @@ text is cut several times, by different bits of the rolling hash.
 
 Lines end at a line feed. Null and empty texts stay as they are. A null id comes before all others,
 and rows that are equal in id and text are one document, which each of them shows.
+
+Texts are cut in full however long, other columns are carried unchanged, and an empty table gives an
+empty result.
 """
 
 from dataclasses import dataclass

@@ -8,6 +8,9 @@ mix, and not only the whole, holds the sources in their proportions.
 A word is a run of characters other than ASCII white space. A null text has none, and a document
 without words is never taken. A null source is a source like any other, and a repeated row is a
 document of its own. The same rows and seed give the same mix, however they are partitioned.
+
+A long document spans several blocks. Other columns are ignored, and a table without words gives an
+empty mix.
 """
 
 import math

@@ -14,6 +14,9 @@ is expanded into all its pairs either:
 
 A null text is empty. A text without words is a duplicate only of equal texts. Every row is classed
 by its own text, also where ids are null or repeated.
+
+Texts count in full however long, and of two texts under the least id, a hash picks the one to keep.
+Other columns are carried unchanged, and an empty table gives an empty result.
 """
 
 from collections.abc import Callable, Iterator

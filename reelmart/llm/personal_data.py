@@ -3,6 +3,9 @@
 All of it is one column expression over the text, with no shuffle. Each kind is matched on its own,
 leftmost and without overlaps, and a match that fails its check is dropped and not retried. Spans of
 different kinds may overlap. A null text has no spans, and no other column matters.
+
+Texts are searched in full however long. Repeated rows each get their spans, and an empty table
+gives an empty result.
 """
 
 import operator

@@ -7,6 +7,9 @@ fewest mistakes on all labelled documents that pass the hard rules.
 A word is a run of characters other than ASCII white space. A null text has none, and so fails. Each
 row is judged by its own text, also where ids are null or repeated. Without a good label the forest
 is grown on unlabelled documents, and without any label its threshold is `UNCALIBRATED_THRESHOLD`.
+
+A score equal to the threshold is kept. Other columns are carried unchanged, and an empty table
+gives an empty result.
 """
 
 import string

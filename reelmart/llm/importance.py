@@ -40,39 +40,52 @@ _PARTS = 256
 _TASKS_PER_SUM = 512
 _SPARSE = "part bigint, cells array<int>, counts array<bigint>"
 
-# How far a feature's count strays in a large random share of a corpus, as words come in bursts.
-_BURSTINESS = 0.2
+# A cut lies midway between two labelled keys, but no further above the lower than Gumbel noise
+# commonly reaches. The higher one is flattered, as the target model was fitted on its text.
+_NOISE_REACH = 5.0
 
 
 @dataclass(frozen=True)
 class Criterion:
     """A target: the documents whose label `name` is true, as n-grams of up to `longest` tokens.
 
-    The target model is smoothed towards the raw one. Both get `pseudo_count` more of each feature,
-    and a count within `significance` standard deviations of what the raw model expects is taken as
-    expected. `share` of the documents are drawn; by default, the share of the labels that are true.
+    The target model is smoothed towards the raw one. Both get `pseudo_count` more of each feature.
+    A feature keeps its raw probability unless the two differ by a factor of `min_factor`, and its
+    counts under true and under false labels differ by `significance` standard deviations.
+
+    `share` of the documents are drawn; by default, the share of the labels that are true. That
+    takes the labels for a fair sample. With `miss_cost` instead, the sample has the size at which
+    its mistakes on the labels cost least: that much for a true one left out, 1 for a false one in.
     """
 
     name: str
     longest: int = 2
     pseudo_count: float = 16.0
     significance: float = 0.0
+    min_factor: float = 1.0
     share: float | None = None
+    miss_cost: float | None = None
+
+    def __post_init__(self) -> None:
+        if self.share is not None and self.miss_cost is not None:
+            raise ValueError("either share or miss_cost sets the size of the sample, not both")
 
-    def log_ratios(self, target: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    def log_ratios(self, target: np.ndarray, others: np.ndarray, raw: np.ndarray) -> np.ndarray:
         """For each length and bucket, the log of its target probability over its raw one."""
-        expected = raw * (target.sum(axis=1) / np.maximum(raw.sum(axis=1), 1))[:, None]
-        deviation = np.sqrt(expected + (_BURSTINESS * expected) ** 2)
+        expected = raw * _share_of(target, raw)
         ratios = np.log(target + self.pseudo_count) - np.log(expected + self.pseudo_count)
-        ratios[np.abs(target - expected) <= self.significance * deviation] = 0
-        ratios[self.longest :] = 0
+        ratios[np.abs(ratios) < np.log(self.min_factor)] = 0
+        if self.significance:
+            ratios[_deviance(target, others) < self.significance**2] = 0
         return ratios
 
 
 # Poor writing shows in all of a text. Toxic text differs in a few words, which the chance
 # differences in all its other words must not drown.
-WELL_WRITTEN = Criterion("well_written")
-HARMLESS = Criterion("harmless", longest=1, pseudo_count=0.1, significance=2.5)
+WELL_WRITTEN = Criterion("well_written", miss_cost=2)
+HARMLESS = Criterion(
+    "harmless", longest=1, pseudo_count=0.1, significance=4, min_factor=8, miss_cost=2
+)
 
 
 class ImportanceSample:
@@ -92,19 +105,27 @@ class ImportanceSample:
         fitted = known.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_labelled)
         texts = documents.select("doc_id", "text").join(F.broadcast(fitted), "doc_id", "left")
 
-        longest = max(criterion.longest for criterion in criteria)
-        raw, *targets = _count_features(texts, names, longest)
-        ratios = [criterion.log_ratios(one, raw) for criterion, one in zip(criteria, targets)]
+        groups = [(F.col(one.name), one.longest) for one in criteria]
+        groups += [(~F.col(one.name), one.longest if one.significance else 0) for one in criteria]
+        raw, *counts = _count_features(texts, groups)
+        ratios = [
+            criterion.log_ratios(target, others, raw)
+            for criterion, target, others in zip(criteria, counts, counts[len(criteria) :])
+        ]
         models = documents.sparkSession.sparkContext.broadcast(np.array(ratios, np.float32))
         self._weigh = partial(_log_weights, names=names, models=models)
         self._weighed = settle(self._weigh(keyed(documents)).drop("row"))
 
         label_shares = known.agg(*[F.avg(F.col(name).cast("int")) for name in names]).first()
+        with_labels = self._weighed.join(known, F.col("row_key.doc_id") == F.col("doc_id"))
         drawn = []
         for criterion, labelled in zip(criteria, label_shares):
-            share = next(one for one in (criterion.share, labelled, 1.0) if one is not None)
             key = F.col(f"{criterion.name}_log_weight") + _gumbel(criterion.name, seed)
-            drawn.append(_among_greatest(self._weighed, key, share))
+            if criterion.miss_cost is None:
+                share = next(one for one in (criterion.share, labelled, 1.0) if one is not None)
+                drawn.append(_among_greatest(self._weighed, key, share))
+            else:
+                drawn.append(_above_cheapest_cut(with_labels, key, criterion))
         self._is_kept = reduce(operator.and_, drawn)
 
     def report(self) -> DataFrame:
@@ -117,6 +138,19 @@ class ImportanceSample:
         return self._weigh(keyed(self._documents)).where(self._is_kept).select("row.*")
 
 
+def _share_of(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return (part.sum(axis=1) / np.maximum(whole.sum(axis=1), 1))[:, None]
+
+
+def _deviance(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each feature, the G statistic against its having one rate in two sets of texts."""
+    both = one + other
+    return 2 * sum(
+        own * np.log(np.maximum(own, 1) / np.where(own > 0, both * _share_of(own, both), 1))
+        for own in (one, other)
+    )
+
+
 def _features(texts: list[bytes], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length from 1, the bucket of every n-gram and the number of its text."""
     tokens = tokenize(texts, WORDS_AND_PUNCTUATION)
@@ -126,20 +160,27 @@ def _features(texts: list[bytes], longest: int) -> Iterator[tuple[np.ndarray, np
         yield (hashes[whole] % np.uint64(BUCKETS)).view(np.int64), owners[whole]
 
 
-def _count_features(texts: DataFrame, names: list[str], longest: int) -> np.ndarray:
-    """Counts by model, length and bucket: first of all texts, then of each label's target."""
-    shape = 1 + len(names), longest, BUCKETS
+def _count_features(texts: DataFrame, groups: list[tuple[Column, int]]) -> np.ndarray:
+    """Counts by model, length and bucket: first of all texts, then of each group.
+
+    A group is a condition on the texts, and the longest n-grams that are counted for it.
+    """
+    conditions, lengths = zip(*groups)
+    longest = max(lengths)
+    texts = texts.select("text", *[one.alias(str(n)) for n, one in enumerate(conditions)])
+    shape = 1 + len(groups), longest, BUCKETS
     part_size = int(np.prod(shape)) // _PARTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape, np.int64)
         for batch in batches:
-            flags = [np.asarray(batch[name].fill_null(False)) for name in names]
+            flags = [np.asarray(column.fill_null(False)) for column in batch.columns[1:]]
             for first, some in slices(batch["text"]):
                 for length, (buckets, owners) in enumerate(_features(some, longest)):
                     np.add.at(counts[0, length], buckets, 1)
-                    for model, is_target in enumerate(flags, 1):
-                        np.add.at(counts[model, length], buckets[is_target[first + owners]], 1)
+                    for model, is_member, limit in zip(counts[1:], flags, lengths):
+                        if length < limit:
+                            np.add.at(model[length], buckets[is_member[first + owners]], 1)
         yield _sparse(np.arange(_PARTS), counts.reshape(_PARTS, part_size))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,3 +237,19 @@ def _among_greatest(rows: DataFrame, key: Column, share: float) -> Column:
     ranked = scan_all(keys, [F.desc("key")], greater=sum_before(F.lit(1)))
     [cut] = ranked.where(F.col("greater") < round(share * keys.count())).agg(F.min("key")).first()
     return F.coalesce(key >= F.lit(cut), F.lit(False))
+
+
+def _above_cheapest_cut(labelled: DataFrame, key: Column, criterion: Criterion) -> Column:
+    """Whether a key is in the top k for the k whose mistakes cost least; of equals, the largest."""
+    label = F.col(criterion.name)
+    gain = F.sum(F.when(label, criterion.miss_cost).when(~label, -1)).alias("gain")
+    keys = settle(labelled.groupBy(key.alias("key")).agg(gain).dropna())
+    ranked = scan_all(keys, [F.desc("key")], above=sum_before(F.col("gain")))
+    best = F.min_by("key", F.struct(-F.col("above"), "key"))
+    pays = F.max("above") > F.sum("gain")
+    [first_out] = ranked.agg(F.when(pays, best)).first()
+    if first_out is None:
+        return key.isNotNull()
+    [last_in] = keys.where(F.col("key") > first_out).agg(F.min("key")).first()
+    margin = _NOISE_REACH if last_in is None else min(_NOISE_REACH, (last_in - first_out) / 2)
+    return F.coalesce(key > first_out + margin, F.lit(False))

@@ -1,14 +1,15 @@
 import math
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.llm.importance import Criterion, ImportanceSample
+from reelmart.llm.importance import HARMLESS, Criterion, ImportanceSample
 from reelmart.llm.tables import read_labels, read_table
 from tests.compare import assert_same_rows, plan_of, rows
-from tests.llm.corpus import documents, full_rows, odd_rows
+from tests.llm.corpus import documents, full_rows, odd_rows, prose
 
 
 def labels(spark, given):
@@ -51,6 +52,24 @@ def test_without_labels_only_texts_without_tokens_go(spark, given):
     assert_same_rows(sample.selected(), full_rows(row for row in given if (row[1] or "").strip()))
 
 
+def test_the_sample_size_holds_where_the_labels_are_no_fair_sample(spark):
+    # The word that stands for an insult is made up. Most texts that have it carry no label.
+    clean = [(n, prose(n, 80)) for n in range(300)]
+    copies = [(n, prose("copied", 80)) for n in range(300, 900)]
+    rude = [(n, f"{prose(n, 40)} grbx {prose(-n, 40)} grbx") for n in range(1000, 1400)]
+    known = labels(spark, [(n, n < 1000) for n in [*range(200), *range(1000, 1020)]])
+    given = documents(spark, clean + copies + rude)
+    sample = ImportanceSample(given, known, [replace(HARMLESS, name="good")])
+    assert_same_rows(sample.selected(), full_rows(clean + copies))
+
+
+@pytest.mark.parametrize("known", [[], [(5, True), (7, True), (6, None), (1, False)]])
+def test_a_cut_needs_a_text_that_is_labelled_false(spark, known):
+    given, criteria = odd_rows(1), [replace(HARMLESS, name="good")]
+    sample = ImportanceSample(documents(spark, given), labels(spark, known), criteria)
+    assert_same_rows(sample.selected(), full_rows(row for row in given if (row[1] or "").strip()))
+
+
 def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, data_root):
     folder = str(data_root / "sf0.1")
     known, held_out = read_labels(spark, folder), F.col("doc_id") % 4 == 0
@@ -58,4 +77,4 @@ def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, data_ro
     judged = sample.report().join(known.where(held_out), "doc_id")
     shares = judged.groupBy("well_written", "harmless").agg(F.avg(F.col("kept").cast("int")))
     kept = {(good, harmless): share for good, harmless, share in rows(shares)}
-    assert kept[True, True] > 0.95 and kept[False, True] < 0.1 and kept[True, False] < 0.2
+    assert kept[True, True] > 0.97 and kept[False, True] < 0.05 and kept[True, False] < 0.15

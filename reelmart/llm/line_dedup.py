@@ -6,7 +6,8 @@ compared byte by byte, and every occurrence but the first, by `doc_id` and line,
 
 A chunk has at least two lines that are not blank, so a repeated single line stays. A chunk that
 straddles the edge of a repeated passage is not repeated itself. To lose little at those edges, each
-text is cut several times, by different bits of the rolling hash.
+text is cut several times, by different bits of the rolling hash. With a `Wrapping`, long passages
+go as well where they begin or end inside a line; see `wrapped_lines`.
 
 Lines end at a line feed. Null and empty texts stay as they are. A null id comes before all others,
 and rows that are equal in id and text are one document, which each of them shows.
@@ -15,16 +16,18 @@ Texts are cut in full however long, other columns are carried unchanged, and an
 empty result.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm import arrays
+from reelmart.llm import arrays, wrapped_lines
 from reelmart.llm.documents import keyed, row_key, settle, with_text
 from reelmart.llm.tokens import per_text
+from reelmart.llm.wrapped_lines import Wrapping, excerpt, with_framed_row
 from reelmart.operators.joins import join_crowded
 from reelmart.operators.rows import computed_once
 from reelmart.sources.folders import discard
@@ -33,6 +36,8 @@ from reelmart.sources.folders import discard
 _BASE = 0x1F3D5B79A2C4E687
 _MODULUS = (1 << 61) - 1
 
+_CHUNK_FIELDS = "start: int, end: int, digest: bigint"
+
 
 @dataclass(frozen=True)
 class Chunking:
@@ -68,6 +73,15 @@ class Chunking:
         }
         return [(start, end, self.digest(b"\n".join(lines[start:end]))) for start, end in spans]
 
+    def in_bytes(self, texts: list[bytes]) -> list[list[tuple[int, int, int]]]:
+        """The chunks of each text by their positions in the framed text, with their line feeds."""
+
+        def placed(text: bytes) -> list[tuple[int, int, int]]:
+            edges = list(accumulate((len(line) + 1 for line in text.split(b"\n")), initial=1))
+            return [(edges[first], edges[end], hashed) for first, end, hashed in self.chunks(text)]
+
+        return [placed(text) for text in texts]
+
     def digest(self, chunk: bytes) -> int:
         return xxhash.xxh3_64_intdigest(chunk) >> 1
 
@@ -97,47 +111,59 @@ class RepeatedChunks:
     """The chunks that recur in documents. Without `keep_first`, their first occurrence goes too."""
 
     def __init__(
-        self, documents: DataFrame, chunking: Chunking = DEFAULT_CHUNKING, keep_first: bool = True
+        self,
+        documents: DataFrame,
+        chunking: Chunking = DEFAULT_CHUNKING,
+        keep_first: bool = True,
+        wrapping: Wrapping | None = None,
     ):
-        self._documents, self._keep_first = documents, keep_first
-        self._candidates = _candidates(documents.select(row_key(), "text"), chunking)
+        self._documents, self._keep_first, self._wrapping = documents, keep_first, wrapping
+        texts = documents.select(row_key(), "text")
+        self._candidates = _candidates(texts, chunking.in_bytes, _CHUNK_FIELDS)
+        if wrapping:
+            wrapped = _candidates(texts, wrapping.chunks, wrapped_lines.CHUNK_FIELDS)
+            self._aligned = settle(wrapped_lines.alignments(wrapped, keep_first))
+            discard(wrapped)
 
     def report(self) -> DataFrame:
-        """Per document: `doc_id`, the `text` that is left, `n_removed_lines`, `removed` spans."""
+        """Per document: `doc_id`, the `text` left, `n_removed_lines`, `removed` spans of bytes."""
+        size = F.octet_length("row.text")
         return self._marked(self._documents.select("doc_id", "text")).select(
             "row.doc_id",
             _remaining_text().alias("text"),
-            arrays.covered(F.col("removed")).alias("n_removed_lines"),
-            F.coalesce("removed", F.array()).alias("removed"),
+            with_framed_row(_removed_line_ends).alias("n_removed_lines"),
+            F.transform(
+                "removed", lambda one: arrays.span(one.start - 1, F.least(one.end - 1, size))
+            ).alias("removed"),
         )
 
     def cleaned(self) -> DataFrame:
         """The documents without the repeats. One of which only white space is left goes."""
         rows = computed_once(self._marked(self._documents), left=_remaining_text())
-        survives = F.isnull("removed") | F.col("left").rlike(r"\S")
+        survives = (F.size("removed") == 0) | F.col("left").rlike(r"\S")
         return with_text(rows.where(survives), F.col("left"))
 
     def _marked(self, documents: DataFrame) -> DataFrame:
         """The texts meet their candidates and later their removals, from one shuffle."""
         rows = keyed(documents)
         removals = _confirmed(_with_bytes(self._candidates, rows), self._keep_first)
-        return rows.join(removals, "row_key", "left")
+        marked, spans = rows.join(removals, "row_key", "left"), F.coalesce("lines", F.array())
+        if self._wrapping:
+            marked = marked.join(wrapped_lines.counterparts(self._aligned, rows), "row_key", "left")
+            marked = wrapped_lines.with_passages(marked, self._wrapping)
+            spans = F.concat(spans, "passages")
+        return marked.select("row", arrays.merged(spans).alias("removed"))
 
 
-def _candidates(texts: DataFrame, chunking: Chunking) -> DataFrame:
+def _candidates(texts: DataFrame, cut: Callable[[list[bytes]], Sequence], fields: str) -> DataFrame:
     """Per `row_key`, the `chunks` whose hash occurs more than once in the corpus."""
-    cut = per_text(
-        texts,
-        lambda batch: [[chunking.chunks(text) for text in batch]],
-        "chunks array<struct<start: int, end: int, digest: bigint>>",
-    )
-    stored = settle(cut)
+    stored = settle(per_text(texts, lambda some: [cut(some)], f"chunks array<struct<{fields}>>"))
     chunks = stored.select("row_key", F.inline("chunks"))
     recurring = chunks.groupBy("digest").count().where(F.col("count") > 1)
     candidates = settle(
         join_crowded(chunks, recurring.select("digest"), ["digest"], "left_semi")
         .groupBy("row_key")
-        .agg(F.collect_set(F.struct("start", "end", "digest")).alias("chunks"))
+        .agg(F.collect_set(F.struct(*chunks.drop("row_key").columns)).alias("chunks"))
     )
     discard(stored)
     return candidates
@@ -146,21 +172,17 @@ def _candidates(texts: DataFrame, chunking: Chunking) -> DataFrame:
 def _with_bytes(candidates: DataFrame, rows: DataFrame) -> DataFrame:
     """One row for each candidate: its `place`, `digest` and `content`."""
 
-    def cut(lines: Column) -> Column:
-        def filled(chunk: Column) -> Column:
-            content = F.array_join(arrays.between(lines, chunk.start, chunk.end), "\n")
-            return chunk.withField("content", content)
-
-        return F.transform("chunks", filled)
+    def cut(data: Column) -> Column:
+        return F.transform(
+            "chunks", lambda one: one.withField("content", excerpt(data, one.start, one.end))
+        )
 
-    # Naming the whole row keeps Spark from pruning it, which would make this a second shuffle.
-    chunks = arrays.let(F.col("row"), lambda row: arrays.let(F.split(row.text, "\n"), cut))
-    found = rows.join(candidates, "row_key").select("row_key", F.inline(chunks))
+    found = rows.join(candidates, "row_key").select("row_key", F.inline(with_framed_row(cut)))
     return found.select(F.struct("row_key", "start", "end").alias("place"), "digest", "content")
 
 
 def _confirmed(candidates: DataFrame, keep_first: bool) -> DataFrame:
-    """Per `row_key`, the spans of lines that are `removed` as their bytes stand elsewhere too."""
+    """Per `row_key`, the spans of `lines` that are removed as their bytes stand elsewhere too."""
     same_bytes = ["digest", "content"]
     repeated = (
         candidates.groupBy(same_bytes)
@@ -171,10 +193,28 @@ def _confirmed(candidates: DataFrame, keep_first: bool) -> DataFrame:
     if keep_first:
         occurrences = occurrences.where(F.col("place") != F.col("first"))
     spans = F.collect_set(arrays.span(F.col("place.start"), F.col("place.end")))
-    return occurrences.groupBy("place.row_key").agg(arrays.merged(spans).alias("removed"))
+    return occurrences.groupBy("place.row_key").agg(spans.alias("lines"))
+
+
+def _removed_line_ends(data: Column) -> Column:
+    gone = F.transform("removed", lambda one: excerpt(data, one.start, one.end).cast("string"))
+    return F.regexp_count(F.array_join(gone, ""), F.lit("\n")).cast("long")
 
 
 def _remaining_text() -> Column:
-    text, removed = F.col("row.text"), F.col("removed")
-    rest = F.array_join(F.flatten(arrays.around(F.split(text, "\n"), removed)), "\n")
-    return F.when(removed.isNull(), text).otherwise(rest)
+    """A span ends in white space. If that is a line feed, the byte before the span goes for it."""
+
+    def rest(data: Column) -> Column:
+        def moved(one: Column) -> Column:
+            back = (excerpt(data, one.end - 1, one.end).cast("string") == "\n").cast("int")
+            return arrays.span(one.start - back, one.end - back)
+
+        def around(spans: Column) -> Column:
+            starts = F.concat(F.array(F.lit(0)), spans.end)
+            ends = F.concat(spans.start, F.array(F.length(data)))
+            return F.zip_with(starts, ends, lambda start, end: excerpt(data, start, end))
+
+        kept = arrays.let(F.transform("removed", moved), around).cast("array<string>")
+        return arrays.let(F.array_join(kept, ""), wrapped_lines.unframed)
+
+    return F.when(F.size("removed") == 0, F.col("row.text")).otherwise(with_framed_row(rest))

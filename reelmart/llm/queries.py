@@ -13,6 +13,7 @@ from reelmart.llm.near_dedup import NearDuplicates
 from reelmart.llm.quality_rules import QualityVerdicts
 from reelmart.llm.tables import SOURCE_WEIGHTS, read_labels, read_table
 from reelmart.llm.vocabularies import Vocabulary
+from reelmart.llm.wrapped_lines import Wrapping
 
 CONTEXT_LIMITS = (512, 1024, 2048, 4096, 8192, 32768)
 
@@ -42,8 +43,8 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the chunks of lines that stand earlier in the corpus."""
-    report = RepeatedChunks(read_table(spark, data_dir, "documents")).report()
+    """Every document's text without the chunks of lines and long passages that came before."""
+    report = RepeatedChunks(read_table(spark, data_dir, "documents"), wrapping=Wrapping()).report()
     return report.withColumn("removed", _listed(F.col("removed"), "start", "end"))
 
 

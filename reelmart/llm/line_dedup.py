@@ -119,19 +119,23 @@ class RepeatedChunks:
     ):
         self._documents, self._keep_first, self._wrapping = documents, keep_first, wrapping
         texts = documents.select(row_key(), "text")
-        self._candidates = _candidates(texts, chunking.in_bytes, _CHUNK_FIELDS)
+        chunks = _recurring(texts, chunking.in_bytes, _CHUNK_FIELDS)
+        own_chunks = F.collect_set(F.struct("start", "end", "digest")).alias("chunks")
+        self._candidates = settle(chunks.groupBy("row_key").agg(own_chunks))
+        discard(chunks)
         if wrapping:
-            wrapped = _candidates(texts, wrapping.chunks, wrapped_lines.CHUNK_FIELDS)
+            wrapped = _recurring(texts, wrapping.chunks, wrapped_lines.CHUNK_FIELDS)
             self._aligned = settle(wrapped_lines.alignments(wrapped, keep_first))
             discard(wrapped)
 
     def report(self) -> DataFrame:
         """Per document: `doc_id`, the `text` left, `n_removed_lines`, `removed` spans of bytes."""
         size = F.octet_length("row.text")
+        lines = F.when(F.size("removed") > 0, with_framed_row(_removed_line_ends)).otherwise(0)
         return self._marked(self._documents.select("doc_id", "text")).select(
             "row.doc_id",
             _remaining_text().alias("text"),
-            with_framed_row(_removed_line_ends).alias("n_removed_lines"),
+            lines.alias("n_removed_lines"),
             F.transform(
                 "removed", lambda one: arrays.span(one.start - 1, F.least(one.end - 1, size))
             ).alias("removed"),
@@ -152,19 +156,16 @@ class RepeatedChunks:
             marked = marked.join(wrapped_lines.counterparts(self._aligned, rows), "row_key", "left")
             marked = wrapped_lines.with_passages(marked, self._wrapping)
             spans = F.concat(spans, "passages")
-        return marked.select("row", arrays.merged(spans).alias("removed"))
+        disjoint = F.when(F.size(spans) > 1, arrays.merged(spans)).otherwise(spans)
+        return marked.select("row", disjoint.alias("removed"))
 
 
-def _candidates(texts: DataFrame, cut: Callable[[list[bytes]], Sequence], fields: str) -> DataFrame:
-    """Per `row_key`, the `chunks` whose hash occurs more than once in the corpus."""
+def _recurring(texts: DataFrame, cut: Callable[[list[bytes]], Sequence], fields: str) -> DataFrame:
+    """The `row_key` and `fields` of each chunk whose hash occurs more than once in the corpus."""
     stored = settle(per_text(texts, lambda some: [cut(some)], f"chunks array<struct<{fields}>>"))
     chunks = stored.select("row_key", F.inline("chunks"))
     recurring = chunks.groupBy("digest").count().where(F.col("count") > 1)
-    candidates = settle(
-        join_crowded(chunks, recurring.select("digest"), ["digest"], "left_semi")
-        .groupBy("row_key")
-        .agg(F.collect_set(F.struct(*chunks.drop("row_key").columns)).alias("chunks"))
-    )
+    candidates = settle(join_crowded(chunks, recurring.select("digest"), ["digest"], "left_semi"))
     discard(stored)
     return candidates
 

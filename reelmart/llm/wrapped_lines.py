@@ -108,13 +108,12 @@ def excerpt(data: Column, start: Column, end: Column) -> Column:
     return F.substring(data, start + 1, end - start)
 
 
-def alignments(candidates: DataFrame, keep_first: bool) -> DataFrame:
+def alignments(chunks: DataFrame, keep_first: bool) -> DataFrame:
     """The `runs` of a `target` text that are to be compared with the text of `row_key`.
 
     Chunks that overlap and lie at the same `shift` in both form one run, whose bytes travel once.
     Without `keep_first`, a chunk's first occurrence is compared with its last.
     """
-    chunks = candidates.select("row_key", F.inline("chunks"))
     place = F.struct("row_key", "at")
     ends = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     other = F.when(F.col("row_key") != F.col("first.row_key"), F.col("first"))

@@ -12,7 +12,7 @@ from reelmart.llm.documents import settle
 from reelmart.llm.importance import ImportanceSample
 from reelmart.llm.line_dedup import RepeatedChunks
 from reelmart.llm.mixing import Mix, cycling_weights
-from reelmart.llm.near_dedup import DEFAULT_SIMILARITY, NearDuplicates
+from reelmart.llm.near_dedup import NearDuplicates
 from reelmart.llm.tables import SOURCE_WEIGHTS, read_labels, read_table
 from reelmart.llm.wrapped_lines import Wrapping
 
@@ -25,10 +25,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the first occurrence of each chunk of lines or long passage, and update `n_chars`.
 
-    A near copy loses whole lines only, so that the next stage can still recognise and drop it.
+    Near copies lose their shared passages too, as the next stage is not certain to drop them.
     """
-    wrapping = Wrapping(copy_share=DEFAULT_SIMILARITY.threshold)
-    cleaned = RepeatedChunks(docs, wrapping=wrapping).cleaned()
+    cleaned = RepeatedChunks(docs, wrapping=Wrapping()).cleaned()
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -3,8 +3,8 @@ import pytest
 import corpus_pipeline
 from reelmart.llm.documents import settle
 from reelmart.llm.tables import read_table
-from tests.compare import rows
-from tests.llm.corpus import lines, odd_rows, prose, with_clashes
+from tests.compare import assert_same_rows, rows
+from tests.llm.corpus import documents, full_rows, lines, odd_rows, prose, with_clashes
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, source string, n_chars bigint",
@@ -30,6 +30,7 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, write_corpus
     junk = {n: prose(n, 70).replace(" ", "$$$ ") for n in range(100, 120)}
     planted = {200: clean[0], 201: prose("near", 300), 202: prose("near", 301)}
     planted[203] = f"{prose('own', 60)} {prose('item', 15)}"
+    planted[204] = prose("near", 302).upper()
     given = [*(clean | junk | planted).items(), *odd_rows(300)]
     folder = write_corpus(
         documents=[(key, text, ["a", "b", None][(key or 0) % 3], None) for key, text in given],
@@ -43,14 +44,28 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, write_corpus
         assert docs.dtypes == before.dtypes
         lost = before.select("doc_id").subtract(docs.select("doc_id")).where("doc_id < 300")
         gone.append({key for [key] in rows(lost)})
-    assert gone == [junk.keys(), {200}, {202}, {203}]
+    assert gone == [junk.keys(), {200}, {204}, {203}]
     left = rows(docs.select("doc_id", "text", "n_chars"))
     assert {(key, text, len(text)) for key, text in clean.items()} <= set(left)
+    near = {key: text for key, text, _ in left if key in (201, 202)}
+    assert near == {201: planted[201], 202: planted[202].split()[-1]}
 
     mixed = rows(corpus_pipeline.STAGES[-1][1](spark, docs, folder).select("text"))
     words = sum(len(text.split()) for _, text, _ in left)
     assert sum(len(text.split()) for [text] in mixed) == pytest.approx(words, abs=2)
 
 
+def test_a_pair_too_unlike_to_be_near_copies_keeps_its_passages_once(spark, tmp_path):
+    # The texts are made up for the test. 2 and 3 share about 0.7 of their shingles.
+    passage, body = prose("passage", 60), prose("body", 190)
+    own = {key: f"own{key} {prose(key, 49)}" for key in (1, 2, 3)}
+    given = [(1, f"{passage} {own[1]}"), *[(key, f"{passage} {body} {own[key]}") for key in (2, 3)]]
+    docs, folder = documents(spark, given), str(tmp_path)
+    assert_same_rows(corpus_pipeline.remove_near_duplicates(spark, docs, folder), full_rows(given))
+
+    left = corpus_pipeline.remove_repeated_lines(spark, docs, folder)
+    assert_same_rows(left, full_rows([given[0], (2, f"{body} {own[2]}"), (3, own[3])]))
+
+
 def test_empty_tables_give_an_empty_mix(spark, write_corpus):
     assert corpus_pipeline.run(spark, write_corpus()).isEmpty()

@@ -44,14 +44,19 @@ _SPARSE = "part bigint, cells array<int>, counts array<bigint>"
 # commonly reaches. The higher one is flattered, as the target model was fitted on its text.
 _NOISE_REACH = 5.0
 
+# A log ratio shrinks with this power of its evidence. It is steep because a text has many words
+# that chance alone put under one label, and together they must not outweigh a few telling ones.
+_SHRINK_POWER = 4
+
 
 @dataclass(frozen=True)
 class Criterion:
     """A target: the documents whose label `name` is true, as n-grams of up to `longest` tokens.
 
     The target model is smoothed towards the raw one. Both get `pseudo_count` more of each feature.
-    A feature keeps its raw probability unless the two differ by a factor of `min_factor`, and its
-    counts under true and under false labels differ by `significance` standard deviations.
+    A feature weighs in full if the two differ by a factor of `min_factor`, and the numbers of texts
+    that have it under true and under false labels differ by `significance` standard deviations.
+    Short of either, its weight shrinks with the evidence, so that rare features still count.
 
     `share` of the documents are drawn; by default, the share of the labels that are true. That
     takes the labels for a fair sample. With `miss_cost` instead, the sample has the size at which
@@ -70,13 +75,16 @@ class Criterion:
         if self.share is not None and self.miss_cost is not None:
             raise ValueError("either share or miss_cost sets the size of the sample, not both")
 
-    def log_ratios(self, target: np.ndarray, others: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    def log_ratios(
+        self, raw: np.ndarray, target: np.ndarray, true_texts: np.ndarray, false_texts: np.ndarray
+    ) -> np.ndarray:
         """For each length and bucket, the log of its target probability over its raw one."""
         expected = raw * _share_of(target, raw)
         ratios = np.log(target + self.pseudo_count) - np.log(expected + self.pseudo_count)
-        ratios[np.abs(ratios) < np.log(self.min_factor)] = 0
+        if self.min_factor > 1:
+            ratios *= _shrinkage(np.abs(ratios), np.log(self.min_factor))
         if self.significance:
-            ratios[_deviance(target, others) < self.significance**2] = 0
+            ratios *= _shrinkage(_deviance(true_texts, false_texts), self.significance**2)
         return ratios
 
 
@@ -105,12 +113,14 @@ class ImportanceSample:
         fitted = known.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_labelled)
         texts = documents.select("doc_id", "text").join(F.broadcast(fitted), "doc_id", "left")
 
-        groups = [(F.col(one.name), one.longest) for one in criteria]
-        groups += [(~F.col(one.name), one.longest if one.significance else 0) for one in criteria]
-        raw, *counts = _count_features(texts, groups)
+        groups = []
+        for one in criteria:
+            label, tested = F.col(one.name), one.longest if one.significance else 0
+            groups += [(label, one.longest, False), (label, tested, True), (~label, tested, True)]
+        counts = _count_features(texts, groups)
         ratios = [
-            criterion.log_ratios(target, others, raw)
-            for criterion, target, others in zip(criteria, counts, counts[len(criteria) :])
+            criterion.log_ratios(counts[0], *own)
+            for criterion, own in zip(criteria, np.split(counts[1:], len(criteria)))
         ]
         models = documents.sparkSession.sparkContext.broadcast(np.array(ratios, np.float32))
         self._weigh = partial(_log_weights, names=names, models=models)
@@ -142,6 +152,10 @@ def _share_of(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return (part.sum(axis=1) / np.maximum(whole.sum(axis=1), 1))[:, None]
 
 
+def _shrinkage(evidence: np.ndarray, enough: float) -> np.ndarray:
+    return np.clip(evidence / enough, 0, 1) ** _SHRINK_POWER
+
+
 def _deviance(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For each feature, the G statistic against its having one rate in two sets of texts."""
     both = one + other
@@ -160,12 +174,13 @@ def _features(texts: list[bytes], longest: int) -> Iterator[tuple[np.ndarray, np
         yield (hashes[whole] % np.uint64(BUCKETS)).view(np.int64), owners[whole]
 
 
-def _count_features(texts: DataFrame, groups: list[tuple[Column, int]]) -> np.ndarray:
+def _count_features(texts: DataFrame, groups: list[tuple[Column, int, bool]]) -> np.ndarray:
     """Counts by model, length and bucket: first of all texts, then of each group.
 
-    A group is a condition on the texts, and the longest n-grams that are counted for it.
+    A group is a condition on the texts, the longest n-grams that are counted for it, and whether
+    each counts only once in a text.
     """
-    conditions, lengths = zip(*groups)
+    conditions, lengths, distinct = zip(*groups)
     longest = max(lengths)
     texts = texts.select("text", *[one.alias(str(n)) for n, one in enumerate(conditions)])
     shape = 1 + len(groups), longest, BUCKETS
@@ -178,9 +193,13 @@ def _count_features(texts: DataFrame, groups: list[tuple[Column, int]]) -> np.nd
             for first, some in slices(batch["text"]):
                 for length, (buckets, owners) in enumerate(_features(some, longest)):
                     np.add.at(counts[0, length], buckets, 1)
-                    for model, is_member, limit in zip(counts[1:], flags, lengths):
+                    for model, is_member, limit, once in zip(counts[1:], flags, lengths, distinct):
                         if length < limit:
-                            np.add.at(model[length], buckets[is_member[first + owners]], 1)
+                            inside = is_member[first + owners]
+                            seen = buckets[inside]
+                            if once:
+                                seen = np.unique(owners[inside] * BUCKETS + seen) % BUCKETS
+                            np.add.at(model[length], seen, 1)
         yield _sparse(np.arange(_PARTS), counts.reshape(_PARTS, part_size))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -63,6 +63,26 @@ def test_the_sample_size_holds_where_the_labels_are_no_fair_sample(spark):
     assert_same_rows(sample.selected(), full_rows(clean + copies))
 
 
+def test_a_rare_word_weighs_by_the_number_of_texts_that_show_it(spark):
+    # The words that stand for insults are made up. The first fills one text, the others are spread.
+    rude = [" ".join(["grbx"] * 9), *["vlmp vlmp"] * 2, *["zwk zwk zwk"] * 3]
+    known = [*(f"{prose(n, 200)} {word}" for n, word in enumerate(rude)), prose("clean", 5000)]
+    given = documents(spark, enumerate([*known, "unseen", "grbx", "vlmp", "zwk"]))
+    marks = labels(spark, [(n, n >= len(rude)) for n in range(len(known))])
+    sample = ImportanceSample(given, marks, [replace(HARMLESS, name="good")])
+    unseen, in_one, in_two, in_three = [row[1] for row in sorted(rows(sample.report()))[-4:]]
+    assert in_three < in_two < in_one < unseen
+
+
+def test_few_labels_are_enough_to_reject_most_toxic_documents(spark, sample_dir):
+    known = read_labels(spark, sample_dir)
+    sample = ImportanceSample(read_table(spark, sample_dir, "documents"), known)
+    judged = sample.report().join(known, "doc_id").collect()
+    toxic = [row.kept for row in judged if not row.harmless]
+    clean = [row.kept for row in judged if row.harmless and row.well_written]
+    assert sum(toxic) < 0.15 * len(toxic) and sum(clean) > 0.97 * len(clean)
+
+
 @pytest.mark.parametrize("known", [[], [(5, True), (7, True), (6, None), (1, False)]])
 def test_a_cut_needs_a_text_that_is_labelled_false(spark, known):
     given, criteria = odd_rows(1), [replace(HARMLESS, name="good")]

@@ -38,9 +38,14 @@ class Batch:
         """A test that all the batch's values of a key pass, and that Parquet scans can skip by."""
         return F.col(key).between(*self.id_ranges[key]) if key in self.id_ranges else F.lit(True)
 
-    def only(self, key: str, *more_keys: str) -> Callable[[DataFrame], DataFrame]:
-        """A step that narrows a table to the values that the batch has in the key columns."""
-        narrow = only_keys(self.rows.select(key, *more_keys), self.size)
+    def only(
+        self, key: str, *more_keys: str, exact: bool = True
+    ) -> Callable[[DataFrame], DataFrame]:
+        """A step that narrows a table to the values that the batch has in the key columns.
+
+        Without `exact`, the table is never shuffled and a few other values may stay.
+        """
+        narrow = only_keys(self.rows.select(key, *more_keys), self.size, exact)
         return lambda table: narrow(table.where(self.in_range(key)))
 
 

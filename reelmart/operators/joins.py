@@ -1,8 +1,9 @@
 """Lookups, and joins that stay cheap for a small batch and even for a crowded key."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.rows import without_layout
@@ -10,6 +11,14 @@ from reelmart.operators.rows import without_layout
 # What a row of a few keys is taken to weigh when it is broadcast.
 BYTES_PER_NARROW_ROW = 32
 
+# A key filter is made of numbered blocks of 64-bit words, and a key sets a few bits of one word.
+# Some 2% of other keys pass. It stops growing at 16 MiB of words, and then lets more of them pass.
+FILTER_BLOCK = "filter_block"
+KEYS_PER_BLOCK = 24
+MAX_FILTER_BLOCKS = 2**19
+_WORDS_PER_BLOCK = 4
+_BITS_PER_KEY = 4
+
 
 def look_up(rows: DataFrame, key: str, attributes: DataFrame) -> DataFrame:
     """Replace a key by the attributes it leads to. Rows that find none stay, with nulls."""
@@ -32,18 +41,43 @@ def broadcast_if_few(
     return F.broadcast(rows) if may_broadcast(rows.sparkSession, at_most, row_bytes) else rows
 
 
-def only_keys(keys: DataFrame, at_most: int) -> Callable[[DataFrame], DataFrame]:
+def join_key_filter(rows: DataFrame, keys: DataFrame, at_most: int, how: str) -> DataFrame:
+    """Join rows, without shuffling them, to a Bloom filter of `keys`, which have `at_most` rows.
+
+    Every row that equals a key finds exactly one block, where null equals null. A few other rows
+    find one too, and rows with the same key always fare alike.
+    """
+    # Equal values of different types hash differently, so such columns cannot rule a row out.
+    hashed = F.xxhash64(F.lit(0), *[typed[0] for typed in keys.dtypes if typed in rows.dtypes])
+    blocks = min(at_most // KEYS_PER_BLOCK + 1, MAX_FILTER_BLOCKS)
+    word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % (blocks * _WORDS_PER_BLOCK)
+    block, place = F.call_function("div", word, F.lit(_WORDS_PER_BLOCK)), word % _WORDS_PER_BLOCK
+    bits = reduce(Column.bitwiseOR, [_bit(hashed, n) for n in range(_BITS_PER_KEY)])
+    words, tests = [], [block == F.col(FILTER_BLOCK)]
+    for n in range(_WORDS_PER_BLOCK):
+        words.append(F.bit_or(F.when(place == n, bits).otherwise(0)).alias(f"filter_word_{n}"))
+        tests.append((place != n) | (F.col(f"filter_word_{n}").bitwiseAND(bits) == bits))
+    return rows.join(F.broadcast(keys.groupBy(block.alias(FILTER_BLOCK)).agg(*words)), tests, how)
+
+
+def only_keys(
+    keys: DataFrame, at_most: int, exact: bool = True
+) -> Callable[[DataFrame], DataFrame]:
     """A step that narrows a table to `keys`, which are known to have `at_most` rows.
 
-    Few keys are broadcast, so that the table is scanned but not shuffled. Beyond that it is a
-    shuffled join, and later steps must not count on its partitioning, or it could not be split.
+    Few keys are broadcast, so that the table is scanned but not shuffled. Beyond that, the rows
+    that pass a filter of the keys go into a shuffled join, and later steps must not count on its
+    partitioning, or it could not be split. A caller that joins on the keys anyway can turn `exact`
+    off, which spares that shuffle and leaves a few other keys in.
     """
 
     def narrow(rows: DataFrame) -> DataFrame:
         if may_broadcast(keys.sparkSession, at_most):
             found = rows.join(F.broadcast(keys), keys.columns, "left_semi")
         else:
-            found = without_layout(join_crowded(rows, keys.distinct(), keys.columns, "left_semi"))
+            found = join_key_filter(rows, keys, at_most, "left_semi")
+            if exact:
+                found = without_layout(join_crowded(found, keys.distinct(), keys.columns, "semi"))
         return found.select(*rows.columns)
 
     return narrow
@@ -56,6 +90,12 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(unwanted, equal, "left_anti")
 
 
+def without_many_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
+    """`without_keys` for too many keys to broadcast. Rows are scanned twice, and few shuffled."""
+    spared, doubtful = (join_key_filter(rows, keys, at_most, how) for how in ("anti", "semi"))
+    return spared.unionByName(without_keys(doubtful, keys))
+
+
 def join_crowded(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -65,3 +105,9 @@ def join_crowded(
     shuffle, and a side that is already partitioned by the key would not be shuffled again.
     """
     return rows.join(without_layout(per_key), list(keys), how)
+
+
+def _bit(hashed: Column, n: int) -> Column:
+    """A word with the one bit that the `n`th six bits of a hash choose."""
+    position = F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position)

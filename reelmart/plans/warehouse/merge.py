@@ -84,14 +84,14 @@ def merge_payments(warehouse: VersionedFolder, tables: Tables, lines: DataFrame)
 def delivered_rentals(revision: Revision, tables: Tables, batch: Batch) -> DataFrame:
     """The fact rows of the loans that a batch of parsed lines adds or corrects."""
     winners = newer_rows(revision, "fact_rental", tables, RENTAL, batch)
-    copies = batch.small(tables["inventory"].transform(batch.only("inventory_id")))
+    copies = batch.small(tables["inventory"].transform(batch.only("inventory_id", exact=False)))
     return fact_rental({"rental": winners, "inventory": copies})
 
 
 def delivered_customers(tables: Tables, batch: Batch) -> DataFrame:
     """The dimension rows of the customers in a batch of parsed lines."""
     winners = latest(sound_rows(batch.rows), CUSTOMER.primary_key, ["last_update", "line_id"])
-    homes = tables["address"].transform(batch.only("address_id"))
+    homes = tables["address"].transform(batch.only("address_id", exact=False))
     return dim_customer(ChainMap({"customer": winners, "address": homes}, tables))
 
 
@@ -108,12 +108,13 @@ def newer_rows(
     if revision.started_in(edits) < revision.started_in(name):
         revision.clear(edits, original.schema)
 
-    sent = batch.only(key)
+    sent = batch.only(key, exact=False)
     known = sent(original).unionByName(revision.find(edits, sent)).groupBy(key)
     winners = materialize(
         latest(sound_rows(batch.rows), [key], ["last_update", "line_id"])
         .join(known.agg(F.max("last_update").alias("known_update")), key, "left")
         .where(F.isnull("known_update") | (F.col("last_update") > F.col("known_update")))
+        .select(source.columns)
     )
     revision.upsert(edits, winners.select(original.columns), [key], key_range(key))
-    return winners.select(source.columns)
+    return winners

@@ -9,10 +9,11 @@ from collections import ChainMap
 from contextlib import ExitStack
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.batches import Batch, measured
+from reelmart.operators.joins import FILTER_BLOCK, join_key_filter
 from reelmart.operators.rows import union_all
 from reelmart.operators.versions import latest
 from reelmart.plans.catalogue.tsvector import with_database_fulltext
@@ -23,7 +24,7 @@ from reelmart.plans.warehouse.dimensions import dim_films
 from reelmart.plans.warehouse.facts import paid_for
 from reelmart.plans.warehouse.layout import STAR_COLUMNS, read_published
 from reelmart.schema import CUSTOMER, FILM, PAYMENT, RENTAL, TEXT
-from reelmart.session import run_together
+from reelmart.session import for_each_table, run_together
 from reelmart.sources.extracts import sound_rows
 from reelmart.sources.folders import discard, materialize
 from reelmart.sources.tables import Tables
@@ -52,28 +53,66 @@ def changes_since_build(warehouse: VersionedFolder) -> DataFrame:
     """Each published table's totals, and the rows that it has gained and lost since its build.
 
     Rows compare as CSV keeps them, so empty text equals null. `fulltext` is left out.
+
+    Every published row is read, but only those of upserted keys are shuffled to be compared one by
+    one. The others must match the build in number and checksum. If they don't, or if upserts have
+    been folded in since, all rows of the table are compared one by one.
     """
 
     def measure(name: str) -> DataFrame:
-        built = warehouse.as_of(warehouse.started_in(name)).read(name)
+        start = warehouse.as_of(warehouse.started_in(name))
+        built = start.read(name)
         texts = [field.name for field in built.schema if field.dataType == TEXT]
-        before = built.replace("", None, texts).withColumn("is_current", F.lit(False))
-        both = read_published(warehouse, name).withColumn("is_current", F.lit(True)).union(before)
-        film_id = F.col("film_id") if "film_id" in built.columns else F.lit(0)
-        now, then = F.col("now"), F.col("then")
-        return (
-            both.groupBy([column for column in built.columns if column != "fulltext"])
-            .agg(F.count_if("is_current").alias("now"), F.count_if(~both.is_current).alias("then"))
-            .select(
-                F.lit(name).alias("table_name"),
-                F.sum(now).alias("row_count"),
-                F.sum(film_id.cast("decimal(19,0)") * now).alias("film_id_sum"),
-                F.sum(F.greatest(now - then, F.lit(0))).alias("rows_added"),
-                F.sum(F.greatest(then - now, F.lit(0))).alias("rows_removed"),
-            )
-        )
+        before = built.replace("", None, texts).withColumn("gain", F.lit(-1))
+        both = read_published(warehouse, name).withColumn("gain", F.lit(1)).union(before)
+        columns = [column for column in built.columns if column != "fulltext"]
+        if start.locations(name) == warehouse.locations(name):
+            marked = _with_suspects(both, warehouse.upserted_keys(name))
+            figures = materialize(_figures(name, marked, columns))
+            if not figures.first().others_differ:
+                return figures
+            discard(figures)
+        return _figures(name, both.withColumn("is_suspect", F.lit(True)), columns)
+
+    by_table = for_each_table(warehouse.spark, STAR_COLUMNS, measure)
+    return union_all(by_table.values()).drop("others_differ").fillna(0)
 
-    return union_all(map(measure, STAR_COLUMNS)).fillna(0)
+
+def _with_suspects(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """Add `is_suspect`, which is true for all rows of the given keys and of a few others."""
+    if keys is None:
+        return rows.withColumn("is_suspect", F.lit(False))
+    tested = join_key_filter(rows, keys, keys.count(), "left")
+    return tested.withColumn("is_suspect", F.isnotnull(FILTER_BLOCK))
+
+
+def _figures(name: str, both: DataFrame, columns: list[str]) -> DataFrame:
+    """A table's figures from its current rows, with a `gain` of 1, and its built ones, with -1.
+
+    Equal suspects form a group. All others form one, which each task sums up before the shuffle.
+    """
+    gain, is_suspect = F.col("gain"), F.col("is_suspect")
+    film_id = F.col("film_id") if "film_id" in columns else F.lit(0)
+    groups = both.groupBy(F.when(is_suspect, F.struct(*columns)).alias("suspect")).agg(
+        F.count_if(gain > 0).alias("row_count"),
+        F.sum(F.when(gain > 0, film_id.cast("decimal(28,0)"))).alias("film_id_sum"),
+        F.sum(F.when(~is_suspect, _checksum(both.select(columns)) * gain)).alias("drift"),
+        F.sum(gain).alias("gain"),
+    )
+    return groups.select(
+        F.lit(name).alias("table_name"),
+        F.sum("row_count").alias("row_count"),
+        F.sum("film_id_sum").alias("film_id_sum"),
+        F.sum(F.greatest(gain, F.lit(0))).alias("rows_added"),
+        F.sum(F.greatest(-gain, F.lit(0))).alias("rows_removed"),
+        F.some(F.isnull("suspect") & ((gain != 0) | (F.col("drift") != 0))).alias("others_differ"),
+    )
+
+
+def _checksum(rows: DataFrame) -> Column:
+    """A row's hash, fit for summing. Spark's hash skips nulls, so their places are spelled out."""
+    values = [F.to_json(name) if kind.startswith("array") else name for name, kind in rows.dtypes]
+    return F.xxhash64(*values, *map(F.isnull, rows.columns)).cast("decimal(19,0)")
 
 
 def _merge_facts(revision: Revision, tables: Tables, rentals: Batch, payments: Batch) -> None:
@@ -84,24 +123,33 @@ def _merge_facts(revision: Revision, tables: Tables, rentals: Batch, payments: B
     sent = latest(sound_rows(payments.rows), key, ["line_id"])
     others = revision.find("fact_payment", rentals.only("rental_id")).join(sent, key, "anti")
     with measured(union_all([sent, others]).select(PAYMENT.columns)) as touched:
-        facts = paid_for(touched.rows, revision.find("fact_rental", touched.only("rental_id")))
-        _write_changes(revision, "fact_payment", facts, key)
+        rented = revision.find("fact_rental", touched.only("rental_id", exact=False))
+        _write_changes(revision, "fact_payment", paid_for(touched.rows, rented), key)
 
 
 def _merge_films(revision: Revision, tables: Tables, batch: Batch) -> None:
     winners = merge.newer_rows(revision, "dim_films", tables, FILM, batch)
-    links = {name: batch.only("film_id")(tables[name]) for name in ("film_actor", "film_category")}
+    sent = batch.only("film_id", exact=False)
+    links = {name: sent(tables[name]) for name in ("film_actor", "film_category")}
     rows = dim_films(ChainMap({"film": with_database_fulltext(winners), **links}, tables))
     _write_changes(revision, "dim_films", rows, ["film_id"])
 
 
 def _write_changes(revision: Revision, name: str, rows: DataFrame, keys: list[str]) -> None:
-    """Put `rows` in place of the stored rows of their keys, where the two differ."""
+    """Put `rows` in place of the stored rows of their keys, where the two differ.
+
+    One shuffle by key serves both to compare the rows and to pick those of the differing keys.
+    """
     with measured(rows) as new:
-        stored = revision.find(name, new.only(*keys)).withColumn("gain", F.lit(-1))
-        gains = new.rows.withColumn("gain", F.lit(1)).unionByName(stored).groupBy(rows.columns)
-        differing = gains.agg(F.sum("gain").alias("gain")).where(F.col("gain") != 0)
-        changed = materialize(new.rows.join(differing, keys, "semi").select(rows.columns))
+        stored = revision.find(name, new.only(*keys, exact=False)).withColumn("gain", F.lit(-1))
+        both = new.rows.withColumn("gain", F.lit(1)).unionByName(stored).dropna(subset=keys)
+        changed = materialize(
+            both.repartition(*keys)
+            .withColumn("differs", F.sum("gain").over(Window.partitionBy(rows.columns)) != 0)
+            .withColumn("key_differs", F.max("differs").over(Window.partitionBy(keys)))
+            .where(F.col("key_differs") & (F.col("gain") > 0))
+            .select(rows.columns)
+        )
     if not changed.isEmpty():
         revision.upsert(name, changed, keys, key_range(keys[0]))
     discard(changed)

@@ -18,6 +18,11 @@ def new_shared_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/reelmart/{label}-{uuid.uuid4().hex}"
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The compression that the session asks for, or else Zstandard, for its smaller files."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut lineage by writing rows to the shared folder and reading them back.
 
@@ -27,7 +32,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_shared_folder(spark, "step")
-    rows.write.mode("errorifexists").parquet(folder)
+    rows.write.mode("errorifexists").parquet(folder, compression=parquet_codec(spark))
     file_system, location = _locate(spark, folder)
     file_system.deleteOnExit(location)
     step = spark.read.schema(rows.schema).parquet(folder)

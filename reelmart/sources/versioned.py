@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelmart.operators.joins import without_keys
+from reelmart.operators.joins import may_broadcast, without_keys, without_many_keys
 from reelmart.operators.rows import union_all
 from reelmart.operators.versions import latest
 from reelmart.session import run_together
@@ -89,8 +89,20 @@ class Version:
         settled, upserts = self._settled(name, parts), self._upserts(name, parts)
         if upserts is None:
             return settled
-        unchanged = without_keys(settled, upserts.select(self._entry(name)["keys"]))
-        return unchanged.unionByName(self._net(name, upserts))
+        keys = upserts.select(self._entry(name)["keys"])
+        sizes = [folders.size(self.spark, folder) for folder in self.upsert_locations(name)]
+        if may_broadcast(self.spark, sum(sizes), row_bytes=1):
+            unchanged = without_keys(settled, keys)
+        else:
+            unchanged = without_many_keys(settled, keys, keys.count())
+        # One folder holds one version of each key, so it takes no shuffle to find the latest.
+        changed = self._net(name, upserts) if len(sizes) > 1 else self._present(name, upserts)
+        return unchanged.unionByName(changed)
+
+    def upserted_keys(self, name: str) -> DataFrame | None:
+        """The keys of a table's upserts since they were last folded in; None if it has none."""
+        upserts = self._upserts(name)
+        return None if upserts is None else upserts.select(self._entry(name)["keys"])
 
     def find(
         self,
@@ -138,6 +150,9 @@ class Version:
 
     def _net(self, name: str, versions: DataFrame) -> DataFrame:
         current = latest(versions, self._entry(name)["keys"], [_UPSERT], with_ties=True)
+        return self._present(name, current)
+
+    def _present(self, name: str, current: DataFrame) -> DataFrame:
         return current.where(~F.col(REMOVED).eqNullSafe(True)).select(self._schema(name).names)
 
 
@@ -198,10 +213,11 @@ class Revision(Version):
         """Write rows to a new folder, and return the subfolder of each part."""
         folder = f"{name}/v{self.version}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{folder}"
+        codec = folders.parquet_codec(self.spark)
         if part is None:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=codec)
             return {_UNDIVIDED: folder}
-        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(path)
+        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(path, compression=codec)
         values = folders.partition_values(self.spark, path, _PART)
         return {value: f"{folder}/{_PART}={value}" for value in values}
 
